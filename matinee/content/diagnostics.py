@@ -135,11 +135,10 @@ def _count_scores(tile: UserTile) -> pa.RecordBatch:
 
 def _summarize_scores(tile: UserTile, top: int) -> pa.RecordBatch:
     _, frequencies = _score_frequencies(tile)
-    last = -min(top, frequencies.shape[1])
     summary = {
         "user_id": tile.user_ids,
         "n_scored": frequencies.sum(axis=1),
         "n_distinct": np.count_nonzero(frequencies, axis=1),
-        "n_top": np.partition(frequencies, last, axis=1)[:, last:].sum(axis=1),
+        "n_top": np.sort(frequencies, axis=1)[:, -top:].sum(axis=1),
     }
     return pa.record_batch(summary).filter(summary["n_scored"] > 0)

@@ -124,7 +124,8 @@ def _fit_by_joins(pairs: RatedPairs, passes: int, shrinkage: float) -> DataFrame
     for side in ("movie", "user") * passes:
         other = OTHER_SIDE[side]
         if other in fitted:
-            known = rows.join(fitted[other].selectExpr("model", f"entity_id AS {other}_id", "bias"), ["model", f"{other}_id"])
+            partners = fitted[other].selectExpr("model", f"entity_id AS {other}_id", "bias")
+            known = rows.join(partners, ["model", f"{other}_id"])
         else:
             known = rows.withColumn("bias", F.lit(0.0))
         entities = known.groupBy("model", F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id"))

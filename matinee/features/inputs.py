@@ -12,6 +12,7 @@ from matinee.features.table import FeatureTable
 from matinee.functions.vectors import shift_and_scale
 from matinee.operators.ordering import with_dense_index
 from matinee.operators.scaling import position_moments
+from matinee.runtime.scratch import materialize_measured
 from matinee.runtime.tasks import concurrently
 
 SIDES = ("user", "movie")
@@ -19,10 +20,7 @@ SIDES = ("user", "movie")
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """``rows`` has ``entity_id``, ``entity_index`` (from 0, in id order) and ``features``, named by ``names``.
-
-    ``ids`` has only the ids, and is cheap to read.
-    """
+    """``rows`` has ``entity_id`` and ``features``, which ``names`` names. ``ids`` has only the ids, and is cheap."""
 
     rows: DataFrame
     ids: DataFrame
@@ -31,11 +29,18 @@ class ModelInputs:
     @classmethod
     def of(cls, table: FeatureTable, ratings: DataFrame) -> ModelInputs:
         """Standardize the listed features over the rated entities. Each counts once, however often it is rated."""
-        rated = table.rows.select(table.key).join(ratings.select(table.key).distinct(), table.key, "left_semi")
-        indexed = with_dense_index(rated, table.key, "entity_index")
-        kept = table.rows.join(indexed, table.key)
-        rows = kept.select(F.col(table.key).alias("entity_id"), "entity_index", _standardized(table, kept))
-        return cls(rows, indexed.selectExpr(f"{table.key} AS entity_id"), table.names)
+        key = table.key
+        rated = table.rows.groupBy(key).count().join(ratings.select(key).distinct(), key, "left_semi")
+        ids, measured = materialize_measured(rated, repeated="count_if(count > 1)")
+        if measured["repeated"]:
+            raise ValueError(f"{measured['repeated']} values of {key} have more than one row of features")
+        kept = table.rows.join(ids, key, "left_semi")
+        rows = kept.select(F.col(key).alias("entity_id"), _standardized(table, kept))
+        return cls(rows, ids.selectExpr(f"{key} AS entity_id"), table.names)
+
+    def indexed(self) -> DataFrame:
+        """``rows`` with an ``entity_index`` that numbers the ids from 0 in ascending order."""
+        return with_dense_index(self.ids, "entity_id", "entity_index").join(self.rows, "entity_id")
 
 
 def model_inputs(store: FeatureStore, ratings: DataFrame) -> dict[str, ModelInputs]:

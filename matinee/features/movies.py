@@ -14,7 +14,7 @@ from matinee.functions.numbers import is_finite
 from matinee.functions.text import genre_list
 from matinee.operators.frequencies import OTHER, frequent_values
 from matinee.operators.narrowing import narrowed, narrowest_types
-from matinee.operators.wide import dense_array, multi_hot, slot_of, vocabulary
+from matinee.operators.wide import multi_hot, one_hot, slot_of, vocabulary
 from matinee.runtime.scratch import materialize
 from matinee.runtime.tasks import concurrently
 from matinee.sources.views import catalog_films, latest_films, movie_genre_lists, with_release
@@ -23,8 +23,6 @@ from matinee.text.encoders import TextEncoder
 FILM_NUMBERS = ["budget", "revenue", "runtime", "vote_average", "vote_count", "popularity"]
 NUMERICS = [*FILM_NUMBERS, "release_year"]
 MOVIE_LANGUAGE_CONCENTRATION = 0.93
-# A feature is stored in 32 bits only if that moves none of its values by more than this.
-STORAGE_TOLERANCE = 1e-7
 
 
 def language_feature_names(groups: list[str]) -> list[str]:
@@ -53,7 +51,8 @@ def movie_features(
     languages, types = concurrently(
         spark,
         lambda: frequent_values(catalog, "original_language", concentration),
-        lambda: narrowest_types(complete.select(*NUMERICS), STORAGE_TOLERANCE),
+        # User statistics are taken of these numbers, so they are narrowed only where that changes none of them.
+        lambda: narrowest_types(complete.select(*NUMERICS), tolerance=0),
     )
     cyclical = cyclical_parts("released")
     coded = complete.withColumns({"genres": genre_list("genres"), "language": slot_of("original_language", languages)})
@@ -63,7 +62,7 @@ def movie_features(
         F.expr("tinyint(adult) AS adult"),
         *NUMERICS,
         F.array(*cyclical.values()).cast("array<float>").alias("cyclical"),
-        dense_array("tinyint(slot = language)", len(languages) + 1, "0Y").alias("language_flags"),
+        one_hot("language", len(languages) + 1).cast("array<tinyint>").alias("language_flags"),
         "title",
         "overview",
     )

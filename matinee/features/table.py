@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
+from matinee.operators.wide import spread, string_array
 from matinee.sources.stored import StoredTable
 
 NAMES = "features"
@@ -39,6 +40,21 @@ class FeatureTable:
         """SQL for the features of several columns, by default all, as one array of doubles."""
         return f"concat({', '.join(self.as_doubles(column) for column in columns or self.blocks)})"
 
+    def wide(self) -> DataFrame:
+        """The key and one named column per feature, for tools that want a flat table."""
+        # Going through a generator makes Spark pack the features once, not once for each column.
+        packed = self.rows.selectExpr(self.key, f"explode(array({self.packed()})) AS features")
+        return spread(packed, self.key, "features", self.names)
+
+    def describe(self) -> DataFrame:
+        """One row per feature: its place and name, whether it is standardized, and a summary of its values."""
+        cells = self.rows.selectExpr(f"posexplode({self.packed()}) AS (position, value)")
+        measures = ["count_if(value != 0) AS n_nonzero", "min(value) AS min_value", "max(value) AS max_value"]
+        summary = cells.groupBy("position").agg(*map(F.expr, [*measures, "avg(value) AS mean_value"]))
+        name = F.get(string_array(self.names), "position")
+        listed = F.array_contains(string_array(self.standardize), name)
+        return summary.select("position", name.alias("feature"), listed.alias("standardized"), *summary.columns[1:])
+
     def save(self, table: StoredTable) -> FeatureTable:
         """Store the rows, with the names in the Parquet schema and the scaling list in a file beside them."""
         named = [F.col(column).alias(column, metadata={NAMES: names}) for column, names in self.blocks.items()]

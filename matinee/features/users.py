@@ -10,7 +10,7 @@ from matinee.features.table import FeatureTable
 from matinee.functions.numbers import finite_or_null
 from matinee.functions.ratings import on_scale
 from matinee.operators.frequencies import OTHER, frequent_values
-from matinee.operators.wide import count_arrays, dense_array, slot_of
+from matinee.operators.wide import slot_arrays, slot_of
 from matinee.runtime.scratch import materialize
 from matinee.runtime.tasks import concurrently
 from matinee.sources.views import linked_films, valid_ratings, watch_events
@@ -20,10 +20,7 @@ STAT_NAMES = [f"{statistic}_{metric}" for metric in METRICS for statistic in ("m
 USER_LANGUAGE_CONCENTRATION = 0.9
 
 # The two readings of a user's rating of a genre: over their ratings in the genre, or over all their ratings.
-GENRE_RATINGS = {
-    "mean": "try_divide(genres[slot].sum_rating, genres[slot].n_ratings)",
-    "mass": "genres[slot].sum_rating / n_rated",
-}
+GENRE_RATINGS = {"mean": "try_divide(sum(sum_rating), sum(n_ratings))", "mass": "sum(sum_rating)"}
 
 
 def interactions(ratings: DataFrame, tag_events: DataFrame) -> DataFrame:
@@ -78,7 +75,8 @@ def user_features(
     def language_block() -> tuple[DataFrame, list[str]]:
         pairs = user_languages(watch_events(ratings, tag_events), movie_languages(movie_links, movie_meta))
         kept = frequent_values(pairs, "original_language", concentration)
-        return count_arrays(pairs, "user_id", slot_of("original_language", kept), len(kept) + 1, "language_counts"), kept
+        slotted = pairs.withColumn("slot", slot_of("original_language", kept))
+        return materialize(slot_arrays(slotted, "user_id", len(kept) + 1, language_counts="int(count(*))")), kept
 
     (language_counts, languages), tastes = concurrently(
         ratings.sparkSession, language_block, lambda: materialize(_tastes(ratings, tag_events, movies, genre_rating))
@@ -90,28 +88,24 @@ def user_features(
         "genre_ratings": [f"avg_rating_{genre}" for genre in genres],
         "language_counts": language_feature_names([*languages, OTHER]),
     }
-    rows = tastes.join(language_counts, "user_id").withColumn("language_counts", F.expr("language_counts::array<int>"))
+    rows = tastes.join(language_counts, "user_id")
     return FeatureTable(rows, "user_id", blocks, [name for names in blocks.values() for name in names])
 
 
 def _tastes(ratings: DataFrame, tag_events: DataFrame, movies: FeatureTable, genre_rating: str) -> DataFrame:
     """``genre_counts``, ``stats`` and ``genre_ratings`` of the users whose statistics are complete."""
-    flagged = movies.rows.selectExpr("movie_id", "posexplode(genre_flags) AS (slot, flag)").where("flag = 1")
-    totals = ["count(*) AS n_movies", "sum(n_ratings) AS n_ratings", "sum(sum_rating) AS sum_rating"]
-    genres = (
-        interactions(ratings, tag_events)
-        .join(flagged, "movie_id")
-        .groupBy("user_id", "slot")
-        .agg(*map(F.expr, totals))
-        .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, struct(n_movies, n_ratings, sum_rating)))) AS genres"))
-    )
-    rated = valid_ratings(ratings).join(movies.rows.select("movie_id", *METRICS), "movie_id")
-    stats = rated.groupBy("user_id").agg(F.expr("count(*) AS n_rated"), *metric_statistics()).dropna()
+    # Apart from its embeddings the movie table is small, and the planner can see that only in a table of its own.
+    featured = materialize(movies.rows.select("movie_id", "genre_flags", *METRICS))
+    flagged = featured.selectExpr("movie_id", "posexplode(genre_flags) AS (slot, flag)").where("flag = 1")
     width = len(movies.blocks["genre_flags"])
-    return stats.join(genres, "user_id", "left").select(
+    watched = interactions(ratings, tag_events).join(flagged, "movie_id")
+    genres = slot_arrays(watched, "user_id", width, counts="count(*)", ratings=GENRE_RATINGS[genre_rating])
+    rated = valid_ratings(ratings).join(featured, "movie_id")
+    stats = rated.groupBy("user_id").agg(F.expr("count(*) AS n_rated"), *metric_statistics()).dropna()
+    by_genre = "transform(ratings, total -> total / n_rated)" if genre_rating == "mass" else "ratings"
+    return stats.join(genres, "user_id", "left").selectExpr(
         "user_id",
-        dense_array("genres[slot].n_movies", width, "0L").alias("genre_counts"),
-        F.expr(f"array({', '.join(STAT_NAMES)}) AS stats"),
-        dense_array(GENRE_RATINGS[genre_rating], width, "0D").alias("genre_ratings"),
+        f"coalesce(counts, array_repeat(0L, {width})) AS genre_counts",
+        f"array({', '.join(STAT_NAMES)}) AS stats",
+        f"coalesce({by_genre}, array_repeat(0D, {width})) AS genre_ratings",
     )

@@ -8,15 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """Dot product in double precision; null if either vector is.
-
-    The terms are spelled out because that is compiled, while ``aggregate`` over ``zip_with`` is interpreted.
-    """
-    terms = [f"double({left}[{i}]) * {right}[{i}]" for i in range(width)] or ["0D"]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
-    return F.expr(terms[0])
+def dot(left: str, right: str) -> Column:
+    """Dot product in double precision; null if either vector is."""
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)")
 
 
 def norm(vector: str) -> Column:

@@ -19,15 +19,13 @@ def compare_lists(left: DataFrame, right: DataFrame, key: str, item: str) -> Dat
     both = left.selectExpr(key, item, "rank", "true AS is_left").unionByName(
         right.selectExpr(key, item, "rank", "false AS is_left")
     )
-    lists = both.groupBy(key).agg(
-        F.expr(f"collect_list({item}) FILTER (WHERE is_left) AS left_items"),
-        F.expr(f"collect_list({item}) FILTER (WHERE NOT is_left) AS right_items"),
-        F.expr(f"collect_list({item}) FILTER (WHERE rank = 1) AS firsts"),
+    # A key has at most two short lists, so one shuffle by key serves both aggregations.
+    items = both.repartition(key).groupBy(key, item).agg(
+        F.expr("min(if(is_left, rank, NULL)) AS left_rank"), F.expr("min(if(is_left, NULL, rank)) AS right_rank")
     )
-    return lists.selectExpr(
-        key,
-        "size(left_items) AS n_left",
-        "size(right_items) AS n_right",
-        "size(array_intersect(left_items, right_items)) AS n_shared",
-        "coalesce(get(firsts, 0) = get(firsts, 1), false) AS same_first",
+    return items.groupBy(key).agg(
+        F.expr("int(count(left_rank)) AS n_left"),
+        F.expr("int(count(right_rank)) AS n_right"),
+        F.expr("int(count(left_rank + right_rank)) AS n_shared"),
+        F.expr("count_if(left_rank = 1 AND right_rank = 1) > 0 AS same_first"),
     )

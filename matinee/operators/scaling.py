@@ -13,7 +13,7 @@ from matinee.runtime.tasks import collect_at_most
 from matinee.sources.stored import StoredTable
 
 # A spread this small beside the mean is the rounding noise of values that are really equal.
-CONSTANT_SPREAD = 1e-14
+CONSTANT_SPREAD = 1e-12
 
 
 def position_moments(df: DataFrame, vector: str) -> DataFrame:

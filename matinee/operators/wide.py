@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,51 +19,52 @@ def vocabulary(df: DataFrame, lists: str) -> list[str]:
 
 
 def string_array(values: list[str]) -> Column:
-    """A constant array of strings, whatever characters they hold."""
-    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+    """A constant array of strings."""
+    return _array(map(_literal, values), "string")
 
 
 def multi_hot(lists: str, values: list[str]) -> Column:
     """An array with a 0/1 flag for each of ``values``: whether the row's list holds it."""
-    return F.transform(string_array(values), lambda value: F.array_contains(lists, value).cast("int"))
+    return _array((f"array_contains({lists}, {_literal(value)})" for value in values), "int")
 
 
-def spread(df: DataFrame, key: str, array: str, names: list[str]) -> DataFrame:
-    """The key, and one named column for each position of an array."""
-    return df.selectExpr(key, *[f"{array}[{i}]" for i in range(len(names))]).toDF(key, *column_names(names))
+def slot_of(column: str, values: list[str]) -> Column:
+    """The position of a value in ``values``; anything else, null included, gets the position after the last."""
+    position = F.coalesce(F.array_position(string_array(values), F.col(column)), F.lit(0))
+    return F.pmod(position - 1, F.lit(len(values) + 1)).cast("int")
 
 
-def melt(wide: DataFrame, key: str, labels: list[str], label_name: str, value_names: list[str]) -> DataFrame:
-    """The long form of a wide table whose columns after ``key`` hold ``value_names`` for each label in turn."""
-    width = len(value_names)
-    cells = wide.toDF(key, *[f"_{i}" for i in range(len(labels) * width)])
-    if not labels:
-        nothing = [f"int(NULL) AS {name}" for name in value_names]
-        return cells.selectExpr(key, f"string(NULL) AS {label_name}", *nothing).limit(0)
-    groups = ", ".join(
-        "struct(" + ", ".join(f"_{slot * width + i} AS {name}" for i, name in enumerate(value_names)) + ")"
-        for slot in range(len(labels))
-    )
-    long = cells.selectExpr(key, f"posexplode(array({groups})) AS (slot, cells)")
-    return long.select(key, F.get(string_array(labels), "slot").alias(label_name), "cells.*")
+def one_hot(slot: str, width: int) -> Column:
+    """An array of ``width`` flags of which the one at ``slot`` is 1."""
+    return _array((f"{slot} = {position}" for position in range(width)), "int")
 
 
-def count_arrays(df: DataFrame, key: str, slot: Column, width: int, name: str) -> DataFrame:
-    """Per key, an array of how many rows fall in each ``slot`` from 0 to ``width - 1``."""
-    counted = df.groupBy(key, slot.alias("slot")).count()
-    by_slot = counted.groupBy(key).agg(F.expr("map_from_entries(collect_list(struct(slot, count))) AS counts"))
-    return by_slot.select(key, dense_array("counts[slot]", width, "0L").alias(name))
+def slot_arrays(df: DataFrame, key: str, width: int, **aggregates: str) -> DataFrame:
+    """Per key, an array for each named SQL aggregate: its value for each ``slot`` below ``width``, or 0."""
+    long = df.groupBy(key, "slot").agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+    # A key now has at most one row per slot. Shuffling those is cheaper than shuffling half-empty wide rows.
+    arrays = [
+        _array((f"coalesce(max(if(slot = {slot}, {name}, NULL)), 0)" for slot in range(width)), kind).alias(name)
+        for name, kind in long.dtypes[2:]
+    ]
+    return long.repartition(key).groupBy(key).agg(*arrays)
 
 
-def dense_array(lookup: str, width: int, default: str) -> Column:
-    """The SQL expression ``lookup`` for each ``slot`` from 0 to ``width - 1``, with ``default`` in place of null."""
-    return F.expr(f"transform(array_repeat(0, {width}), (unused, slot) -> coalesce({lookup}, {default}))")
+def spread(df: DataFrame, key: str, array: str, names: list[str]) -> DataFrame:
+    """The key, and one named column for each position of an array."""
+    return df.selectExpr(key, *[f"{array}[{i}]" for i in range(len(names))]).toDF(key, *column_names(names))
 
 
-def slot_of(column: str, values: list[str]) -> Column:
-    """The position of a value in ``values``; anything else, null included, gets the position after the last."""
-    position = F.coalesce(F.array_position(string_array(values), F.col(column)), F.lit(0))
-    return F.pmod(position - 1, F.lit(len(values) + 1)).cast("int")
+def melt(wide: DataFrame, key: str, labels: list[str], label_name: str, value_types: dict[str, str]) -> DataFrame:
+    """The long form of a wide table whose columns after ``key`` hold the named values for each label in turn."""
+    width = len(value_types)
+    cells = wide.toDF(key, *[f"_{i}" for i in range(len(labels) * width)])
+    groups = (
+        f"struct({_literal(label)}, {', '.join(f'_{slot * width + i}' for i in range(width))})"
+        for slot, label in enumerate(labels)
+    )
+    fields = ", ".join(f"{name} {kind}" for name, kind in {label_name: "string", **value_types}.items())
+    return cells.select(key, F.inline(_array(groups, f"struct<{fields}>")))
 
 
 def column_names(names: list[str]) -> list[str]:
@@ -77,3 +78,13 @@ def column_names(names: list[str]) -> list[str]:
         taken.add(unique.lower())
         result.append(unique)
     return result
+
+
+def _literal(value: str) -> str:
+    """SQL for a string from the data. In hexadecimal, no quote, backslash or ``${name}`` in it can be misread."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def _array(elements: Iterable[str], kind: str) -> Column:
+    listed = ", ".join(f"cast({element} AS {kind})" for element in elements)
+    return F.expr(f"array({listed})" if listed else f"cast(array() AS array<{kind}>)")

@@ -34,7 +34,8 @@ def kept_languages(name: str, source: str, concentration: float) -> str:
     """A view ``name`` of the languages that cover at most ``concentration`` of the rows of ``source``."""
     return f"""{name} AS (
     SELECT original_language FROM {source} WHERE original_language IS NOT NULL GROUP BY original_language
-    QUALIFY sum(count(*)) OVER (ORDER BY count(*) DESC, original_language) / sum(count(*)) OVER () <= {concentration})"""
+    QUALIFY sum(count(*)) OVER (ORDER BY count(*) DESC, original_language) / sum(count(*)) OVER ()
+        <= {concentration})"""
 
 
 def embedded(name: str, texts: str) -> str:

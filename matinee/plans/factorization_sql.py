@@ -19,7 +19,8 @@ users_0 AS (SELECT DISTINCT fold, user_id, 0 AS bias FROM training),
 
 BIASES = f"""
 WITH {VALID}, training AS (SELECT 1 AS fold, user_id, movie_id, rating FROM valid), {_BIASES}
-SELECT 'user' AS side, user_id AS entity_id, n AS n_ratings, bias, mean AS global_mean FROM users_20 JOIN means USING (fold)
+SELECT 'user' AS side, user_id AS entity_id, n AS n_ratings, bias, mean AS global_mean
+FROM users_20 JOIN means USING (fold)
 UNION ALL SELECT 'movie', movie_id, n, bias, mean FROM movies_20 JOIN means USING (fold)"""
 
 BIAS_MODEL_ERRORS = f"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.features.dataset import TrainingSet
+from matinee.features.dataset import TrainingSet, read_examples
 from matinee.features.inputs import model_inputs
 from matinee.features.movies import FILM_NUMBERS, NUMERICS, language_feature_names
 from matinee.features.store import FeatureStore
@@ -26,7 +26,7 @@ from matinee.functions.ratings import DEFAULT_SEED
 from matinee.operators.frequencies import OTHER, fold_rare, frequent_values
 from matinee.operators.scaling import Standardizer
 from matinee.operators.spectrum import variance_ratios
-from matinee.operators.wide import count_arrays, melt, multi_hot, slot_of, spread, vocabulary
+from matinee.operators.wide import melt, multi_hot, slot_arrays, slot_of, spread, vocabulary
 from matinee.runtime.arrays import small_table
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import concurrently
@@ -79,12 +79,19 @@ def feature_store_refresh(
     return reduce(DataFrame.unionByName, reports)
 
 
+def feature_table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Describe every stored user and movie feature: its name, whether it is standardized, its range and sparsity."""
+    store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
+    users = store.users().describe().selectExpr("'user' AS side", "*")
+    return users.unionByName(store.movies().describe().selectExpr("'movie' AS side", "*"))
+
+
 def feature_vectors_standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack one standardized model input vector for every rated user and movie that has features."""
     store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
     inputs = model_inputs(store, SourceTables(spark, data_dir)["ratings"])
-    sides = [entities.rows.selectExpr(f"'{side}' AS side", "*") for side, entities in inputs.items()]
-    return reduce(DataFrame.unionByName, sides)
+    users, movies = concurrently(spark, inputs["user"].indexed, inputs["movie"].indexed)
+    return users.selectExpr("'user' AS side", "*").unionByName(movies.selectExpr("'movie' AS side", "*"))
 
 
 def training_dataset_build(
@@ -97,8 +104,9 @@ def training_dataset_build(
 ) -> DataFrame:
     """Assemble the two-tower training set, and list its examples with the index and length of both vectors."""
     store = FeatureStore.prepared(spark, data_dir, output_dir)
-    dataset = TrainingSet.build(store, sample_fraction, validation_fraction, seed).save(f"{store.folder}/training_set")
-    return dataset.with_vectors().select(
+    folder = f"{store.folder}/training_set"
+    TrainingSet.build(store, sample_fraction, validation_fraction, seed).save(folder)
+    return read_examples(spark, folder).select(
         "user_id", "movie_id", "rating", "user_index", "movie_index", "user_norm", "movie_norm", "split"
     )
 
@@ -126,7 +134,7 @@ def genre_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
     features = vocabulary(named, "features")
     wide = spread(named.withColumn("flags", multi_hot("features", features)), "movie_id", "flags", features)
     stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/genre_flags").write(wide)
-    return melt(stored, "movie_id", features, "feature", ["flag"])
+    return melt(stored, "movie_id", features, "feature", {"flag": "int"})
 
 
 def release_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +144,10 @@ def release_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_language_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, concentration: float = USER_LANGUAGE_CONCENTRATION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    concentration: float = USER_LANGUAGE_CONCENTRATION,
 ) -> DataFrame:
     """Store each user's number of watched movies per language, rare ones folded together; return it in long form."""
     tables = SourceTables(spark, data_dir)
@@ -148,10 +159,11 @@ def user_language_counts(
     groups = [language for language in kept if language != OTHER]
     if not folded.where(f"language_group = '{OTHER}'").isEmpty():
         groups.append(OTHER)
-    counts = count_arrays(folded, "user_id", slot_of("language_group", groups), len(groups), "counts")
+    slotted = folded.withColumn("slot", slot_of("language_group", groups))
+    counts = slot_arrays(slotted, "user_id", len(groups), counts="count(*)")
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/user_language_counts")
     stored = table.write(spread(counts, "user_id", "counts", language_feature_names(groups)))
-    return melt(stored, "user_id", groups, "language_group", ["n_movies"])
+    return melt(stored, "user_id", groups, "language_group", {"n_movies": "bigint"})
 
 
 def user_movie_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +176,15 @@ def user_movie_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_metadata_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the mean and spread of five metrics of each user's rated movies, and return them in long form."""
     tables = SourceTables(spark, data_dir)
-    rated = valid_ratings(tables["ratings"]).join(movie_metrics(tables["movie_links"], tables["movie_meta"]), "movie_id")
+    metrics = movie_metrics(tables["movie_links"], tables["movie_meta"])
+    rated = valid_ratings(tables["ratings"]).join(metrics, "movie_id")
     counts = [F.expr(f"count({metric}) AS n_{metric}") for metric in METRICS]
     stats = materialize(rated.groupBy("user_id").agg(*counts, *metric_statistics()))
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/user_metadata_stats")
     table.write(stats.select("user_id", *STAT_NAMES))
     by_metric = stats.select("user_id", *[f"{part}_{metric}" for metric in METRICS for part in ("n", "mean", "std")])
-    return melt(by_metric, "user_id", METRICS, "metric", ["n_values", "mean_value", "std_value"])
+    values = {"n_values": "bigint", "mean_value": "double", "std_value": "double"}
+    return melt(by_metric, "user_id", METRICS, "metric", values)
 
 
 def scaler_fit_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -78,34 +78,50 @@ user_features AS (
     JOIN (SELECT user_id, list(original_language) AS spoken FROM language_pairs GROUP BY user_id) USING (user_id)
     LEFT JOIN watched_genres USING (user_id) LEFT JOIN genre_means USING (user_id))"""
 
-# One row per side, entity and position, with the feature's name and its value as a model sees it.
-INPUT_CELLS = f"""{_USER_TABLE},
+_RAW_CELLS = f"""{_USER_TABLE},
 raw_vectors AS (
     SELECT 'user' AS side, user_id AS entity_id,
         genre_counts::DOUBLE[] || stats || genre_ratings || language_counts::DOUBLE[] AS vector,
         list_transform(all_genres, lambda g: 'genre_' || g) || {list(_STATS)}
             || list_transform(all_genres, lambda g: 'avg_rating_genre_' || g)
-            || list_transform(kept || ['other'], lambda l: 'original_language_count_' || l) AS names
-    FROM user_features, genre_names, user_languages WHERE user_id IN (SELECT user_id FROM ratings)
+            || list_transform(kept || ['other'], lambda l: 'original_language_count_' || l) AS names,
+        user_id IN (SELECT user_id FROM ratings) AS is_rated
+    FROM user_features, genre_names, user_languages
     UNION ALL
     SELECT 'movie', movie_id,
-        genre_flags::DOUBLE[] || [adult] || numerics || cyclical || language_flags::DOUBLE[] || title_emb || overview_emb,
+        genre_flags::DOUBLE[] || [adult] || numerics || cyclical || language_flags::DOUBLE[]
+            || title_emb || overview_emb,
         list_transform(all_genres, lambda g: 'genre_' || g) || {["adult", *_NUMERICS]}
             || {[f"release_{name}" for name in _CYCLICAL]}
             || list_transform(kept || ['other'], lambda l: 'original_language_count_' || l)
             || list_transform(range(384), lambda i: 'title_emb_' || i)
-            || list_transform(range(384), lambda i: 'overview_emb_' || i)
-    FROM movie_features, genre_names, movie_languages WHERE movie_id IN (SELECT movie_id FROM ratings)),
+            || list_transform(range(384), lambda i: 'overview_emb_' || i),
+        movie_id IN (SELECT movie_id FROM ratings)
+    FROM movie_features, genre_names, movie_languages),
 raw_cells AS (
-    SELECT side, entity_id, generate_subscripts(vector, 1) AS position, unnest(names) AS name, unnest(vector) AS value
-    FROM raw_vectors),
+    SELECT *, NOT regexp_full_match(name, 'adult|release_.*_(sin|cos)|(title|overview)_emb_.*') AS standardized
+    FROM (
+        SELECT side, entity_id, is_rated, generate_subscripts(vector, 1) - 1 AS position, unnest(names) AS name,
+            unnest(vector) AS value
+        FROM raw_vectors))"""
+
+# One row per side, rated entity and position, with the feature's name and its value as a model sees it.
+INPUT_CELLS = f"""{_RAW_CELLS},
 moments AS (
-    SELECT side, position, avg(value) AS mean, stddev_pop(value) AS deviation FROM raw_cells GROUP BY side, position),
+    SELECT side, position, avg(value) AS mean, stddev_pop(value) AS deviation
+    FROM raw_cells WHERE is_rated GROUP BY side, position),
 input_cells AS (
     SELECT side, entity_id, position, name,
-        CASE WHEN regexp_full_match(name, 'adult|release_.*_(sin|cos)|(title|overview)_emb_.*') THEN value
-            WHEN deviation = 0 THEN 0 ELSE (value - mean) / deviation END AS value
-    FROM raw_cells JOIN moments USING (side, position))"""
+        CASE WHEN NOT standardized THEN value
+            WHEN deviation <= 1e-12 * abs(mean) THEN 0 -- means of equal values differ in their last bits
+            ELSE (value - mean) / deviation END AS value
+    FROM raw_cells JOIN moments USING (side, position) WHERE is_rated)"""
+
+FEATURE_SUMMARIES = f"""
+WITH {_RAW_CELLS}
+SELECT side, position::INT AS position, name AS feature, standardized, count(*) FILTER (value <> 0) AS n_nonzero,
+    min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM raw_cells GROUP BY ALL"""
 
 MOVIE_FEATURES = f"WITH {_MOVIE_TABLE} SELECT * FROM movie_features"
 

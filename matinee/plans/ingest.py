@@ -2,35 +2,78 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.features.store import exported_ratings
+from matinee.features.users import METRICS
 from matinee.operators.narrowing import narrowed, narrowest_types
 from matinee.runtime.arrays import small_table
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import concurrently
-from matinee.sources.csv_feeds import check_records, load_checked
+from matinee.sources.csv_feeds import check_files, check_records, load_checked, rejected_records
 from matinee.sources.deliveries import cut_by_date, merge_deliveries
 from matinee.sources.stored import KeyedTable, StoredTable
-from matinee.sources.tables import SourceTables
+from matinee.sources.tables import SCHEMAS, SourceTables
 from matinee.sources.views import catalog_films, valid_ratings
 
 YEARLY_CUTS = ("2023-01-01", "2024-01-01")
 
+# The source table of each file of a dump, with the columns that a dump lacks. Any later fetch of a film is newer.
+DUMP_TABLES = {
+    "ratings": ("ratings", {"received_on": "date(rated_at)"}),
+    "tags": ("tag_events", {"received_on": "date(tagged_at)"}),
+    "movies": ("movies", {"genres": "array_join(genres, '|')"}),
+    "links": ("movie_links", {}),
+    "meta": ("movie_meta", {"fetched_at": "timestamp_ntz'1970-01-01 00:00:00'"}),
+}
+
+
+def ratings_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Load delivered ratings into a typed table, and quarantine the bad records with a reason.
+
+    The records are those of the source table ``csv_records``, or of the headed files at ``csv_path``.
+    """
+    return _ingest_feed(spark, data_dir, output_dir, csv_path, "ratings")
+
+
+def movies_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Load delivered catalog records like ``ratings_csv_ingest``, with their genres as sorted lists."""
+    return _ingest_feed(spark, data_dir, output_dir, csv_path, "movies")
 
-def ratings_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered rating records into a typed table, and quarantine the bad ones with a reason."""
-    return _ingest_feed(spark, data_dir, output_dir, "ratings")
 
+def metadata_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Load delivered film records like ``ratings_csv_ingest``, keeping every character of their free text."""
+    return _ingest_feed(spark, data_dir, output_dir, csv_path, "meta")
 
-def movies_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered catalog records, with their genres as sorted lists, and quarantine the bad ones."""
-    return _ingest_feed(spark, data_dir, output_dir, "movies")
 
+def csv_sources_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a CSV dump of a rating service into the source tables, and count its accepted and rejected records.
 
-def metadata_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered film records, keeping every character of their free text, and quarantine the bad ones."""
-    return _ingest_feed(spark, data_dir, output_dir, "meta")
+    ``data_dir`` holds the headed ``ratings.csv``, ``tags.csv``, ``movies.csv``, ``links.csv`` and ``meta.csv``, each a
+    file or a folder. ``output_dir`` must not hold source tables yet; it is the ``data_dir`` of all other jobs.
+    """
+    imported = SourceTables(spark, output_folder(spark, output_dir))
+
+    def load(feed: str) -> DataFrame:
+        name, derived = DUMP_TABLES[feed]
+        checked = materialize(check_files(spark, f"{data_dir}/{feed}.csv", feed))
+        accepted = checked.where("reason IS NULL").withColumns({column: F.expr(sql) for column, sql in derived.items()})
+        accepted.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(imported.path(name))
+        StoredTable(spark, f"{imported.folder}/rejected_{feed}").write(rejected_records(checked))
+        counts = ["count_if(reason IS NULL) AS n_accepted", "count(reason) AS n_rejected"]
+        return checked.selectExpr(f"'{name}' AS table_name", *counts)
+
+    return reduce(DataFrame.unionByName, concurrently(spark, *[partial(load, feed) for feed in DUMP_TABLES]))
 
 
 def ratings_upsert(
@@ -78,7 +121,7 @@ def numeric_downcast(spark: SparkSession, data_dir: str, output_dir: str | None
 def enriched_ratings_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every valid rating with its movie's genres and film metadata, sorted by user and movie."""
     tables = SourceTables(spark, data_dir)
-    details = ["meta_id", "genres", "release_year", "budget", "runtime", "vote_average", "popularity", "original_language"]
+    details = ["meta_id", "genres", *METRICS, "original_language"]
     films = catalog_films(tables["movies"], tables["movie_links"], tables["movie_meta"]).select("movie_id", *details)
     # A row's place in its file ends the sort key, so that even the rows of one pair can be spread over several files.
     ratings = valid_ratings(tables["ratings"].selectExpr("*", "_metadata.row_index AS place"))
@@ -87,8 +130,13 @@ def enriched_ratings_table(spark: SparkSession, data_dir: str, output_dir: str |
     return table.write(enriched.select("user_id", "movie_id", "rating", *details))
 
 
-def _ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> DataFrame:
+def _ingest_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None, csv_path: str | None, feed: str
+) -> DataFrame:
+    if csv_path:
+        checked = check_files(spark, csv_path, feed)
+    else:
+        checked = check_records(SourceTables(spark, data_dir)["csv_records"].where(f"feed = '{feed}'"), feed)
     folder = output_folder(spark, output_dir)
-    records = SourceTables(spark, data_dir)["csv_records"].where(f"feed = '{feed}'")
     loaded, quarantine = StoredTable(spark, f"{folder}/loaded_{feed}"), StoredTable(spark, f"{folder}/rejected_{feed}")
-    return load_checked(check_records(records, feed), loaded, quarantine)
+    return load_checked(checked, loaded, quarantine)

@@ -16,7 +16,8 @@ def _accepted(feed: str, columns: dict[str, tuple[str, str] | None]) -> str:
     )
     typed = ", ".join(f"try_cast({name} AS {rule[0]}) AS {name}" if rule else name for name, rule in columns.items())
     fits = " AND ".join(
-        f"(f.{name} IS NULL OR regexp_full_match(f.{name}, '{rule[1]}') AND try_cast(f.{name} AS {rule[0]}) IS NOT NULL)"
+        f"(f.{name} IS NULL OR regexp_full_match(f.{name}, '{rule[1]}')"
+        f" AND try_cast(f.{name} AS {rule[0]}) IS NOT NULL)"
         for name, rule in columns.items()
         if rule
     )

@@ -23,8 +23,11 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 def dense_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the sparse user and movie ids of the ratings to consecutive matrix positions, keeping their order."""
     ratings = SourceTables(spark, data_dir)["ratings"]
-    ids = ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity_id)").distinct()
-    return with_dense_index(ids, "entity_id", "entity_index", by=["side"])
+    users, movies = (
+        ratings.select(f"{side}_id").distinct().selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id")
+        for side in ("user", "movie")
+    )
+    return with_dense_index(users.unionByName(movies), "entity_id", "entity_index", by=["side"])
 
 
 def ratings_sample_fraction(

@@ -24,11 +24,14 @@ WITH {EVENTS}, {MOVIE_GENRES}
 SELECT user_id, genre, count(DISTINCT movie_id) AS n_movies
 FROM watch_events JOIN movie_genres USING (movie_id) GROUP BY user_id, genre"""
 
-_STATISTICS = [f"avg({finite(name)}) AS mean_{name}, stddev_samp({finite(name)}) AS std_{name}" for name in METRIC_NAMES]
+_STATISTICS = [
+    f"avg({finite(name)}) AS mean_{name}, stddev_samp({finite(name)}) AS std_{name}" for name in METRIC_NAMES
+]
 
 WIDE_METRIC_STATISTICS = f"""
 WITH {VALID}, {LINKED}
-SELECT user_id, count(*) AS n_ratings, {", ".join(_STATISTICS)} FROM valid JOIN linked USING (movie_id) GROUP BY user_id"""
+SELECT user_id, count(*) AS n_ratings, {", ".join(_STATISTICS)}
+FROM valid JOIN linked USING (movie_id) GROUP BY user_id"""
 
 MONTHLY_ERRORS = f"""
 WITH {SCORED}

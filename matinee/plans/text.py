@@ -137,9 +137,9 @@ def similar_films_rerank(
     films = materialize(latest_films(tables["movie_meta"]).select("meta_id", "title", "overview"))
     shortlists = similar_descriptions(descriptions(films), TokenVectorEncoder(tables["encoder_tokens"]), k)
     reranked = rerank(shortlists, descriptions(films), films.select("meta_id", "title"), scorer or TokenOverlap())
-    return reranked.selectExpr(
-        "query_id AS meta_id", "rank", "item_id AS neighbor_id", "item_text AS neighbor_title", "shortlist_rank", "pair_score"
-    )
+    names = {"query_id": "meta_id", "item_id": "neighbor_id", "item_text": "neighbor_title"}
+    named = reranked.withColumnsRenamed(names)
+    return named.select("meta_id", "rank", "neighbor_id", "neighbor_title", "shortlist_rank", "pair_score")
 
 
 def cross_encoder_rerank(
@@ -219,4 +219,5 @@ def _as_neighbors(hits: DataFrame) -> DataFrame:
 
 def _with_titles(tables: SourceTables, hits: DataFrame) -> DataFrame:
     titles = latest_films(tables["movie_meta"]).selectExpr("meta_id AS neighbor_id", "title AS neighbor_title")
-    return _as_neighbors(hits).join(titles, "neighbor_id").select("meta_id", "rank", "neighbor_id", "neighbor_title", "score")
+    titled = _as_neighbors(hits).join(titles, "neighbor_id")
+    return titled.select("meta_id", "rank", "neighbor_id", "neighbor_title", "score")

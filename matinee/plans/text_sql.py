@@ -6,7 +6,8 @@ _SMOOTH_IDF = "ln((1 + n) / (1 + doc_count)) + 1"
 
 
 def _weights(column: str, idf: str = _SMOOTH_IDF, fitted: str = "true") -> str:
-    return f"""documents AS (SELECT meta_id, {column} AS text, {fitted} AS fitted FROM films WHERE {column} IS NOT NULL),
+    return f"""documents AS (
+    SELECT meta_id, {column} AS text, {fitted} AS fitted FROM films WHERE {column} IS NOT NULL),
 counts AS (
     SELECT meta_id, fitted, term, count(*) AS term_count
     FROM (SELECT meta_id, fitted, unnest({tokens("text")}) AS term FROM documents)
@@ -86,7 +87,8 @@ WITH {VALID}, {LINKED}, {_described("movie_id", "linked SEMI JOIN movies USING (
 anchors AS (
     SELECT user_id, id FROM valid JOIN vectors ON id = movie_id WHERE length > 0
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, rated_at DESC, movie_id) = 1),
-candidates AS (SELECT user_id, rank AS place, id, neighbor_id AS movie_id, score FROM anchors JOIN by_embedding USING (id))
+candidates AS (
+    SELECT user_id, rank AS place, id, neighbor_id AS movie_id, score FROM anchors JOIN by_embedding USING (id))
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY place))::INT AS rank, id AS anchor_id, movie_id, score
 FROM candidates ANTI JOIN valid USING (user_id, movie_id)"""
 
@@ -96,7 +98,8 @@ listed AS (
     SELECT id AS meta_id, by_tfidf.rank AS tfidf_rank, by_embedding.rank AS embedding_rank
     FROM by_tfidf FULL JOIN by_embedding USING (id, neighbor_id))
 SELECT meta_id, count(tfidf_rank)::INT AS n_tfidf, count(embedding_rank)::INT AS n_embedding,
-    count(tfidf_rank + embedding_rank)::INT AS n_shared, n_shared / nullif(n_tfidf + n_embedding - n_shared, 0) AS overlap
+    count(tfidf_rank + embedding_rank)::INT AS n_shared,
+    n_shared / nullif(n_tfidf + n_embedding - n_shared, 0) AS overlap
 FROM documents LEFT JOIN listed USING (meta_id) GROUP BY meta_id"""
 
 VECTOR_NEIGHBORS = f"""

@@ -13,7 +13,8 @@ walk(trial_id, step, check_no, reason, best_check, best_mse, stalls) AS (
         CASE WHEN NOT isfinite(val_mse) THEN 'not_finite' WHEN NOT improves AND stalls = 2 THEN 'plateau' END,
         if(improves, check_no, best_check), if(improves, val_mse, best_mse), if(improves, 0, stalls + 1)
     FROM (
-        SELECT steps.*, best_check, best_mse, stalls, isfinite(val_mse) AND val_mse < coalesce(best_mse, 'inf') AS improves
+        SELECT steps.*, best_check, best_mse, stalls,
+            isfinite(val_mse) AND val_mse < coalesce(best_mse, 'inf') AS improves
         FROM walk JOIN steps ON steps.trial_id = walk.trial_id AND steps.step = walk.step + 1 WHERE reason IS NULL))
 SELECT trial_id, if(reason IS NULL, NULL, check_no) AS stop_check, reason AS stop_reason, best_check, best_mse
 FROM walk QUALIFY step = max(step) OVER (PARTITION BY trial_id)"""
@@ -34,7 +35,8 @@ SELECT trial_id, check_no, best_mse, n_stalls, learning_rate FROM walk WHERE ste
 MEDIAN_PRUNES = f"""
 WITH {_STEPS},
 finite AS (
-    SELECT *, min(val_mse) OVER (PARTITION BY trial_id ORDER BY check_no) AS best_mse FROM steps WHERE isfinite(val_mse)),
+    SELECT *, min(val_mse) OVER (PARTITION BY trial_id ORDER BY check_no) AS best_mse
+    FROM steps WHERE isfinite(val_mse)),
 peers AS (
     SELECT trial.trial_id, trial.study_id, peer.trial_id AS peer_id
     FROM tuning_trials trial LEFT JOIN tuning_trials peer

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ def with_computed(df: DataFrame, compute: Callable[[pa.RecordBatch], list], adde
     return map_batches(df, append, schema)
 
 
+def once_per_task(load: Callable[[], Any], compute: Callable[[Any, pa.RecordBatch], list]) -> Callable:
+    """A batch function for ``with_computed`` that calls ``load`` on the executor, before a task's first batch."""
+    loaded = []
+
+    def run(batch: pa.RecordBatch) -> list:
+        if not loaded:
+            loaded.append(load())
+        return compute(loaded[0], batch)
+
+    return run
+
+
 def walk_groups(
     df: DataFrame, keys: list[str], order: str, value: str, start: Callable[[], Callable], name: str, kind: pa.DataType
 ) -> DataFrame:
@@ -83,11 +96,11 @@ def to_lists(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(dtype, copy=False)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -116,7 +129,7 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def group_positions(labels: np.ndarray, n_groups: int) -> list[np.ndarray]:
     """For each label from 0, the ascending positions at which it occurs."""
-    order = np.argsort(labels, kind="stable")
+    order = np.argsort(labels.astype(np.min_scalar_type(n_groups)), kind="stable")
     return np.split(order, np.searchsorted(labels[order], np.arange(1, n_groups)))
 
 

@@ -80,5 +80,5 @@ def summarize(
         n_tasks = math.ceil(n_tasks / SUMMARIES_PER_MERGE)
         rows = rows.mapInArrow(merging(summaries_of, n_tasks), BLOCK_SCHEMA).repartitionById(n_tasks, "block")
         summaries_of = unpack
-    collected = [pickle.loads(row.payload) for row in rows.mapInArrow(merging(summaries_of, 1), BLOCK_SCHEMA).collect()]
+    collected = list(unpack(rows.mapInArrow(merging(summaries_of, 1), BLOCK_SCHEMA).toArrow()))
     return reduce(merge, collected) if collected else None

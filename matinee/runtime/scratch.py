@@ -72,5 +72,6 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    # Without dictionaries, vectors are written twice as fast and file sizes stay close to sizes in memory.
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARD_BYTES_SETTING = "spark.matinee.shardBytes"
-DEFAULT_SHARD_BYTES = 128 << 20
+DEFAULT_SHARD_BYTES = 256 << 20
 
 
 def shard_bytes(spark: SparkSession) -> int:

@@ -7,36 +7,58 @@ score above ``along * along + across * across``, taken at the ring's extremes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.runtime.arrays import slices, unit_rows
+from matinee.runtime.arrays import find_sorted, flatten, group_positions, slices, to_matrix, unit_rows
+from matinee.search.selection import BARRED, LOWEST_SCORE, TIE_MARGIN, TILE_CELLS, Hits, Leaders, at_least, contenders
 
+PLACE_SCHEMA = "cell int, ring int, along double, across double"
 RINGS_PER_CELL = 10
+# Rings are scanned in pages of about this many members, since smaller products waste most of their time.
+PAGE_MEMBERS = 256
 KMEANS_PASSES = 6
-AFFINITIES_PER_STEP = 1 << 22
-# Covers the rounding error of a length that is computed from a difference of squares.
-BOUND_SLACK = 1e-6
+MIN_SAMPLED_PER_CELL = 3
+AFFINITIES_PER_STEP = 1 << 23
+# Covers the rounding error of lengths that are computed from a difference of squares, and of 32-bit bounds.
+BOUND_SLACK = 1e-5
+
+
+@dataclass(frozen=True)
+class Rules:
+    """What a search returns for each query."""
+
+    k: int
+    cosine: bool = False
+    skip_self: bool = False
+    decimals: int | None = None
+
+    def prepared(self, matrix: np.ndarray) -> np.ndarray:
+        matrix = matrix.astype(np.float64, copy=False)
+        return unit_rows(matrix) if self.cosine else matrix
+
+    def vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return self.prepared(to_matrix(rows["vector"]))
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Cell centres, ordered so that similar cells have close numbers and tend to share a shard."""
+    """Cell centres, ordered so that similar cells have close numbers and tend to share a page and a shard."""
 
     centres: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int) -> Cells:
+    def fit(cls, sample: np.ndarray, count: int, rules: Rules) -> Cells:
         """K-means on a sample. Poor centres slow a search down but never change an exact result."""
-        generator = np.random.default_rng(0)
-        cells = cls(sample[generator.permutation(len(sample))[:count]])
+        cells = cls(sample[np.random.default_rng(0).permutation(len(sample))[:count]])
         for _ in range(KMEANS_PASSES):
-            labels = cells.home(sample)
-            order = np.argsort(labels, kind="stable")
-            groups = np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
-            cells = cls(np.stack([sample[group].mean(axis=0) for group in groups]))
+            groups = group_positions(cells.home(sample), len(cells))
+            smallest = min(MIN_SAMPLED_PER_CELL, max(map(len, groups)))
+            means = [sample[rows].mean(axis=0) for rows in groups if len(rows) >= smallest]
+            cells = cls(rules.prepared(np.stack(means)))
         return cls(_similar_together(cells.centres))
 
     def __len__(self) -> int:
@@ -49,38 +71,123 @@ class Cells:
         return np.concatenate([(vectors[step] @ self.centres.T - half_squares).argmax(axis=1) for step in steps])
 
     def by_promise(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """For each query, the ``count`` cells whose members score highest on average, best first."""
+        """For each query, the ``count`` cells whose centres score highest, best first."""
         return np.argsort(-(queries @ self.centres.T), axis=1)[:, :count]
 
     def place(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """Each member's ``ring``, ``along`` and ``across``."""
+        """The columns of ``PLACE_SCHEMA`` for members."""
         cell = self.home(vectors)
         squares = np.einsum("ij,ij->i", vectors, vectors)
         along = np.einsum("ij,ij->i", vectors, unit_rows(self.centres)[cell])
         across = np.sqrt(np.maximum(squares - along**2, 0))
-        sine = across / np.sqrt(np.where(squares > 0, squares, 1))
-        ring = cell * RINGS_PER_CELL + np.minimum(sine * RINGS_PER_CELL, RINGS_PER_CELL - 1).astype(int)
-        return [ring.astype(np.int32), along, across]
-
-    def ceilings(self, queries: np.ndarray, rings: pa.Table) -> np.ndarray:
-        """The highest possible score of each query (column) in each ring (row)."""
-        ring, low, high, radius = (
-            rings[name].to_numpy()[:, None] for name in ("ring", "along_min", "along_max", "across_max")
+        ring = RINGS_PER_CELL * across / np.sqrt(np.where(squares > 0, squares, 1))
+        return [cell.astype(np.int32), ring.astype(np.int32), along, across]
+
+    def reaches(self, queries: np.ndarray, floor: np.ndarray, rings: pa.Table) -> np.ndarray:
+        """Whether each ring (row) can hold a member that scores at least a query's (column) floor."""
+        # Queries and rings are scaled to about length 1, so that 32 bits are enough whatever their magnitudes.
+        extremes = np.array([rings[name] for name in ("along_min", "along_max", "across_max")])
+        extent = np.abs(extremes).max() or 1
+        low, high, radius = (extremes / extent).astype(np.float32)[..., None]
+        lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
+        scale = np.where(lengths > 0, lengths, 1) * extent
+        needed = (floor.clip(-4 * scale, 4 * scale) / scale - BOUND_SLACK).astype(np.float32)
+        cosines = unit_rows(self.centres) @ unit_rows(queries).T
+        along, across = cosines.astype(np.float32), np.sqrt(np.maximum(1 - cosines**2, 0)).astype(np.float32)
+
+        cell_of, reached = rings["cell"].to_numpy(), np.empty((len(rings), len(queries)), bool)
+        for part in slices(len(rings), TILE_CELLS // len(queries)):
+            forward, sideways = along[cell_of[part]], across[cell_of[part]]
+            reached[part] = np.maximum(forward * low[part], forward * high[part]) + sideways * radius[part] >= needed
+        return reached
+
+
+class CellIndex:
+    """The members of one shard, grouped both by cell and by page of rings."""
+
+    def __init__(self, members: pa.Table, cells: Cells, rules: Rules):
+        members = members.sort_by("item_id")
+        self.cells, self.rules = cells, rules
+        self.ids = members["item_id"].to_numpy()
+        self.vectors = to_matrix(members["vector"])
+        self.cell_of = members["cell"].to_numpy()
+        extremes = [("along", "min"), ("along", "max"), ("across", "max")]
+        self.rings = members.group_by(["ring", "cell"], use_threads=False).aggregate(extremes)
+        self.rings = self.rings.sort_by([("ring", "ascending"), ("cell", "ascending")])
+        _, ring_of, sizes = np.unique(
+            members["ring"].to_numpy() * len(cells) + self.cell_of, return_inverse=True, return_counts=True
         )
-        squares = np.einsum("ij,ij->i", queries, queries)
-        along = unit_rows(self.centres) @ queries.T
-        across = np.sqrt(np.maximum(squares - along**2, 0)) + BOUND_SLACK * np.sqrt(squares)
-        cell = ring[:, 0] // RINGS_PER_CELL
-        along = along[cell]
-        reach = radius + BOUND_SLACK * np.maximum(np.abs(low), np.abs(high))
-        return along * np.where(along > 0, high, low) + across[cell] * reach
+        _, self.first_rings, page_of_ring = np.unique((np.cumsum(sizes) - sizes) // PAGE_MEMBERS, True, True)
+        self.page_of = page_of_ring[ring_of]
+
+    def search(self, probes: pa.RecordBatch, n_cells: int, complete_below: int) -> Iterator[pa.RecordBatch]:
+        """Search each probe's best ``n_cells``. One that finds under ``complete_below`` hits there is made exact."""
+        for step in slices(probes.num_rows, AFFINITIES_PER_STEP // max(len(self.cells), len(self.rings))):
+            batch = probes[step]
+            queries, query_ids = self.rules.vectors(batch), batch["query_id"].to_numpy()
+            barred = self._barred(batch, query_ids)
+            leaders = Leaders(probe_floors(batch), self.rules.k, self.rules.decimals)
+            visited = np.zeros((len(self.cells), len(queries)), bool)
+            np.put_along_axis(visited, self.cells.by_promise(queries, n_cells).T, True, axis=0)
+            self._scan(queries, self.cell_of, visited, barred, leaders)
+            hits = leaders.settle()
+
+            unfinished = np.bincount(hits.rows, minlength=len(queries)) < complete_below
+            if unfinished.any():
+                # The first hits serve only as floors: the pages that hold them are among those scanned now.
+                reached = self.cells.reaches(queries, leaders.floor, self.rings)
+                visited = [rings.any(axis=0) & unfinished for rings in np.split(reached, self.first_rings[1:])]
+                leaders = Leaders(leaders.floor, self.rules.k, self.rules.decimals)
+                leaders.add(hits.take(~unfinished[hits.rows]))
+                self._scan(queries, self.page_of, visited, barred, leaders)
+                hits = leaders.settle()
+            yield hits.to_batch(query_ids, self.ids)
+
+    def _barred(self, batch: pa.RecordBatch, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the query and the member of every pair that must not be returned."""
+        rows, item_ids = np.empty(0, np.int64), np.empty(0, np.int64)
+        if "marked" in batch.schema.names:
+            rows, marked = flatten(batch["marked"])
+            item_ids = marked.to_numpy()
+        if self.rules.skip_self:
+            rows, item_ids = np.r_[rows, np.arange(len(query_ids))], np.r_[item_ids, query_ids]
+        found, members = find_sorted(self.ids, item_ids)
+        return rows[found], members
+
+    def _scan(self, queries: np.ndarray, group_of: np.ndarray, visits, barred: tuple, leaders: Leaders) -> None:
+        """Multiply each group of members with the queries that visit it."""
+        barred_rows, barred_members = barred
+        barred_by_group = group_positions(group_of[barred_members], len(visits))
+        for members, visiting, bars in zip(group_positions(group_of, len(visits)), visits, barred_by_group):
+            visitors = np.flatnonzero(visiting)
+            if not len(members) or not len(visitors):
+                continue
+            vectors = self.rules.prepared(self.vectors[members])
+            for step in slices(len(visitors), max(64, TILE_CELLS // len(members))):
+                rows = visitors[step]
+                scores, floor = queries[rows] @ vectors.T, leaders.floor[rows, None]
+                if len(bars):
+                    inside, tile_rows = find_sorted(rows, barred_rows[bars])
+                    scores[tile_rows, np.searchsorted(members, barred_members[bars[inside]])] = BARRED
+                has_floors = floor.min() > LOWEST_SCORE
+                tile = at_least(scores, floor) if has_floors else contenders(scores, self.rules.k, floor)
+                leaders.add(Hits(rows[tile.rows], members[tile.columns], tile.scores))
+
+
+def probe_floors(probes: pa.RecordBatch) -> np.ndarray:
+    """The score below which a hit is of no use to each probe, as far as an earlier search has shown."""
+    if "floor" not in probes.schema.names:
+        return np.full(probes.num_rows, LOWEST_SCORE)
+    return probes["floor"].fill_null(LOWEST_SCORE).to_numpy() - TIE_MARGIN
 
 
 def _similar_together(centres: np.ndarray) -> np.ndarray:
-    """Halve the centres again and again, each time along the line between two that lie far apart."""
+    """Split the centres in two again and again, each going with the nearer of two that lie far apart."""
     if len(centres) <= 2:
         return centres
     one_end = centres[np.linalg.norm(centres - centres[0], axis=1).argmax()]
     other_end = centres[np.linalg.norm(centres - one_end, axis=1).argmax()]
-    ordered = centres[np.argsort(centres @ (one_end - other_end), kind="stable")]
-    return np.concatenate([_similar_together(half) for half in np.array_split(ordered, 2)])
+    lean = (centres - (one_end + other_end) / 2) @ (one_end - other_end)
+    cut = np.clip(np.count_nonzero(lean < 0), 1 + len(centres) // 8, len(centres) - 1 - len(centres) // 8)
+    ordered = centres[np.argsort(lean, kind="stable")]
+    return np.concatenate([_similar_together(ordered[:cut]), _similar_together(ordered[cut:])])

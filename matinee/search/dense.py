@@ -2,7 +2,7 @@
 
 Candidates are clustered into cells. A query first searches its most promising cells. An approximate search stops
 there, having measured on a sample how many cells it needs. An exact search takes the k-th score found as a floor,
-and goes on to those rings only whose ceiling reaches it.
+and goes on to those rings of cells only that can hold anything better.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import RANK_DECIMALS
-from matinee.runtime.arrays import (
-    concatenated_ranges,
-    find_sorted,
-    flatten,
-    from_matrix,
-    group_positions,
-    map_batches,
-    slices,
-    small_table,
-    to_lists,
-    to_matrix,
-    unit_rows,
-    with_computed,
-)
+from matinee.runtime.arrays import concatenated_ranges, map_batches, slices, small_table, to_lists, with_computed
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import concurrently, shard_bytes
-from matinee.search.cells import AFFINITIES_PER_STEP, RINGS_PER_CELL, Cells
-from matinee.search.selection import BARRED, HIT_SCHEMA, LOWEST_SCORE, TIE_MARGIN, TILE_CELLS, Hits, contenders
+from matinee.search.cells import AFFINITIES_PER_STEP, PLACE_SCHEMA, CellIndex, Cells, Rules, probe_floors
+from matinee.search.selection import HIT_SCHEMA, contenders
 from matinee.search.shards import AUDIT_QUERIES, Shards, Sized, best_hits
 
 logger = logging.getLogger(__name__)
 
-VECTOR_BYTES = "32 + 8 * size(vector)"
+ROW_OVERHEAD_BYTES = 32
 MAX_CELLS = 4096
 SAMPLE_PER_CELL = 16
+EXACT_FIRST_CELLS = 2
 
 
 def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
@@ -50,7 +39,16 @@ def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFr
 
     A ``recall`` below 1 is the share of true neighbours to aim for; scores are exact in any case.
     """
-    items = Sized.of(vectors.toDF("item_id", "vector"), VECTOR_BYTES)
+    rows, measured = materialize_measured(
+        vectors.toDF("item_id", "vector"),
+        n_values="coalesce(sum(bigint(size(vector))), 0)",
+        fits_float="bool_and(vector = vector::array<float>)",
+    )
+    # Vectors travel in 32 bits if that loses nothing. They are always multiplied in 64.
+    if measured["fits_float"]:
+        rows = rows.selectExpr("item_id", "vector::array<float> AS vector")
+    n_bytes = ROW_OVERHEAD_BYTES * measured["rows"] + _value_bytes(rows) * measured["n_values"]
+    items = Sized(rows, _row_bytes(rows), measured["rows"], n_bytes)
     rules = Rules(k, cosine=True, skip_self=True, decimals=RANK_DECIMALS if recall == 1 else None)
     return _search(items, items.without_surplus_copies(k + 1), rules, recall, None)
 
@@ -60,99 +58,11 @@ def largest_products(
 ) -> DataFrame:
     """Each query's ``k`` items with the largest dot product, leaving out the ``excluded`` pairs of ids.
 
-    ``queries`` and ``items`` each have an id and a vector. ``recall`` is as in ``nearest_neighbors``.
+    ``queries`` and ``items`` are stored tables of an id and a vector. ``recall`` is as in ``nearest_neighbors``.
     """
-    sized_queries, sized_items = concurrently(
-        queries.sparkSession,
-        lambda: Sized.of(queries.toDF("query_id", "vector"), VECTOR_BYTES),
-        lambda: Sized.of(items.toDF("item_id", "vector"), VECTOR_BYTES),
-    )
-    excluded = None if excluded is None else excluded.toDF("query_id", "item_id")
-    return _search(sized_queries, sized_items, Rules(k), recall, excluded)
-
-
-@dataclass(frozen=True)
-class Rules:
-    """What a search returns for each query."""
-
-    k: int
-    cosine: bool = False
-    skip_self: bool = False
-    decimals: int | None = None
-
-    def vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        matrix = to_matrix(rows["vector"])
-        return unit_rows(matrix) if self.cosine else matrix
-
-
-class CellIndex:
-    """The members of one shard, by cell and by ring."""
-
-    def __init__(self, members: pa.Table, cells: Cells, rules: Rules):
-        members = members.sort_by("item_id")
-        self.cells, self.rules = cells, rules
-        self.ids = members["item_id"].to_numpy()
-        self.vectors = rules.vectors(members)
-        extremes = [("along", "min"), ("along", "max"), ("across", "max")]
-        self.rings = members.group_by("ring", use_threads=False).aggregate(extremes).sort_by("ring")
-        self.ring_of = np.searchsorted(self.rings["ring"].to_numpy(), members["ring"].to_numpy())
-        self.cell_of = members["ring"].to_numpy() // RINGS_PER_CELL
-
-    def search(self, probes: pa.RecordBatch, n_cells: int, complete_below: int) -> Iterator[pa.RecordBatch]:
-        """Search each probe's best ``n_cells``. One that finds under ``complete_below`` hits there is made exact."""
-        k, decimals = self.rules.k, self.rules.decimals
-        for step in slices(probes.num_rows, AFFINITIES_PER_STEP // max(len(self.cells), len(self.rings))):
-            batch = probes[step]
-            queries, query_ids = self.rules.vectors(batch), batch["query_id"].to_numpy()
-            barred = self._barred(batch, query_ids)
-            floor = np.full(len(queries), LOWEST_SCORE)
-            if "floor" in batch.schema.names:
-                floor = batch["floor"].fill_null(LOWEST_SCORE).to_numpy() - TIE_MARGIN
-
-            visited = np.zeros((len(self.cells), len(queries)), bool)
-            np.put_along_axis(visited, self.cells.by_promise(queries, n_cells).T, True, axis=0)
-            hits = self._scan(queries, self.cell_of, visited, floor, barred).best(k, decimals)
-
-            unfinished = np.bincount(hits.rows, minlength=len(queries)) < complete_below
-            if unfinished.any():
-                last = hits.take(hits.ranks() == k)
-                floor[last.rows] = np.maximum(floor[last.rows], last.scores - TIE_MARGIN)
-                reachable = (self.cells.ceilings(queries, self.rings) >= floor) & unfinished
-                reachable &= ~visited[self.rings["ring"].to_numpy() // RINGS_PER_CELL]
-                further = self._scan(queries, self.ring_of, reachable, floor, barred)
-                hits = Hits.joined([hits, further]).best(k, decimals)
-            yield hits.to_batch(query_ids, self.ids)
-
-    def _barred(self, batch: pa.RecordBatch, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the query and the member of every pair that must not be returned."""
-        rows, item_ids = np.empty(0, np.int64), np.empty(0, np.int64)
-        if "marked" in batch.schema.names:
-            rows, marked = flatten(batch["marked"])
-            item_ids = marked.to_numpy()
-        if self.rules.skip_self:
-            rows, item_ids = np.r_[rows, np.arange(len(query_ids))], np.r_[item_ids, query_ids]
-        found, members = find_sorted(self.ids, item_ids)
-        return rows[found], members
-
-    def _scan(self, queries: np.ndarray, group_of: np.ndarray, visits: np.ndarray, floor: np.ndarray, barred) -> Hits:
-        """Multiply each group of members with the queries that visit it."""
-        barred_rows, barred_members = barred
-        barred_by_group = group_positions(group_of[barred_members], len(visits))
-        found = []
-        for members, visiting, bars in zip(group_positions(group_of, len(visits)), visits, barred_by_group):
-            visitors = np.flatnonzero(visiting)
-            if not len(members) or not len(visitors):
-                continue
-            vectors = self.vectors[members]
-            for step in slices(len(visitors), max(64, TILE_CELLS // max(vectors.shape))):
-                rows = visitors[step]
-                scores = queries[rows] @ vectors.T
-                if len(bars):
-                    inside, tile_rows = find_sorted(rows, barred_rows[bars])
-                    scores[tile_rows, np.searchsorted(members, barred_members[bars[inside]])] = BARRED
-                tile = contenders(scores, self.rules.k, floor[rows, None], self.rules.decimals)
-                found.append(Hits(rows[tile.rows], members[tile.columns], tile.scores))
-        return Hits.joined(found)
+    sides = [queries.toDF("query_id", "vector"), items.toDF("item_id", "vector")]
+    sized = concurrently(queries.sparkSession, *[partial(Sized.stored, side, _row_bytes(side)) for side in sides])
+    return _search(*sized, Rules(k), recall, None if excluded is None else excluded.toDF("query_id", "item_id"))
 
 
 @dataclass(frozen=True)
@@ -167,8 +77,8 @@ class Layout:
     @classmethod
     def measure(cls, members: DataFrame, cells: Cells, rows_per_shard: int) -> Layout:
         extremes = ["min(along) AS along_min", "max(along) AS along_max", "max(across) AS across_max", "count(*) AS n"]
-        rings = members.groupBy("ring").agg(*map(F.expr, extremes)).toArrow()
-        sizes = np.bincount(rings["ring"].to_numpy() // RINGS_PER_CELL, rings["n"].to_numpy(), len(cells))
+        rings = members.groupBy("cell", "ring").agg(*map(F.expr, extremes)).toArrow()
+        sizes = np.bincount(rings["cell"].to_numpy(), rings["n"].to_numpy(), len(cells))
         n_shards = np.ceil(sizes / rows_per_shard).astype(int)
         first_shard, used, room = np.zeros(len(cells), int), 0, 0
         for cell in np.flatnonzero(sizes):
@@ -182,27 +92,24 @@ class Layout:
         return int((self.first_shard + self.n_shards).max())
 
     def assign(self, members: DataFrame) -> DataFrame:
-        first, count = (
-            f"array({', '.join(map(str, values))})[ring div {RINGS_PER_CELL}]"
-            for values in (self.first_shard, self.n_shards)
-        )
+        first, count = (f"array({', '.join(map(str, values))})[cell]" for values in (self.first_shard, self.n_shards))
         return members.withColumn("shard", F.expr(f"int({first} + pmod(xxhash64(item_id), {count}))"))
 
     def route(self, probes: DataFrame, rules: Rules, n_cells: int) -> DataFrame:
-        """Add the ``shards`` of a probe's best ``n_cells`` or, if it has a ``floor``, of all rings that reach it."""
+        """Add the ``shards`` of a probe's best ``n_cells`` or, if that is 0, of all rings that reach its ``floor``."""
 
         def shards_of(batch: pa.RecordBatch) -> pa.Array:
             queries = rules.vectors(batch)
-            if "floor" in batch.schema.names:
-                floor = batch["floor"].fill_null(LOWEST_SCORE).to_numpy() - TIE_MARGIN
-                rings, rows = np.nonzero(self.cells.ceilings(queries, self.rings) >= floor)
-                cells = self.rings["ring"].to_numpy()[rings] // RINGS_PER_CELL
+            if n_cells:
+                promising = self.cells.by_promise(queries, n_cells)
+                rows, cells = np.arange(len(queries)).repeat(promising.shape[1]), promising.ravel()
             else:
-                rows, cells = flatten(from_matrix(self.cells.by_promise(queries, n_cells)))
-            counts = self.n_shards[cells]
-            visits = np.repeat(rows, counts) * self.count + concatenated_ranges(self.first_shard[cells], counts)
-            rows, shards = np.divmod(np.unique(visits), self.count)
-            return to_lists(rows, shards.astype(np.int32), batch.num_rows)
+                rings, rows = np.nonzero(self.cells.reaches(queries, probe_floors(batch), self.rings))
+                cells = self.rings["cell"].to_numpy()[rings]
+            visits, counts = np.zeros((len(queries), self.count), bool), self.n_shards[cells]
+            visits[rows.repeat(counts), concatenated_ranges(self.first_shard[cells], counts)] = True
+            rows, shards = np.nonzero(visits)
+            return to_lists(rows, shards.astype(np.int32), len(queries))
 
         def route_batch(batch: pa.RecordBatch) -> list[pa.Array]:
             steps = slices(batch.num_rows, AFFINITIES_PER_STEP // max(len(self.rings), self.count))
@@ -211,49 +118,44 @@ class Layout:
         return with_computed(probes, route_batch, "shards array<int>")
 
 
+def _value_bytes(rows: DataFrame) -> int:
+    return 4 if dict(rows.dtypes)["vector"] == "array<float>" else 8
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    return f"{ROW_OVERHEAD_BYTES} + {_value_bytes(rows)} * size(vector)"
+
+
 def _search(queries: Sized, items: Sized, rules: Rules, recall: float, excluded: DataFrame | None) -> DataFrame:
     spark = items.rows.sparkSession
     if not items.n_rows or not queries.n_rows:
         return small_table(spark, [], HIT_SCHEMA)
     count = min(MAX_CELLS, math.isqrt(items.n_rows))
-    cells = Cells.fit(rules.vectors(items.sample(max(AUDIT_QUERIES, SAMPLE_PER_CELL * count))), count)
-    members = with_computed(
-        items.rows, lambda batch: cells.place(rules.vectors(batch)), "ring int, along double, across double"
-    )
-    fits_one_shard = items.n_bytes <= shard_bytes(spark)
+    cells = Cells.fit(rules.vectors(items.sample(max(AUDIT_QUERIES, SAMPLE_PER_CELL * count))), count, rules)
+    members = with_computed(items.rows, lambda batch: cells.place(rules.vectors(batch)), PLACE_SCHEMA)
+    build_index = partial(CellIndex, cells=cells, rules=rules)
+    fits_one_shard, exact = items.n_bytes <= shard_bytes(spark), recall == 1
     if not fits_one_shard:
         members = materialize(members)
-    exact = recall == 1
-    n_cells = 2 if exact else _cells_for_recall(queries, members, cells, rules, recall, excluded)
-    # An approximate search is completed too where its cells hold too few candidates for a full list.
-    complete_below = rules.k + exact
+    first_cells = EXACT_FIRST_CELLS if exact else _cells_for_recall(queries, members, cells, rules, recall, excluded)
 
-    def build_index(table: pa.Table) -> CellIndex:
-        return CellIndex(table, cells, rules)
-
-    def run(shards: Shards, probes: DataFrame, below: int) -> DataFrame:
-        hits = shards.search(
-            probes, VECTOR_BYTES, lambda index, batch: index.search(batch, n_cells, below), HIT_SCHEMA, excluded
-        )
+    def run(shards: Shards, probes: DataFrame, n_cells: int, complete_below: int) -> DataFrame:
+        score = partial(CellIndex.search, n_cells=n_cells, complete_below=complete_below)
+        hits = shards.search(probes, queries.row_bytes, score, HIT_SCHEMA, excluded)
         return shards.best(hits, rules.k, rules.decimals)
 
+    # An approximate search is completed too where its cells hold too few candidates for a full list.
     if fits_one_shard:
-        return run(Shards.by_hash(members, items.n_bytes, build_index), queries.spread(), complete_below)
+        return run(Shards.by_hash(members, items.n_bytes, build_index), queries.spread(), first_cells, rules.k + exact)
 
     layout = Layout.measure(members, cells, max(1, shard_bytes(spark) * items.n_rows // items.n_bytes))
     shards = Shards(layout.assign(members), layout.count, build_index)
     probes = queries.rows.toDF("query_id", "vector")
-    first, measured = materialize_measured(
-        run(shards, layout.route(probes, rules, n_cells), 0), full_lists=f"count_if(rank = {rules.k})"
-    )
+    first = materialize(run(shards, layout.route(probes, rules, first_cells), first_cells, 0))
     floors = first.where(f"rank = {rules.k}").selectExpr("query_id", "score AS floor")
-    pending = probes.join(floors, "query_id", "left")
-    if exact:
-        return run(shards, layout.route(pending, rules, n_cells), rules.k + 1)
-    if measured["full_lists"] == queries.n_rows:
-        return first
-    completed = run(shards, layout.route(pending.where("floor IS NULL"), rules, n_cells), rules.k + 1)
-    return first.join(floors, "query_id", "left_semi").unionByName(completed)
+    pending = probes.join(floors, "query_id", "left").where("true" if exact else "floor IS NULL")
+    completed = run(shards, layout.route(pending, rules, 0), 0, rules.k + 1)
+    return completed if exact else first.join(floors, "query_id", "left_semi").unionByName(completed)
 
 
 def _cells_for_recall(
@@ -266,8 +168,7 @@ def _cells_for_recall(
 
     def leading_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, columns, scores = contenders(vectors @ rules.vectors(batch).T, 2 * rules.k)
-        depths = depth_of[rows, batch["ring"].to_numpy()[columns] // RINGS_PER_CELL]
-        item_ids = batch["item_id"].to_numpy()[columns]
+        item_ids, depths = batch["item_id"].to_numpy()[columns], depth_of[rows, batch["cell"].to_numpy()[columns]]
         yield pa.record_batch({"query_id": sample_ids[rows], "item_id": item_ids, "score": scores, "depth": depths})
 
     pairs = map_batches(members, leading_pairs, "query_id bigint, item_id bigint, score double, depth int")

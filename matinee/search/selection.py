@@ -36,12 +36,16 @@ class Hits(NamedTuple):
 
     def best(self, k: int, decimals: int | None = RANK_DECIMALS) -> Hits:
         """Each row's ``k`` best, in order."""
-        ordered = self.take(np.lexsort((self.columns, -rank_keys(self.scores, decimals), self.rows)))
+        # One integer key for row, score and column sorts several times faster than three keys.
+        levels, level_of = np.unique(-rank_keys(self.scores, decimals), return_inverse=True)
+        keys = (self.rows * len(levels) + level_of) * (self.columns.max(initial=0) + 1) + self.columns
+        ordered = self.take(np.argsort(keys))
         return ordered.take(ordered.ranks() <= k)
 
     def ranks(self) -> np.ndarray:
         """Places from 1 within each row, for hits that are in order."""
-        return (np.arange(1, len(self.rows) + 1) - np.searchsorted(self.rows, self.rows)).astype(np.int32)
+        counts = np.bincount(self.rows)
+        return (np.arange(1, len(self.rows) + 1) - (np.cumsum(counts) - counts)[self.rows]).astype(np.int32)
 
     def to_batch(self, query_ids: np.ndarray, item_ids: np.ndarray) -> pa.RecordBatch:
         columns = [query_ids[self.rows], item_ids[self.columns], self.scores, self.ranks()]
@@ -52,23 +56,42 @@ def rank_keys(scores: np.ndarray, decimals: int | None = RANK_DECIMALS) -> np.nd
     return scores if decimals is None else np.floor(scores * 10.0**decimals + 0.5)
 
 
-def contenders(
-    scores: np.ndarray, k: int, floor: np.ndarray | float = LOWEST_SCORE, decimals: int | None = RANK_DECIMALS
-) -> Hits:
-    """A few entries per row of a score tile that include its ``k`` best at or above ``floor``.
-
-    However many scores tie, the result has at most ``4 * k`` entries per row on average.
-    """
+def contenders(scores: np.ndarray, k: int, floor: np.ndarray | float = LOWEST_SCORE) -> Hits:
+    """A few entries per row of a score tile: its ``k`` best at or above ``floor``, their ties, and some runners-up."""
     n_rows, n_columns = scores.shape
+    leading = scores
     if n_columns >= 16 * k:
         # The k-th largest of the maxima of 8k disjoint column sets is cheap, and close below the k-th best score.
-        maxima = scores[:, : n_columns - n_columns % (8 * k)].reshape(n_rows, -1, 8 * k).max(axis=1)
-        floor = np.maximum(floor, np.partition(maxima, -k, axis=1)[:, [-k]] - TIE_MARGIN)
-    chosen = scores >= floor
-    if np.count_nonzero(chosen) > 4 * k * n_rows:
-        keys = rank_keys(scores, decimals)
-        last = np.partition(keys, -k, axis=1)[:, [-k]]
-        tied = keys == last
-        chosen &= (keys > last) | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k))
-    rows, columns = np.divmod(np.flatnonzero(chosen), n_columns)
-    return Hits(rows, columns, scores[rows, columns])
+        leading = scores[:, : n_columns - n_columns % (8 * k)].reshape(n_rows, -1, 8 * k).max(axis=1)
+    if n_columns > k:
+        floor = np.maximum(floor, np.partition(leading, -k, axis=1)[:, -k, None] - TIE_MARGIN)
+    return at_least(scores, floor)
+
+
+def at_least(scores: np.ndarray, floor: np.ndarray | float) -> Hits:
+    """The entries of a score tile that reach ``floor``."""
+    chosen = np.flatnonzero(scores >= floor)
+    return Hits(*np.divmod(chosen, scores.shape[1]), scores.ravel()[chosen])
+
+
+class Leaders:
+    """The ``k`` best hits so far of each query, and the ``floor`` that a further hit has to reach."""
+
+    def __init__(self, floor: np.ndarray, k: int, decimals: int | None):
+        self.floor, self.k, self.decimals = floor, k, decimals
+        self._parts: list[Hits] = []
+        self._unsettled = 0
+
+    def add(self, hits: Hits) -> None:
+        self._parts.append(hits)
+        self._unsettled += len(hits.rows)
+        if self._unsettled > self.k * len(self.floor):
+            self.settle()
+
+    def settle(self) -> Hits:
+        """Drop the hits that have been beaten, raise the floors, and return the rest in order."""
+        best = Hits.joined(self._parts).best(self.k, self.decimals)
+        last = best.take(best.ranks() == self.k)
+        self.floor[last.rows] = np.maximum(self.floor[last.rows], last.scores - TIE_MARGIN)
+        self._parts, self._unsettled = [best], 0
+        return best

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -31,37 +32,41 @@ Scorer = Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 @dataclass(frozen=True)
 class Sized:
-    """A computed table with its measured size. ``row_bytes`` is a SQL estimate of one row's size in memory."""
+    """A computed table whose first column is its id, with its size. ``row_bytes`` is SQL for a row's size in memory."""
 
     rows: DataFrame
     row_bytes: str
     n_rows: int
     n_bytes: int
-    n_distinct: int
 
     @classmethod
     def of(cls, df: DataFrame, row_bytes: str) -> Sized:
-        """Materialize a table whose first column is its id, also estimating how many different payloads it has."""
-        distinct = f"approx_count_distinct(xxhash64({', '.join(df.columns[1:])}))"
-        rows, measured = materialize_measured(df, n_bytes=f"sum(bigint({row_bytes}))", n_distinct=distinct)
-        return cls(rows, row_bytes, measured["rows"], measured["n_bytes"] or 0, measured["n_distinct"])
+        """Materialize a table and measure it."""
+        rows, measured = materialize_measured(df, n_bytes=f"sum(bigint({row_bytes}))")
+        return cls(rows, row_bytes, measured["rows"], measured["n_bytes"] or 0)
+
+    @classmethod
+    def stored(cls, df: DataFrame, row_bytes: str) -> Sized:
+        """Measure a table that is cheap to read again."""
+        n_rows, n_bytes = df.selectExpr("count(*)", f"sum(bigint({row_bytes}))").first()
+        return cls(df, row_bytes, n_rows, n_bytes or 0)
 
     def without_surplus_copies(self, keep: int) -> Sized:
-        """If copies are common, keep only the ``keep`` smallest ids of each payload.
+        """Where many rows have the same payload, keep only the ``keep`` smallest ids of each.
 
         Copies score alike and ties go to the smaller id, so the others cannot be among any query's ``keep`` best.
         """
-        if self.n_distinct >= 0.85 * self.n_rows:
-            return self
         key, *payload = self.rows.columns
         marked = self.rows.withColumn("_digest", F.array(F.xxhash64(*payload), F.xxhash64(F.lit(1), *payload)))
+        if marked.groupBy("_digest").count().where(f"count > {4 * keep}").isEmpty():
+            return self
         return Sized.of(top_k_per_key(marked, "_digest", [key], keep).select(key, *payload), self.row_bytes)
 
     def sample(self, size: int) -> pa.Table:
         """About ``size`` rows, never more than twice as many, chosen by a hash of the id and sorted by it."""
         key = self.rows.columns[0]
-        drawn = self.rows.where(f"pmod(xxhash64({key}, 'sample'), {max(self.n_rows, 1)}L) < {size}")
-        return drawn.limit(2 * size).toArrow().sort_by(key)
+        drawn = self.rows.where(f"pmod(xxhash64({key}, {size}), {max(self.n_rows, 1)}L) < {size}")
+        return drawn.limit(2 * size).toArrow().sort_by(key).combine_chunks()
 
     def spread(self) -> DataFrame:
         """The rows as queries (``query_id``), spread evenly because scoring costs far more than reading them."""
@@ -88,9 +93,9 @@ class Shards:
         count = max(1, math.ceil(n_bytes / shard_bytes(members.sparkSession)))
         return cls(members.withColumn("shard", _hashed(members[0], count)), count, build_index)
 
-    def hashed(self, key: Column) -> Column:
-        """The shard to which ``by_hash`` sends a key."""
-        return _hashed(key, self.count)
+    def holding(self, keys: str) -> Column:
+        """The shards to which ``by_hash`` has sent the keys in an array column."""
+        return F.array_distinct(F.transform(keys, lambda key: _hashed(key, self.count)))
 
     def search(
         self, probes: DataFrame, probe_bytes: str, score: Scorer, schema: str, marked: DataFrame | None = None
@@ -100,17 +105,14 @@ class Shards:
         ``marked`` holds pairs of ``query_id`` and ``item_id``. Each probe gets those of its pairs that lie in the
         shard as the list ``marked``, so no list is longer than a shard however many pairs one query has.
         """
-        place = ["query_id"] if self.count == 1 else ["query_id", "shard"]
         if self.count > 1:
             targets = "shards" if "shards" in probes.columns else f"sequence(0, {self.count - 1})"
             probes = materialize(probes).withColumn("shard", F.expr(f"explode({targets})"))
+        probes = probes.drop("shards")
         if marked is not None:
-            located = marked.join(self.members.select("item_id", "shard"), "item_id")
-            lists = located.groupBy(*place).agg(F.collect_set("item_id").alias("marked"))
-            probes = probes.join(lists if self.count == 1 else materialize(lists), place, "left")
-            probe_bytes = f"{probe_bytes} + 8 * coalesce(array_size(marked), 0)"
+            probes, probe_bytes = self._with_marked(probes, marked), f"{probe_bytes} + 8 * size(marked)"
         if self.count > 1:
-            return self._search_tiles(probes.drop("shards"), probe_bytes, score, schema)
+            return self._search_tiles(probes, probe_bytes, score, schema)
         index = self._broadcast_index
         if index is None:
             return small_table(probes.sparkSession, [], schema)
@@ -125,19 +127,30 @@ class Shards:
         table = self.members.drop("shard").toArrow()
         return self.members.sparkSession.sparkContext.broadcast(self.build_index(table)) if table.num_rows else None
 
+    def _with_marked(self, probes: DataFrame, marked: DataFrame) -> DataFrame:
+        place = ["query_id"] if self.count == 1 else ["query_id", "shard"]
+        located = marked.join(self.members.select("item_id", "shard"), "item_id")
+        lists = located.groupBy(*place).agg(F.collect_set("item_id").alias("marked"))
+        joined = probes.join(lists if self.count == 1 else materialize(lists), place, "left")
+        return joined.withColumn("marked", F.expr("coalesce(marked, array())"))
+
     def _search_tiles(self, probes: DataFrame, probe_bytes: str, score: Scorer, schema: str) -> DataFrame:
+        """A tile is one task: a copy of one shard, and as many of that shard's probes as fit beside it."""
         spark = probes.sparkSession
         ship_package(spark)
-        demand, measured = materialize_measured(
-            probes.groupBy("shard").agg(F.expr(f"sum(bigint({probe_bytes})) AS n_bytes")), total="sum(n_bytes)"
-        )
-        total = measured["total"] or 1
-        n_tiles = task_count(spark, total, shard_bytes(spark))
-        tiling = demand.selectExpr("shard", f"int(ceil(n_bytes / {total}D * {n_tiles})) AS n_parts")
-        members = self.members.join(tiling, "shard").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-        probes = probes.join(tiling, "shard").withColumn("part", F.expr("int(pmod(xxhash64(query_id, 0), n_parts))"))
+        demand = dict(probes.groupBy("shard").agg(F.expr(f"sum(bigint({probe_bytes}))")).collect())
+        if not demand:
+            return small_table(spark, [], schema)
+        total = sum(demand.values())
+        tile_bytes = total / task_count(spark, total, shard_bytes(spark))
+        counts = [max(1, round(n_bytes / tile_bytes)) for n_bytes in demand.values()]
+        tiling = small_table(spark, zip(demand, accumulate([0, *counts]), counts), "shard int, first int, n_tiles int")
         build_index, arrow_schema = self.build_index, to_arrow_schema(StructType.fromDDL(schema))
 
+        def tiles(df: DataFrame, tile: str):
+            numbered = df.join(F.broadcast(tiling), "shard").selectExpr(*df.columns, f"{tile} AS tile")
+            return numbered.repartitionById(sum(counts), "tile").groupBy("tile")
+
         def search_tile(shard_rows: pa.Table, probe_rows: pa.Table) -> pa.Table:
             if not shard_rows.num_rows or not probe_rows.num_rows:
                 return arrow_schema.empty_table()
@@ -145,16 +158,14 @@ class Shards:
             found = [hits for batch in probe_rows.to_batches(PROBES_PER_BATCH) for hits in score(index, batch)]
             return pa.Table.from_batches(found, arrow_schema)
 
-        def tiles(df: DataFrame):
-            return df.drop("n_parts").repartition(2 * (n_tiles + self.count), "shard", "part").groupBy("shard", "part")
-
-        return tiles(members).cogroup(tiles(probes)).applyInArrow(search_tile, schema)
+        copies = tiles(self.members, "explode(sequence(first, first + n_tiles - 1))")
+        dealt = tiles(probes, "first + int(pmod(xxhash64(query_id, shard), n_tiles))")
+        return copies.cogroup(dealt).applyInArrow(search_tile, schema)
 
 
 def best_hits(hits: DataFrame, k: int, decimals: int | None = RANK_DECIMALS) -> DataFrame:
     """Each query's ``k`` best of any scored pairs, ranked."""
-    order: list[str | Column] = [rank_key("score", decimals).desc(), "item_id"]
-    return top_k_per_key(hits.drop("rank"), "query_id", order, k)
+    return top_k_per_key(hits.drop("rank"), "query_id", [rank_key("score", decimals).desc(), "item_id"], k)
 
 
 def _hashed(key: Column, count: int) -> Column:

@@ -19,7 +19,14 @@ from matinee.runtime.scratch import materialize
 from matinee.runtime.tasks import concurrently
 from matinee.sources.stored import StoredTable
 
-DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this defaults to the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -114,7 +121,9 @@ def check_records(records: DataFrame, feed: str) -> DataFrame:
     shape_fault = F.when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z"), None).otherwise(
         F.when(text.rlike(_SOUND_RECORD), "field_count").otherwise("unsound_quoting")
     )
-    split = F.from_csv(text, ", ".join(f"{field.name} string" for field in fields), DIALECT)
+    # The reader takes a final NUL character for the end of its input, so each record gets a spare last field.
+    schema = ", ".join([*[f"{field.name} string" for field in fields], "spare string"])
+    split = F.from_csv(F.concat(text, F.lit(",")), schema, DIALECT)
     return _typed(data.select("csv_text", split.alias("fields"), shape_fault.alias("shape_fault")), fields)
 
 
@@ -139,13 +148,18 @@ def check_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return _typed(split, fields)
 
 
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The text of each rejected record, with the ``reason``."""
+    return checked.where("reason IS NOT NULL").select("csv_text", "reason")
+
+
 def load_checked(checked: DataFrame, table: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Store the accepted rows and the rejected records, and return the accepted rows as read back."""
     checked = materialize(checked)
     accepted, _ = concurrently(
         checked.sparkSession,
         lambda: table.write(checked.where("reason IS NULL").drop("reason", "csv_text")),
-        lambda: quarantine.write(checked.where("reason IS NOT NULL").select("csv_text", "reason")),
+        lambda: quarantine.write(rejected_records(checked)),
     )
     return accepted
 

@@ -96,7 +96,10 @@ class StoredTable:
         self, df: DataFrame, kept: dict[str, int], merges: int, notes: dict | None, attachments: dict | None = None
     ) -> dict[str, Any]:
         part = f"v{max((int(name[1:]) for name in self._all_parts()), default=0) + 1:08d}"
-        df.write.parquet(f"{self.folder.path}/{part}")
+        # Trying to dictionary-encode the values of vectors would double the time of the write.
+        vectors = [name for name, kind in df.dtypes if kind in ("array<float>", "array<double>")]
+        plain = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+        df.write.options(**plain).parquet(f"{self.folder.path}/{part}")
         for name, value in (attachments or {}).items():
             self.folder.publish(f"{part}/_{name}.json", json.dumps(value, indent=1).encode())
         marker = {"parts": {**kept, part: merges}, "notes": notes or {}, "schema": df.schema.jsonValue()}

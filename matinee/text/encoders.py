@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import tokens
-from matinee.runtime.arrays import flatten, from_matrix, slices, to_matrix, unit_rows, with_computed
+from matinee.runtime.arrays import flatten, from_matrix, once_per_task, slices, to_matrix, unit_rows, with_computed
 from matinee.runtime.scratch import materialize
-from matinee.runtime.session import ship_package
 from matinee.runtime.tasks import shard_bytes
 
 EMBEDDING_WIDTH = 384
@@ -29,10 +28,11 @@ class TextEncoder(Protocol):
 
     width: int
 
-    def embed(self, df: DataFrame, key: str, texts: dict[str, str], precision: str = "float") -> DataFrame:
+    def embed(self, df: DataFrame, key: str, texts: dict[str, str], raw: bool = False) -> DataFrame:
         """Replace each text column in ``texts`` (output name: text column) with a vector of length 1.
 
         ``key`` is unique in ``df``. A null text, or one that the encoder can make nothing of, gives zeros.
+        ``raw`` vectors are neither scaled nor rounded to 32 bits, so that exact cosines can be taken of them.
         """
 
 
@@ -54,14 +54,14 @@ class TokenVectorEncoder:
         table = self.token_vectors.limit(limit + 1).toArrow()
         if table.num_rows > limit:
             return None
-        matrix = to_matrix(table["token_vector"], np.float32) if table.num_rows else np.empty((0, self.width))
+        matrix = to_matrix(table["token_vector"]) if table.num_rows else np.empty((0, self.width))
         return spark.sparkContext.broadcast((table["token"].combine_chunks(), matrix))
 
-    def embed(self, df: DataFrame, key: str, texts: dict[str, str], precision: str = "float") -> DataFrame:
+    def embed(self, df: DataFrame, key: str, texts: dict[str, str], raw: bool = False) -> DataFrame:
         counters = [f"{name}_{counter}" for name in texts for counter in ("n_tokens", "n_known")]
-        return self.embed_counted(df, key, texts, precision).drop(*counters)
+        return self.embed_counted(df, key, texts, raw).drop(*counters)
 
-    def embed_counted(self, df: DataFrame, key: str, texts: dict[str, str], precision: str = "float") -> DataFrame:
+    def embed_counted(self, df: DataFrame, key: str, texts: dict[str, str], raw: bool = False) -> DataFrame:
         """Like ``embed``, also adding ``<name>_n_tokens`` and ``<name>_n_known`` for each vector."""
         tokenized = df.withColumns({f"{name}_tokens": tokens(text) for name, text in texts.items()})
         counted = tokenized.withColumns({f"{name}_n_tokens": F.size(f"{name}_tokens") for name in texts})
@@ -78,10 +78,10 @@ class TokenVectorEncoder:
                     sums, n_known = _unpack_sums(batch[f"{name}_sum"], width)
                 else:
                     sums, n_known = _sum_vectors(batch[f"{name}_tokens"], *lookup.value)
-                yield _unit_vectors(sums, precision)
+                yield _vectors(sums, raw)
                 yield pa.array(n_known, pa.int32())
 
-        added = ", ".join(f"{name} array<{precision}>, {name}_n_known int" for name in names)
+        added = ", ".join(f"{name} {_vector_type(raw)}, {name}_n_known int" for name in names)
         used = tuple(f"{name}_{suffix}" for name in names for suffix in ("tokens", "sum"))
         return with_computed(counted, lambda batch: list(encode(batch)), added, used)
 
@@ -104,17 +104,12 @@ class ModelEncoder:
     width: int = EMBEDDING_WIDTH
     batch_size: int = 64
 
-    def embed(self, df: DataFrame, key: str, texts: dict[str, str], precision: str = "float") -> DataFrame:
-        ship_package(df.sparkSession)
+    def embed(self, df: DataFrame, key: str, texts: dict[str, str], raw: bool = False) -> DataFrame:
+        def encode(model: Callable, batch: pa.RecordBatch) -> list[pa.Array]:
+            return [_vectors(self._encode(model, batch[text]), raw) for text in texts.values()]
 
-        def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = self.load_model()
-            for column in columns:
-                yield _unit_vectors(self._encode(model, column), precision)
-
-        # Marked nondeterministic only to keep Spark from running the model a second time for a later filter.
-        udf = F.arrow_udf(encode, f"array<{precision}>", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
-        return df.withColumns({name: udf(text) for name, text in texts.items()}).drop(*texts.values())
+        added = ", ".join(f"{name} {_vector_type(raw)}" for name in texts)
+        return with_computed(df, once_per_task(self.load_model, encode), added, drop=tuple(texts.values()))
 
     def _encode(self, model: Callable, column: pa.Array) -> np.ndarray:
         """Encode each distinct text once, batching texts of like length so that the model pads little."""
@@ -129,8 +124,12 @@ class ModelEncoder:
         return vectors[pc.index_in(column, distinct).fill_null(-1).to_numpy()]
 
 
-def _unit_vectors(matrix: np.ndarray, precision: str) -> pa.Array:
-    return from_matrix(unit_rows(matrix).astype({"float": np.float32, "double": np.float64}[precision], copy=False))
+def _vector_type(raw: bool) -> str:
+    return "array<double>" if raw else "array<float>"
+
+
+def _vectors(matrix: np.ndarray, raw: bool) -> pa.Array:
+    return from_matrix(matrix if raw else unit_rows(matrix).astype(np.float32))
 
 
 def _sum_vectors(token_lists: pa.Array, vocabulary: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -73,11 +73,13 @@ def median_prunes(checks: DataFrame, trials: DataFrame, startup_trials: int = st
     A trial's peers are the earlier complete trials of its study; with fewer than ``startup_trials`` it is not pruned.
     """
     trials = trials.selectExpr("trial_id", "study_id", "trial_state = 'complete' AS is_complete")
-    peers, lows = concurrently(
+    by_study, by_trial = concurrently(
         trials.sparkSession,
-        lambda: OrderedGroups.of(trials, ["study_id"], ["trial_id"]).preceding(n_peers=("sum", "int(is_complete)")).rows,
-        lambda: _in_order(_distinct(checks).where("error IS NOT NULL")).running(best_mse=("min", "error")).rows,
+        lambda: OrderedGroups.of(trials, ["study_id"], ["trial_id"]),
+        lambda: _in_order(_distinct(checks).where("error IS NOT NULL")),
     )
+    peers = by_study.preceding(n_peers=("sum", "int(is_complete)")).rows
+    lows = by_trial.running(best_mse=("min", "error")).rows
     compared = with_preceding_median(
         lows.join(peers, "trial_id").withColumn("peer_error", F.expr("if(is_complete, error, NULL)")),
         ["study_id", "check_no"],

@@ -37,7 +37,6 @@ class TowerEmbeddings:
 
     users: DataFrame
     movies: DataFrame
-    width: int
 
     @classmethod
     def prepared(
@@ -67,7 +66,7 @@ class TowerEmbeddings:
             )
             return StoredTable(spark, f"{folder}/{tower}_embeddings").write(embedded)
 
-        return cls(*concurrently(spark, lambda: store("user"), lambda: store("movie")), model.units[-1])
+        return cls(*concurrently(spark, lambda: store("user"), lambda: store("movie")))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known``, ``movie_known`` and the unclipped ``score``, which is null unless both are known."""
@@ -78,7 +77,7 @@ class TowerEmbeddings:
                 *pairs.columns,
                 F.expr("user_embedding IS NOT NULL AS user_known"),
                 F.expr("movie_embedding IS NOT NULL AS movie_known"),
-                dot("user_embedding", "movie_embedding", self.width).alias("score"),
+                dot("user_embedding", "movie_embedding").alias("score"),
             )
         )
 

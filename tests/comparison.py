@@ -17,7 +17,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            # Parquet statistics leave NaN out, so by default DuckDB would let it through range filters.
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection.sql(sql).to_arrow_table()
 
 
