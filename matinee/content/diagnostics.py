@@ -49,7 +49,7 @@ def concentration(ratings: DataFrame, movies: DataFrame, top: int = 10) -> DataF
         # Equal scores can come from different shards, so their counts are merged before any are ranked.
         parts = score_catalog(shards, profiles, ratings, _count_scores, "user_id bigint, score double, n bigint")
         counts = materialize(parts.groupBy("user_id", "score").agg(F.expr("sum(n) AS n")))
-        commonest = top_k_per_key(counts, "user_id", [F.desc("n")], top).groupBy("user_id")
+        commonest = top_k_per_key(counts, ["user_id"], [F.desc("n")], top).groupBy("user_id")
         summary = counts.groupBy("user_id").agg(F.expr("sum(n) AS n_scored"), F.expr("count(*) AS n_distinct"))
         summary = summary.join(commonest.agg(F.expr("sum(n) AS n_top")), "user_id")
     return summary.selectExpr("user_id", "n_scored", "n_distinct", "n_top / n_scored AS top_share")

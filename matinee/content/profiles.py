@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import hot_key_join
 from matinee.sources.views import movie_genre_lists, movie_genres
 
 
@@ -28,7 +29,9 @@ def with_preferences(totals: DataFrame) -> DataFrame:
 
 def pack_profiles(totals: DataFrame) -> DataFrame:
     """One row per user, whose ``profile`` lists the totals of each genre that they have rated."""
-    return totals.groupBy("user_id").agg(F.expr("collect_list(struct(genre, n_ratings, sum_rating)) AS profile"))
+    # A user has only one row per genre here, so building partial lists before the shuffle would gain nothing.
+    by_user = totals.repartition("user_id").groupBy("user_id")
+    return by_user.agg(F.expr("collect_list(struct(genre, n_ratings, sum_rating)) AS profile"))
 
 
 def unpack_profiles(profiles: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def add_to_profiles(profiles: DataFrame | None, changes: DataFrame) -> DataFrame
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``n_known``, ``mean_score`` and ``weighted_score`` to those user-movie rows whose movie is in the catalog."""
-    joined = pairs.join(movie_genre_lists(movies), "movie_id").join(profiles, "user_id", "left")
+    joined = hot_key_join(pairs.join(movie_genre_lists(movies), "movie_id"), profiles, "user_id", "left")
     known = joined.withColumn("known", F.expr("filter(profile, entry -> array_contains(genres, entry.genre))"))
     sum_of_means = "aggregate(known, 0D, (total, entry) -> total + entry.sum_rating / entry.n_ratings)"
     sum_of_sums = "aggregate(known, 0D, (total, entry) -> total + entry.sum_rating)"

@@ -13,6 +13,7 @@ from matinee.functions.dates import cyclical_parts
 from matinee.functions.numbers import is_finite
 from matinee.functions.text import genre_list
 from matinee.operators.frequencies import OTHER, frequent_values
+from matinee.operators.joins import hot_key_join
 from matinee.operators.narrowing import narrowed, narrowest_types
 from matinee.operators.wide import multi_hot, one_hot, slot_of, vocabulary
 from matinee.runtime.scratch import materialize
@@ -48,14 +49,16 @@ def movie_features(
         lambda: vocabulary(movie_genre_lists(movies.join(movie_links, "movie_id", "left_semi")), "genres"),
     )
     complete = catalog.where(F.col("released").isNotNull() & _has_all_values())
-    languages, types = concurrently(
+    texts = {"title_emb": "title", "overview_emb": "overview"}
+    languages, types, embedded = concurrently(
         spark,
         lambda: frequent_values(catalog, "original_language", concentration),
         # User statistics are taken of these numbers, so they are narrowed only where that changes none of them.
         lambda: narrowest_types(complete.select(*NUMERICS), tolerance=0),
+        lambda: encoder.embed(complete, "movie_id", texts),
     )
     cyclical = cyclical_parts("released")
-    coded = complete.withColumns({"genres": genre_list("genres"), "language": slot_of("original_language", languages)})
+    coded = embedded.withColumns({"genres": genre_list("genres"), "language": slot_of("original_language", languages)})
     rows = narrowed(coded, types).select(
         "movie_id",
         multi_hot("genres", genres).cast("array<tinyint>").alias("genre_flags"),
@@ -63,10 +66,8 @@ def movie_features(
         *NUMERICS,
         F.array(*cyclical.values()).cast("array<float>").alias("cyclical"),
         one_hot("language", len(languages) + 1).cast("array<tinyint>").alias("language_flags"),
-        "title",
-        "overview",
+        *texts,
     )
-    texts = {"title_emb": "title", "overview_emb": "overview"}
     blocks = {
         "genre_flags": [f"genre_{genre}" for genre in genres],
         "adult": ["adult"],
@@ -76,7 +77,7 @@ def movie_features(
         **{column: [f"{column}_{i}" for i in range(encoder.width)] for column in texts},
     }
     standardize = [*blocks["genre_flags"], *NUMERICS, *blocks["language_flags"]]
-    return FeatureTable(encoder.embed(rows, "movie_id", texts), "movie_id", blocks, standardize)
+    return FeatureTable(rows, "movie_id", blocks, standardize)
 
 
 def dropped_movies(movies: DataFrame, movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def dropped_movies(movies: DataFrame, movie_links: DataFrame, movie_meta: DataFr
     followed = movies.select("movie_id").join(movie_links, "movie_id", "left")
     # Unlinked movies stay out of the next join, where all their null keys would meet in one task.
     unlinked = followed.where("meta_id IS NULL").selectExpr("movie_id", "'no_link' AS reason")
-    linked = followed.where("meta_id IS NOT NULL").join(with_release(latest_films(movie_meta)), "meta_id", "left")
+    films = with_release(latest_films(movie_meta))
+    linked = hot_key_join(followed.where("meta_id IS NOT NULL"), films, "meta_id", "left")
     reason = (
         F.when(F.expr("fetched_at IS NULL"), "no_metadata")
         .when(F.expr("released IS NULL"), "no_date")

@@ -18,9 +18,12 @@ def finite_or_null(value: str) -> Column:
     return F.expr(f"if(abs(double({value})) < double('inf'), double({value}), NULL)")
 
 
-def rank_key(score: str, decimals: int | None = RANK_DECIMALS) -> Column:
-    """What to order a score by: scores that agree to ``decimals`` places tie, whatever their summation order."""
-    return F.expr(score if decimals is None else f"floor({score} * 1e{decimals} + 0.5D)")
+def rank_key(score: str) -> Column:
+    """A score to nine decimals, so that scores which differ only by their order of summation tie.
+
+    Spark's own rounding goes through decimal numbers and is many times slower.
+    """
+    return F.expr(f"floor({score} * 1e{RANK_DECIMALS} + 0.5D) / 1e{RANK_DECIMALS}")
 
 
 def binomial(n: str, k: str) -> Column:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The longest list for which Spark, by default, applies the limit before the shuffle too.
+MAX_EARLY_LIMIT = 1000
 
-def top_k_per_key(df: DataFrame, key: str, order: list[str | Column], k: int) -> DataFrame:
+
+def top_k_per_key(df: DataFrame, keys: list[str], order: list[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in ``rank``.
 
-    Spark applies the limit before the shuffle too, so a hot key sends at most ``k`` rows from each task.
+    Up to ``MAX_EARLY_LIMIT``, even a hot key sends at most ``k`` rows from each task.
     """
-    return df.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(f"rank <= {k}")
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"rank <= {k}")
 
 
 def compare_lists(left: DataFrame, right: DataFrame, key: str, item: str) -> DataFrame:

@@ -101,11 +101,12 @@ def training_dataset_build(
     sample_fraction: float = 1.0,
     validation_fraction: float = 0.2,
     seed: int = DEFAULT_SEED,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Assemble the two-tower training set, and list its examples with the index and length of both vectors."""
     store = FeatureStore.prepared(spark, data_dir, output_dir)
     folder = f"{store.folder}/training_set"
-    TrainingSet.build(store, sample_fraction, validation_fraction, seed).save(folder)
+    TrainingSet.build(store, sample_fraction, validation_fraction, seed, shuffle).save(folder)
     return read_examples(spark, folder).select(
         "user_id", "movie_id", "rating", "user_index", "movie_index", "user_norm", "movie_norm", "split"
     )
@@ -127,10 +128,12 @@ def feature_variance_spectrum(
     return small_table(spark, movies + users, "side string, component int, variance_ratio double")
 
 
-def genre_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a 0/1 column for each lower-cased genre of the catalog, and return that table in long form."""
-    lists = movie_genre_lists(SourceTables(spark, data_dir)["movies"])
-    named = lists.selectExpr("movie_id", "transform(genres, genre -> 'genre_' || lower(genre)) AS features")
+def genre_multi_hot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = "genre_", lower: bool = True
+) -> DataFrame:
+    """Store a 0/1 column for each genre of the catalog, and return that table in long form."""
+    names = F.transform("genres", lambda genre: F.concat(F.lit(prefix), F.lower(genre) if lower else genre))
+    named = movie_genre_lists(SourceTables(spark, data_dir)["movies"]).select("movie_id", names.alias("features"))
     features = vocabulary(named, "features")
     wide = spread(named.withColumn("flags", multi_hot("features", features)), "movie_id", "flags", features)
     stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/genre_flags").write(wide)

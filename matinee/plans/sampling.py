@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.functions.ratings import DEFAULT_SEED
+from matinee.operators.joins import hot_key_join
 from matinee.operators.ordering import with_dense_index
-from matinee.operators.sampling import (
-    Population,
-    sample_fraction,
-    sample_per_group,
-    sample_size,
-    split_sizes,
-    with_folds,
-)
+from matinee.operators.sampling import Population, sample_fraction, sample_per_group, sample_size, with_folds
 from matinee.sources.tables import SourceTables
 from matinee.sources.views import latest_films, valid_ratings
 
@@ -51,17 +45,18 @@ def overview_sample(spark: SparkSession, data_dir: str, size: int = 10_000, seed
     # Ids are drawn first, so that only the chosen films' texts are shuffled.
     films = latest_films(movie_meta.selectExpr("meta_id", "fetched_at", "overview IS NOT NULL AS has_overview"))
     drawn = sample_size(films.where("has_overview").select("meta_id"), size, ["meta_id"], seed)
-    return latest_films(movie_meta.join(drawn, "meta_id", "left_semi")).select("meta_id", "title", "overview")
+    return latest_films(hot_key_join(movie_meta, drawn, "meta_id", "left_semi")).select("meta_id", "title", "overview")
 
 
 def train_validation_split(
     spark: SparkSession, data_dir: str, validation_fraction: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Split the valid ratings into training and validation sets of exact sizes, both in key order and shuffled."""
-    ratings = Population.of(valid_ratings(SourceTables(spark, data_dir)["ratings"]).select(*RATING_COLUMNS))
-    sizes = split_sizes(ratings.size, validation_fraction)
-    ordered = ratings.cut("ordered_split", sizes, ["user_id", "movie_id", "rated_at", "rating"])
-    return ordered.deal("shuffled_split", sizes, seed).rows
+    ratings = valid_ratings(SourceTables(spark, data_dir)["ratings"])
+    population = Population.of(ratings.select("user_id", "movie_id", "rated_at", "rating"))
+    ordered = population.split(validation_fraction, shuffle=False, name="ordered_split")
+    both = ordered.split(validation_fraction, seed, name="shuffled_split")
+    return both.rows.select(*RATING_COLUMNS, "ordered_split", "shuffled_split")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -8,7 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import rank_key
 from matinee.functions.vectors import has_direction
+from matinee.operators.joins import hot_key_join
 from matinee.operators.ranking import compare_lists
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import collect_at_most, concurrently
@@ -30,9 +32,8 @@ def tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store the TF-IDF weights of all overviews, and their vocabulary."""
     tables, folder = SourceTables(spark, data_dir), output_folder(spark, output_dir)
     corpus = _corpus(tables, "overview")
-    vocabulary = StoredTable(spark, f"{folder}/tfidf_vocabulary")
-    TfidfModel.fit(corpus).save(vocabulary)
-    weights = TfidfModel.load(vocabulary).weights(corpus).withColumnRenamed("doc_id", "meta_id")
+    model = TfidfModel.fit(corpus, table=StoredTable(spark, f"{folder}/tfidf_vocabulary"))
+    weights = model.weights(corpus).withColumnRenamed("doc_id", "meta_id")
     return StoredTable(spark, f"{folder}/tfidf_weights").write(weights)
 
 
@@ -46,7 +47,7 @@ def approx_tfidf_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHB
     """Find nearly all of each film's nearest overviews, for corpora in which common words make that too costly."""
     vectors = _tfidf_vectors(SourceTables(spark, data_dir), "overview")
     neighbors = _as_neighbors(sparse.approximate_nearest_documents(vectors, k, recall))
-    return neighbors.select("meta_id", "neighbor_id", "rank", "score")
+    return neighbors.select("meta_id", "neighbor_id", "rank", rank_key("score").alias("score"))
 
 
 def tfidf_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -66,7 +67,7 @@ def tfidf_match_new_films(
 
     def fit_known() -> Corpus:
         corpus = Corpus.of(overviews.join(linked, "meta_id", "left_semi"), tables["stop_words"])
-        TfidfModel.fit(corpus).save(vocabulary)
+        TfidfModel.fit(corpus, table=vocabulary)
         return corpus
 
     known, new = concurrently(
@@ -126,7 +127,7 @@ def approx_embedding_neighbors(
 ) -> DataFrame:
     """Find nearly all of each film's nearest films by embedding, searching only the few most promising clusters."""
     neighbors = _as_neighbors(_embedding_neighbors(SourceTables(spark, data_dir), k, encoder, recall))
-    return neighbors.select("meta_id", "neighbor_id", "rank", "score")
+    return neighbors.select("meta_id", "neighbor_id", "rank", rank_key("score").alias("score"))
 
 
 def similar_films_rerank(
@@ -219,5 +220,5 @@ def _as_neighbors(hits: DataFrame) -> DataFrame:
 
 def _with_titles(tables: SourceTables, hits: DataFrame) -> DataFrame:
     titles = latest_films(tables["movie_meta"]).selectExpr("meta_id AS neighbor_id", "title AS neighbor_title")
-    titled = _as_neighbors(hits).join(titles, "neighbor_id")
+    titled = hot_key_join(_as_neighbors(hits), titles, "neighbor_id")
     return titled.select("meta_id", "rank", "neighbor_id", "neighbor_title", "score")

@@ -2,5 +2,5 @@
 
 Candidates are cut into shards of bounded size (``shards``). A task holds the index of one shard and scores the
 queries that Spark routes to it, so only the winners ever become rows. Every search returns ``query_id``,
-``item_id``, ``score`` and ``rank``; ties go to the smaller ``item_id``.
+``item_id``, ``score`` and ``rank``. Scores that agree to nine decimals tie, and the smaller ``item_id`` wins.
 """

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from matinee.runtime.arrays import find_sorted, flatten, group_positions, slices, to_matrix, unit_rows
-from matinee.search.selection import BARRED, LOWEST_SCORE, TIE_MARGIN, TILE_CELLS, Hits, Leaders, at_least, contenders
+from matinee.search.selection import BARRED, LOWEST_SCORE, TILE_CELLS, Hits, Leaders, at_least, contenders, tie_floor
 
 PLACE_SCHEMA = "cell int, ring int, along double, across double"
 RINGS_PER_CELL = 10
@@ -34,7 +34,6 @@ class Rules:
     k: int
     cosine: bool = False
     skip_self: bool = False
-    decimals: int | None = None
 
     def prepared(self, matrix: np.ndarray) -> np.ndarray:
         matrix = matrix.astype(np.float64, copy=False)
@@ -126,7 +125,7 @@ class CellIndex:
             batch = probes[step]
             queries, query_ids = self.rules.vectors(batch), batch["query_id"].to_numpy()
             barred = self._barred(batch, query_ids)
-            leaders = Leaders(probe_floors(batch), self.rules.k, self.rules.decimals)
+            leaders = Leaders(probe_floors(batch), self.rules.k)
             visited = np.zeros((len(self.cells), len(queries)), bool)
             np.put_along_axis(visited, self.cells.by_promise(queries, n_cells).T, True, axis=0)
             self._scan(queries, self.cell_of, visited, barred, leaders)
@@ -137,7 +136,7 @@ class CellIndex:
                 # The first hits serve only as floors: the pages that hold them are among those scanned now.
                 reached = self.cells.reaches(queries, leaders.floor, self.rings)
                 visited = [rings.any(axis=0) & unfinished for rings in np.split(reached, self.first_rings[1:])]
-                leaders = Leaders(leaders.floor, self.rules.k, self.rules.decimals)
+                leaders = Leaders(leaders.floor, self.rules.k)
                 leaders.add(hits.take(~unfinished[hits.rows]))
                 self._scan(queries, self.page_of, visited, barred, leaders)
                 hits = leaders.settle()
@@ -178,7 +177,7 @@ def probe_floors(probes: pa.RecordBatch) -> np.ndarray:
     """The score below which a hit is of no use to each probe, as far as an earlier search has shown."""
     if "floor" not in probes.schema.names:
         return np.full(probes.num_rows, LOWEST_SCORE)
-    return probes["floor"].fill_null(LOWEST_SCORE).to_numpy() - TIE_MARGIN
+    return tie_floor(probes["floor"].fill_null(LOWEST_SCORE).to_numpy())
 
 
 def _similar_together(centres: np.ndarray) -> np.ndarray:

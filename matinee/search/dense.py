@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import RANK_DECIMALS
 from matinee.runtime.arrays import concatenated_ranges, map_batches, slices, small_table, to_lists, with_computed
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import concurrently, shard_bytes
@@ -49,7 +48,7 @@ def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFr
         rows = rows.selectExpr("item_id", "vector::array<float> AS vector")
     n_bytes = ROW_OVERHEAD_BYTES * measured["rows"] + _value_bytes(rows) * measured["n_values"]
     items = Sized(rows, _row_bytes(rows), measured["rows"], n_bytes)
-    rules = Rules(k, cosine=True, skip_self=True, decimals=RANK_DECIMALS if recall == 1 else None)
+    rules = Rules(k, cosine=True, skip_self=True)
     return _search(items, items.without_surplus_copies(k + 1), rules, recall, None)
 
 
@@ -142,7 +141,7 @@ def _search(queries: Sized, items: Sized, rules: Rules, recall: float, excluded:
     def run(shards: Shards, probes: DataFrame, n_cells: int, complete_below: int) -> DataFrame:
         score = partial(CellIndex.search, n_cells=n_cells, complete_below=complete_below)
         hits = shards.search(probes, queries.row_bytes, score, HIT_SCHEMA, excluded)
-        return shards.best(hits, rules.k, rules.decimals)
+        return shards.best(hits, rules.k)
 
     # An approximate search is completed too where its cells hold too few candidates for a full list.
     if fits_one_shard:
@@ -176,8 +175,8 @@ def _cells_for_recall(
         pairs = pairs.where("query_id != item_id")
     if excluded is not None:
         sampled = excluded.where(f"query_id IN ({', '.join(map(str, sample_ids))})")
-        pairs = pairs.join(sampled, ["query_id", "item_id"], "left_anti")
-    depths = best_hits(pairs, rules.k, rules.decimals).select("depth").toArrow()["depth"].to_numpy()
+        pairs = pairs.join(sampled.distinct(), ["query_id", "item_id"], "left_anti")
+    depths = best_hits(pairs, rules.k).select("depth").toArrow()["depth"].to_numpy()
     needed = int(np.quantile(depths, recall, method="higher")) if len(depths) else 1
     logger.info("searching %d of %d cells for a recall of %.2f", needed, len(cells), recall)
     return needed

@@ -12,11 +12,11 @@ from matinee.functions.numbers import RANK_DECIMALS
 HIT_SCHEMA = "query_id bigint, item_id bigint, score double, rank int"
 # A tile of this many scores stays in the processor's cache.
 TILE_CELLS = 1 << 17
-# Scores further apart than this never tie.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
 # Marks a pair that must not be returned.
 BARRED = -np.inf
-LOWEST_SCORE = np.finfo(np.float64).min
+# The floor of a query that will take any pair that is not barred.
+LOWEST_SCORE = -1e300
 
 
 class Hits(NamedTuple):
@@ -34,10 +34,10 @@ class Hits(NamedTuple):
     def take(self, positions: np.ndarray) -> Hits:
         return Hits(*[array[positions] for array in self])
 
-    def best(self, k: int, decimals: int | None = RANK_DECIMALS) -> Hits:
+    def best(self, k: int) -> Hits:
         """Each row's ``k`` best, in order."""
         # One integer key for row, score and column sorts several times faster than three keys.
-        levels, level_of = np.unique(-rank_keys(self.scores, decimals), return_inverse=True)
+        levels, level_of = np.unique(-rank_keys(self.scores), return_inverse=True)
         keys = (self.rows * len(levels) + level_of) * (self.columns.max(initial=0) + 1) + self.columns
         ordered = self.take(np.argsort(keys))
         return ordered.take(ordered.ranks() <= k)
@@ -52,8 +52,13 @@ class Hits(NamedTuple):
         return pa.record_batch(columns, names=["query_id", "item_id", "score", "rank"])
 
 
-def rank_keys(scores: np.ndarray, decimals: int | None = RANK_DECIMALS) -> np.ndarray:
-    return scores if decimals is None else np.floor(scores * 10.0**decimals + 0.5)
+def rank_keys(scores: np.ndarray | float) -> np.ndarray:
+    return np.floor(scores * 10.0**RANK_DECIMALS + 0.5)
+
+
+def tie_floor(scores: np.ndarray | float) -> np.ndarray:
+    """A little less than each score: low enough for all that tie with it, and for itself if it is computed anew."""
+    return scores - TIE_MARGIN * np.maximum(1, np.abs(scores))
 
 
 def contenders(scores: np.ndarray, k: int, floor: np.ndarray | float = LOWEST_SCORE) -> Hits:
@@ -64,7 +69,7 @@ def contenders(scores: np.ndarray, k: int, floor: np.ndarray | float = LOWEST_SC
         # The k-th largest of the maxima of 8k disjoint column sets is cheap, and close below the k-th best score.
         leading = scores[:, : n_columns - n_columns % (8 * k)].reshape(n_rows, -1, 8 * k).max(axis=1)
     if n_columns > k:
-        floor = np.maximum(floor, np.partition(leading, -k, axis=1)[:, -k, None] - TIE_MARGIN)
+        floor = np.maximum(floor, tie_floor(np.partition(leading, -k, axis=1)[:, -k, None]))
     return at_least(scores, floor)
 
 
@@ -77,8 +82,8 @@ def at_least(scores: np.ndarray, floor: np.ndarray | float) -> Hits:
 class Leaders:
     """The ``k`` best hits so far of each query, and the ``floor`` that a further hit has to reach."""
 
-    def __init__(self, floor: np.ndarray, k: int, decimals: int | None):
-        self.floor, self.k, self.decimals = floor, k, decimals
+    def __init__(self, floor: np.ndarray, k: int):
+        self.floor, self.k = floor, k
         self._parts: list[Hits] = []
         self._unsettled = 0
 
@@ -90,8 +95,8 @@ class Leaders:
 
     def settle(self) -> Hits:
         """Drop the hits that have been beaten, raise the floors, and return the rest in order."""
-        best = Hits.joined(self._parts).best(self.k, self.decimals)
+        best = Hits.joined(self._parts).best(self.k)
         last = best.take(best.ranks() == self.k)
-        self.floor[last.rows] = np.maximum(self.floor[last.rows], last.scores - TIE_MARGIN)
+        self.floor[last.rows] = np.maximum(self.floor[last.rows], tie_floor(last.scores))
         self._parts, self._unsettled = [best], 0
         return best

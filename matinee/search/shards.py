@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matinee.functions.numbers import RANK_DECIMALS, rank_key
+from matinee.functions.numbers import rank_key
 from matinee.operators.ranking import top_k_per_key
 from matinee.runtime.arrays import map_batches, small_table
 from matinee.runtime.scratch import materialize, materialize_measured
@@ -60,7 +60,7 @@ class Sized:
         marked = self.rows.withColumn("_digest", F.array(F.xxhash64(*payload), F.xxhash64(F.lit(1), *payload)))
         if marked.groupBy("_digest").count().where(f"count > {4 * keep}").isEmpty():
             return self
-        return Sized.of(top_k_per_key(marked, "_digest", [key], keep).select(key, *payload), self.row_bytes)
+        return Sized.of(top_k_per_key(marked, ["_digest"], [key], keep).select(key, *payload), self.row_bytes)
 
     def sample(self, size: int) -> pa.Table:
         """About ``size`` rows, never more than twice as many, chosen by a hash of the id and sorted by it."""
@@ -118,9 +118,9 @@ class Shards:
             return small_table(probes.sparkSession, [], schema)
         return map_batches(probes, lambda batch: score(index.value, batch), schema)
 
-    def best(self, hits: DataFrame, k: int, decimals: int | None = RANK_DECIMALS) -> DataFrame:
+    def best(self, hits: DataFrame, k: int) -> DataFrame:
         """Merge the shards' ranked lists into each query's ``k`` best."""
-        return hits if self.count == 1 else best_hits(hits, k, decimals)
+        return hits if self.count == 1 else best_hits(hits, k)
 
     @cached_property
     def _broadcast_index(self) -> Broadcast | None:
@@ -129,8 +129,9 @@ class Shards:
 
     def _with_marked(self, probes: DataFrame, marked: DataFrame) -> DataFrame:
         place = ["query_id"] if self.count == 1 else ["query_id", "shard"]
-        located = marked.join(self.members.select("item_id", "shard"), "item_id")
-        lists = located.groupBy(*place).agg(F.collect_set("item_id").alias("marked"))
+        # Repeats go first, or one query's pairs from every task would all meet in the task that builds its list.
+        located = marked.distinct().join(self.members.select("item_id", "shard"), "item_id")
+        lists = located.repartition(*place).groupBy(*place).agg(F.collect_list("item_id").alias("marked"))
         joined = probes.join(lists if self.count == 1 else materialize(lists), place, "left")
         return joined.withColumn("marked", F.expr("coalesce(marked, array())"))
 
@@ -163,9 +164,9 @@ class Shards:
         return copies.cogroup(dealt).applyInArrow(search_tile, schema)
 
 
-def best_hits(hits: DataFrame, k: int, decimals: int | None = RANK_DECIMALS) -> DataFrame:
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best of any scored pairs, ranked."""
-    return top_k_per_key(hits.drop("rank"), "query_id", [rank_key("score", decimals).desc(), "item_id"], k)
+    return top_k_per_key(hits.drop("rank"), ["query_id"], [rank_key("score").desc(), "item_id"], k)
 
 
 def _hashed(key: Column, count: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.dates import parse_date
 from matinee.functions.ratings import on_scale
 from matinee.functions.text import genre_list
+from matinee.operators.joins import hot_key_join
 from matinee.operators.latest import latest_rows
 
 
@@ -47,7 +48,7 @@ def with_release(films: DataFrame) -> DataFrame:
 
 def linked_films(movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:
     """One row per linked ``movie_id`` with its film's latest metadata and release year."""
-    return movie_links.select("movie_id", "meta_id").join(with_release(latest_films(movie_meta)), "meta_id")
+    return hot_key_join(movie_links.select("movie_id", "meta_id"), with_release(latest_films(movie_meta)), "meta_id")
 
 
 def catalog_films(movies: DataFrame, movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:

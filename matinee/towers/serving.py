@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.features.inputs import ModelInputs, model_inputs
 from matinee.features.store import FeatureStore
+from matinee.functions.numbers import rank_key
 from matinee.functions.vectors import dot
 from matinee.runtime.arrays import from_matrix, to_matrix, with_computed
 from matinee.runtime.tasks import concurrently
@@ -84,4 +85,5 @@ class TowerEmbeddings:
     def recommend(self, seen: DataFrame, k: int = 10, recall: float = 1.0) -> DataFrame:
         """Each user's ``k`` highest-scoring movies that are not paired with them in ``seen``."""
         hits = largest_products(self.users, self.movies, k, seen.select("user_id", "movie_id"), recall)
-        return hits.selectExpr("query_id AS user_id", "rank", "item_id AS movie_id", "score")
+        lists = hits.selectExpr("query_id AS user_id", "rank", "item_id AS movie_id", "score")
+        return lists.withColumn("score", rank_key("score"))

@@ -31,10 +31,11 @@ def test_a_half_goes_to_the_even_count(spark, n_rows, n_drawn):
 
 def test_split_and_fold_sizes_are_exact(spark):
     rows = small_table(spark, [(None, 1.0), (1, None), (1, NAN), *[(2, 2.0)] * 8], "id int, x double")
-    assert Counter(row.split for row in sampling.with_split(rows).collect()) == {"validation": 2, "train": 9}
+    split = sampling.Population.of(rows).split().rows
+    assert Counter(row.split for row in split.collect()) == {"validation": 2, "train": 9}
     assert Counter(row.fold for row in sampling.with_folds(rows).collect()) == {1: 4, 2: 4, 3: 3}
     assert Counter(row.fold for row in sampling.with_folds(rows.limit(2)).collect()) == {1: 1, 2: 1}
-    in_order = sampling.with_split(spark.range(11), shuffle=False).where("split = 'validation'")
+    in_order = sampling.Population.of(spark.range(11)).split(shuffle=False).rows.where("split = 'validation'")
     assert sorted(row.id for row in in_order.collect()) == [0, 1]
 
 
