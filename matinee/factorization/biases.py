@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from matinee.factorization.model import RatingModel
 from matinee.factorization.pairs import OTHER_SIDE, RatedPairs
 from matinee.runtime.arrays import map_batches
-from matinee.runtime.blocks import BLOCK_SCHEMA, map_blocks, pack, summarize, unpack
+from matinee.runtime.blocks import BLOCK_SCHEMA, Batches, map_blocks, pack, summarize, unpack
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import shard_bytes, task_count
 
@@ -91,7 +91,8 @@ def _fit_in_blocks(pairs: RatedPairs, movie_rows: pa.Table, passes: int, shrinka
     movies = _Totals.of(movie_rows, "movie_id", means)
     movie_ids = spark.sparkContext.broadcast(movies.ids)
 
-    def pack_users(number: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def pack_users(number: int, batches: Batches) -> Batches:
+        rows = pa.Table.from_batches(batches)
         totals = _Totals.of(rows, "user_id", means)
         ids, user_of = np.unique(totals.ids, return_inverse=True)
         users = _Totals(ids, _sum_by(user_of, totals.counts).astype(np.int64), _sum_by(user_of, totals.excess))

@@ -22,13 +22,14 @@ from matinee.sources.views import catalog_films, valid_ratings
 
 YEARLY_CUTS = ("2023-01-01", "2024-01-01")
 
-# The source table of each file of a dump, with the columns that a dump lacks. Any later fetch of a film is newer.
+# The source table of each file of a dump, with the columns that a dump lacks. A film gets a time in 1970,
+# so that any real fetch is newer; it is hashed from the row, so that the same one of a repeated id always wins.
 DUMP_TABLES = {
     "ratings": ("ratings", {"received_on": "date(rated_at)"}),
     "tags": ("tag_events", {"received_on": "date(tagged_at)"}),
     "movies": ("movies", {"genres": "array_join(genres, '|')"}),
     "links": ("movie_links", {}),
-    "meta": ("movie_meta", {"fetched_at": "timestamp_ntz'1970-01-01 00:00:00'"}),
+    "meta": ("movie_meta", {"fetched_at": "timestamp_ntz'1970' + pmod(xxhash64(*), 10000000) * INTERVAL 1 SECOND"}),
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +59,12 @@ def dropped_movies_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source table's row count, and each column's type and number of filled values."""
     tables = SourceTables(spark, data_dir)
-    profiles = [column_profile(tables[name]).selectExpr(f"'{name}' AS table_name", "*") for name in PROFILED_TABLES]
-    return reduce(DataFrame.unionByName, profiles)
+
+    def profile(name: str) -> DataFrame:
+        # Without the declared schema, so that the profile shows what is really stored.
+        return column_profile(spark.read.parquet(tables.path(name))).selectExpr(f"'{name}' AS table_name", "*")
+
+    return reduce(DataFrame.unionByName, concurrently(spark, *[partial(profile, name) for name in PROFILED_TABLES]))
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

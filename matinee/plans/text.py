@@ -12,9 +12,11 @@ from matinee.functions.numbers import rank_key
 from matinee.functions.vectors import has_direction
 from matinee.operators.joins import hot_key_join
 from matinee.operators.ranking import compare_lists
+from matinee.runtime.arrays import small_table
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import collect_at_most, concurrently
 from matinee.search import dense, sparse
+from matinee.search.selection import HIT_SCHEMA
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.sources.views import catalog_films, latest_films, valid_ratings
@@ -190,12 +192,14 @@ def text_method_overlap(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
 def stored_vector_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
     """Find the nearest neighbours by cosine in a stored table of embeddings. Only equally long vectors compare."""
     vectors = SourceTables(spark, data_dir)["embeddings"]
-    lengths = vectors.selectExpr("array_size(embedding) AS length").where("length > 0").distinct()
+    counts = vectors.groupBy(F.array_size("embedding").alias("length")).count()
+    lengths = collect_at_most(counts.where("length > 0 AND count > 1"), MAX_VECTOR_LENGTHS, "vector lengths")
     found = [
         dense.nearest_neighbors(vectors.where(f"array_size(embedding) = {length}").where(has_direction("embedding")), k)
-        for (length,) in collect_at_most(lengths, MAX_VECTOR_LENGTHS, "different vector lengths") or [(1,)]
+        for length, _ in lengths
     ]
-    return _as_neighbors(reduce(DataFrame.unionByName, found)).withColumnRenamed("meta_id", "vec_id")
+    hits = reduce(DataFrame.unionByName, found) if found else small_table(spark, [], HIT_SCHEMA)
+    return _as_neighbors(hits).withColumnRenamed("meta_id", "vec_id")
 
 
 def _corpus(tables: SourceTables, column: str) -> Corpus:

@@ -116,9 +116,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def find_sorted(haystack: np.ndarray, needles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which ``needles`` occur in the sorted, non-empty ``haystack``, and the positions of those that do."""
+    """Which ``needles`` occur in the sorted ``haystack``, and the positions of those that do."""
     positions = np.minimum(np.searchsorted(haystack, needles), len(haystack) - 1)
-    found = haystack[positions] == needles
+    found = haystack[positions] == needles if len(haystack) else np.zeros(len(needles), bool)
     return found, positions[found]
 
 

@@ -10,6 +10,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from matinee.runtime.session import ship_package
 
 Summary = TypeVar("Summary")
+Batches = Iterator[pa.RecordBatch]
 
 BLOCK_SCHEMA = "block int, payload binary"
 SUMMARIES_PER_MERGE = 16
@@ -37,19 +39,17 @@ def unpack(rows: pa.RecordBatch | pa.Table) -> Iterator[Any]:
     return (pickle.loads(payload.as_buffer()) for payload in rows["payload"])
 
 
-def map_blocks(
-    df: DataFrame, n_blocks: int, compute: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Give all rows of each ``block`` number to one call of ``compute``, in a task of its own.
+def map_blocks(df: DataFrame, n_blocks: int, compute: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
+    """Stream all rows of each ``block`` number to one call of ``compute``, in a task of its own.
 
-    The caller chooses the numbers so that a block fits in memory.
+    The caller chooses the numbers so that what ``compute`` keeps of a block fits in memory.
     """
     ship_package(df.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = [batch for batch in batches if batch.num_rows]
-        if filled:
-            yield from compute(filled[0]["block"][0].as_py(), pa.Table.from_batches(filled))
+    def run(batches: Batches) -> Batches:
+        first = next((batch for batch in batches if batch.num_rows), None)
+        if first is not None:
+            yield from compute(first["block"][0].as_py(), chain([first], batches))
 
     return df.repartitionById(n_blocks, "block").mapInArrow(run, schema)
 
@@ -67,7 +67,7 @@ def summarize(
     ship_package(df.sparkSession)
 
     def merging(summaries_of: Callable, n_targets: int) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches) -> Batches:
             summaries = (summary for batch in batches if batch.num_rows for summary in summaries_of(batch))
             first = next(summaries, None)
             if first is not None:

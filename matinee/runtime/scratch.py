@@ -41,12 +41,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and read it back.
 
     Besides cutting lineage, a written table tells the planner its true size and lets every reader prune columns.
     """
-    return _written(df, scratch_path(df.sparkSession, "table"))
+    return _written(df, scratch_path(df.sparkSession, "table"), partition_by)
 
 
 @contextmanager
@@ -71,7 +71,7 @@ def _application_folder(spark: SparkSession) -> str:
     return _scratch_by_application[application]
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+def _written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     # Without dictionaries, vectors are written twice as fast and file sizes stay close to sizes in memory.
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    df.write.option("parquet.enable.dictionary", "false").parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARD_BYTES_SETTING = "spark.matinee.shardBytes"
 DEFAULT_SHARD_BYTES = 256 << 20
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def shard_bytes(spark: SparkSession) -> int:
@@ -26,7 +27,7 @@ def task_count(spark: SparkSession, amount: float = 0, per_task: float = 1) -> i
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -137,23 +137,24 @@ def _search(queries: Sized, items: Sized, rules: Rules, recall: float, excluded:
     if not fits_one_shard:
         members = materialize(members)
     first_cells = EXACT_FIRST_CELLS if exact else _cells_for_recall(queries, members, cells, rules, recall, excluded)
+    probes = queries.as_probes()
 
-    def run(shards: Shards, probes: DataFrame, n_cells: int, complete_below: int) -> DataFrame:
+    def run(shards: Shards, rows: DataFrame, n_cells: int, complete_below: int) -> DataFrame:
         score = partial(CellIndex.search, n_cells=n_cells, complete_below=complete_below)
-        hits = shards.search(probes, queries.row_bytes, score, HIT_SCHEMA, excluded)
-        return shards.best(hits, rules.k)
+        return shards.best(shards.search(replace(probes, rows=rows), score, HIT_SCHEMA, excluded), rules.k)
 
     # An approximate search is completed too where its cells hold too few candidates for a full list.
+    always, if_short, never = rules.k + 1, rules.k, 0
     if fits_one_shard:
-        return run(Shards.by_hash(members, items.n_bytes, build_index), queries.spread(), first_cells, rules.k + exact)
+        shard = Shards.by_hash(members, items.n_bytes, build_index)
+        return run(shard, probes.rows, first_cells, always if exact else if_short)
 
     layout = Layout.measure(members, cells, max(1, shard_bytes(spark) * items.n_rows // items.n_bytes))
     shards = Shards(layout.assign(members), layout.count, build_index)
-    probes = queries.rows.toDF("query_id", "vector")
-    first = materialize(run(shards, layout.route(probes, rules, first_cells), first_cells, 0))
+    first = materialize(run(shards, layout.route(probes.rows, rules, first_cells), first_cells, never))
     floors = first.where(f"rank = {rules.k}").selectExpr("query_id", "score AS floor")
-    pending = probes.join(floors, "query_id", "left").where("true" if exact else "floor IS NULL")
-    completed = run(shards, layout.route(pending, rules, 0), 0, rules.k + 1)
+    pending = probes.rows.join(floors, "query_id", "left").where("true" if exact else "floor IS NULL")
+    completed = run(shards, layout.route(pending, rules, 0), 0, always)
     return completed if exact else first.join(floors, "query_id", "left_semi").unionByName(completed)
 
 

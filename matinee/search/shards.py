@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import accumulate
 from typing import Any
@@ -30,9 +30,25 @@ AUDIT_QUERIES = 256
 Scorer = Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
+@dataclass(frozen=True)
+class Probes:
+    """Queries on their way to shards: a ``query_id``, a payload, and optionally the ``shards`` to visit.
+
+    ``row_bytes`` is SQL for a row's size in memory. Scoring costs far more than reading, so probes are dealt evenly
+    over ``n_tasks`` if that is given.
+    """
+
+    rows: DataFrame
+    row_bytes: str
+    n_tasks: int | None = None
+
+    def visiting(self, shards: Column) -> Probes:
+        return replace(self, rows=self.rows.withColumn("shards", shards))
+
+
 @dataclass(frozen=True)
 class Sized:
-    """A computed table whose first column is its id, with its size. ``row_bytes`` is SQL for a row's size in memory."""
+    """A computed table whose first column is its id, with the SQL for one row's size and the size of all."""
 
     rows: DataFrame
     row_bytes: str
@@ -68,11 +84,10 @@ class Sized:
         drawn = self.rows.where(f"pmod(xxhash64({key}, {size}), {max(self.n_rows, 1)}L) < {size}")
         return drawn.limit(2 * size).toArrow().sort_by(key).combine_chunks()
 
-    def spread(self) -> DataFrame:
-        """The rows as queries (``query_id``), spread evenly because scoring costs far more than reading them."""
+    def as_probes(self) -> Probes:
         spark = self.rows.sparkSession
         queries = self.rows.withColumnRenamed(self.rows.columns[0], "query_id")
-        return queries.repartition(task_count(spark, self.n_bytes, shard_bytes(spark)), "query_id")
+        return Probes(queries, self.row_bytes, task_count(spark, self.n_bytes, shard_bytes(spark)))
 
 
 @dataclass
@@ -97,26 +112,14 @@ class Shards:
         """The shards to which ``by_hash`` has sent the keys in an array column."""
         return F.array_distinct(F.transform(keys, lambda key: _hashed(key, self.count)))
 
-    def search(
-        self, probes: DataFrame, probe_bytes: str, score: Scorer, schema: str, marked: DataFrame | None = None
-    ) -> DataFrame:
-        """Score each probe (``query_id`` and a payload of ``probe_bytes``) against its ``shards``, by default all.
+    def search(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None = None) -> DataFrame:
+        """Score each probe against the shards that it asks for, by default all.
 
         ``marked`` holds pairs of ``query_id`` and ``item_id``. Each probe gets those of its pairs that lie in the
         shard as the list ``marked``, so no list is longer than a shard however many pairs one query has.
         """
-        if self.count > 1:
-            targets = "shards" if "shards" in probes.columns else f"sequence(0, {self.count - 1})"
-            probes = materialize(probes).withColumn("shard", F.expr(f"explode({targets})"))
-        probes = probes.drop("shards")
-        if marked is not None:
-            probes, probe_bytes = self._with_marked(probes, marked), f"{probe_bytes} + 8 * size(marked)"
-        if self.count > 1:
-            return self._search_tiles(probes, probe_bytes, score, schema)
-        index = self._broadcast_index
-        if index is None:
-            return small_table(probes.sparkSession, [], schema)
-        return map_batches(probes, lambda batch: score(index.value, batch), schema)
+        ship_package(probes.rows.sparkSession)
+        return (self._search_broadcast if self.count == 1 else self._search_tiles)(probes, score, schema, marked)
 
     def best(self, hits: DataFrame, k: int) -> DataFrame:
         """Merge the shards' ranked lists into each query's ``k`` best."""
@@ -127,19 +130,29 @@ class Shards:
         table = self.members.drop("shard").toArrow()
         return self.members.sparkSession.sparkContext.broadcast(self.build_index(table)) if table.num_rows else None
 
-    def _with_marked(self, probes: DataFrame, marked: DataFrame) -> DataFrame:
-        place = ["query_id"] if self.count == 1 else ["query_id", "shard"]
+    def _located(self, pairs: DataFrame) -> DataFrame:
         # Repeats go first, or one query's pairs from every task would all meet in the task that builds its list.
-        located = marked.distinct().join(self.members.select("item_id", "shard"), "item_id")
-        lists = located.repartition(*place).groupBy(*place).agg(F.collect_list("item_id").alias("marked"))
-        joined = probes.join(lists if self.count == 1 else materialize(lists), place, "left")
-        return joined.withColumn("marked", F.expr("coalesce(marked, array())"))
+        return pairs.distinct().join(self.members.select("item_id", "shard"), "item_id")
+
+    def _search_broadcast(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None) -> DataFrame:
+        index = self._broadcast_index
+        if index is None:
+            return small_table(probes.rows.sparkSession, [], schema)
+        by_query = (probes.n_tasks, "query_id") if probes.n_tasks else ("query_id",)
+        rows = probes.rows.repartition(*by_query) if probes.n_tasks else probes.rows
+        if marked is not None:
+            rows = _with_lists(rows, _lists(self._located(marked).repartition(*by_query), ["query_id"]))
+        return map_batches(rows.drop("shards"), lambda batch: score(index.value, batch), schema)
 
-    def _search_tiles(self, probes: DataFrame, probe_bytes: str, score: Scorer, schema: str) -> DataFrame:
+    def _search_tiles(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None) -> DataFrame:
         """A tile is one task: a copy of one shard, and as many of that shard's probes as fit beside it."""
-        spark = probes.sparkSession
-        ship_package(spark)
-        demand = dict(probes.groupBy("shard").agg(F.expr(f"sum(bigint({probe_bytes}))")).collect())
+        spark, visit_bytes = probes.rows.sparkSession, probes.row_bytes
+        targets = "shards" if "shards" in probes.rows.columns else f"sequence(0, {self.count - 1})"
+        visits = materialize(probes.rows).withColumn("shard", F.expr(f"explode({targets})")).drop("shards")
+        if marked is not None:
+            visits = _with_lists(visits, materialize(_lists(self._located(marked), ["query_id", "shard"])))
+            visit_bytes += " + 8 * size(marked)"
+        demand = dict(visits.groupBy("shard").agg(F.expr(f"sum(bigint({visit_bytes}))")).collect())
         if not demand:
             return small_table(spark, [], schema)
         total = sum(demand.values())
@@ -160,7 +173,7 @@ class Shards:
             return pa.Table.from_batches(found, arrow_schema)
 
         copies = tiles(self.members, "explode(sequence(first, first + n_tiles - 1))")
-        dealt = tiles(probes, "first + int(pmod(xxhash64(query_id, shard), n_tiles))")
+        dealt = tiles(visits, "first + int(pmod(xxhash64(query_id, shard), n_tiles))")
         return copies.cogroup(dealt).applyInArrow(search_tile, schema)
 
 
@@ -169,5 +182,13 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
     return top_k_per_key(hits.drop("rank"), ["query_id"], [rank_key("score").desc(), "item_id"], k)
 
 
+def _lists(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    return pairs.groupBy(*keys).agg(F.collect_list("item_id").alias("marked"))
+
+
+def _with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    return rows.join(lists, lists.columns[:-1], "left").withColumn("marked", F.expr("coalesce(marked, array())"))
+
+
 def _hashed(key: Column, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")

@@ -3,7 +3,10 @@ import pytest
 from matinee.content.profiles import score_pairs, user_profiles
 from matinee.content.recommend import recommend
 from matinee.content.refresh import RecommendationStore
+from matinee.plans import content, content_sql
 from matinee.runtime.arrays import small_table
+from tests import made_up
+from tests.comparison import assert_same_rows, run_sql
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -47,7 +50,7 @@ def test_a_delivery_replaces_only_its_users_lists_and_counts_once(spark, movies,
     assert listed(store.read(), 3) == [(3, 2.0)]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store.lists, "upsert", lambda *_: 1 / 0)
+        patch.setattr(store.lists, "append", lambda *_: 1 / 0)
         store.apply("later", delivery)
     for _ in range(2):
         RecommendationStore(spark, tmp_path, movies).apply("later", delivery)
@@ -58,3 +61,12 @@ def test_a_delivery_replaces_only_its_users_lists_and_counts_once(spark, movies,
     assert dict(store.read().select("user_id", "delivery").collect()) == {1: "later", 2: "earlier"}
     assert sorted(row.user_id for row in spark.read.parquet(f"{tmp_path}/lists/v00000002").collect()) == [1, 3]
     assert not (tmp_path / "lists" / "v00000003").exists()
+
+
+def test_a_grown_log_is_taken_in_once_whatever_the_cut_date(spark, tmp_path):
+    tables = made_up.odd_tables()
+    made_up.write_tables(tmp_path, **{**tables, "ratings": [row for row in tables["ratings"] if row[4].year < 2024]})
+    content.content_recommend_refresh(spark, tmp_path, tmp_path / "out", delivered_from="2023-01-01")
+    made_up.write_tables(tmp_path, **tables)
+    lists = content.content_recommend_refresh(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(lists.toArrow(), run_sql(tmp_path, content_sql.REFRESHED_LISTS))

@@ -56,11 +56,14 @@ def test_deliveries_merge_alike_in_any_order_and_after_a_stop(spark, tmp_path):
     expected = [(1, 3, None), (2, 5, "kept")]
 
     table = KeyedTable(spark, tmp_path / "resumed", ["id"])
+    unreadable = deliveries["b"].repartition(1).selectExpr("id", "at", "string(raise_error('stopped on purpose')) AS x")
     with pytest.raises(Exception, match="stopped on purpose"):
-        merge_deliveries(table, {**deliveries, "b": failing(deliveries["b"].repartition(1))}, ["at"])
+        merge_deliveries(table, {**deliveries, "b": unreadable}, ["at"])
     assert sorted(table.read().collect()) == rows["a"]
-    resumed = {**deliveries, "a": failing(deliveries["a"].repartition(1))}
+    resumed = {**deliveries, "a": unreadable}
     assert sorted(merge_deliveries(table, resumed, ["at"], check_key=True).collect()) == expected
+    grown = {**resumed, "c": small_table(spark, [*rows["c"], (3, 1, "added")], LOG)}
+    assert sorted(merge_deliveries(table, grown, ["at"]).collect()) == [*expected, (3, 1, "added")]
 
     reordered = {**dict(reversed(deliveries.items())), "a again": deliveries["a"]}
     other = KeyedTable(spark, tmp_path / "other", ["id"])
