@@ -113,7 +113,7 @@ def _fit_in_blocks(pairs: RatedPairs, movie_rows: pa.Table, passes: int, shrinka
         return (block.users.to_batch("user", block.user_biases(current.value, shrinkage)) for block in unpack(batch))
 
     for _ in range(passes - 1):
-        explained = summarize(blocks, n_blocks, explain, operator.add)
+        explained = summarize(blocks, min(n_blocks, task_count(spark)), explain, operator.add)
         current.destroy()
         current = spark.sparkContext.broadcast(movies.biases(explained, shrinkage))
     fitted_movies = spark.createDataFrame(pa.table(movies.to_batch("movie", current.value)))

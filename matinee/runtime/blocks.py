@@ -1,7 +1,7 @@
-"""Blocks of numpy arrays as Spark rows, for jobs that pass over the same data many times.
+"""Work on numbered blocks of rows, one task per block.
 
-A block is packed once into one binary ``payload``, so later passes pay for no row-by-row conversion. Payloads never
-leave the application that made them.
+A job that passes over the same data many times packs each block once into a binary ``payload`` of numpy arrays, so
+later passes pay for no row-by-row conversion. Payloads never leave the application that made them.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def unpack(rows: pa.RecordBatch | pa.Table) -> Iterator[Any]:
     return (pickle.loads(payload.as_buffer()) for payload in rows["payload"])
 
 
-def map_blocks(df: DataFrame, n_blocks: int, compute: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
+def map_blocks(
+    df: DataFrame, n_blocks: int, compute: Callable[[int, Batches], Batches], schema: str, order: str | None = None
+) -> DataFrame:
     """Stream all rows of each ``block`` number to one call of ``compute``, in a task of its own.
 
     The caller chooses the numbers so that what ``compute`` keeps of a block fits in memory.
@@ -51,7 +53,46 @@ def map_blocks(df: DataFrame, n_blocks: int, compute: Callable[[int, Batches], B
         if first is not None:
             yield from compute(first["block"][0].as_py(), chain([first], batches))
 
-    return df.repartitionById(n_blocks, "block").mapInArrow(run, schema)
+    blocks = df.repartitionById(n_blocks, "block")
+    return (blocks.sortWithinPartitions(order) if order else blocks).mapInArrow(run, schema)
+
+
+def probe_blocks(
+    held: DataFrame,
+    streamed: DataFrame,
+    n_blocks: int,
+    prepare: Callable[[pa.Table], Any],
+    compute: Callable[[Any, pa.RecordBatch], Batches],
+    schema: str,
+) -> DataFrame:
+    """In each ``block``, ``prepare`` the ``held`` rows, and ``compute`` with them on each batch of ``streamed`` rows.
+
+    A cogroup would keep the streamed rows and the whole result in memory too.
+    """
+    held_names, streamed_names = (df.drop("block").columns for df in (held, streamed))
+
+    def blanks(df: DataFrame) -> list[str]:
+        # Spark converts a long run of null arrays to Arrow in quadratic time, so arrays are left empty instead.
+        kinds = [kind for _, kind in df.drop("block").dtypes]
+        return [f"cast({'array()' if kind.startswith('array') else 'NULL'} AS {kind})" for kind in kinds]
+
+    first = held.selectExpr(*held_names, *blanks(streamed), "block", "false")
+    both = first.union(streamed.selectExpr(*blanks(held), *streamed_names, "block", "true"))
+    columns = [f"_{number}" for number in range(len(held_names) + len(streamed_names))]
+
+    def run(_: int, batches: Batches) -> Batches:
+        parts, prepared = [], None
+        for batch in batches:
+            n_held = batch["is_streamed"].false_count
+            if n_held:
+                parts.append(batch[:n_held].select(columns[: len(held_names)]).rename_columns(held_names))
+            if n_held < batch.num_rows and parts:
+                parts, prepared = [], prepare(pa.Table.from_batches(parts))
+            if n_held < batch.num_rows and prepared is not None:
+                probes = batch[n_held:].select(columns[len(held_names) :]).rename_columns(streamed_names)
+                yield from compute(prepared, probes)
+
+    return map_blocks(both.toDF(*columns, "block", "is_streamed"), n_blocks, run, schema, order="is_streamed")
 
 
 def summarize(

@@ -13,17 +13,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from matinee.functions.numbers import rank_key
 from matinee.operators.ranking import top_k_per_key
 from matinee.runtime.arrays import map_batches, small_table
+from matinee.runtime.blocks import probe_blocks
 from matinee.runtime.scratch import materialize, materialize_measured
-from matinee.runtime.session import ship_package
 from matinee.runtime.tasks import shard_bytes, task_count
 
-PROBES_PER_BATCH = 10_000
 AUDIT_QUERIES = 256
 
 # Scores one batch of probes against the index of one shard.
@@ -118,7 +115,6 @@ class Shards:
         ``marked`` holds pairs of ``query_id`` and ``item_id``. Each probe gets those of its pairs that lie in the
         shard as the list ``marked``, so no list is longer than a shard however many pairs one query has.
         """
-        ship_package(probes.rows.sparkSession)
         return (self._search_broadcast if self.count == 1 else self._search_tiles)(probes, score, schema, marked)
 
     def best(self, hits: DataFrame, k: int) -> DataFrame:
@@ -145,7 +141,7 @@ class Shards:
         return map_batches(rows.drop("shards"), lambda batch: score(index.value, batch), schema)
 
     def _search_tiles(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None) -> DataFrame:
-        """A tile is one task: a copy of one shard, and as many of that shard's probes as fit beside it."""
+        """A tile is one task: a copy of one shard, and about a shard's worth of the probes that visit it."""
         spark, visit_bytes = probes.rows.sparkSession, probes.row_bytes
         targets = "shards" if "shards" in probes.rows.columns else f"sequence(0, {self.count - 1})"
         visits = materialize(probes.rows).withColumn("shard", F.expr(f"explode({targets})")).drop("shards")
@@ -159,22 +155,13 @@ class Shards:
         tile_bytes = total / task_count(spark, total, shard_bytes(spark))
         counts = [max(1, round(n_bytes / tile_bytes)) for n_bytes in demand.values()]
         tiling = small_table(spark, zip(demand, accumulate([0, *counts]), counts), "shard int, first int, n_tiles int")
-        build_index, arrow_schema = self.build_index, to_arrow_schema(StructType.fromDDL(schema))
-
-        def tiles(df: DataFrame, tile: str):
-            numbered = df.join(F.broadcast(tiling), "shard").selectExpr(*df.columns, f"{tile} AS tile")
-            return numbered.repartitionById(sum(counts), "tile").groupBy("tile")
-
-        def search_tile(shard_rows: pa.Table, probe_rows: pa.Table) -> pa.Table:
-            if not shard_rows.num_rows or not probe_rows.num_rows:
-                return arrow_schema.empty_table()
-            index = build_index(shard_rows)
-            found = [hits for batch in probe_rows.to_batches(PROBES_PER_BATCH) for hits in score(index, batch)]
-            return pa.Table.from_batches(found, arrow_schema)
-
-        copies = tiles(self.members, "explode(sequence(first, first + n_tiles - 1))")
-        dealt = tiles(visits, "first + int(pmod(xxhash64(query_id, shard), n_tiles))")
-        return copies.cogroup(dealt).applyInArrow(search_tile, schema)
+
+        def dealt(df: DataFrame, tile: str) -> DataFrame:
+            return df.join(F.broadcast(tiling), "shard").selectExpr(*df.columns, f"{tile} AS block").drop("shard")
+
+        copies = dealt(self.members, "explode(sequence(first, first + n_tiles - 1))")
+        visits = dealt(visits, "first + int(pmod(xxhash64(query_id, shard), n_tiles))")
+        return probe_blocks(copies, visits, sum(counts), self.build_index, score, schema)
 
 
 def best_hits(hits: DataFrame, k: int) -> DataFrame:

@@ -48,7 +48,9 @@ def with_release(films: DataFrame) -> DataFrame:
 
 def linked_films(movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:
     """One row per linked ``movie_id`` with its film's latest metadata and release year."""
-    return hot_key_join(movie_links.select("movie_id", "meta_id"), with_release(latest_films(movie_meta)), "meta_id")
+    # Most films are linked to no movie and go no further, while any number of movies may link to one film.
+    films = latest_films(movie_meta).join(movie_links.select("meta_id").distinct(), "meta_id")
+    return hot_key_join(movie_links.select("movie_id", "meta_id"), with_release(films), "meta_id")
 
 
 def catalog_films(movies: DataFrame, movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:
