@@ -21,10 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature build generates more classes than the default of 100, which would be compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state per user does not fit on the heap of a few executors.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
 }
 

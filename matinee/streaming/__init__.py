@@ -1,6 +1,6 @@
 """Stored tables that follow arriving ratings, tags and metadata.
 
-No job has a watermark, because no row may be dropped for being late. State that stays small (per month, per user)
-lives in Spark's state store. State that grows with the log (per event, per pair, per film) lives in a stored table
+No job has a watermark, because no row may be dropped for being late. State that stays small and needs no join
+lives in Spark's state store. State that grows with the log (per event, pair, user or film) lives in a stored table
 that each batch is joined with. Results do not depend on arrival order, batch sizes or restarts.
 """

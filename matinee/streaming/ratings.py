@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import on_scale
+from matinee.operators.moments import mean_of
 from matinee.runtime.tasks import concurrently
 from matinee.sources.stored import StoredTable
 from matinee.sources.views import valid_ratings
-from matinee.streaming.runner import append_once, drain, drain_aggregate
+from matinee.streaming.runner import append_once, drain, drain_aggregate, drain_moments
 from matinee.towers.serving import TowerEmbeddings
 
 MONTH = "trunc(date(rated_at), 'month') AS month_start"
@@ -59,11 +60,15 @@ def monthly_counts(ratings: DataFrame, folder: str) -> DataFrame:
 
 def monthly_errors(ratings: DataFrame, embeddings: TowerEmbeddings, folder: str) -> DataFrame:
     """Per month of ``rated_at``: how many ratings a fixed model could score, and its errors on those."""
-    errors = embeddings.score(valid_ratings(ratings)).selectExpr(MONTH, "score - rating AS error")
-    measures = [
-        "count(error) AS n_scored",
-        "count_if(error IS NULL) AS n_unscored",
-        "avg(error * error) AS mse",
-        "avg(abs(error)) AS mae",
-    ]
-    return drain_aggregate(errors.groupBy("month_start").agg(*map(F.expr, measures)), ["month_start"], folder)
+
+    def errors(batch: DataFrame) -> DataFrame:
+        misses = embeddings.score(batch).selectExpr(MONTH, "abs(score - rating) AS absolute")
+        return misses.selectExpr("*", "absolute * absolute AS squared")
+
+    return drain_moments(valid_ratings(ratings), errors, "month_start", folder).select(
+        "month_start",
+        F.expr("absolute.n AS n_scored"),
+        F.expr("n_rows - absolute.n AS n_unscored"),
+        mean_of("squared").alias("mse"),
+        mean_of("absolute").alias("mae"),
+    )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from matinee.operators.moments import merged_moments, moments
 from matinee.runtime.session import ship_package
 from matinee.sources.stored import KeyedTable, StoredTable
 
@@ -27,6 +28,23 @@ def drain_aggregate(aggregate: DataFrame, keys: list[str], folder: str) -> DataF
     return table.read()
 
 
+def drain_moments(stream: DataFrame, values: Callable[[DataFrame], DataFrame], key: str, folder: str) -> DataFrame:
+    """Keep the ``moments`` of the other columns of ``values(batch)`` per ``key`` in a table, and return it.
+
+    This is for values that come from a join. A streaming aggregation would switch off adaptive execution, and so
+    leave a hot join key to one task.
+    """
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", [key])
+
+    def changed(batch: DataFrame) -> DataFrame:
+        rows = values(batch)
+        added = moments(rows, key, rows.drop(key).columns)
+        return merged_moments(added, table.lookup(added.select(key))) if table.exists() else added
+
+    drain(stream, folder, lambda batch, batch_no: append_once(table, batch_no, lambda: changed(batch)))
+    return table.read()
+
+
 def append_once(table: StoredTable, batch_no: int, rows: Callable[[], DataFrame]) -> None:
     """Append (to a keyed table: upsert) a batch's rows, unless an interrupted run has already done so."""
     if table.notes().get("batch_no", -1) < batch_no:

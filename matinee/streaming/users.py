@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matinee.content.profiles import add_to_profiles, unpack_profiles, with_preferences
-from matinee.features.users import metric_statistics
+from matinee.features.users import METRICS, STAT_NAMES
+from matinee.operators.moments import deviation_of, mean_of
 from matinee.runtime.scratch import temporary_table
 from matinee.sources.stored import KeyedTable, StoredTable
 from matinee.sources.views import movie_genres, valid_ratings, watch_events
-from matinee.streaming.runner import append_once, drain, drain_aggregate
+from matinee.streaming.runner import append_once, drain, drain_moments
 
 PAIR = ["user_id", "movie_id"]
 
@@ -68,6 +68,10 @@ def genre_counts(ratings: DataFrame, tag_events: DataFrame, movies: DataFrame, f
 
 def metadata_stats(ratings: DataFrame, metrics: DataFrame, folder: str) -> DataFrame:
     """Per user, the count of their ratings and the mean and spread of the rated movies' ``metrics``."""
-    rated = valid_ratings(ratings).join(metrics, "movie_id")
-    statistics = rated.groupBy("user_id").agg(F.expr("count(*) AS n_ratings"), *metric_statistics())
-    return drain_aggregate(statistics, ["user_id"], folder)
+
+    def rated_metrics(batch: DataFrame) -> DataFrame:
+        return batch.join(metrics, "movie_id").select("user_id", *METRICS)
+
+    stored = drain_moments(valid_ratings(ratings).select(*PAIR), rated_metrics, "user_id", folder)
+    statistics = [statistic(metric) for metric in METRICS for statistic in (mean_of, deviation_of)]
+    return stored.select("user_id", "n_rows", *statistics).toDF("user_id", "n_ratings", *STAT_NAMES)

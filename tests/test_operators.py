@@ -10,6 +10,7 @@ from matinee.operators import ordering
 from matinee.operators.frequencies import frequent_values, histogram
 from matinee.operators.latest import latest_rows
 from matinee.operators.medians import RunningMedian, with_preceding_median
+from matinee.operators.moments import deviation_of, mean_of, merged_moments, moments
 from matinee.operators.narrowing import narrowed, narrowest_types
 from matinee.operators.ordering import OrderedGroups
 from matinee.operators.profiling import column_profile, require_unique_key
@@ -67,6 +68,13 @@ def test_standardizer_uses_the_population_deviation(spark):
     assert second == (None, pytest.approx(0, abs=1e-12), None)
 
 
+def test_merged_moments_keep_their_precision(spark):
+    batches = [[(1, 1e12 + 1), (1, None), (2, None), (3, 5.0)], [(1, 1e12 + 2), (1, 1e12 + 3), (2, 4.0), (4, None)]]
+    earlier, new = (moments(small_table(spark, rows, "id int, x double"), "id", ["x"]) for rows in batches)
+    merged = merged_moments(new, earlier).select("id", "n_rows", mean_of("x"), deviation_of("x"))
+    assert sorted(merged.collect()) == [(1, 4, 1e12 + 2, 1), (2, 2, 4, None), (4, 1, None, None)]
+
+
 def test_variance_ratios_equal_those_of_a_direct_decomposition(spark):
     generator = np.random.default_rng(0)
     varying = generator.normal(size=(300, 3)) @ generator.normal(size=(3, 6)) + generator.normal(1e6, 0.5, (300, 6))

@@ -8,6 +8,7 @@ from matinee.plans import streams, streams_sql
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.streaming.ratings import monthly_errors
+from matinee.streaming.runner import drain
 from matinee.towers.serving import TowerEmbeddings
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
@@ -68,6 +69,16 @@ def test_model_errors_add_up_over_runs(spark, odd_dir, tmp_path):
     assert_same_rows(errors.toArrow(), run_sql(odd_dir, streams_sql.MONTHLY_ERRORS), 1e-5)
 
 
+def test_batches_are_joined_with_adaptive_execution(spark, odd_dir, tmp_path):
+    plans = []
+
+    def note_plan(batch, _):
+        plans.append(batch.groupBy("movie_id").count()._jdf.queryExecution().executedPlan().toString())
+
+    drain(SourceTables(spark, odd_dir).stream("ratings"), tmp_path, note_plan)
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_an_emptied_film_stays_out_and_only_newer_fetches_are_encoded(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path / "data", **made_up.model_tables())
     arrivals = [
