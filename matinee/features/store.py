@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.features.movies import movie_features
+from matinee.features.movies import MOVIE_LANGUAGE_CONCENTRATION, movie_features
 from matinee.features.table import FeatureTable
-from matinee.features.users import user_features
+from matinee.features.users import GENRE_RATINGS, USER_LANGUAGE_CONCENTRATION, user_features
 from matinee.runtime.scratch import output_folder
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
@@ -24,8 +25,24 @@ def exported_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("user_id", "movie_id AS item_id", "rating")
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """How much of each side's languages get a feature of their own, the reading of a user's genre rating ('mean' or
+    'mass'), and a text encoder to use in place of the token vectors among the source tables.
+    """
+
+    movie_concentration: float = MOVIE_LANGUAGE_CONCENTRATION
+    user_concentration: float = USER_LANGUAGE_CONCENTRATION
+    genre_rating: str = "mean"
+    encoder: TextEncoder | None = None
+
+    def __post_init__(self):
+        if self.genre_rating not in GENRE_RATINGS:
+            raise ValueError(f"genre_rating must be one of {tuple(GENRE_RATINGS)}, not {self.genre_rating!r}")
+
+
 class FeatureStore:
-    """Builds each output once. To rebuild from newer sources, use a new folder."""
+    """Builds each output once. To rebuild from newer sources or with other settings, use a new folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -37,23 +54,23 @@ class FeatureStore:
         spark: SparkSession,
         data_dir: str,
         output_dir: str | None = None,
-        encoder: TextEncoder | None = None,
+        settings: FeatureSettings = FeatureSettings(),
         until: str = OUTPUTS[-1],
     ) -> FeatureStore:
         """The store in ``output_dir``, refreshed from the source tables in ``data_dir``."""
         store = cls(spark, output_folder(spark, output_dir))
-        store.refresh(SourceTables(spark, data_dir), encoder, until)
+        store.refresh(SourceTables(spark, data_dir), settings, until)
         return store
 
     def refresh(
-        self, tables: SourceTables, encoder: TextEncoder | None = None, until: str = OUTPUTS[-1]
+        self, tables: SourceTables, settings: FeatureSettings = FeatureSettings(), until: str = OUTPUTS[-1]
     ) -> dict[str, str]:
         """Build the missing and half-written outputs in order, as far as ``until``; report 'built' or 'skipped'."""
         actions = {}
         for name in OUTPUTS[: OUTPUTS.index(until) + 1]:
             actions[name] = "skipped" if self.outputs[name].exists() else "built"
             if actions[name] == "built":
-                self._build(name, tables, encoder)
+                self._build(name, tables, settings)
             logger.info("%s: %s", name, actions[name])
         return actions
 
@@ -67,14 +84,15 @@ class FeatureStore:
         """The exported ratings, with the item called ``movie_id`` as in the feature table."""
         return self.outputs["ratings"].read().withColumnRenamed("item_id", "movie_id")
 
-    def _build(self, name: str, tables: SourceTables, encoder: TextEncoder | None) -> None:
+    def _build(self, name: str, tables: SourceTables, settings: FeatureSettings) -> None:
         output = self.outputs[name]
         if name == "ratings":
             output.write(exported_ratings(tables["ratings"]))
             return
         films = tables["movie_links"], tables["movie_meta"]
         if name == "movie_features":
-            encoder = encoder or TokenVectorEncoder(tables["encoder_tokens"])
-            movie_features(tables["movies"], *films, encoder).save(output)
+            encoder = settings.encoder or TokenVectorEncoder(tables["encoder_tokens"])
+            movie_features(tables["movies"], *films, encoder, settings.movie_concentration).save(output)
         else:
-            user_features(tables["ratings"], tables["tag_events"], *films, self.movies()).save(output)
+            logs = tables["ratings"], tables["tag_events"]
+            user_features(*logs, *films, self.movies(), settings.user_concentration, settings.genre_rating).save(output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.features.dataset import TrainingSet, read_examples
 from matinee.features.inputs import model_inputs
 from matinee.features.movies import FILM_NUMBERS, NUMERICS, language_feature_names
-from matinee.features.store import FeatureStore
+from matinee.features.store import FeatureSettings, FeatureStore
 from matinee.features.table import FeatureTable
 from matinee.features.users import (
     METRICS,
@@ -33,14 +33,13 @@ from matinee.runtime.tasks import concurrently
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.sources.views import latest_films, movie_genre_lists, valid_ratings, watch_events, with_release
-from matinee.text.encoders import TextEncoder
 
 
 def movie_features_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextEncoder | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """Store the movie feature table with its scaling list, and return its features in wide types."""
-    movies = FeatureStore.prepared(spark, data_dir, output_dir, encoder, until="movie_features").movies()
+    movies = FeatureStore.prepared(spark, data_dir, output_dir, settings, until="movie_features").movies()
     return movies.rows.selectExpr(
         "movie_id",
         "genre_flags::array<int> AS genre_flags",
@@ -53,9 +52,11 @@ def movie_features_build(
     )
 
 
-def user_features_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_features_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
     """Store the user feature table with its scaling list, after the movie features that it is built from."""
-    return FeatureStore.prepared(spark, data_dir, output_dir, until="user_features").users().rows
+    return FeatureStore.prepared(spark, data_dir, output_dir, settings, until="user_features").users().rows
 
 
 def feature_store_refresh(
@@ -63,6 +64,7 @@ def feature_store_refresh(
     data_dir: str,
     output_dir: str | None = None,
     runs: tuple[str, ...] = ("movie_features", "ratings", "ratings"),
+    settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Prepare all training inputs, and report what each run built or skipped and how many rows are stored.
 
@@ -73,7 +75,7 @@ def feature_store_refresh(
     reports = []
     for run_no, until in enumerate(runs, 1):
         store = FeatureStore(spark, folder)
-        for name, action in store.refresh(tables, until=until).items():
+        for name, action in store.refresh(tables, settings, until).items():
             labels = [f"{run_no} AS run_no", f"'{name}' AS output_name", f"'{action}' AS action"]
             reports.append(store.outputs[name].read().selectExpr(*labels, "count(*) AS n_rows"))
     return reduce(DataFrame.unionByName, reports)

@@ -1,17 +1,19 @@
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from matinee.features.dataset import TrainingSet, read_examples
 from matinee.features.inputs import ModelInputs
-from matinee.features.store import FeatureStore
+from matinee.features.store import FeatureSettings, FeatureStore
 from matinee.features.table import FeatureTable
-from matinee.features.users import user_features
 from matinee.plans import features, features_sql
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
+from matinee.text.encoders import ModelEncoder
+from matinee.text.models import HashedWords
 from tests import made_up
 from tests.comparison import run_sql
 
@@ -31,13 +33,13 @@ def test_features_follow_the_links_and_need_two_ratings(spark, tmp_path):
         tag_events=[],
         **made_up.model_tables(),
     )
-    store, tables = FeatureStore.prepared(spark, data_dir), SourceTables(spark, data_dir)
+    store = FeatureStore.prepared(spark, data_dir)
     assert dict(store.movies().rows.select("movie_id", "runtime").collect()) == {1: 110, 2: 90}
     (user,) = store.users().wide().collect()
     assert (user.user_id, user.genre_Drama, user.mean_runtime, user.avg_rating_genre_Crime) == (7, 2, 100, 5)
     assert user.std_runtime == pytest.approx(14.142136)
-    sources = [tables[name] for name in ("ratings", "tag_events", "movie_links", "movie_meta")]
-    assert user_features(*sources, store.movies(), genre_rating="mass").rows.first().genre_ratings == [2.5, 4]
+    by_mass = features.user_features_build(spark, data_dir, settings=FeatureSettings(genre_rating="mass"))
+    assert by_mass.first().genre_ratings == [2.5, 4]
 
 
 def test_stored_tables_keep_names_scaling_lists_and_narrow_types(store):
@@ -55,6 +57,19 @@ def test_stored_tables_keep_names_scaling_lists_and_narrow_types(store):
     ]
 
 
+def test_the_flat_table_has_a_named_column_per_feature(store):
+    movies = store.movies()
+    flat, packed = (min(df.collect()) for df in (movies.wide(), movies.rows.selectExpr("movie_id", movies.packed())))
+    assert list(flat) == [packed[0], *packed[1]]
+    assert flat.overview_emb_383 == packed[1][-1]
+
+
+def test_a_callers_encoder_sets_the_width_of_the_text_features(spark, odd_dir):
+    settings = FeatureSettings(movie_concentration=1.0, encoder=ModelEncoder(partial(HashedWords, 8), width=8))
+    movie = features.movie_features_build(spark, odd_dir, settings=settings).first()
+    assert (len(movie.title_emb), len(movie.overview_emb), len(movie.language_flags)) == (8, 8, 8)
+
+
 def test_a_half_written_output_is_rebuilt_and_a_complete_one_is_left_alone(spark, odd_dir, store, tmp_path):
     resumed, tables = FeatureStore(spark, tmp_path), SourceTables(spark, odd_dir)
     assert resumed.refresh(tables, until="movie_features") == {"movie_features": "built"}
