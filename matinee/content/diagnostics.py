@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.content.catalog import UserTile, catalog_shards, score_catalog
+from matinee.content.catalog import UserTile, score_items, seen_per_set, set_shards
 from matinee.content.profiles import genre_totals, user_profiles
 from matinee.functions.numbers import binomial
 from matinee.operators.ranking import top_k_per_key
@@ -18,36 +18,33 @@ from matinee.sources.views import movie_genre_lists, movie_genres
 
 def coverage(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: genres rated and unrated, movies unseen, and how many of those share a genre with the profile."""
-    profiles = materialize(user_profiles(ratings, movies))
-    counts = score_catalog(catalog_shards(movies), profiles, ratings, _count_scorable, "user_id bigint, n bigint")
-    scorable = counts.groupBy("user_id").agg(F.expr("sum(n) AS n_scorable"))
-    pairs = ratings.select("user_id", "movie_id").distinct()
-    seen = pairs.join(movies.selectExpr("movie_id", "true AS listed"), "movie_id", "left")
-    users = seen.groupBy("user_id").agg(F.expr("count(listed) AS n_seen"))
-    n_rated = F.expr("coalesce(array_size(profile), 0)")
-    return (
-        users.join(profiles, "user_id", "left")
-        .join(scorable, "user_id", "left")
-        .select(
-            "user_id",
-            n_rated.alias("n_genres_rated"),
-            (_genre_count(movies).scalar() - n_rated).alias("n_genres_unrated"),
-            (movies.selectExpr("count(*)").scalar() - F.col("n_seen")).alias("n_unseen"),
-            F.expr("coalesce(n_scorable, 0) AS n_scorable"),
-        )
-        .withColumn("coverage", F.expr("try_divide(n_scorable, n_unseen)"))
+    schema = "user_id bigint, n_rated bigint, n_matching bigint"
+    parts = score_items(set_shards(movies), user_profiles(ratings, movies), None, _count_matching, schema)
+    matching = parts.groupBy("user_id").agg(F.expr("max(n_rated) AS n_rated"), F.expr("sum(n_matching) AS n_matching"))
+    seen = ratings.select("user_id", "movie_id").distinct().join(movie_genre_lists(movies), "movie_id", "left")
+    # Every seen movie that has a genre matches the profile, which it helped to make.
+    users = seen.groupBy("user_id").agg(
+        F.expr("count(genres) AS n_seen"), F.expr("count_if(array_size(genres) > 0) AS n_seen_matching")
     )
+    counts = users.join(matching, "user_id", "left").fillna(0)
+    return counts.select(
+        "user_id",
+        F.expr("int(n_rated) AS n_genres_rated"),
+        (_genre_count(movies).scalar() - F.expr("int(n_rated)")).alias("n_genres_unrated"),
+        (movies.selectExpr("count(*)").scalar() - F.col("n_seen")).alias("n_unseen"),
+        F.expr("n_matching - n_seen_matching AS n_scorable"),
+    ).withColumn("coverage", F.expr("try_divide(n_scorable, n_unseen)"))
 
 
 def concentration(ratings: DataFrame, movies: DataFrame, top: int = 10) -> DataFrame:
     """Per user: scored unseen movies, their distinct mean scores, and the share held by the ``top`` commonest."""
-    shards, profiles = catalog_shards(movies), user_profiles(ratings, movies)
+    shards, profiles, seen = set_shards(movies), user_profiles(ratings, movies), seen_per_set(ratings, movies)
     if shards.count == 1:
         schema = "user_id bigint, n_scored bigint, n_distinct bigint, n_top bigint"
-        summary = score_catalog(shards, profiles, ratings, lambda tile: _summarize_scores(tile, top), schema)
+        summary = score_items(shards, profiles, seen, lambda tile: _summarize_scores(tile, top), schema)
     else:
         # Equal scores can come from different shards, so their counts are merged before any are ranked.
-        parts = score_catalog(shards, profiles, ratings, _count_scores, "user_id bigint, score double, n bigint")
+        parts = score_items(shards, profiles, seen, _count_scores, "user_id bigint, score double, n bigint")
         counts = materialize(parts.groupBy("user_id", "score").agg(F.expr("sum(n) AS n")))
         commonest = top_k_per_key(counts, ["user_id"], [F.desc("n")], top).groupBy("user_id")
         summary = counts.groupBy("user_id").agg(F.expr("sum(n) AS n_scored"), F.expr("count(*) AS n_distinct"))
@@ -109,8 +106,9 @@ def _genre_count(movies: DataFrame) -> DataFrame:
     return movie_genres(movies).selectExpr("int(count(DISTINCT genre))")
 
 
-def _count_scorable(tile: UserTile) -> pa.RecordBatch:
-    return pa.record_batch({"user_id": tile.user_ids, "n": (tile.n_unseen() * (tile.n_known() > 0)).sum(axis=1)})
+def _count_matching(tile: UserTile) -> pa.RecordBatch:
+    n_matching = (tile.n_known() > 0) @ tile.catalog.sizes
+    return pa.record_batch({"user_id": tile.user_ids, "n_rated": tile.n_rated, "n_matching": n_matching})
 
 
 def _score_frequencies(tile: UserTile) -> tuple[np.ndarray, np.ndarray]:

@@ -147,7 +147,7 @@ class CellIndex:
         rows, item_ids = np.empty(0, np.int64), np.empty(0, np.int64)
         if "marked" in batch.schema.names:
             rows, marked = flatten(batch["marked"])
-            item_ids = marked.to_numpy()
+            item_ids = marked.field("item_id").to_numpy()
         if self.rules.skip_self:
             rows, item_ids = np.r_[rows, np.arange(len(query_ids))], np.r_[item_ids, query_ids]
         found, members = find_sorted(self.ids, item_ids)

@@ -112,8 +112,8 @@ class Shards:
     def search(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None = None) -> DataFrame:
         """Score each probe against the shards that it asks for, by default all.
 
-        ``marked`` holds pairs of ``query_id`` and ``item_id``. Each probe gets those of its pairs that lie in the
-        shard as the list ``marked``, so no list is longer than a shard however many pairs one query has.
+        ``marked`` holds pairs of ``query_id`` and ``item_id``, and any facts about them. Each probe gets those of its
+        pairs that lie in the shard as the list ``marked``, so no list is longer than a shard.
         """
         return (self._search_broadcast if self.count == 1 else self._search_tiles)(probes, score, schema, marked)
 
@@ -170,7 +170,8 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _lists(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    return pairs.groupBy(*keys).agg(F.collect_list("item_id").alias("marked"))
+    entry = F.struct(*pairs.drop("query_id", "shard").columns)
+    return pairs.groupBy(*keys).agg(F.collect_list(entry).alias("marked"))
 
 
 def _with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from matinee.content.profiles import score_pairs, user_profiles
-from matinee.content.recommend import recommend
+from matinee.content.recommend import Recommender, recommend
 from matinee.content.refresh import RecommendationStore
 from matinee.plans import content, content_sql
 from matinee.runtime.arrays import small_table
@@ -42,6 +42,20 @@ def test_sums_favour_what_is_watched_and_means_what_is_liked(spark):
         recommend(profiles, ratings, movies, "median")
 
 
+@pytest.mark.parametrize("method", ["mean", "weighted"])
+def test_a_large_catalog_is_searched_in_full_only_for_those_who_need_it(spark, set_shard_bytes, method):
+    movies = spark.range(3000).selectExpr("id AS movie_id", "array('Drama', 'Song', 'Drama|Song')[id % 3] AS genres")
+    # User n has seen the first n dramas, and so the head of that set nearly, just or long since used up.
+    users = small_table(spark, zip([1, 100, 101, 105, 600, 1000]), "user_id bigint")
+    dramas = users.selectExpr("user_id", "explode(sequence(0, 3 * user_id - 1, 3)) AS movie_id", "5D AS rating")
+    ratings = dramas.union(users.selectExpr("user_id", "1L", "1D"))
+    expected = sorted(recommend(user_profiles(ratings, movies), ratings, movies, method).collect())
+    set_shard_bytes(60_000)
+    recommender = Recommender.of(movies)
+    assert (recommender.heads.count, recommender.whole.count) == (1, 3)
+    assert sorted(recommender.lists(user_profiles(ratings, movies), ratings, method).collect()) == expected
+
+
 def test_a_delivery_replaces_only_its_users_lists_and_counts_once(spark, movies, tmp_path, monkeypatch):
     earlier = small_table(spark, [(1, 1, 5.0), (2, 6, 3.0), (3, 6, 2.0)], RATINGS)
     delivery = small_table(spark, [(1, 2, 1.0), (3, 3, 2.0), *[(3, movie, 2.0) for movie in (1, 2, 4, 5, 7)]], RATINGS)

@@ -10,7 +10,9 @@ from matinee.plans import text
 from matinee.runtime.arrays import small_table, unit_rows
 from matinee.runtime.tasks import DEFAULT_SHARD_BYTES
 from matinee.search import dense, sparse
+from matinee.search.postings import TermIndex
 from matinee.search.selection import BARRED, contenders
+from matinee.search.shards import Shards
 
 VECTORS = "id bigint, vector array<double>"
 SHARD_SIZES = pytest.mark.parametrize("n_bytes", [DEFAULT_SHARD_BYTES, 40_000], ids=["broadcast", "sharded"])
@@ -98,6 +100,17 @@ def test_sparse_neighbors(spark, set_shard_bytes, n_bytes, wanted):
         assert 0.88 < recall(found, brute_force(scores, 4)) < 1
 
 
+def test_short_texts_visit_only_the_shards_that_share_a_term(spark, set_shard_bytes):
+    set_shard_bytes(150)
+    terms = "array(string(id div 2), if(id % 100 = 0, 'shared', 'own' || id))"
+    items = sparse._sized(spark.range(300).selectExpr("id", terms, "array(0.6D, 0.8D)"), "item_id")
+    shards = Shards.by_hash(items.rows, items.n_bytes, TermIndex)
+    members = shards.members.collect()
+    assert shards.count > 128
+    for probe in sparse._routed(items, shards).rows.collect():
+        assert sorted(probe.shards) == sorted({row.shard for row in members if set(row.terms) & set(probe.terms)})
+
+
 @pytest.mark.parametrize(
     ("approximate", "exact"),
     [
