@@ -38,7 +38,11 @@ from matinee.sources.views import latest_films, movie_genre_lists, valid_ratings
 def movie_features_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
-    """Store the movie feature table with its scaling list, and return its features in wide types."""
+    """Store the movie feature table with its scaling list, and return its features in wide types.
+
+    Features are genre flags, ``adult``, seven numbers, the cyclical release date, language flags, and embeddings of
+    title and overview. A movie without a valid date or with a missing number is dropped. Values are stored unscaled.
+    """
     movies = FeatureStore.prepared(spark, data_dir, output_dir, settings, until="movie_features").movies()
     return movies.rows.selectExpr(
         "movie_id",
@@ -55,7 +59,11 @@ def movie_features_build(
 def user_features_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
-    """Store the user feature table with its scaling list, after the movie features that it is built from."""
+    """Store the user feature table with its scaling list, after the movie features that it is built from.
+
+    Features are the watched movies and the mean rating per genre, the mean and spread of five metrics of the rated
+    movies, and the languages watched. A user needs at least two valid ratings of featured movies.
+    """
     return FeatureStore.prepared(spark, data_dir, output_dir, settings, until="user_features").users().rows
 
 
@@ -89,7 +97,10 @@ def feature_table_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def feature_vectors_standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pack one standardized model input vector for every rated user and movie that has features."""
+    """Pack one standardized model input vector for every rated user and movie that has features.
+
+    Only the features on the scaling lists are standardized. ``entity_index`` numbers each side's ids from 0.
+    """
     store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
     inputs = model_inputs(store, SourceTables(spark, data_dir)["ratings"])
     users, movies = concurrently(spark, inputs["user"].indexed, inputs["movie"].indexed)
@@ -105,7 +116,11 @@ def training_dataset_build(
     seed: int = DEFAULT_SEED,
     shuffle: bool = True,
 ) -> DataFrame:
-    """Assemble the two-tower training set, and list its examples with the index and length of both vectors."""
+    """Assemble the two-tower training set, and list its examples with the index and length of both vectors.
+
+    Examples are the valid ratings whose user and movie both have a vector. ``read_examples`` gives the stored set with
+    the vectors themselves.
+    """
     store = FeatureStore.prepared(spark, data_dir, output_dir)
     folder = f"{store.folder}/training_set"
     TrainingSet.build(store, sample_fraction, validation_fraction, seed, shuffle).save(folder)
@@ -117,7 +132,10 @@ def training_dataset_build(
 def feature_variance_spectrum(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = 50
 ) -> DataFrame:
-    """Show the share of variance that the leading principal components of both feature tables explain."""
+    """Show the share of variance that the leading principal components of both feature tables explain.
+
+    All features are standardized first. A steep spectrum means that many of them are redundant.
+    """
     store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
 
     def spectrum(side: str, table: FeatureTable) -> list[tuple]:
@@ -133,7 +151,10 @@ def feature_variance_spectrum(
 def genre_multi_hot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = "genre_", lower: bool = True
 ) -> DataFrame:
-    """Store a 0/1 column for each genre of the catalog, and return that table in long form."""
+    """Store a 0/1 column for each genre of the catalog, and return that table in long form.
+
+    Zeros get a row too, so a movie without genres is not lost.
+    """
     names = F.transform("genres", lambda genre: F.concat(F.lit(prefix), F.lower(genre) if lower else genre))
     named = movie_genre_lists(SourceTables(spark, data_dir)["movies"]).select("movie_id", names.alias("features"))
     features = vocabulary(named, "features")
@@ -154,7 +175,11 @@ def user_language_counts(
     output_dir: str | None = None,
     concentration: float = USER_LANGUAGE_CONCENTRATION,
 ) -> DataFrame:
-    """Store each user's number of watched movies per language, rare ones folded together; return it in long form."""
+    """Store each user's number of watched movies per language, rare ones folded together; return it in long form.
+
+    The commonest languages that together cover at most ``concentration`` of the watched movies are kept. The rest, and
+    unknown ones, form the group 'other'.
+    """
     tables = SourceTables(spark, data_dir)
     watched = watch_events(tables["ratings"], tables["tag_events"]).distinct()
     languages = movie_languages(tables["movie_links"], tables["movie_meta"])
@@ -179,7 +204,11 @@ def user_movie_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_metadata_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the mean and spread of five metrics of each user's rated movies, and return them in long form."""
+    """Store the mean and spread of five metrics of each user's rated movies, and return them in long form.
+
+    The metrics are release year, budget, runtime, vote average and popularity. Each skips its own missing values, and
+    unlike in the feature table no user is dropped.
+    """
     tables = SourceTables(spark, data_dir)
     metrics = movie_metrics(tables["movie_links"], tables["movie_meta"])
     rated = valid_ratings(tables["ratings"]).join(metrics, "movie_id")
@@ -193,7 +222,10 @@ def user_metadata_stats(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def scaler_fit_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a standardizer on the linked films, save it, and apply the saved one to all films."""
+    """Fit a standardizer on the linked films, save it, and apply the saved one to all films.
+
+    Films outside the fit never affect the others, as when new films are scaled for a model that already exists.
+    """
     tables = SourceTables(spark, data_dir)
     linked = tables["movie_links"].select("meta_id").distinct().selectExpr("meta_id", "true AS is_linked")
     films = latest_films(tables["movie_meta"]).join(linked, "meta_id", "left")

@@ -38,7 +38,8 @@ def ratings_csv_ingest(
 ) -> DataFrame:
     """Load delivered ratings into a typed table, and quarantine the bad records with a reason.
 
-    The records are those of the source table ``csv_records``, or of the headed files at ``csv_path``.
+    The records are those of the source table ``csv_records``, or of the headed files at ``csv_path``. Returns the
+    accepted rows, repeats included.
     """
     return _ingest_feed(spark, data_dir, output_dir, csv_path, "ratings")
 
@@ -83,6 +84,7 @@ def ratings_upsert(
     """Merge the rating log, delivery by delivery, into a table of each user's current rating of each movie.
 
     The latest valid rating wins, and of equally late ones the highest, so a late row never replaces a newer one.
+    Deliveries are cut by ``received_on`` at the ``cut_dates``; the result does not depend on them.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_ratings", ["user_id", "movie_id"])
     deliveries = cut_by_date(valid_ratings(SourceTables(spark, data_dir)["ratings"]), "received_on", cut_dates)
@@ -93,20 +95,29 @@ def ratings_upsert(
 def metadata_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_dates: tuple[str, ...] = YEARLY_CUTS
 ) -> DataFrame:
-    """Merge the metadata fetches, delivery by delivery, into a table of each film's latest row."""
+    """Merge the metadata fetches, delivery by delivery, into a table of each film's latest row.
+
+    The latest row wins as a whole, so its nulls replace earlier values. Deliveries are cut by ``fetched_at``.
+    """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_films", ["meta_id"])
     deliveries = cut_by_date(SourceTables(spark, data_dir)["movie_meta"], "fetched_at", cut_dates)
     return merge_deliveries(table, deliveries, ["fetched_at"], check_key=True)
 
 
 def ratings_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the whole rating log as the user, item, rating table that training reads."""
+    """Store the whole rating log as the user, item, rating table that training reads.
+
+    Nothing is filtered or merged, so the row count equals the log's.
+    """
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/ratings")
     return table.write(exported_ratings(SourceTables(spark, data_dir)["ratings"]))
 
 
 def numeric_downcast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ratings and the metadata with the narrowest numeric types, and report each column's choice."""
+    """Store the ratings and the metadata with the narrowest numeric types, and report each column's choice.
+
+    A double column becomes a float if that moves no value by more than 0.0005.
+    """
     tables, folder = SourceTables(spark, data_dir), output_folder(spark, output_dir)
 
     def store(name: str) -> list[tuple]:
@@ -120,7 +131,10 @@ def numeric_downcast(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def enriched_ratings_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every valid rating with its movie's genres and film metadata, sorted by user and movie."""
+    """Store every valid rating with its movie's genres and film metadata, sorted by user and movie.
+
+    This spares readers the joins across the two kinds of id. Ratings of movies without a film are left out.
+    """
     tables = SourceTables(spark, data_dir)
     details = ["meta_id", "genres", *METRICS, "original_language"]
     films = catalog_films(tables["movies"], tables["movie_links"], tables["movie_meta"]).select("movie_id", *details)

@@ -23,7 +23,10 @@ SKETCH_BITS = 14
 
 
 def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count bad ratings, repeated keys and ids that lead nowhere, before features are built on them."""
+    """Count bad ratings, repeated keys and ids that lead nowhere, before features are built on them.
+
+    There is one row per check, with the number of things examined and the number that failed.
+    """
     tables = SourceTables(spark, data_dir)
     listed = tables["movies"].selectExpr("movie_id", "true AS is_listed")
     links = tables["movie_links"].where("meta_id IS NOT NULL")
@@ -50,7 +53,10 @@ def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_movies_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalog movies that get no features, with the reason and the number of valid ratings lost."""
+    """List the catalog movies that get no features, with the reason and the number of valid ratings lost.
+
+    The reason is the first of 'no_link', 'no_metadata', 'no_date' and 'missing_value' that applies.
+    """
     tables = SourceTables(spark, data_dir)
     dropped = dropped_movies(tables["movies"], tables["movie_links"], tables["movie_meta"])
     counts = valid_ratings(tables["ratings"]).groupBy("movie_id").count()
@@ -58,7 +64,10 @@ def dropped_movies_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each source table's row count, and each column's type and number of filled values."""
+    """Give each source table's row count, and each column's type and number of filled values.
+
+    Null and NaN are unfilled; blank strings and zeros are filled.
+    """
     tables = SourceTables(spark, data_dir)
 
     def profile(name: str) -> DataFrame:
@@ -69,13 +78,19 @@ def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each rating value is given, off-scale values included."""
+    """Count how often each rating value is given, off-scale values included.
+
+    Each value gets its share of all ratings, and a rank from the commonest down.
+    """
     ratings = SourceTables(spark, data_dir)["ratings"].where("NOT isnan(rating)")
     return with_shares(value_counts(ratings, "rating", "n_ratings"), "rating", "n_ratings").drop("cumulative_share")
 
 
 def user_rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Give every user a histogram of their ratings from 0 to 5."""
+    """Give every user a histogram of their ratings from 0 to 5.
+
+    Empty bins get a row too. A bin includes its start, and the last one also includes 5.
+    """
     ratings = SourceTables(spark, data_dir)["ratings"]
     return histogram(ratings, "user_id", "rating", bins, 0.0, 5.0).withColumnRenamed("count", "n_ratings")
 
@@ -90,7 +105,10 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_long_tail(
     spark: SparkSession, data_dir: str, concentration: float = MOVIE_LANGUAGE_CONCENTRATION
 ) -> DataFrame:
-    """Show how the catalog concentrates on few languages, and which are ``kept`` as movie features."""
+    """Show how the catalog concentrates on few languages, and which are ``kept`` as movie features.
+
+    Languages are kept, commonest first, while their cumulative share stays within ``concentration``.
+    """
     tables = SourceTables(spark, data_dir)
     films = catalog_films(tables["movies"], tables["movie_links"], tables["movie_meta"])
     shares = with_shares(value_counts(films, "original_language", "n_movies"), "original_language", "n_movies")
@@ -100,7 +118,10 @@ def language_long_tail(
 def language_feature_density(
     spark: SparkSession, data_dir: str, concentration: float = USER_LANGUAGE_CONCENTRATION
 ) -> DataFrame:
-    """Show how the non-zero cells of the users' language features spread over those features."""
+    """Show how the non-zero cells of the users' language features spread over those features.
+
+    A feature that few users have adds width but little signal, so this guides the choice of ``concentration``.
+    """
     tables = SourceTables(spark, data_dir)
     events = watch_events(tables["ratings"], tables["tag_events"])
     pairs = user_languages(events, movie_languages(tables["movie_links"], tables["movie_meta"]))
@@ -110,7 +131,10 @@ def language_feature_density(
 
 
 def approx_language_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct users watch each language, shuffling a small sketch instead of the users."""
+    """Estimate how many distinct users watch each language, shuffling a small sketch instead of the users.
+
+    ``n_events`` is exact, and ``n_users`` has a standard error of 0.8 percent.
+    """
     tables = SourceTables(spark, data_dir)
     languages = movie_languages(tables["movie_links"], tables["movie_meta"]).where("original_language IS NOT NULL")
     events = watch_events(tables["ratings"], tables["tag_events"]).join(languages, "movie_id")

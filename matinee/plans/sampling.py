@@ -27,14 +27,20 @@ def dense_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_sample_fraction(
     spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw an exact fraction of all rating rows, for cheaper experiments."""
+    """Draw an exact fraction of all rating rows, for cheaper experiments.
+
+    The draw is over the whole table, so it can lose a user; ``ratings_sample_per_user`` does not.
+    """
     return sample_fraction(SourceTables(spark, data_dir)["ratings"].select(*RATING_COLUMNS), fraction, seed)
 
 
 def ratings_sample_per_user(
     spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a fraction of each user's rated movies, rounding up so that no user is lost."""
+    """Draw a fraction of each user's rated movies, rounding up so that no user is lost.
+
+    ``n_movies`` is the number of distinct movies that the user has validly rated.
+    """
     pairs = valid_ratings(SourceTables(spark, data_dir)["ratings"]).select("user_id", "movie_id").distinct()
     return sample_per_group(pairs, "user_id", fraction, "n_movies", seed)
 
@@ -51,7 +57,10 @@ def overview_sample(spark: SparkSession, data_dir: str, size: int = 10_000, seed
 def train_validation_split(
     spark: SparkSession, data_dir: str, validation_fraction: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the valid ratings into training and validation sets of exact sizes, both in key order and shuffled."""
+    """Split the valid ratings into training and validation sets of exact sizes, both in key order and shuffled.
+
+    In ``ordered_split`` validation takes the first rows by user, movie and time; in ``shuffled_split`` a uniform draw.
+    """
     ratings = valid_ratings(SourceTables(spark, data_dir)["ratings"])
     population = Population.of(ratings.select("user_id", "movie_id", "rated_at", "rating"))
     ordered = population.split(validation_fraction, shuffle=False, name="ordered_split")

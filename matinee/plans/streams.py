@@ -19,7 +19,10 @@ FILES_PER_BATCH = 1_000
 def stream_ratings_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Append arriving ratings to a clean table exactly once, dropping redeliveries and quarantining bad ratings."""
+    """Append arriving ratings to a clean table exactly once, dropping redeliveries and quarantining bad ratings.
+
+    Rows that agree in user, movie, rating and time are one event, however far apart they arrive.
+    """
     arriving = SourceTables(spark, data_dir).stream("ratings", files_per_batch)
     return ratings.ingest_events(arriving, f"{output_folder(spark, output_dir)}/rating_events")
 
@@ -27,7 +30,10 @@ def stream_ratings_ingest(
 def stream_monthly_rating_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Track the distribution of rating values month by month, correcting past months for late rows."""
+    """Track the distribution of rating values month by month, correcting past months for late rows.
+
+    ``n_late`` counts the ratings that were received after their month had ended.
+    """
     arriving = SourceTables(spark, data_dir).stream("ratings", files_per_batch)
     return ratings.monthly_counts(arriving, f"{output_folder(spark, output_dir)}/monthly_rating_counts")
 
@@ -39,7 +45,10 @@ def stream_two_tower_error(
     model_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Score arriving ratings with a saved two-tower model, and monitor its error by month."""
+    """Score arriving ratings with a saved two-tower model, and monitor its error by month.
+
+    A rating is unscored if its user or movie has no embedding, so a growing ``n_unscored`` calls for new features.
+    """
     folder = output_folder(spark, output_dir)
     static = TowerEmbeddings.prepared(spark, data_dir, folder, model_dir)
     arriving = SourceTables(spark, data_dir).stream("ratings", files_per_batch)
@@ -49,7 +58,10 @@ def stream_two_tower_error(
 def stream_user_genre_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep every user's genre profile current as ratings arrive and are changed."""
+    """Keep every user's genre profile current as ratings arrive and are changed.
+
+    Only a pair's current rating counts: a replaced one leaves the profile.
+    """
     tables, folder = SourceTables(spark, data_dir), f"{output_folder(spark, output_dir)}/genre_profiles"
     profiles = users.genre_profiles(tables.stream("ratings", files_per_batch), tables["movies"], folder)
     return profiles.selectExpr("user_id", "genre", "n_ratings AS n_movies", "sum_rating", "mean_rating", "weight")
@@ -58,7 +70,10 @@ def stream_user_genre_profiles(
 def stream_user_genre_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each user's count of watched movies per genre current, from the rating and tag streams together."""
+    """Keep each user's count of watched movies per genre current, from the rating and tag streams together.
+
+    A movie counts once, however often it is rated, tagged or delivered.
+    """
     tables, folder = SourceTables(spark, data_dir), f"{output_folder(spark, output_dir)}/genre_counts"
     arriving = [tables.stream(name, files_per_batch) for name in ("ratings", "tag_events")]
     return users.genre_counts(*arriving, tables["movies"], folder)
@@ -80,7 +95,10 @@ def stream_embedding_store(
     files_per_batch: int = FILES_PER_BATCH,
     encoder: TextEncoder | None = None,
 ) -> DataFrame:
-    """Keep a store of film embeddings current as metadata is fetched, fetched again and emptied."""
+    """Keep a store of film embeddings current as metadata is fetched, fetched again and emptied.
+
+    The latest fetch decides, and a film that has lost its title or overview leaves the store.
+    """
     tables, folder = SourceTables(spark, data_dir), f"{output_folder(spark, output_dir)}/embedding_store"
     encoder = encoder or TokenVectorEncoder(tables["encoder_tokens"])
     return embeddings.embedding_store(tables.stream("movie_meta", files_per_batch), encoder, folder)

@@ -31,7 +31,10 @@ MAX_VECTOR_LENGTHS = 1_000
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the TF-IDF weights of all overviews, and their vocabulary."""
+    """Store the TF-IDF weights of all overviews, and their vocabulary.
+
+    A weight is the term's count times ln((1 + N) / (1 + df)) + 1, scaled so that a film's weights have length 1.
+    """
     tables, folder = SourceTables(spark, data_dir), output_folder(spark, output_dir)
     corpus = _corpus(tables, "overview")
     model = TfidfModel.fit(corpus, table=StoredTable(spark, f"{folder}/tfidf_vocabulary"))
@@ -40,20 +43,29 @@ def tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def tfidf_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
-    """List for every film the films whose overviews are most alike by TF-IDF cosine."""
+    """List for every film the films whose overviews are most alike by TF-IDF cosine.
+
+    The search is exact. Only films that share a term are candidates, and ties go to the smaller id.
+    """
     tables = SourceTables(spark, data_dir)
     return _with_titles(tables, sparse.nearest_documents(_tfidf_vectors(tables, "overview"), k))
 
 
 def approx_tfidf_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, recall: float = 0.93) -> DataFrame:
-    """Find nearly all of each film's nearest overviews, for corpora in which common words make that too costly."""
+    """Find nearly all of each film's nearest overviews, for corpora in which common words make that too costly.
+
+    Scores are true cosines. ``recall`` is the share of the exact lists that a sample of films must find.
+    """
     vectors = _tfidf_vectors(SourceTables(spark, data_dir), "overview")
     neighbors = _as_neighbors(sparse.approximate_nearest_documents(vectors, k, recall))
     return neighbors.select("meta_id", "neighbor_id", "rank", rank_key("score").alias("score"))
 
 
 def tfidf_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """List every pair of films whose overviews reach a TF-IDF cosine, once, with its number of shared terms."""
+    """List every pair of films whose overviews reach a TF-IDF cosine, once, with its number of shared terms.
+
+    No pair is missed, so this also finds copied and nearly copied overviews.
+    """
     vectors = _tfidf_vectors(SourceTables(spark, data_dir), "overview")
     return sparse.similar_pairs(vectors, threshold).toDF("meta_id", "other_id", "score", "n_shared")
 
@@ -61,7 +73,10 @@ def tfidf_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0
 def tfidf_match_new_films(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = N_NEIGHBORS
 ) -> DataFrame:
-    """Find the closest linked films for each unlinked one, with a saved model that is fitted on the linked films."""
+    """Find the closest linked films for each unlinked one, with a saved model that is fitted on the linked films.
+
+    Terms that no linked film has are ignored, so new films never affect each other's matches.
+    """
     tables = SourceTables(spark, data_dir)
     overviews = latest_films(tables["movie_meta"]).select("meta_id", "overview")
     linked = tables["movie_links"].select("meta_id").distinct()
@@ -80,7 +95,10 @@ def tfidf_match_new_films(
 
 
 def title_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
-    """List for every film the films with the most similar titles, by the textbook TF-IDF formula."""
+    """List for every film the films with the most similar titles, by the textbook TF-IDF formula.
+
+    A term is weighted by ln(N / df), so one that is in every title counts for nothing.
+    """
     vectors = _tfidf_vectors(SourceTables(spark, data_dir), "title", "textbook")
     return _as_neighbors(sparse.nearest_documents(vectors, k))
 
@@ -88,7 +106,10 @@ def title_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
 def text_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextEncoder | None = None
 ) -> DataFrame:
-    """Store one vector for each film's title and overview. With the token encoder, tokens are counted too."""
+    """Store one vector for each film's title and overview. With the token encoder, tokens are counted too.
+
+    A film that lacks either text is left out. Vectors have length 1, or are all zeros if nothing could be encoded.
+    """
     tables = SourceTables(spark, data_dir)
     embed = encoder.embed if encoder else TokenVectorEncoder(tables["encoder_tokens"]).embed_counted
     vectors = embed(descriptions(latest_films(tables["movie_meta"])), "meta_id", {"embedding": "text"})
@@ -119,7 +140,11 @@ def transformer_text_embeddings(
 def embedding_similar_films(
     spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, encoder: TextEncoder | None = None
 ) -> DataFrame:
-    """List for every film the films whose title and overview are nearest by embedding."""
+    """List for every film the films whose title and overview are nearest by embedding.
+
+    The search is exact, by cosine, and ties go to the smaller id. Unlike TF-IDF it can match films without a shared
+    word.
+    """
     tables = SourceTables(spark, data_dir)
     return _with_titles(tables, _embedding_neighbors(tables, k, encoder))
 
@@ -127,7 +152,10 @@ def embedding_similar_films(
 def approx_embedding_neighbors(
     spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, recall: float = 0.96, encoder: TextEncoder | None = None
 ) -> DataFrame:
-    """Find nearly all of each film's nearest films by embedding, searching only the few most promising clusters."""
+    """Find nearly all of each film's nearest films by embedding, searching only the few most promising clusters.
+
+    Scores are true cosines. ``recall`` is the share of the exact lists that a sample of films must find.
+    """
     neighbors = _as_neighbors(_embedding_neighbors(SourceTables(spark, data_dir), k, encoder, recall))
     return neighbors.select("meta_id", "neighbor_id", "rank", rank_key("score").alias("score"))
 
@@ -135,7 +163,10 @@ def approx_embedding_neighbors(
 def similar_films_rerank(
     spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, scorer: PairScorer | None = None
 ) -> DataFrame:
-    """Retrieve each film's nearest films by embedding, then reorder them by how their titles fit its whole text."""
+    """Retrieve each film's nearest films by embedding, then reorder them by how their titles fit its whole text.
+
+    The default scorer is the overlap of their tokens. ``shortlist_rank`` keeps the order before reranking.
+    """
     tables = SourceTables(spark, data_dir)
     films = materialize(latest_films(tables["movie_meta"]).select("meta_id", "title", "overview"))
     shortlists = similar_descriptions(descriptions(films), TokenVectorEncoder(tables["encoder_tokens"]), k)
@@ -163,7 +194,10 @@ def cross_encoder_rerank(
 
 
 def because_you_watched(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
-    """Recommend to every user the unseen ones among the movies whose descriptions are nearest to their favourite's."""
+    """Recommend to every user the unseen ones among the movies whose descriptions are nearest to their favourite's.
+
+    The favourite, ``anchor_id``, is their highest-rated movie with a description, and of several the latest.
+    """
     tables = SourceTables(spark, data_dir)
     movies = catalog_films(tables["movies"], tables["movie_links"], tables["movie_meta"])
     neighbors = similar_descriptions(descriptions(movies, "movie_id"), TokenVectorEncoder(tables["encoder_tokens"]), k)
@@ -171,7 +205,10 @@ def because_you_watched(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
 
 
 def text_method_overlap(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
-    """Compare for every film with an overview the neighbours found by TF-IDF with those found by embedding."""
+    """Compare for every film with an overview the neighbours found by TF-IDF with those found by embedding.
+
+    ``overlap`` is the share of the films in either list that are in both.
+    """
     tables = SourceTables(spark, data_dir)
     lists = concurrently(
         spark,
@@ -190,7 +227,10 @@ def text_method_overlap(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
 
 
 def stored_vector_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
-    """Find the nearest neighbours by cosine in a stored table of embeddings. Only equally long vectors compare."""
+    """Find the nearest neighbours by cosine in a stored table of embeddings. Only equally long vectors compare.
+
+    Vectors that are null, empty or all zeros, or that hold a value which is not finite, take no part.
+    """
     vectors = SourceTables(spark, data_dir)["embeddings"]
     counts = vectors.groupBy(F.array_size("embedding").alias("length")).count()
     lengths = collect_at_most(counts.where("length > 0 AND count > 1"), MAX_VECTOR_LENGTHS, "vector lengths")

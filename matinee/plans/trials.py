@@ -10,23 +10,36 @@ from matinee.towers.stopping import DECAY_PATIENCE, STARTUP_TRIALS, STOP_PATIENC
 
 
 def early_stop_points(spark: SparkSession, data_dir: str, patience: int = STOP_PATIENCE) -> DataFrame:
-    """Find where early stopping would have ended each logged run."""
+    """Find where early stopping would have ended each logged run.
+
+    A run stops at its first error that is not finite, or after ``patience`` checks without a new lowest one.
+    """
     return history.early_stops(SourceTables(spark, data_dir)["trial_checks"], patience)
 
 
 def learning_rate_schedule(spark: SparkSession, data_dir: str, patience: int = DECAY_PATIENCE) -> DataFrame:
-    """Replay learning-rate decay on plateaus over every logged run."""
+    """Replay learning-rate decay on plateaus over every logged run.
+
+    The rate falls tenfold whenever over ``patience`` checks in a row fail to gain 0.01 percent on the best error.
+    """
     tables = SourceTables(spark, data_dir)
     return history.rate_schedule(tables["trial_checks"], tables["tuning_trials"], patience)
 
 
 def median_prune(spark: SparkSession, data_dir: str, startup_trials: int = STARTUP_TRIALS) -> DataFrame:
-    """Find which logged trials the median rule would have pruned, and at which check."""
+    """Find which logged trials the median rule would have pruned, and at which check.
+
+    A trial is pruned once its lowest error is above the median error of its study's earlier complete trials at the same
+    check, provided that there are ``startup_trials`` of those.
+    """
     tables = SourceTables(spark, data_dir)
     return history.median_prunes(tables["trial_checks"], tables["tuning_trials"], startup_trials)
 
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each study's trial count, and its best trial with that trial's settings."""
+    """Report each study's trial count, and its best trial with that trial's settings.
+
+    A trial counts by its last validation error, not its lowest, and only if it is complete.
+    """
     tables = SourceTables(spark, data_dir)
     return history.best_trials(tables["trial_checks"], tables["tuning_trials"])

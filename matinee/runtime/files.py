@@ -51,11 +51,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._resolve(name))
-        self._fs.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
+        """Make a new subfolder that is removed when the application ends, and return its full URI."""
+        path = self._fs.makeQualified(self._resolve(f"{prefix}-{uuid.uuid4().hex}"))
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+        return path.toString()
 
     @contextmanager
     def short_lived(self, prefix: str) -> Iterator[str]:

@@ -11,8 +11,9 @@ from matinee.runtime.arrays import small_table, unit_rows
 from matinee.runtime.tasks import DEFAULT_SHARD_BYTES
 from matinee.search import dense, sparse
 from matinee.search.postings import TermIndex
+from matinee.search.routing import to_shards_sharing_a_term
 from matinee.search.selection import BARRED, contenders
-from matinee.search.shards import Shards
+from matinee.search.shards import Shards, Sized
 
 VECTORS = "id bigint, vector array<double>"
 SHARD_SIZES = pytest.mark.parametrize("n_bytes", [DEFAULT_SHARD_BYTES, 40_000], ids=["broadcast", "sharded"])
@@ -83,16 +84,32 @@ def test_largest_products_skip_excluded_pairs(spark, set_shard_bytes, n_bytes, w
     assert found == exact if wanted == 1 else recall(found, exact) > 0.92
 
 
-@SHARD_SIZES
-@pytest.mark.parametrize("wanted", [1.0, 0.9])
-def test_sparse_neighbors(spark, set_shard_bytes, n_bytes, wanted):
-    set_shard_bytes(n_bytes // 4)
+@pytest.fixture
+def corpus(spark):
+    """Sparse vectors whose commonest term is in most of them, and the scores of all pairs that share a term."""
     generator = np.random.default_rng(6)
     held = generator.random((300, 150)) < 0.9 / np.arange(1, 151) ** 0.8
     vectors = unit_rows(held * generator.uniform(0.2, 1, held.shape))
     scores = np.where((held @ held.T) & ~np.eye(300, dtype=bool), vectors @ vectors.T, BARRED)
     rows = [(i, [f"t{term}" for term in np.flatnonzero(row)], row[row > 0].tolist()) for i, row in enumerate(vectors)]
-    documents = small_table(spark, rows, "id bigint, terms array<string>, weights array<double>")
+    return small_table(spark, rows, "id bigint, terms array<string>, weights array<double>"), scores
+
+
+@pytest.mark.parametrize("max_shards", [1, 100], ids=["by rare terms", "by document"])
+def test_no_pair_above_the_threshold_is_missed(corpus, set_shard_bytes, monkeypatch, max_shards):
+    set_shard_bytes(20_000)
+    monkeypatch.setattr(sparse, "MAX_SHARDS_BY_DOCUMENT", max_shards)
+    documents, scores = corpus
+    pairs = sorted(sparse.similar_pairs(documents, 0.6).collect())
+    assert [list(row[:2]) for row in pairs] == np.argwhere(np.triu(scores >= 0.6)).tolist() != []
+    assert [row.score for row in pairs] == pytest.approx([scores[row[:2]] for row in pairs])
+
+
+@SHARD_SIZES
+@pytest.mark.parametrize("wanted", [1.0, 0.9])
+def test_sparse_neighbors(corpus, set_shard_bytes, n_bytes, wanted):
+    set_shard_bytes(n_bytes // 4)
+    documents, scores = corpus
     if wanted == 1:
         assert checked_lists(sparse.nearest_documents(documents, 4), scores) == brute_force(scores, 4)
     else:
@@ -103,11 +120,12 @@ def test_sparse_neighbors(spark, set_shard_bytes, n_bytes, wanted):
 def test_short_texts_visit_only_the_shards_that_share_a_term(spark, set_shard_bytes):
     set_shard_bytes(150)
     terms = "array(string(id div 2), if(id % 100 = 0, 'shared', 'own' || id))"
-    items = sparse._sized(spark.range(300).selectExpr("id", terms, "array(0.6D, 0.8D)"), "item_id")
+    documents = spark.range(300).selectExpr("id AS item_id", f"{terms} AS terms", "array(0.6D, 0.8D) AS weights")
+    items = Sized.of(documents, sparse.VECTOR_BYTES)
     shards = Shards.by_hash(items.rows, items.n_bytes, TermIndex)
     members = shards.members.collect()
     assert shards.count > 128
-    for probe in sparse._routed(items, shards).rows.collect():
+    for probe in to_shards_sharing_a_term(items, shards).rows.collect():
         assert sorted(probe.shards) == sorted({row.shard for row in members if set(row.terms) & set(probe.terms)})
 
 
