@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.operators.latest import latest_rows
+from matinee.operators.profiling import require_unique_key
 from matinee.runtime.files import Folder
 
 MARKER = "_table.json"
@@ -144,9 +145,17 @@ class KeyedTable(StoredTable):
         outdated = " AND ".join([*[f"{key} = _stored_{key}" for key in self.keys], f"{order} <= _stored_version"])
         return winners.join(stored, F.expr(outdated), "left_anti")
 
-    def _combine(self, marker: dict[str, Any], parts: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    def check_keys(self) -> None:
+        """Raise if a key is null, or occurs twice in one part, where neither row would rightly hide the other."""
+        marker = self._required_marker()
+        require_unique_key(self._numbered(marker, list(marker["parts"])), [*self.keys, "_part"])
+
+    def _numbered(self, marker: dict[str, Any], parts: list[str]) -> DataFrame:
         numbered = [self._scan(marker, [part]).selectExpr("*", f"{int(part[1:])} AS _part") for part in parts]
-        rows = reduce(DataFrame.unionByName, numbered)
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _combine(self, marker: dict[str, Any], parts: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._numbered(marker, parts)
         if wanted is not None:
             rows = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
         return (latest_rows(rows, self.keys, ["_part"]) if len(parts) > 1 else rows).drop("_part")

@@ -2,17 +2,24 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 
 from matinee.runtime.session import build_session
 from matinee.runtime.tasks import SHARD_BYTES_SETTING
 from tests import made_up
 
+hypothesis.settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -48,6 +48,15 @@ def test_parts_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch
     assert dict(current.read().select("id", "at").collect()) == {0: 6, 1: 4, 2: 5, **{10 + at: at for at in range(7)}}
     assert current.lookup(small_table(spark, [(1,), (99,)], "id int")).collect() == [(1, 4, None)]
     assert current.notes() == {"at": 6}
+    current.check_keys()
+
+
+def test_a_key_that_was_stored_twice_is_found(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    for rows in ([(1, 1, "a")], [(1, 2, "b"), (1, 3, "c")]):
+        table.upsert(small_table(spark, rows, LOG))
+    with pytest.raises(ValueError, match="null or repeated"):
+        table.check_keys()
 
 
 def test_deliveries_merge_alike_in_any_order_and_after_a_stop(spark, tmp_path):
@@ -101,7 +110,7 @@ def test_rejected_records_are_quarantined_with_a_reason(spark, odd_dir, tmp_path
     assert reasons["9223372036854775808,2,3,2024-01-01 00:00:00"] == "invalid_user_id"
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(st.lists(st.text(' ,"\\\r\n\t#\x00\ufeffé🎬a', min_size=1), min_size=60, max_size=60), st.booleans())
 def test_any_title_survives_quoting(spark, titles, quote_all):
     def record(number: int, title: str) -> str:
