@@ -16,10 +16,10 @@ from matinee.operators.frequencies import OTHER, frequent_values
 from matinee.operators.joins import hot_key_join
 from matinee.operators.narrowing import narrowed, narrowest_types
 from matinee.operators.wide import multi_hot, one_hot, slot_of, vocabulary
-from matinee.runtime.scratch import materialize
+from matinee.runtime.scratch import materialize_measured
 from matinee.runtime.tasks import concurrently
 from matinee.sources.views import catalog_films, latest_films, movie_genre_lists, with_release
-from matinee.text.encoders import TextEncoder
+from matinee.text.encoders import TextEncoder, dealt_for_encoding
 
 FILM_NUMBERS = ["budget", "revenue", "runtime", "vote_average", "vote_count", "popularity"]
 NUMERICS = [*FILM_NUMBERS, "release_year"]
@@ -43,9 +43,9 @@ def movie_features(
     get a feature. ``dropped_movies`` explains the losses.
     """
     spark = movies.sparkSession
-    catalog, genres = concurrently(
+    (catalog, measured), genres = concurrently(
         spark,
-        lambda: materialize(catalog_films(movies, movie_links, movie_meta)),
+        lambda: materialize_measured(catalog_films(movies, movie_links, movie_meta)),
         lambda: vocabulary(movie_genre_lists(movies.join(movie_links, "movie_id", "left_semi")), "genres"),
     )
     complete = catalog.where(F.col("released").isNotNull() & _has_all_values())
@@ -55,7 +55,7 @@ def movie_features(
         lambda: frequent_values(catalog, "original_language", concentration),
         # User statistics are taken of these numbers, so they are narrowed only where that changes none of them.
         lambda: narrowest_types(complete.select(*NUMERICS), tolerance=0),
-        lambda: encoder.embed(complete, "movie_id", texts),
+        lambda: encoder.embed(dealt_for_encoding(complete, "movie_id", measured["rows"]), "movie_id", texts),
     )
     cyclical = cyclical_parts("released")
     coded = embedded.withColumns({"genres": genre_list("genres"), "language": slot_of("original_language", languages)})

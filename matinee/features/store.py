@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.features.movies import MOVIE_LANGUAGE_CONCENTRATION, movie_features
 from matinee.features.table import FeatureTable
-from matinee.features.users import GENRE_RATINGS, USER_LANGUAGE_CONCENTRATION, user_features
+from matinee.features.users import GENRE_RATINGS, USER_LANGUAGE_CONCENTRATION, language_features, user_features
 from matinee.runtime.scratch import output_folder
+from matinee.runtime.tasks import concurrently
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.text.encoders import TextEncoder, TokenVectorEncoder
@@ -66,12 +67,29 @@ class FeatureStore:
         self, tables: SourceTables, settings: FeatureSettings = FeatureSettings(), until: str = OUTPUTS[-1]
     ) -> dict[str, str]:
         """Build the missing and half-written outputs in order, as far as ``until``; report 'built' or 'skipped'."""
-        actions = {}
-        for name in OUTPUTS[: OUTPUTS.index(until) + 1]:
-            actions[name] = "skipped" if self.outputs[name].exists() else "built"
-            if actions[name] == "built":
-                self._build(name, tables, settings)
-            logger.info("%s: %s", name, actions[name])
+        wanted = OUTPUTS[: OUTPUTS.index(until) + 1]
+        missing = [name for name in wanted if not self.outputs[name].exists()]
+
+        def build_movies() -> None:
+            if "movie_features" in missing:
+                sources = [tables[name] for name in ("movies", "movie_links", "movie_meta")]
+                encoder = settings.encoder or TokenVectorEncoder(tables["encoder_tokens"])
+                movie_features(*sources, encoder, settings.movie_concentration).save(self.outputs["movie_features"])
+
+        if "user_features" in missing:
+            logs, films = (tables["ratings"], tables["tag_events"]), (tables["movie_links"], tables["movie_meta"])
+            # The users' languages do not depend on the movie features, so they are counted meanwhile.
+            _, languages = concurrently(
+                self.spark, build_movies, lambda: language_features(*logs, *films, settings.user_concentration)
+            )
+            user_features(*logs, self.movies(), languages, settings.genre_rating).save(self.outputs["user_features"])
+        else:
+            build_movies()
+        if "ratings" in missing:
+            self.outputs["ratings"].write(exported_ratings(tables["ratings"]))
+
+        actions = {name: "built" if name in missing else "skipped" for name in wanted}
+        logger.info("feature store %s: %s", self.folder, actions)
         return actions
 
     def movies(self) -> FeatureTable:
@@ -83,16 +101,3 @@ class FeatureStore:
     def ratings(self) -> DataFrame:
         """The exported ratings, with the item called ``movie_id`` as in the feature table."""
         return self.outputs["ratings"].read().withColumnRenamed("item_id", "movie_id")
-
-    def _build(self, name: str, tables: SourceTables, settings: FeatureSettings) -> None:
-        output = self.outputs[name]
-        if name == "ratings":
-            output.write(exported_ratings(tables["ratings"]))
-            return
-        films = tables["movie_links"], tables["movie_meta"]
-        if name == "movie_features":
-            encoder = settings.encoder or TokenVectorEncoder(tables["encoder_tokens"])
-            movie_features(tables["movies"], *films, encoder, settings.movie_concentration).save(output)
-        else:
-            logs = tables["ratings"], tables["tag_events"]
-            user_features(*logs, *films, self.movies(), settings.user_concentration, settings.genre_rating).save(output)

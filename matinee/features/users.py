@@ -12,7 +12,6 @@ from matinee.functions.ratings import on_scale
 from matinee.operators.frequencies import OTHER, frequent_values
 from matinee.operators.wide import slot_arrays, slot_of
 from matinee.runtime.scratch import materialize
-from matinee.runtime.tasks import concurrently
 from matinee.sources.views import linked_films, valid_ratings, watch_events
 
 METRICS = ["release_year", "budget", "runtime", "vote_average", "popularity"]
@@ -57,38 +56,38 @@ def user_languages(events: DataFrame, languages: DataFrame) -> DataFrame:
     return materialize(events.join(languages, "movie_id").select("user_id", "original_language").distinct())
 
 
-def user_features(
+def language_features(
     ratings: DataFrame,
     tag_events: DataFrame,
     movie_links: DataFrame,
     movie_meta: DataFrame,
-    movies: FeatureTable,
     concentration: float = USER_LANGUAGE_CONCENTRATION,
-    genre_rating: str = "mean",
 ) -> FeatureTable:
-    """Genre counts, statistics of the rated movies, genre ratings and language counts per user.
+    """Per user, whether they have watched each common language, and how many others. Every linked movie counts."""
+    pairs = user_languages(watch_events(ratings, tag_events), movie_languages(movie_links, movie_meta))
+    kept = frequent_values(pairs, "original_language", concentration)
+    slotted = pairs.withColumn("slot", slot_of("original_language", kept))
+    names = language_feature_names([*kept, OTHER])
+    rows = materialize(slot_arrays(slotted, "user_id", len(names), language_counts="int(count(*))"))
+    return FeatureTable(rows, "user_id", {"language_counts": names}, names)
 
-    Genres and statistics see only the movies that have features; languages see every linked movie. A user with fewer
-    than two ratings of featured movies has no standard deviations and is dropped.
-    """
 
-    def language_block() -> tuple[DataFrame, list[str]]:
-        pairs = user_languages(watch_events(ratings, tag_events), movie_languages(movie_links, movie_meta))
-        kept = frequent_values(pairs, "original_language", concentration)
-        slotted = pairs.withColumn("slot", slot_of("original_language", kept))
-        return materialize(slot_arrays(slotted, "user_id", len(kept) + 1, language_counts="int(count(*))")), kept
+def user_features(
+    ratings: DataFrame, tag_events: DataFrame, movies: FeatureTable, languages: FeatureTable, genre_rating: str = "mean"
+) -> FeatureTable:
+    """Genre counts, statistics of the rated movies, genre ratings and the ``language_features`` per user.
 
-    (language_counts, languages), tastes = concurrently(
-        ratings.sparkSession, language_block, lambda: materialize(_tastes(ratings, tag_events, movies, genre_rating))
-    )
+    Genres and statistics see only the movies that have features. A user with fewer than two ratings of those has no
+    standard deviations and is dropped.
+    """
     genres = movies.blocks["genre_flags"]
     blocks = {
         "genre_counts": genres,
         "stats": STAT_NAMES,
         "genre_ratings": [f"avg_rating_{genre}" for genre in genres],
-        "language_counts": language_feature_names([*languages, OTHER]),
+        **languages.blocks,
     }
-    rows = tastes.join(language_counts, "user_id")
+    rows = _tastes(ratings, tag_events, movies, genre_rating).join(languages.rows, "user_id")
     return FeatureTable(rows, "user_id", blocks, [name for names in blocks.values() for name in names])
 
 

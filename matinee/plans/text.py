@@ -13,14 +13,14 @@ from matinee.functions.vectors import has_direction
 from matinee.operators.joins import hot_key_join
 from matinee.operators.ranking import compare_lists
 from matinee.runtime.arrays import small_table
-from matinee.runtime.scratch import materialize, output_folder
+from matinee.runtime.scratch import materialize_measured, output_folder
 from matinee.runtime.tasks import collect_at_most, concurrently
 from matinee.search import dense, sparse
 from matinee.search.selection import HIT_SCHEMA
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.sources.views import catalog_films, latest_films, valid_ratings
-from matinee.text.encoders import ModelEncoder, TextEncoder, TokenVectorEncoder
+from matinee.text.encoders import ModelEncoder, TextEncoder, TokenVectorEncoder, dealt_for_encoding
 from matinee.text.films import descriptions, like_favourite, similar_descriptions
 from matinee.text.models import ExportedCrossEncoder, ExportedEncoder, HashedWordCosine, HashedWords
 from matinee.text.rerank import ModelScorer, PairScorer, TokenOverlap, rerank
@@ -133,7 +133,9 @@ def transformer_text_embeddings(
     """
     encoder = ModelEncoder(partial(ExportedEncoder, model_dir) if model_dir else load_model, batch_size=batch_size)
     films = latest_films(SourceTables(spark, data_dir)["movie_meta"]).select("meta_id", "title", "overview")
-    vectors = encoder.embed(films, "meta_id", {"title_embedding": "title", "overview_embedding": "overview"})
+    films, measured = materialize_measured(films)
+    texts = {"title_embedding": "title", "overview_embedding": "overview"}
+    vectors = encoder.embed(dealt_for_encoding(films, "meta_id", measured["rows"]), "meta_id", texts)
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/sentence_embeddings").write(vectors)
 
 
@@ -168,7 +170,7 @@ def similar_films_rerank(
     The default scorer is the overlap of their tokens. ``shortlist_rank`` keeps the order before reranking.
     """
     tables = SourceTables(spark, data_dir)
-    films = materialize(latest_films(tables["movie_meta"]).select("meta_id", "title", "overview"))
+    films = latest_films(tables["movie_meta"])
     shortlists = similar_descriptions(descriptions(films), TokenVectorEncoder(tables["encoder_tokens"]), k)
     reranked = rerank(shortlists, descriptions(films), films.select("meta_id", "title"), scorer or TokenOverlap())
     names = {"query_id": "meta_id", "item_id": "neighbor_id", "item_text": "neighbor_title"}

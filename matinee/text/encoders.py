@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from matinee.functions.text import tokens
 from matinee.runtime.arrays import flatten, from_matrix, once_per_task, slices, to_matrix, unit_rows, with_computed
 from matinee.runtime.scratch import materialize
-from matinee.runtime.tasks import shard_bytes
+from matinee.runtime.tasks import shard_bytes, task_count
 
 EMBEDDING_WIDTH = 384
 TOKENS_PER_STEP = 512
+TEXTS_PER_TASK = 50_000
 
 
 class TextEncoder(Protocol):
@@ -124,6 +125,11 @@ class ModelEncoder:
         return vectors[pc.index_in(column, distinct).fill_null(-1).to_numpy()]
 
 
+def dealt_for_encoding(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Spread texts over tasks by their number. Spark sizes tasks by bytes, which understates the work of encoding."""
+    return df.repartition(task_count(df.sparkSession, n_rows, TEXTS_PER_TASK), key)
+
+
 def _vector_type(raw: bool) -> str:
     return "array<double>" if raw else "array<float>"
 
