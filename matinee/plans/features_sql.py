@@ -121,7 +121,8 @@ FEATURE_SUMMARIES = f"""
 WITH {_RAW_CELLS}
 SELECT side, position::INT AS position, name AS feature, standardized, count(*) FILTER (value <> 0) AS n_nonzero,
     min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
-FROM raw_cells GROUP BY ALL"""
+FROM (SELECT * REPLACE (if(standardized, value, value::FLOAT) AS value) FROM raw_cells) -- as the values are stored
+GROUP BY ALL"""
 
 MOVIE_FEATURES = f"WITH {_MOVIE_TABLE} SELECT * FROM movie_features"
 
