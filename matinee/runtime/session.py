@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature build generates more classes than the default of 100, which would be compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With ICU, the first lower-casing in each JVM spends seconds on building tables. Java's own mapping does not.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
