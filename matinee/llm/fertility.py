@@ -2,7 +2,7 @@
 
 A vocabulary learned on clean prose cuts such prose into long, varied tokens. It shreds noise into short ones, falls
 back to raw bytes on broken or exotic characters, and finds little variety in templates. What is normal depends on
-the language and the script, so each has its own bands, centred on its medians in the corpus.
+the language and the script, so each has its own bands, set by its quartiles in the corpus.
 """
 
 from __future__ import annotations
@@ -39,18 +39,20 @@ _MEASURED_SCHEMA = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits for a long text. For one of ``n`` words, every band is wider by ``sqrt(1 + short_words / n)``."""
+    """A band reaches ``reach`` times as far from the median as the quartile on that side, about four deviations.
+
+    It is never narrower than the ``least_*`` settings, and for a text of ``n`` words it is widened by the factor
+    ``sqrt(1 + short_words / n)``, since short texts vary more.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    # Characters per token may be this many times lower, or higher, than the median.
-    shorter_tokens: float = 1.3
-    longer_tokens: float = 2.0
-    # By how much the share of byte-fallback tokens may exceed the median, and the relative entropy fall short of it.
-    more_fallback: float = 0.15
-    less_entropy: float = 0.25
+    reach: float = 6.0
+    least_length_change: float = 0.2
+    least_fallback_rise: float = 0.1
+    least_entropy_drop: float = 0.07
     short_words: int = 30
-    # A language with fewer documents in a script is held against the whole script.
+    # A language with fewer different texts in a script is held against the whole script.
     min_peers: int = 20
 
 
@@ -64,10 +66,9 @@ def apply_quality_rules(docs: DataFrame, vocabularies: Sequence[str], rules: Qua
     - ``base_failed``: too few words or too many repeated ones, so also every null or empty text;
     - ``script``, that of most letters, and for each vocabulary the ``fertility``: characters per token, the share of
       tokens that are parts of characters, and the tokens' entropy relative to the most that so many could have;
-    - ``kept``: not ``base_failed``, and within all three bands of at least one vocabulary, so that a blind spot of
-      one vocabulary rejects nothing.
+    - ``kept``: not ``base_failed``, and within the three bands of every vocabulary.
 
-    Medians are over all rows that pass the base rules. A null or missing ``lang`` is a language of its own.
+    Bands come from all texts that pass the base rules. A null or missing ``lang`` is a language of its own.
     """
     if not vocabularies:
         raise ValueError("name at least one vocabulary")
@@ -81,9 +82,9 @@ def apply_quality_rules(docs: DataFrame, vocabularies: Sequence[str], rules: Qua
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = annotate(spread(texts), compute, _MEASURED_SCHEMA, max_bytes=SLICE_BYTES)
     measured = materialize(measured.withColumn("base_failed", F.expr(failed)))
-    judged = measured.join(materialize(_medians(measured, len(files), rules)), ["lang", "script"], "left")
-    fits = F.array_contains(F.zip_with("fertility", "medians", lambda own, usual: _in_bands(own, usual, rules)), True)
-    kept = ~F.col("base_failed") & F.coalesce(fits, F.lit(False))
+    judged = measured.join(materialize(_quartiles(measured, len(files), rules)), ["lang", "script"], "left")
+    fits = F.array_min(F.zip_with("fertility", "quartiles", lambda own, usual: _in_bands(own, usual, rules)))
+    kept = ~F.col("base_failed") & fits
     return judged.select(*KEY, "doc_id", *_COUNTS, "base_failed", kept.alias("kept"), "script", "fertility")
 
 
@@ -93,28 +94,33 @@ def drop_low_quality(docs: DataFrame, vocabularies: Sequence[str], rules: Qualit
     return join_notes(docs, materialize(rejected.select(*KEY).distinct()), "left_anti")
 
 
-def _medians(measured: DataFrame, n_vocabularies: int, rules: QualityRules) -> DataFrame:
-    """The ``medians`` for each language and script. Rounding makes each a histogram of bounded size."""
-    medians = F.array(
-        [
-            F.struct([F.median(F.round(F.col("fertility")[number][name], 2)).alias(name) for name in MEASURES])
-            for number in range(n_vocabularies)
-        ]
-    )
-    sound = measured.where("NOT base_failed")
-    by_language = sound.groupBy("lang", "script").agg(medians.alias("own"), F.count("*").alias("n_peers"))
-    both = by_language.join(sound.groupBy("script").agg(medians.alias("of_script")), "script")
-    return both.selectExpr("lang", "script", f"if(n_peers >= {rules.min_peers}, own, of_script) AS medians")
+def _quartiles(measured: DataFrame, n_vocabularies: int, rules: QualityRules) -> DataFrame:
+    """The ``quartiles`` for each language and script. Rounding makes each a histogram of bounded size."""
+
+    def of(number: int, name: str) -> Column:
+        return F.expr(f"percentile(round(fertility[{number}].{name}, 3), array(0.25, 0.5, 0.75)) AS {name}")
 
+    quartiles = F.array([F.struct([of(number, name) for name in MEASURES]) for number in range(n_vocabularies)])
+    # Copies count once, so that no group of them can move a band.
+    sound = measured.where("NOT base_failed").select("lang", "script", "word_chars", "fertility").distinct()
+    by_language = sound.groupBy("lang", "script").agg(quartiles.alias("own"), F.count("*").alias("n_peers"))
+    both = by_language.join(sound.groupBy("script").agg(quartiles.alias("of_script")), "script")
+    return both.selectExpr("lang", "script", f"if(n_peers >= {rules.min_peers}, own, of_script) AS quartiles")
 
-def _in_bands(own: Column, usual: Column, rules: QualityRules) -> Column:
+
+def _in_bands(own: Column, quartiles: Column, rules: QualityRules) -> Column:
     slack = F.sqrt(1 + rules.short_words / F.greatest("n_words", F.lit(1)))
-    shortest = usual["chars_per_token"] / F.pow(F.lit(rules.shorter_tokens), slack)
-    longest = usual["chars_per_token"] * F.pow(F.lit(rules.longer_tokens), slack)
+
+    def within(name: str, side: int, least: Column | float) -> Column:
+        median, quartile = quartiles[name][1], quartiles[name][1 + side]
+        return side * (own[name] - median) <= slack * F.greatest(rules.reach * F.abs(quartile - median), F.lit(least))
+
+    least_change = rules.least_length_change * quartiles["chars_per_token"][1]
     return (
-        own["chars_per_token"].between(shortest, longest)
-        & (own["fallback_share"] <= usual["fallback_share"] + rules.more_fallback * slack)
-        & (own["entropy"] >= usual["entropy"] - rules.less_entropy * slack)
+        within("chars_per_token", -1, least_change)
+        & within("chars_per_token", 1, 2 * least_change)
+        & within("fallback_share", 1, rules.least_fallback_rise)
+        & within("entropy", -1, rules.least_entropy_drop)
     )
 
 
