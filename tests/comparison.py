@@ -8,17 +8,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from matinee.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            # Parquet statistics leave NaN out, so by default DuckDB would let it through range filters.
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        # Parquet statistics leave NaN out, so by default DuckDB would let it through range filters.
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection.sql(sql).to_arrow_table()
 
 
