@@ -9,27 +9,22 @@ the result is one from a correct encoding, and the tokens outside the window are
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from matinee.llm.corpus import annotate, spread
 from matinee.llm.merges import Merges
-from matinee.llm.spans import Spans, offsets_of, python_strings
-from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, broadcast_file, parse_ranks
+from matinee.llm.pieces import split_pieces
+from matinee.llm.spans import Spans, offsets_of
+from matinee.llm.vocabularies import broadcast_file, parse_ranks
 
 LEAF_BYTES = 8
-LEAF_CHARACTERS = 4 << 20
+LEAF_PIECES = 1 << 19
 LEAF_TOKENS = 1 << 18
 
-_PIECE = regex.compile(BYTE_LEVEL_PATTERN)
-# White space after another character always begins a piece, and no piece before it looks past it.
-_SEAM = regex.compile(r"(?<=\S)\s")
-
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Replace ``text`` by its token ``ids`` under a ``.tiktoken`` rank file. Null and empty texts have none.
@@ -39,10 +34,10 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = broadcast_file(docs.sparkSession, ranks_path)
 
     def compute(column: pa.Array) -> list:
-        ids = _codec(ranks.value).encode(python_strings(column))
-        return [pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.data.astype(np.int32))]
+        ids = _codec(ranks.value).encode(Spans.of(column))
+        return [pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.data)]
 
-    return annotate(spread(docs), compute, "ids array<int>", max_bytes=LEAF_CHARACTERS)
+    return annotate(spread(docs), compute, "ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -71,21 +66,11 @@ class Codec:
             if token[:cut] in ranks and token[cut:] in ranks
         )
 
-    def encode(self, texts: list[str]) -> Spans:
-        """The ids of each text, end to end. No token spans two pieces, so joins between pieces re-encode nothing."""
-        if max(map(len, texts), default=0) > LEAF_CHARACTERS:
-            cuts = [seam.start() if (seam := _SEAM.search(text, len(text) // 2)) else len(text) for text in texts]
-            if max(cuts) < max(map(len, texts)) * 0.9:
-                lefts = self.encode([text[:cut] for text, cut in zip(texts, cuts)])
-                return _concatenated(lefts, self.encode([text[cut:] for text, cut in zip(texts, cuts)]))
-        split = [_PIECE.findall(text) for text in texts]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        distinct = Spans.of(pieces.dictionary)
-        # A piece that is a token is taken as it is, even if merging would not lead to it.
-        whole = pc.index_in(pieces.dictionary.view(pa.large_binary()), self._tokens).fill_null(-1).to_numpy()
-        merged = self._encode_tree(Spans(distinct.data, distinct.starts, distinct.ends - distinct.lengths * (whole >= 0)))
-        ids = _concatenated(Spans.between(whole[whole >= 0], offsets_of(whole >= 0)), merged)[pieces.indices.to_numpy()]
-        return Spans.between(ids.joined(), ids.offsets[offsets_of(np.array(list(map(len, split)), np.int64))])
+    def encode(self, texts: Spans) -> Spans:
+        """The ids of each of some texts that lie end to end."""
+        pieces = split_pieces(texts)
+        ids = self._encode_pieces(pieces)
+        return Spans.between(ids.data, ids.offsets[np.searchsorted(pieces.starts, texts.offsets)])
 
     def decode(self, ids: Spans) -> pa.Array:
         """The bytes of each sequence: those of its first half followed by those of its second."""
@@ -98,6 +83,19 @@ class Codec:
         tokens = Spans.of(self._tokens.take(flat))
         return Spans.between(tokens.data, tokens.offsets[ids.offsets]).to_arrow()
 
+    def _encode_pieces(self, pieces: Spans) -> Spans:
+        """The top of the tree. No token spans two pieces, so a join between pieces has nothing to re-encode."""
+        if len(pieces) > LEAF_PIECES:
+            middle = len(pieces) // 2
+            return _pooled((self._encode_pieces(pieces[:middle]), self._encode_pieces(pieces[middle:])))
+        distinct, which = pieces.distinct()
+        # A piece that is a token is taken as it is, even if merging would not lead to it.
+        whole = pc.index_in(distinct.to_arrow(), self._tokens).fill_null(-1).to_numpy()
+        is_token = whole >= 0
+        tokens = Spans.between(whole[is_token], np.arange(is_token.sum() + 1))
+        ids = _interleaved(is_token, tokens, self._encode_tree(distinct[~is_token]))[which]
+        return Spans.between(ids.joined().astype(np.int32), ids.offsets)
+
     def _encode_tree(self, spans: Spans) -> Spans:
         is_leaf = spans.lengths <= LEAF_BYTES
         if is_leaf.all():

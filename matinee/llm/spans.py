@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -125,6 +126,14 @@ class Spans:
         ends = leads + 2 + (self.data[leads] >= 0xE0) + (self.data[leads] >= 0xF0)
         return Spans(self.data, leads, np.minimum(ends, len(self.data)))
 
+    def byte_classes(self, classify: Callable[[str], int], trailing: int) -> np.ndarray:
+        """For each byte of the buffer: the class of the character that it begins, or else ``trailing``."""
+        classes = np.array([classify(chr(byte)) for byte in range(128)] + [trailing] * 128, np.uint8).take(self.data)
+        wide = self.wide_characters()
+        distinct, which = wide.distinct()
+        classes[wide.starts] = np.array([classify(text[0]) for text in python_strings(distinct.to_arrow())])[which]
+        return classes
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each span, read eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

@@ -82,7 +82,7 @@ class CompiledTokenizer:
         plain, n_special = zip(*(self._special.subn(" ", text) for text in python_strings(column)))
         # The added space returns the splitter to its first state before the next text.
         texts = Spans.of(pa.array([self._normalized(text) + " " for text in plain], pa.large_string()))
-        classes = _byte_classes(texts)
+        classes = texts.byte_classes(_character_class, transducers.TRAILING)
         pieces = Spans.between(texts.data, np.append(piece_starts(classes), len(classes)))
         pieces = pieces[classes[pieces.starts] != transducers.SPACE]
         distinct, which = pieces.distinct()
@@ -118,15 +118,6 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)) for byte in range(256)]
 
 
-def _byte_classes(texts: Spans) -> np.ndarray:
-    by_byte = [_character_class(chr(byte)) for byte in range(128)] + [transducers.TRAILING] * 128
-    classes = np.array(by_byte, np.uint8).take(texts.data)
-    wide = texts.wide_characters()
-    characters, which = wide.distinct()
-    classes[wide.starts] = np.array(list(map(_character_class, python_strings(characters.to_arrow()))))[which]
-    return classes
-
-
 @cache
 def _character_class(character: str) -> int:
     matching = (kind for kind in _CLASS_PATTERNS if not _class_remover(kind).pre_tokenize_str(character))
