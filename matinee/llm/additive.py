@@ -83,33 +83,42 @@ def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np
     all_cells = [term.cells(rows) for term in terms]
     for _ in range(n_cycles):
         for term, cells in zip(terms, all_cells):
-            step = LEARNING_RATE * _tree(term.sums(cells, _derivatives(labels, log_odds)), TREE_DEPTH)
+            grow = _single_tree if len(term.features) == 1 else _pair_tree
+            step = LEARNING_RATE * grow(term.sums(cells, _derivatives(labels, log_odds)))
             term.table[...] += step
             log_odds += step.take(cells)
 
 
-def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
-    """For each cell, the Newton step of its leaf in a greedy tree of cuts along the table's axes."""
-    total = sums.reshape(2, -1).sum(axis=1)
-    cuts = []
-    for axis in range(1, sums.ndim) if depth else ():
-        profile = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2)
-        left = profile.cumsum(axis=1)[:, :-1]
-        gains = _gain(left) + _gain(total[:, None] - left) - _gain(total)
-        if gains.max(initial=0) > 0:
-            cuts.append((gains.max(), axis, gains.argmax() + 1))
-    if not cuts:
-        return np.full(sums.shape[1:], total[0] / (total[1] + SHRINKAGE))
-    _, axis, cut = max(cuts)
-    return np.concatenate([_tree(side, depth - 1) for side in np.split(sums, [cut], axis)], axis - 1)
+def _single_tree(sums: np.ndarray, depth: int = TREE_DEPTH) -> np.ndarray:
+    """For each bin of one feature, the step of its leaf in a greedy tree."""
+    total = sums.sum(axis=1, keepdims=True)
+    left = sums.cumsum(axis=1)[:, :-1]
+    if not depth or not left.size:
+        return _newton_step(total).repeat(sums.shape[1])
+    cut = (_gain(left) + _gain(total - left)).argmax() + 1
+    return np.concatenate([_single_tree(side, depth - 1) for side in np.split(sums, [cut], axis=1)])
+
+
+def _pair_tree(sums: np.ndarray) -> np.ndarray:
+    """The same for a tree with one cut in each of two features. They are chosen together: alone, neither may gain."""
+    corner = sums.cumsum(axis=1).cumsum(axis=2)
+    top, left, total = corner[:, :, -1:], corner[:, -1:], corner[:, -1:, -1:]
+    quadrants = np.stack([corner, top - corner, left - corner, total - top - left + corner], axis=1)
+    row, column = np.unravel_index(_gain(quadrants).sum(axis=0).argmax(), sums.shape[1:])
+    rows, columns = np.indices(sums.shape[1:])
+    return _newton_step(quadrants[:, :, row, column])[2 * (rows > row) + (columns > column)]
+
+
+def _newton_step(sums: np.ndarray) -> np.ndarray:
+    return sums[0] / (sums[1] + SHRINKAGE)
 
 
 def _gain(sums: np.ndarray) -> np.ndarray:
-    return sums[0] ** 2 / (sums[1] + SHRINKAGE)
+    return sums[0] * _newton_step(sums)
 
 
 def _strength(sums: np.ndarray) -> float:
-    return float((sums[0] * _tree(sums, TREE_DEPTH)).sum())
+    return float((sums[0] * _pair_tree(sums)).sum())
 
 
 def _derivatives(labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
