@@ -25,7 +25,7 @@ ITEM_TAGS = frozenset("li dt dd td th figcaption caption".split())
 # What pages call their main content and what surrounds it: in tag names, and in the words of class, id and role.
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
-MARGIN_TAGS = frozenset("nav header footer aside form menu dialog".split())
+MARGIN_TAGS = frozenset("nav header footer aside menu dialog".split())
 MARGIN_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright foot footer header login masthead menu modal nav navbar navigation "
@@ -131,6 +131,8 @@ class _Page:
         is_margin &= not (tag == "header" and self._open_tags["article"] > 0)
         # An article within the margins is a comment or a teaser.
         is_main &= parent.region != MARGIN or tag == "main"
+        # A form is no text either, but some sites wrap the whole page in one.
+        region = MARGIN if is_margin else MAIN if is_main else BESIDE_MAIN if tag == "form" else parent.region
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
@@ -138,7 +140,7 @@ class _Page:
                 parent.block_tag if tag in INLINE_TAGS else tag,
                 parent.is_unseen or is_unseen,
                 parent.in_link or tag == "a" and "href" in attributes.lower(),
-                MARGIN if is_margin else MAIN if is_main else parent.region,
+                region,
             )
         )
 
