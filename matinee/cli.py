@@ -7,8 +7,8 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Iterator
-from types import UnionType
+from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType, UnionType
 from typing import Any
 
 from matinee.plans import content, factorization, features, ingest, reports, sampling, streams, text, towers, trials
@@ -17,48 +17,52 @@ from matinee.runtime.session import build_session
 JOB_MODULES = (ingest, reports, features, sampling, content, text, factorization, towers, trials, streams)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every job by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matinee", description="Movie recommendation analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="matinee", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the source tables")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
         command.add_argument("--result-dir", help="new folder for the result as Parquet; without it, a few rows show")
         for option, kind, default in _options(job):
-            for field in _options(kind) if dataclasses.is_dataclass(kind) else [(option, kind, default)]:
-                _add_option(command, *field)
+            if not dataclasses.is_dataclass(kind):
+                _add_option(command, option, kind, default)
+                continue
+            for field, field_kind, usual in _options(kind):
+                _add_option(command, field, field_kind, getattr(default, field, usual))
     return parser
 
 
 def job_arguments(job: Callable, given: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for a job, or for a class of its settings, from the parsed options."""
     arguments = {}
-    for name, kind, _ in _options(job):
+    for name, kind, default in _options(job):
         if dataclasses.is_dataclass(kind):
-            arguments[name] = kind(**job_arguments(kind, given))
+            chosen = kind(**job_arguments(kind, given))
+            arguments[name] = None if default is None and chosen == kind() else chosen
         elif hasattr(given, name):
             value = getattr(given, name)
             arguments[name] = tuple(value) if isinstance(value, list) else value
     return arguments
 
 
-def main(argv: list[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: list[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    given = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
-    job = jobs()[given.job]
+    job = jobs(modules)[given.job]
     result = job(build_session(given.master), given.data_dir, **job_arguments(job, given))
     if given.result_dir:
         result.write.parquet(given.result_dir)
