@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,7 +53,9 @@ def colliding(
         columns = [np.ascontiguousarray(kept[name]) for name in arrow_schema.names]
         yield from pa.table(columns, schema=arrow_schema).to_batches(ROWS_PER_BATCH)
 
-    return map_blocks(df.mapInArrow(deal, BLOCK_SCHEMA), n_blocks, sift, schema)
+    # Where a record goes depends on those around it, so a task that is run again must see its rows in the same order.
+    ordered = df.sortWithinPartitions(F.xxhash64(*df.columns))
+    return map_blocks(ordered.mapInArrow(deal, BLOCK_SCHEMA), n_blocks, sift, schema)
 
 
 def _gathered(emitted: Iterable[list[np.ndarray]], layout: np.dtype, n_bytes: int) -> Iterator[np.ndarray]:
@@ -72,12 +75,10 @@ def _gathered(emitted: Iterable[list[np.ndarray]], layout: np.dtype, n_bytes: in
 
 def _dealt(records: np.ndarray, n_blocks: int) -> pa.RecordBatch:
     order, firsts, sizes = _grouped(records)
-    extra = np.repeat(sizes >= CROWD, sizes)
-    records["crowded"][order[extra]] = True
-    extra[firsts] = False
-    routes = records["key"].copy()
-    routes[order[extra]] += np.flatnonzero(extra)
-    blocks = (mix(routes) % n_blocks).astype(np.min_scalar_type(n_blocks))
+    records["crowded"][order] = np.repeat(sizes >= CROWD, sizes)
+    salts = np.arange(len(records)) * records["crowded"]
+    salts[np.minimum.reduceat(order, firsts)] = 0
+    blocks = (mix(records["key"] + salts) % n_blocks).astype(np.min_scalar_type(n_blocks))
     # A stable order keeps the records of one document together, where they compress well.
     by_block = np.argsort(blocks, kind="stable")
     starts = run_starts(blocks[by_block])
