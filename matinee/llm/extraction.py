@@ -28,6 +28,7 @@ FEATURES = {
     "previous_link_density": "coalesce(get({blocks}, i - 1).link_density, -1)",
     "next_words": "coalesce(get({blocks}, i + 1).words, -1)",
     "next_link_density": "coalesce(get({blocks}, i + 1).link_density, -1)",
+    "group_share": "b.group_share",
     "is_heading": "int(b.is_heading)",
     "is_prose": "int(b.is_prose)",
     "is_item": "int(b.is_item)",
@@ -46,7 +47,7 @@ class Split:
 
 
 def fit_block_tree(
-    labelled_pages: DataFrame, max_depth: int = 7, min_leaf: int = 8, max_blocks: int = 100_000
+    labelled_pages: DataFrame, max_depth: int = 8, min_leaf: int = 8, max_blocks: int = 100_000
 ) -> Split | bool:
     """Learn from pages with their ``html`` and their ``main_text``, whose lines are the blocks to keep.
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements that continue the block around them. Any other begins and ends one.
@@ -19,12 +20,14 @@ RAW_TAGS = frozenset("script style title textarea noscript iframe noframes noemb
 UNSEEN_TAGS = frozenset("template svg select button object canvas audio video datalist".split())
 # Elements that end where the next of their kind begins.
 SELF_ENDING_TAGS = frozenset("p li dt dd td th tr a".split())
+# Elements whose blocks count as siblings of those around them.
+LIST_TAGS = frozenset("ul ol dl blockquote figure hgroup header".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p blockquote pre".split())
 ITEM_TAGS = frozenset("li dt dd td th figcaption caption".split())
 # What pages call their main content and what surrounds it: in tag names, and in the words of class, id and role.
-MAIN_TAGS = frozenset("article main".split())
-MAIN_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+MAIN_WORDS = frozenset("content main".split())
 MARGIN_TAGS = frozenset("nav header footer aside menu dialog".split())
 MARGIN_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -47,10 +50,12 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Where a block lies, by what the page calls its parts. UNMARKED is for pages that call nothing their main content.
-MARGIN, BESIDE_MAIN, UNMARKED, MAIN = range(4)
+MARGIN, BESIDE_MAIN, UNMARKED, MAIN, ARTICLE = range(5)
 
 
 class Block(NamedTuple):
+    """``group_share`` compares the unlinked words of the block and its siblings with the page's largest such group."""
+
     text: str
     words: int
     link_density: float
@@ -58,20 +63,25 @@ class Block(NamedTuple):
     is_prose: bool
     is_item: bool
     region: int
+    group_share: float = 0.0
 
 
 BLOCK_TYPE = (
     "struct<text: string, words: int, link_density: double, is_heading: boolean, is_prose: boolean, "
-    "is_item: boolean, region: int>"
+    "is_item: boolean, region: int, group_share: double>"
 )
 
 
 class _Element(NamedTuple):
+    """An open element. Its own text belongs to ``group``, and the blocks within it to ``inner_group``."""
+
     tag: str = ""
     block_tag: str = ""
     is_unseen: bool = False
     in_link: bool = False
     region: int = UNMARKED
+    group: int = 0
+    inner_group: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -93,16 +103,15 @@ def text_blocks(html: str) -> list[Block]:
             page.open(tag, attributes)
     page.add_text(html[position:])
     page.end_block()
-    if all(block.region != MAIN for block in page.blocks):
-        return page.blocks
-    return [block._replace(region=BESIDE_MAIN) if block.region == UNMARKED else block for block in page.blocks]
+    return page.blocks()
 
 
 class _Page:
     """The open elements, the finished blocks and the text of the current one."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
+        self._blocks: list[tuple[Block, int]] = []
+        self._groups = count(1)
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[tuple[str, _Element]] = []
         self._after_break = False
@@ -119,28 +128,25 @@ class _Page:
             self.add_text(" ")
             self._after_break = True
             return
-        is_unseen, is_main, is_margin = _traits(tag, attributes)
+        is_unseen, claimed = _traits(tag, attributes)
         if tag not in INLINE_TAGS and not is_unseen and not self._open[-1].is_unseen:
             self.end_block()
         if tag in SELF_ENDING_TAGS and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self.close(tag)
         if tag in VOID_TAGS or attributes.endswith("/") and tag != "a":
             return
-        parent = self._open[-1]
-        # The header of an article holds its headline; it is the header of the page that is no part of the text.
-        is_margin &= not (tag == "header" and self._open_tags["article"] > 0)
-        # An article within the margins is a comment or a teaser.
-        is_main &= parent.region != MARGIN or tag == "main"
-        # A form is no text either, but some sites wrap the whole page in one.
-        region = MARGIN if is_margin else MAIN if is_main else BESIDE_MAIN if tag == "form" else parent.region
+        parent, is_inline = self._open[-1], tag in INLINE_TAGS
+        continues_group = is_inline or tag in LIST_TAGS or tag == "section" and parent.region >= MAIN
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
                 tag,
-                parent.block_tag if tag in INLINE_TAGS else tag,
+                parent.block_tag if is_inline else tag,
                 parent.is_unseen or is_unseen,
                 parent.in_link or tag == "a" and "href" in attributes.lower(),
-                region,
+                _region(tag, claimed, parent.region),
+                parent.group if is_inline else parent.inner_group,
+                parent.inner_group if continues_group else next(self._groups),
             )
         )
 
@@ -158,19 +164,47 @@ class _Page:
             linked = sum(size for size, (_, element) in zip(sizes, parts) if element.in_link)
             home = parts[sizes.index(max(sizes))][1]
             kinds = (home.block_tag in tags for tags in (HEADING_TAGS, PROSE_TAGS, ITEM_TAGS))
-            self.blocks.append(Block(" ".join(words), len(words), linked / sum(sizes), *kinds, home.region))
+            block = Block(" ".join(words), len(words), linked / sum(sizes), *kinds, home.region)
+            self._blocks.append((block, home.group))
+
+    def blocks(self) -> list[Block]:
+        """The finished blocks, with the features that depend on the whole page."""
+        unmarked = BESIDE_MAIN if any(block.region >= MAIN for block, _ in self._blocks) else UNMARKED
+        group_words = Counter()
+        for block, group in self._blocks:
+            if block.region > MARGIN:
+                group_words[group] += block.words * (1 - block.link_density)
+        largest = max([1, *group_words.values()])
+        return [
+            Block(*block[:-2], unmarked if block.region == UNMARKED else block.region, group_words[group] / largest)
+            for block, group in self._blocks
+        ]
+
+
+def _region(tag: str, claimed: int, around: int) -> int:
+    # The header of an article holds its headline; it is the header of the page that is no part of the text.
+    if claimed == UNMARKED or tag == "header" and around == ARTICLE:
+        return around
+    # An article within the margins is a comment or a teaser.
+    if around == MARGIN and tag != "main":
+        return MARGIN
+    return max(claimed, around) if claimed >= MAIN else claimed
 
 
 @lru_cache(maxsize=1024)
-def _traits(tag: str, attributes: str) -> tuple[bool, bool, bool]:
-    """Whether an element is not shown, calls itself main content, and calls itself part of the margins."""
+def _traits(tag: str, attributes: str) -> tuple[bool, int]:
+    """Whether an element is not shown, and the region that it claims to be."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_unseen = tag in UNSEEN_TAGS or "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     if tag in ("html", "body", "main"):
-        return is_unseen, tag == "main", False
+        return is_unseen, MAIN if tag == "main" else UNMARKED
     # A name such as has-sidebar tells what lies beside the element, not what it is.
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
     names = [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    is_margin = tag in MARGIN_TAGS or not words.isdisjoint(MARGIN_WORDS)
-    return is_unseen, not is_margin and (tag in MAIN_TAGS or not words.isdisjoint(MAIN_WORDS)), is_margin
+    if tag in MARGIN_TAGS or words & MARGIN_WORDS:
+        return is_unseen, MARGIN
+    # A form is no text either, but some sites wrap the whole page in one.
+    if tag == "form":
+        return is_unseen, BESIDE_MAIN
+    return is_unseen, ARTICLE if tag == "article" or words & ARTICLE_WORDS else MAIN if words & MAIN_WORDS else UNMARKED

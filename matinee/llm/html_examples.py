@@ -1,26 +1,30 @@
 """A small labelled table of pages, from which the block classifier learns unless the caller has a better one.
 
-The pages are made up. They combine the usual parts of a page in four styles: with semantic tags, with class names,
-with only the margins marked, and with bare ``div`` elements, where only word counts and links tell the parts apart.
+The pages are made up. They combine the usual parts of a page in five styles: with semantic tags, with class names,
+with only the margins marked, with bare ``div`` elements, where only word counts and links tell the parts apart, and
+with such elements in a wrapper that calls all of them its content.
 """
 
 from __future__ import annotations
 
+from itertools import cycle
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.runtime.arrays import small_table
 
-N_PAGES = 240
-STYLES = ("tags", "classes", "margins only", "bare")
+N_PAGES = 400
+# Each style, with the share of the parts around the story that it leaves unmarked.
+STYLES = {"tags": 0.2, "classes": 0.2, "margins only": 0, "bare": 1, "wrapped": 0.7}
 # The semantic tag and the class name of each part of a page.
 PARTS = {
     "top": ("header", "masthead"),
     "menu": ("nav", "menu"),
     "notice": ("dialog", "cookie-notice"),
     "advert": ("aside", "advert"),
-    "story": ("article", "post"),
+    "article": ("article", "post"),
+    "main": ("main", "content"),
     "links": ("aside", "sidebar"),
     "form": ("form", "newsletter"),
     "comments": ("section class=comments", "comments"),
@@ -30,58 +34,67 @@ PARTS = {
 
 def example_pages(spark: SparkSession) -> DataFrame:
     """Rows of ``html`` and its ``main_text``, one block per line."""
-    pages = (_PageWriter(Random(number), STYLES[number % len(STYLES)]).page() for number in range(N_PAGES))
+    pages = (_PageWriter(Random(number), style).page() for number, style in zip(range(N_PAGES), cycle(STYLES)))
     return small_table(spark, pages, "html string, main_text string")
 
 
 class _PageWriter:
     def __init__(self, random: Random, style: str):
-        self._random, self._style = random, style
+        self._random, self._style, self._marks_story = random, style, style in ("tags", "classes")
         self._main_lines: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        before = [
-            self._part("top", self._block("div", 1, 6)),
-            self._part("notice", self._block("p", 8, 25, link_words=3)),
-            self._part("menu", self._links(3, 9, 2), chance=0.9),
-            self._part("advert", self._block("div", 3, 14, link_words=self._random.choice((0, 2))), chance=0.4),
+        movable = [
+            self._margin("notice", self._block("p", 8, 35, link_words=self._any(0, 3))),
+            self._margin("advert", self._block("div", 3, 14, link_words=self._any(0, 2)), chance=0.4),
+            self._margin("links", self._block("h3", 1, 3) + self._links(2, 6, 9)),
+            self._margin("links", self._block("h3", 1, 4) + self._block("p", 5, 45), chance=0.3),
+            self._margin("form", self._block("p", 2, 10) + self._block("label", 1, 2), chance=0.3),
         ]
-        story = self._part("story", self._story(), chance=1)
-        after = [
-            self._part("links", self._block("h3", 1, 3) + self._links(2, 6, 9)),
-            self._part("comments", self._comments(), chance=0.4),
-            self._part("form", self._block("p", 2, 10) + self._block("label", 1, 2), chance=0.3),
-            self._part("bottom", self._links(0, 4, 2) + self._block("div", 3, 16), chance=0.9),
+        self._random.shuffle(movable)
+        parts = [
+            self._margin("top", self._block(self._any("div", "h1", "p"), 1, 6)),
+            self._margin("menu", self._links(3, 9, 2), chance=0.9),
+            *movable[:2],
+            self._wrapped(self._any("article", "article", "main"), self._story(), self._marks_story),
+            self._margin("comments", self._comments(), chance=0.4),
+            *movable[2:],
+            self._margin("bottom", self._links(0, 4, 2) + self._block(self._any("div", "p"), 3, 20), chance=0.8),
         ]
-        return f"<html><body>{''.join(before)}{story}{''.join(after)}</body></html>", "\n".join(self._main_lines)
+        return self._wrapped("main", "".join(parts), self._style == "wrapped"), "\n".join(self._main_lines)
 
     def _story(self) -> str:
-        parts = [self._block("h1", 1, 12, is_main=True)] if self._random.random() < 0.85 else []
-        for _ in range(self._random.choice((0, 1, 2, 4, 6, 9))):
-            if self._random.random() < 0.15:
-                parts.append(self._block("h2", 1, 8, is_main=True))
-            tag = self._random.choice(("p", "p", "p", "p", "blockquote", "div"))
-            parts.append(self._block(tag, 18, 90, is_main=True, link_words=self._random.choice((0, 0, 1, 4))))
-            parts.append(self._random.choice((self._short_lines, self._list, self._insert, str, str))())
-        return "".join(parts) + self._block("p", 1, 40, is_main=True)
+        headline = self._block("h1", 1, 12, is_main=True) if self._random.random() < 0.85 else ""
+        frame = self._any("{}", "{}", "<section>{}</section>") if self._marks_story else "{}"
+        sections = [frame.format(self._section()) for _ in range(self._any(0, 1, 2, 4, 6, 9))]
+        body = "".join(sections) + self._block("p", 1, 40, is_main=True)
+        return headline + self._any("{}", "{}", "<div>{}</div>").format(body)
+
+    def _section(self) -> str:
+        heading = self._block("h2", 1, 8, is_main=True) if self._random.random() < 0.15 else ""
+        tag = self._any("p", "p", "p", "p", "blockquote", "div")
+        paragraph = self._block(tag, 18, 90, is_main=True, link_words=self._any(0, 0, 1, 4, 9))
+        return heading + paragraph + self._any(self._short_lines, self._list, self._insert, str, str)()
 
     def _short_lines(self) -> str:
-        return "".join(self._block("p", 1, 12, is_main=True) for _ in range(self._random.randint(1, 4)))
+        links = [self._any(0, 0, 0, 1, 2) for _ in range(self._random.randint(1, 4))]
+        return "".join(self._block("p", 1 + 2 * size, 12, is_main=True, link_words=size) for size in links)
 
     def _list(self) -> str:
-        return f"<ul>{''.join(self._block('li', 1, 14, is_main=True) for _ in range(self._random.randint(2, 4)))}</ul>"
+        return f"<ul>{''.join(self._block('li', 1, 14, is_main=True) for _ in range(self._any(2, 3, 4)))}</ul>"
 
     def _insert(self) -> str:
-        return self._part("advert", self._block("div", 1, 10, link_words=4)) or self._links(2, 4, 3)
+        advert = f"<div class=advert>{'other ' * self._random.randint(1, 25)}</div>"
+        links = self._any("{}", "<div>{}</div>").format(self._links(1, 4, 6))
+        return self._any(links, advert * (self._style != "bare"))
 
     def _comments(self) -> str:
-        longest = 25 if self._style == "bare" else 80
-        remarks = (self._block("div", 1, 4, link_words=2) + self._block("p", 2, longest) for _ in range(3))
-        return self._block("h3", 1, 2) + "".join(remarks)
+        remarks = (self._block("div", 1, 4, link_words=2) + self._block("p", 2, 50) for _ in range(3))
+        return self._block("h3", 1, 2) + "".join(f"<div>{remark}</div>" for remark in remarks)
 
     def _links(self, fewest: int, most: int, longest: int) -> str:
         sizes = [self._random.randint(1, longest) for _ in range(self._random.randint(fewest, most))]
-        tag = self._random.choice(("li", "li", "div", "p"))
+        tag = self._any("li", "li", "div", "p")
         return f"<ul>{''.join(self._block(tag, 0, 0, link_words=size) for size in sizes)}</ul>"
 
     def _block(self, tag: str, fewest: int, most: int, is_main: bool = False, link_words: int = 0) -> str:
@@ -91,13 +104,17 @@ class _PageWriter:
             self._main_lines.append(" ".join(plain + linked))
         return f"<{tag}>{' '.join(plain)} <a href=page>{' '.join(linked)}</a></{tag}>"
 
-    def _part(self, name: str, content: str, chance: float = 0.6) -> str:
-        if self._random.random() >= chance:
-            return ""
+    def _margin(self, name: str, content: str, chance: float = 0.6) -> str:
+        is_marked = self._random.random() >= STYLES[self._style]
+        if is_marked and self._random.random() < 0.4:
+            # Only its marking tells a teaser or a long remark from the story.
+            content += self._block("h2", 2, 12) + self._block("p", 15, 90)
+        return self._wrapped(name, content, is_marked) if self._random.random() < chance else ""
+
+    def _wrapped(self, name: str, content: str, is_marked: bool) -> str:
         tag, class_name = PARTS[name]
-        if name == "story":
-            is_bare = self._style in ("margins only", "bare")
-        else:
-            is_bare = self._style == "bare" or self._style != "margins only" and self._random.random() < 0.2
-        opening = "div" if is_bare else f"div class={class_name}" if self._style == "classes" else tag
+        opening = "div" if not is_marked else f"div class={class_name}" if self._style == "classes" else tag
         return f"<{opening}>{content}</{opening.split()[0]}>"
+
+    def _any(self, *choices):
+        return self._random.choice(choices)
