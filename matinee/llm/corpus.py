@@ -8,7 +8,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -16,11 +16,18 @@ from pyspark.sql.types import StructField, StructType
 from matinee.runtime.arrays import map_batches
 
 KEY = ["doc", "version"]
+STRING_COLUMNS = {"text", "lang", "source", "url", "html"}
 SLICE_BYTES = 2 << 20
 SMALL_TABLE_BYTES = 32 << 20
 LAST_ID = 2**63 - 1
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``<name>.parquet``. A column of strings that are all null may be stored without its type."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return table.withColumns({column: F.col(column).cast("string") for column in STRING_COLUMNS & set(table.columns)})
+
+
 def key_columns() -> list[Column]:
     """``KEY``: two numbers, never null, that name a document and sort in document order."""
     return [

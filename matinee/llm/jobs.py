@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import bpe
-from matinee.llm.corpus import annotate
+from matinee.llm.corpus import annotate, read_table
 from matinee.llm.decontamination import benchmark_overlap
 from matinee.llm.extraction import extract_main_text
 from matinee.llm.fertility import apply_quality_rules
@@ -29,10 +29,6 @@ FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word passages, and a digest of the words that it keeps."""
     cleaned = remove_repeats(_texts(spark, data_dir))

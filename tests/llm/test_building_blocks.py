@@ -46,7 +46,7 @@ def test_collisions_are_complete_and_even_despite_a_hot_key_and_a_failed_task(sp
         yield [batch["key"].to_numpy(), batch["id"].to_numpy()]
 
     set_shard_bytes(200_000)
-    rows = spark.range(0, 30_000, 1, 4).selectExpr("id", "if(id % 3 = 0, -1, id % 28_000) AS key")
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("id", "if(id % 3 = 0, -1, id % 28000) AS key")
     found = colliding(rows, emit, "key bigint, id bigint", 30_000).select("id", F.spark_partition_id()).collect()
     keys = dict(rows.collect())
     counts = Counter(keys.values())

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matinee.llm import jobs
+from matinee.llm.corpus import read_table
 from matinee.llm.extraction import extract_main_text, fit_block_tree
 from matinee.llm.html_blocks import text_blocks
 from matinee.llm.html_examples import example_pages
@@ -87,7 +88,7 @@ def test_a_callers_labels_decide_what_is_kept(spark):
 
 
 def test_the_job_finds_every_article(spark, medium_dir):
-    pages = jobs.page_texts(spark, medium_dir).join(jobs.read_table(spark, medium_dir, "pages"), "page_id").collect()
+    pages = jobs.page_texts(spark, medium_dir).join(read_table(spark, medium_dir, "pages"), "page_id").collect()
     assert pages
     for page in pages:
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]

@@ -9,6 +9,7 @@ import sentencepiece
 import tiktoken
 
 from matinee.llm import jobs
+from matinee.llm.corpus import read_table
 from matinee.llm.fertility import apply_quality_rules, drop_low_quality
 from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, parse_ranks, vocabulary_path
 from matinee.runtime.arrays import small_table
@@ -22,7 +23,7 @@ def vocabularies():
 
 
 def test_base_counts_against_brute_force_and_clean_documents_stay(spark, medium_dir, tmp_path):
-    docs = jobs.read_table(spark, medium_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, medium_dir, "documents").select("doc_id", "text", "lang")
     borderline = [f"a b c d e {prose(Random(0), size)} a b c d e" for size in (39, 40)]
     odd = [(-1 - number, text, None) for number, text in enumerate([*ODD_TEXTS, *borderline, "x\n \nx\r\n \nx\n#|<"])]
     docs = docs.union(small_table(spark, odd, "doc_id bigint, text string, lang string"))
@@ -33,7 +34,7 @@ def test_base_counts_against_brute_force_and_clean_documents_stay(spark, medium_
         assert row[1:6] == brute_force.base_counts(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words)
         assert row.kept is False or not row.base_failed
-    labels = dict(jobs.read_table(spark, medium_dir, "labels").select("doc_id", "quality").collect())
+    labels = dict(read_table(spark, medium_dir, "labels").select("doc_id", "quality").collect())
     verdicts = Counter((labels.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert verdicts[1, False] < 0.01 * verdicts[1, True] and verdicts[0, False] > verdicts[0, True]
 

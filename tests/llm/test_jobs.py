@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from matinee.llm import bpe, jobs, jobs_sql
+from matinee.llm.corpus import read_table
 from matinee.llm.extraction import extract_main_text
 from matinee.llm.language import fit_language_model, identify_language
 from matinee.llm.quality import quality_features
@@ -33,7 +34,7 @@ JOBS = [
     jobs.quality_rules,
 ]
 # Names that the operators use for their results or among themselves.
-CLASHING = "doc version row _row _0 N_Words n_removed kept group size shard ids features score cuts_0 blocks_0 a.b".split()
+CLASHING = "doc version row _row _0 N_Words n_removed group size ids features score cuts_0 blocks_0 a.b".split()
 
 
 def name_of(job) -> str:
@@ -78,7 +79,7 @@ def test_job_matches_its_sql(spark, medium_dir, job):
 @pytest.mark.parametrize("job", JOBS, ids=name_of)
 def test_every_odd_row_gets_a_result_and_an_empty_table_none(spark, odd_corpus, empty_corpus, job):
     results, nothing = (job(spark, folder).drop("url", "grown_shard") for folder in (odd_corpus, empty_corpus))
-    rows, ids = results.collect(), jobs.read_table(spark, odd_corpus, "documents").select("doc_id").collect()
+    rows, ids = results.collect(), read_table(spark, odd_corpus, "documents").select("doc_id").collect()
     assert sorted(str(row[0]) for row in rows) == sorted(str(row[0]) for row in ids)
     assert all(value is not None for row in rows for value in row[1:])
     assert len({row for row in rows if row[0] == 20}) == (2 if job is jobs.metadata_shards else 1)
@@ -86,7 +87,7 @@ def test_every_odd_row_gets_a_result_and_an_empty_table_none(spark, odd_corpus,
 
 
 def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark, odd_corpus):
-    docs, pages = (jobs.read_table(spark, odd_corpus, name) for name in ("documents", "pages"))
+    docs, pages = (read_table(spark, odd_corpus, name) for name in ("documents", "pages"))
     for result, replaced in [
         (remove_repeats(docs), {"N_Words", "n_removed"}),
         (bpe.encode(docs, vocabulary_path(jobs.ENCODING_VOCABULARY)), {"ids"}),
@@ -100,7 +101,7 @@ def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark, odd_co
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, odd_corpus, name, stage):
-    docs = jobs.read_table(spark, odd_corpus, "documents")
+    docs = read_table(spark, odd_corpus, "documents")
     kept = stage(spark, docs, odd_corpus)
     ids = [row.doc_id for row in kept.collect()]
     expected = {
@@ -118,8 +119,8 @@ def test_the_pipeline_accepts_an_empty_table(spark, empty_corpus):
 
 
 def test_the_pipeline_against_brute_force(spark, medium_dir):
-    texts = dict(jobs.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
-    items = jobs.read_table(spark, medium_dir, "benchmark").collect()
+    texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    items = read_table(spark, medium_dir, "benchmark").collect()
     ids = sorted(row.doc_id for row in jobs.quality_rules(spark, medium_dir).where("kept").collect())
     groups = brute_force.near_copy_groups([texts[number] for number in ids], 0.8, 5)
     firsts = [ids[at] for at, _, first in groups if at == first]

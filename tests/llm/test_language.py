@@ -6,6 +6,7 @@ import pytest
 
 from matinee.llm import jobs
 from matinee.llm.convnet import ByteConvNet, softmax
+from matinee.llm.corpus import read_table
 from matinee.llm.language import fit_language_model, identify_language
 from matinee.runtime.arrays import small_table
 from tests.llm.made_up import SYLLABLES, documents, prose
@@ -27,7 +28,7 @@ def test_gradients_match_finite_differences_of_the_scoring_pass():
 
 
 def test_held_out_documents_are_recognized_without_their_labels(spark, medium_dir, tmp_path):
-    docs = jobs.read_table(spark, medium_dir, "documents")
+    docs = read_table(spark, medium_dir, "documents")
     hidden = "if(crc32(string(doc_id)) % 4 = 2, 'wrong', lang) AS lang"
     docs.selectExpr("doc_id", "text", hidden).write.parquet(str(tmp_path / "documents.parquet"))
     found = jobs.language_id(spark, tmp_path).toPandas().merge(docs.toPandas())

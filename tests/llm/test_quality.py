@@ -5,6 +5,7 @@ import pytest
 
 from matinee.llm import jobs
 from matinee.llm.additive import AdditiveModel
+from matinee.llm.corpus import read_table
 from matinee.llm.quality import FEATURE_NAMES, fit_quality_model, quality_features, score_quality
 from matinee.runtime.arrays import small_table
 from tests.llm.made_up import ODD_TEXTS, documents
@@ -28,8 +29,8 @@ def test_a_table_follows_a_shape_that_is_not_monotonic():
 
 
 def test_held_out_documents_are_judged_without_their_labels(spark, medium_dir, tmp_path):
-    labels = jobs.read_table(spark, medium_dir, "labels")
-    jobs.read_table(spark, medium_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = read_table(spark, medium_dir, "labels")
+    read_table(spark, medium_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) AS quality"
     labels.selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     scores = jobs.quality_scores(spark, medium_dir)
@@ -42,7 +43,8 @@ def test_held_out_documents_are_judged_without_their_labels(spark, medium_dir, t
 def test_features_of_a_worked_example_and_of_odd_texts(spark):
     rows = sorted(quality_features(documents(spark, ["Go go!\nGo go!\n#1.", *ODD_TEXTS])).collect())
     named = dict(zip(FEATURE_NAMES, rows[0].features, strict=True))
-    expected = {"capitals": 2 / 13, "words": 5, "distinct_words": 0.6, "words_in_repeated_pairs": 0.8, "repeated_lines": 1 / 3}
+    expected = {"capitals": 2 / 13, "words": 5, "distinct_words": 0.6}
+    expected |= {"words_in_repeated_pairs": 0.8, "repeated_lines": 1 / 3}
     assert {name: named[name] for name in expected} == pytest.approx(expected)
     assert not any(rows[1].features) and np.isfinite([row.features for row in rows]).all()
 

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from matinee.llm import jobs, sharding
+from matinee.llm.corpus import read_table
 from matinee.llm.sharding import assign_shards
 from matinee.operators import ordering
 from matinee.runtime.arrays import small_table
@@ -32,8 +33,8 @@ def test_shards_are_even_compact_and_independent_of_order(spark, monkeypatch):
     placed = checked(assign_shards(docs, ["lang", "year"], target_bytes=total // 6 + 1), 6, 0.01)
     described = placed.merge(docs.toPandas()).fillna("none").groupby("shard")
     assert (described.year.max() - described.year.min()).max() < 17 and described.lang.nunique().min() < 3
-    again = assign_shards(docs.repartition(5), ["lang", "year"], 6)
-    assert sorted(again.select("doc_id", "shard", "slot").collect()) == sorted(zip(placed.doc_id, placed.shard, placed.slot))
+    again = assign_shards(docs.repartition(5), ["lang", "year"], 6).select("doc_id", "shard", "slot")
+    assert sorted(again.collect()) == sorted(zip(placed.doc_id, placed.shard, placed.slot))
 
 
 @pytest.mark.parametrize("id_step", [1, 0], ids=["copies", "repeated rows"])
@@ -47,7 +48,7 @@ def test_a_group_with_a_third_of_the_rows_is_split(spark, monkeypatch, id_step):
 def test_the_job_keeps_equal_texts_together_and_writes_the_shards(spark, medium_dir, tmp_path):
     placed = checked(jobs.metadata_shards(spark, medium_dir, shards_dir=str(tmp_path / "shards")), 24, 0.25)
     written = spark.read.parquet(str(tmp_path / "shards")).toPandas().merge(placed)
-    assert len(written) == len(placed) == jobs.read_table(spark, medium_dir, "documents").count()
+    assert len(written) == len(placed) == read_table(spark, medium_dir, "documents").count()
     assert written.groupby("text").shard.nunique().max() == 1
     assert written["size"].tolist() == [len(text.encode()) + 8 for text in written.text]
     assert written.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in written.text]
