@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import bpe
-from matinee.llm.corpus import quoted
+from matinee.llm.corpus import quoted, read_table
 from matinee.llm.decontamination import drop_contaminated
 from matinee.llm.fertility import drop_low_quality
 from matinee.llm.jaccard import drop_near_duplicates
-from matinee.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARIES, read_table
+from matinee.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARIES
 from matinee.llm.substrings import remove_repeats
 from matinee.llm.vocabularies import vocabulary_path
 from matinee.llm.workspace import Workspace
