@@ -52,7 +52,8 @@ class ByteConvNet:
         means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in MOMENT_DECAYS)
         first_decay, second_decay = MOMENT_DECAYS
         for step, (windows, classes) in zip(range(1, n_steps + 1), batches):
-            rate = LEARNING_RATE * (1 - (step - 1) / n_steps) * (1 - second_decay**step) ** 0.5 / (1 - first_decay**step)
+            unbiasing = (1 - second_decay**step) ** 0.5 / (1 - first_decay**step)
+            rate = LEARNING_RATE * (1 - (step - 1) / n_steps) * unbiasing
             for parameter, gradient, mean, square in zip(parameters, self.gradients(windows, classes), means, squares):
                 mean += (1 - first_decay) * (gradient - mean)
                 square += (1 - second_decay) * (gradient**2 - square)

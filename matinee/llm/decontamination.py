@@ -55,12 +55,12 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
             F.expr("collect_set(struct(start + shift AS start, width)) AS hits"),
             F.expr("sort_array(collect_set(item_id)) AS item_ids"),
         )
-        positions = "sort_array(array_distinct(flatten(transform(hits, w -> sequence(w.start, w.start + w.width - 1)))))"
+        positions = "flatten(transform(hits, hit -> sequence(hit.start, hit.start + hit.width - 1)))"
         overlap = scanned.join(hits.hint("rebalance"), KEY, "left").selectExpr(
             *KEY,
             "doc_id",
             "n_words",
-            f"coalesce({positions}, array()) AS hit_words",
+            f"coalesce(sort_array(array_distinct({positions})), array()) AS hit_words",
             "coalesce(item_ids, array()) AS item_ids",
         )
         overlap = workspace.result(overlap).withColumn("n_hit", F.size("hit_words").cast("long"))

@@ -22,7 +22,18 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
 from matinee.llm.corpus import KEY, annotate, join_notes, key_columns, spread
-from matinee.llm.spans import LETTER, NOT_SPACE, STARTS_CHARACTER, Spans, Words, list_sums, offsets_of, owners, run_starts
+from matinee.llm.spans import (
+    LETTER,
+    NOT_SPACE,
+    STARTS_CHARACTER,
+    Spans,
+    Words,
+    list_sums,
+    offsets_of,
+    owners,
+    python_strings,
+    run_starts,
+)
 from matinee.llm.text_counts import SYMBOL, byte_histograms, line_counts, repeated_words
 from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, broadcast_file, parse_ranks
 from matinee.runtime.scratch import materialize
@@ -56,7 +67,9 @@ class QualityRules:
     min_peers: int = 20
 
 
-def apply_quality_rules(docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Measure and judge each document. ``vocabularies`` are paths of SentencePiece ``.model`` or ``.tiktoken`` files.
 
     Returns ``KEY``, ``doc_id`` and, with words lying between ASCII white space:
@@ -194,7 +207,7 @@ def _main_scripts(texts: Spans, histograms: np.ndarray) -> list[str]:
     tallies = [Counter(LATIN=n_letters) for n_letters in (histograms[:, :128] @ LETTER[:128]).tolist()]
     wide = texts.wide_characters()
     characters, which = wide.distinct()
-    scripts = [_script(raw.decode(errors="replace")[0]) for raw in characters.to_arrow().to_pylist()]
+    scripts = [_script(text[0]) for text in python_strings(characters.to_arrow())]
     names, script_of = np.unique(np.array(scripts, str), return_inverse=True)
     text_of = np.searchsorted(texts.ends, wide.starts, side="right")
     for cell, n_letters in zip(*np.unique(text_of << 32 | script_of[which], return_counts=True)):

@@ -81,7 +81,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return [names[np.where(is_known, probabilities.argmax(axis=1), -1)], probabilities.max(axis=1) * is_known]
 
     flag = unused_name(docs, "has_letter")
-    return annotate(spread(docs).withColumn(flag, _has_letter()), compute, "lang_pred string, score double", ("text", flag))
+    flagged = spread(docs).withColumn(flag, _has_letter())
+    return annotate(flagged, compute, "lang_pred string, score double", ("text", flag))
 
 
 def _has_letter() -> Column:

@@ -170,7 +170,8 @@ class TokenCounter:
         ids[strings.ends - 1] = self._symbol_ids[symbols]
         cases = Spans(ids, strings.starts[case_of], np.append(opens, strings.ends[is_last]))
         tokens = self._merges.apply(cases)
-        last_bytes = np.cumsum(self._sizes[tokens.data]) - 1 + (cases.starts - cases.offsets[:-1])[owners(tokens.offsets)]
+        shifts = (cases.starts - cases.offsets[:-1])[owners(tokens.offsets)]
+        last_bytes = np.cumsum(self._sizes[tokens.data]) - 1 + shifts
         votes = np.bincount(last_bytes, minlength=len(strings.data))
         certain = np.flatnonzero(votes == np.bincount(case_of)[string_of])
 
