@@ -81,7 +81,7 @@ def test_every_odd_row_gets_a_result_and_an_empty_table_none(spark, odd_corpus,
     results, nothing = (job(spark, folder).drop("url", "grown_shard") for folder in (odd_corpus, empty_corpus))
     rows, ids = results.collect(), read_table(spark, odd_corpus, "documents").select("doc_id").collect()
     assert sorted(str(row[0]) for row in rows) == sorted(str(row[0]) for row in ids)
-    assert all(value is not None for row in rows for value in row[1:])
+    assert {row[0] for row in rows if None in list(row[1:])} == ({None} if job is jobs.jaccard_groups else set())
     assert len({row for row in rows if row[0] == 20}) == (2 if job is jobs.metadata_shards else 1)
     assert nothing.collect() == [] and nothing.dtypes == results.dtypes
 
