@@ -7,6 +7,8 @@ can, quoting and number formats are checked here before a record is accepted.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ from matinee.functions.ratings import RATING_SCALE
 from matinee.functions.text import genre_list
 from matinee.runtime.scratch import materialize
 from matinee.runtime.tasks import concurrently
+from matinee.sources.csv_lines import FIELD, read_records
 from matinee.sources.stored import StoredTable
 
 DIALECT = {
@@ -28,8 +31,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-_SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SOUND_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
 # The accepted spellings of typed fields.
 DIGITS = "[0-9]+"
@@ -109,43 +111,36 @@ FEEDS = {
 }
 
 
-def check_records(records: DataFrame, feed: str) -> DataFrame:
+def check_records(records: DataFrame, feed: str, headers: Sequence[str] = ()) -> DataFrame:
     """Type a table of whole records (``csv_text``), skipping empty records and headers.
 
     The result has the feed's columns and a ``reason``, which is null for an accepted record. A rejected record keeps
-    its ``csv_text``.
+    its ``csv_text``. ``headers`` are spellings of a header with other or further columns than the feed's own.
     """
     fields = FEEDS[feed]
+    headers = list(headers) or [",".join(field.heading for field in fields)]
+    headings, *others = (next(csv.reader([header])) for header in headers)
+    if missing := [field.heading for field in fields if field.heading not in headings]:
+        raise ValueError(f"the header {headers[0]!r} lacks the columns {missing}")
+    if any(other != headings for other in others):
+        raise ValueError(f"the files have different headers: {headers}")
+
     text = F.col("csv_text")
-    data = records.where(~text.isin("", ",".join(field.heading for field in fields)))
-    shape_fault = F.when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z"), None).otherwise(
+    shape_fault = F.when(text.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(headings) - 1}}}\z"), None).otherwise(
         F.when(text.rlike(_SOUND_RECORD), "field_count").otherwise("unsound_quoting")
     )
     # The reader takes a final NUL character for the end of its input, so each record gets a spare last field.
-    schema = ", ".join([*[f"{field.name} string" for field in fields], "spare string"])
+    names = {headings.index(field.heading): field.name for field in fields}
+    schema = ", ".join(f"{names.get(place, f'spare_{place}')} string" for place in range(len(headings) + 1))
     split = F.from_csv(F.concat(text, F.lit(",")), schema, DIALECT)
+    data = records.where(~text.isin("", *headers))
     return _typed(data.select("csv_text", split.alias("fields"), shape_fault.alias("shape_fault")), fields)
 
 
 def check_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Like ``check_records``, for headed CSV files. Columns are found by heading, and further ones are ignored.
-
-    Only the metadata feed may break lines inside a field, since a file that does cannot be split among tasks.
-    """
-    fields = FEEDS[feed]
-    reader = spark.read.options(header=True, multiLine=feed == "meta", enforceSchema=False, **DIALECT)
-    headings = reader.csv(path).columns
-    missing = [field.heading for field in fields if field.heading not in headings]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    schema = ", ".join(f"`{heading}` string" for heading in [*headings, "_malformed"])
-    rows = reader.schema(schema).option("columnNameOfCorruptRecord", "_malformed").csv(path)
-    split = rows.select(
-        F.coalesce("_malformed", F.to_csv(F.struct(*[f"`{name}`" for name in headings]), DIALECT)).alias("csv_text"),
-        F.struct(*[F.col(field.heading).alias(field.name) for field in fields]).alias("fields"),
-        F.expr("if(_malformed IS NULL, NULL, 'field_count') AS shape_fault"),
-    )
-    return _typed(split, fields)
+    """``check_records`` for headed CSV files. Columns are found by heading, and further ones are ignored."""
+    records, headers = read_records(spark, path)
+    return check_records(records, feed, headers)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
