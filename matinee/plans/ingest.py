@@ -88,8 +88,7 @@ def ratings_upsert(
     """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_ratings", ["user_id", "movie_id"])
     deliveries = cut_by_date(valid_ratings(SourceTables(spark, data_dir)["ratings"]), "received_on", cut_dates)
-    undated = {name: rows.drop("received_on") for name, rows in deliveries.items()}
-    return merge_deliveries(table, undated, ["rated_at", "rating"])
+    return merge_deliveries(table, [rows.drop("received_on") for rows in deliveries], ["rated_at", "rating"])
 
 
 def metadata_upsert(

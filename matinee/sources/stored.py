@@ -15,19 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.operators.key_ranges import near_keys
 from matinee.operators.latest import latest_rows
 from matinee.operators.profiling import require_unique_key
 from matinee.runtime.files import Folder
 
 MARKER = "_table.json"
 PARTS_PER_MERGE = 8
+# A page is the least that a look-up reads of a sorted part.
+ROWS_PER_SORTED_PAGE = 2_000
 
 
 class StoredTable:
-    """A Parquet table that is replaced or appended to in single steps."""
+    """A Parquet table that is replaced or appended to in single steps. Its files can be ``sorted_by`` a key."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
+        self.spark, self.sorted_by = spark, sorted_by
         self.folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -41,6 +44,10 @@ class StoredTable:
         marker = self._required_marker()
         return self._combine(marker, list(marker["parts"]))
 
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """At least the rows whose ``sorted_by`` occurs in ``batch``. A small batch reads little of a large table."""
+        return near_keys(self.read(), batch, self.sorted_by)
+
     def attachment(self, name: str) -> Any:
         """A JSON file that ``write`` stored beside the rows."""
         return json.loads(self.folder.read(f"{min(self._required_marker()['parts'])}/_{name}.json"))
@@ -64,6 +71,9 @@ class StoredTable:
             older = {part: merges for part, merges in marker["parts"].items() if part < min(peers)}
             level += 1
             merged = self._combine(marker, [part for part in marker["parts"] if part not in older])
+            if self.sorted_by:
+                # Each file then holds one range of keys. The hash lets a hot key fill several files.
+                merged = merged.repartitionByRange(self.sorted_by, F.xxhash64(*merged.columns))
             marker = self._commit(merged, older, level, notes)
 
     def unused_paths(self) -> list[str]:
@@ -99,8 +109,10 @@ class StoredTable:
         part = f"v{max((int(name[1:]) for name in self._all_parts()), default=0) + 1:08d}"
         # Trying to dictionary-encode the values of vectors would double the time of the write.
         vectors = [name for name, kind in df.dtypes if kind in ("array<float>", "array<double>")]
-        plain = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
-        df.write.options(**plain).parquet(f"{self.folder.path}/{part}")
+        options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+        if self.sorted_by:
+            df, options["parquet.page.row.count.limit"] = df.sortWithinPartitions(self.sorted_by), ROWS_PER_SORTED_PAGE
+        df.write.options(**options).parquet(f"{self.folder.path}/{part}")
         for name, value in (attachments or {}).items():
             self.folder.publish(f"{part}/_{name}.json", json.dumps(value, indent=1).encode())
         marker = {"parts": {**kept, part: merges}, "notes": notes or {}, "schema": df.schema.jsonValue()}
@@ -115,7 +127,7 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        super().__init__(spark, path)
+        super().__init__(spark, path, sorted_by=keys[0])
         self.keys = keys
 
     def upsert(self, changes: DataFrame, notes: dict[str, Any] | None = None) -> None:
@@ -123,7 +135,7 @@ class KeyedTable(StoredTable):
         self.append(changes, notes)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, a table of some or all of the key columns."""
+        """The current rows that match ``wanted``, a table of the first key column and any of the others."""
         marker = self._required_marker()
         return self._combine(marker, list(marker["parts"]), wanted)
 
@@ -139,7 +151,7 @@ class KeyedTable(StoredTable):
             return winners
         # A hidden row is older than the row that hides it, so the parts need not be merged for this comparison.
         order = f"struct({', '.join(version)})"
-        stored = self._scan(marker, list(marker["parts"])).selectExpr(
+        stored = near_keys(self._scan(marker, list(marker["parts"])), rows, self.sorted_by).selectExpr(
             *[f"{key} AS _stored_{key}" for key in self.keys], f"{order} AS _stored_version"
         )
         outdated = " AND ".join([*[f"{key} = _stored_{key}" for key in self.keys], f"{order} <= _stored_version"])
@@ -157,5 +169,6 @@ class KeyedTable(StoredTable):
     def _combine(self, marker: dict[str, Any], parts: list[str], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._numbered(marker, parts)
         if wanted is not None:
+            rows = near_keys(rows, wanted, self.sorted_by)
             rows = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
         return (latest_rows(rows, self.keys, ["_part"]) if len(parts) > 1 else rows).drop("_part")

@@ -45,7 +45,7 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, folder: str) -> DataFr
 def genre_counts(ratings: DataFrame, tag_events: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Per user and genre, the number of distinct catalog movies that they have rated or tagged."""
     spark = ratings.sparkSession
-    watched = StoredTable(spark, f"{folder}/watched")
+    watched = StoredTable(spark, f"{folder}/watched", sorted_by="user_id")
     counts = KeyedTable(spark, f"{folder}/counts", ["user_id", "genre"])
 
     def changed_counts(new_pairs: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def genre_counts(ratings: DataFrame, tag_events: DataFrame, movies: DataFrame, f
         return merged.selectExpr(*counts.keys, "count + coalesce(n_movies, 0) AS n_movies")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        pairs = batch.distinct().join(watched.read(), PAIR, "left_anti") if watched.exists() else batch.distinct()
+        pairs = batch.distinct()
+        pairs = pairs.join(watched.read_near(batch), PAIR, "left_anti") if watched.exists() else pairs
         # The watched pairs are written last, so a repeated batch finds the same new pairs again.
         with temporary_table(pairs) as new_pairs:
             append_once(counts, batch_no, lambda: changed_counts(new_pairs))

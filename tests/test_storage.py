@@ -1,5 +1,6 @@
 import csv
 import io
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -7,13 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matinee.operators import key_ranges, ordering
 from matinee.plans import content, ingest
 from matinee.runtime.arrays import small_table
 from matinee.sources import stored
-from matinee.sources.csv_feeds import check_files, check_records
+from matinee.sources.csv_feeds import FEEDS, check_files, check_records
+from matinee.sources.csv_lines import read_records
 from matinee.sources.deliveries import merge_deliveries
 from matinee.sources.stored import KeyedTable, StoredTable
 from matinee.sources.tables import SourceTables
+from tests import made_up
 from tests.made_up import ODD_RECORDS
 
 LOG = "id int, at int, x string"
@@ -67,16 +71,41 @@ def test_deliveries_merge_alike_in_any_order_and_after_a_stop(spark, tmp_path):
     table = KeyedTable(spark, tmp_path / "resumed", ["id"])
     unreadable = deliveries["b"].repartition(1).selectExpr("id", "at", "string(raise_error('stopped on purpose')) AS x")
     with pytest.raises(Exception, match="stopped on purpose"):
-        merge_deliveries(table, {**deliveries, "b": unreadable}, ["at"])
+        merge_deliveries(table, {**deliveries, "b": unreadable}.values(), ["at"])
     assert sorted(table.read().collect()) == rows["a"]
-    resumed = {**deliveries, "a": unreadable}
-    assert sorted(merge_deliveries(table, resumed, ["at"], check_key=True).collect()) == expected
-    grown = {**resumed, "c": small_table(spark, [*rows["c"], (3, 1, "added")], LOG)}
-    assert sorted(merge_deliveries(table, grown, ["at"]).collect()) == [*expected, (3, 1, "added")]
+    assert sorted(merge_deliveries(table, deliveries.values(), ["at"], check_key=True).collect()) == expected
+    grown = {**deliveries, "c": small_table(spark, [*rows["c"], (3, 1, "added")], LOG)}
+    assert sorted(merge_deliveries(table, grown.values(), ["at"]).collect()) == [*expected, (3, 1, "added")]
 
-    reordered = {**dict(reversed(deliveries.items())), "a again": deliveries["a"]}
     other = KeyedTable(spark, tmp_path / "other", ["id"])
-    assert sorted(merge_deliveries(other, reordered, ["at"]).collect()) == expected
+    assert sorted(merge_deliveries(other, [deliveries[name] for name in "cbaa"], ["at"]).collect()) == expected
+
+
+@pytest.mark.parametrize("job", [ingest.ratings_upsert, ingest.metadata_upsert])
+def test_different_deliveries_of_equal_size_both_land_and_a_repeat_changes_nothing(spark, tmp_path, job):
+    results = []
+    for ids in (range(20), range(20, 40), range(20, 40)):
+        tables = {"ratings": [made_up.rating(n, 1, 3.0) for n in ids], "movie_meta": list(map(made_up.film, ids))}
+        results.append(sorted(job(spark, made_up.write_tables(tmp_path, **tables), tmp_path / "out", ()).collect()))
+    assert list(map(len, results)) == [20, 40, 40] and results[1] == results[2]
+
+
+def rows_scanned(df) -> int:
+    """How many rows Parquet hands to Spark for a plan without exchanges."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, set_shard_bytes, monkeypatch):
+    set_shard_bytes(1000)
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 3)
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(0, 300_000, 1, 2).selectExpr("int(id * 7919 % 300000) AS id", "5 AS at", "'old' AS x"))
+    batch = small_table(spark, [(-1, 1, "new"), (17, 6, "newer"), (150_000, 4, "late"), (299_999, 5, "same")], LOG)
+    assert rows_scanned(table.read_near(batch)) < 15_000 and rows_scanned(table.read()) == 300_000
+    assert sorted(row.id for row in table.lookup(batch.select("id")).collect()) == [17, 150_000, 299_999]
+    assert sorted(row.x for row in table.newer_rows(batch, ["at"]).collect()) == ["new", "newer"]
+    assert table.read_near(batch.limit(0)).isEmpty()
 
 
 def test_a_second_export_leaves_the_same_rows(spark, odd_dir, tmp_path):
@@ -123,6 +152,40 @@ def test_any_title_survives_quoting(spark, titles, quote_all):
     assert loaded == [(number, title, [title], None) for number, title in enumerate(titles)]
 
 
+@pytest.mark.parametrize("feed", FEEDS)
+def test_files_and_records_accept_and_reject_alike(spark, tmp_path, feed):
+    # Made-up records with unsound quoting and with line breaks, in the shapes of all feeds.
+    records = [text for own_feed, text in ODD_RECORDS if own_feed == feed and not text.endswith("\n")] + [
+        '1,"Bad"quote,Drama',
+        '5,Open,"Drama',
+        "6,7,8",
+        '1,2,"a\n7,8,b",2009-04-24 18:19:40',
+        '2,"Two\r\n\nlines, ""quoted""",Drama',
+        '3,"Ends in a comma,\n,",Drama',
+        '4,"4",4,"2009-04-24 18:19:40"',
+        '9,"never closed',
+    ]
+    header = ",".join(field.heading for field in FEEDS[feed])
+    (tmp_path / "feed.csv").write_text("\r\n".join([header, *records]), newline="")
+    expected = check_records(small_table(spark, zip(records), "csv_text string"), feed).collect()
+    assert sorted(map(repr, check_files(spark, str(tmp_path), feed).collect())) == sorted(map(repr, expected))
+    assert {"unsound_quoting", None} <= {row.reason for row in expected}
+
+
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_UNSPLIT_GROUP", 100)
+    session, draw, records = spark.newSession(), random.Random(0), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    for number in range(2000):
+        line = io.StringIO()
+        csv.writer(line).writerow([*["".join(draw.choices(',"\n\ré', k=draw.randrange(6))) for _ in range(3)], number])
+        records.append(line.getvalue().removesuffix("\r\n"))
+    (tmp_path / "feed.csv").write_text("\n".join(["header", *records]), newline="")
+    found, headers = read_records(session, str(tmp_path))
+    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    assert headers == ["header"] and sorted(text for (text,) in found.collect()) == sorted(["header", *records])
+
+
 def test_a_csv_dump_becomes_source_tables(spark, tmp_path):
     # A made-up dump. Its metadata has a further column and another column order.
     dump = {
