@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,15 @@ def top_k_per_key(df: DataFrame, keys: list[str], order: list[str | Column], k:
     return df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"rank <= {k}")
 
 
+def answers(requests: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
+    """Each distinct requested key's list under each ``method``, or one row with ``rank`` 0 where there is none."""
+    answered = [
+        requests.join(ranked, requests.columns, "left").withColumn("method", F.lit(method))
+        for method, ranked in lists.items()
+    ]
+    return reduce(DataFrame.unionByName, answered).fillna(0, "rank")
+
+
 def compare_lists(left: DataFrame, right: DataFrame, key: str, item: str) -> DataFrame:
     """Per key in either ranked table: ``n_left``, ``n_right``, ``n_shared`` and ``same_first``."""
     both = left.selectExpr(key, item, "rank", "true AS is_left").unionByName(

@@ -116,3 +116,36 @@ SELECT user_id, n_genres, n_movies,
     if(n_genres > m, 0, round(exp(lgamma(m + 1) - lgamma(n_genres + 1) - lgamma(m - n_genres + 1)))) AS possible_scores,
     n_movies / nullif(possible_scores, 0) AS movies_per_score
 FROM sizes"""
+
+_BOTH_LISTS = f"""{_top_ten("by_mean", "mean_score")}, {_top_ten("by_weight", "weighted_score")},
+lists AS (SELECT 'mean' AS method, * FROM by_mean UNION ALL SELECT 'weighted', * FROM by_weight)"""
+
+REQUESTED_LISTS = f"""
+WITH {_UNSEEN}, {_BOTH_LISTS}
+SELECT user_id, method, coalesce(rank, 0) AS rank, movie_id, title, score
+FROM (SELECT DISTINCT user_id, unnest(['mean', 'weighted']) AS method FROM tag_events WHERE received_on >= '2024-10-01')
+LEFT JOIN lists USING (user_id, method) LEFT JOIN movies USING (movie_id)"""
+
+_HISTORY = """known AS (SELECT * FROM ratings SEMI JOIN movies USING (movie_id) WHERE rating BETWEEN 0.5 AND 5),
+valid AS (SELECT * FROM known WHERE rated_at < '2024-07-01')"""
+
+RANKING_METRICS = f"""
+WITH {_UNSEEN.replace(VALID, _HISTORY)}, {_BOTH_LISTS},
+popular AS (
+    SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC NULLS LAST, movie_id) AS rank
+    FROM unseen LEFT JOIN (SELECT movie_id, count(*) AS n FROM valid GROUP BY movie_id) USING (movie_id)
+    QUALIFY rank <= 10),
+targets AS (
+    SELECT DISTINCT user_id, movie_id FROM known ANTI JOIN valid USING (user_id, movie_id)
+    WHERE rating >= 4 AND user_id IN (SELECT user_id FROM valid)),
+hits AS (
+    SELECT method, user_id, count(*) AS n_hits, sum(1 / log2(rank + 1)) AS gain
+    FROM (FROM lists UNION ALL BY NAME SELECT 'popular' AS method, * FROM popular)
+    JOIN targets USING (user_id, movie_id) GROUP BY ALL)
+SELECT method, count(n_targets) AS n_users, count(n_hits) / nullif(n_users, 0) AS hit_rate,
+    coalesce(sum(n_hits), 0) / 10 / nullif(n_users, 0) AS precision_at_10,
+    avg(coalesce(n_hits, 0) / n_targets) AS recall_at_10,
+    avg(coalesce(gain, 0) / list_sum([1 / log2(place + 2) FOR place IN range(n_targets)][:10])) AS ndcg_at_10
+FROM (SELECT unnest(['mean', 'weighted', 'popular']) AS method)
+LEFT JOIN (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY user_id) ON true
+LEFT JOIN hits USING (method, user_id) GROUP BY method"""

@@ -84,3 +84,25 @@ def test_a_grown_log_is_taken_in_once_whatever_the_cut_date(spark, tmp_path):
     made_up.write_tables(tmp_path, **tables)
     lists = content.content_recommend_refresh(spark, tmp_path, tmp_path / "out")
     assert_same_rows(lists.toArrow(), run_sql(tmp_path, content_sql.REFRESHED_LISTS))
+
+
+def test_a_file_that_arrives_on_a_known_day_is_taken_in_once(spark, tmp_path):
+    tables, log, out = made_up.odd_tables(), tmp_path / "ratings.parquet", tmp_path / "out"
+    made_up.write_tables(tmp_path, movies=tables["movies"])
+    made_up.write_rows(log / "first.parquet", "ratings", tables["ratings"])
+    top = content.content_recommend_refresh(spark, tmp_path, out).where("rank = 1").first()
+    latest = max(tables["ratings"], key=lambda row: row[4])
+    made_up.write_rows(log / "second one.parquet", "ratings", [(top.user_id, top.movie_id, 0.5, *latest[3:]), latest])
+    expected = run_sql(tmp_path, content_sql.REFRESHED_LISTS)
+    assert_same_rows(content.content_recommend_refresh(spark, tmp_path, out).toArrow(), expected)
+    written = set(out.rglob("*"))
+    assert_same_rows(content.content_recommend_refresh(spark, tmp_path, out).toArrow(), expected)
+    assert set(out.rglob("*")) == written
+
+
+def test_chosen_users_get_their_rows_of_the_full_result(spark, odd_dir):
+    everyone = content.content_recommend_weighted(spark, odd_dir).collect()
+    chosen = everyone[0].user_id
+    lists = content.content_recommend_on_request(spark, odd_dir, (chosen, chosen, 10**9), ("weighted",)).drop("method")
+    expected = [(10**9, 0, None, None, None), *[row for row in everyone if row.user_id == chosen]]
+    assert [row[:4] for row in sorted(lists.collect())] == [row[:4] for row in sorted(expected)]
