@@ -2,34 +2,15 @@
 
 from __future__ import annotations
 
-import heapq
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matinee.operators.ordering import SEGMENT, OrderedGroups, with_segments
-from matinee.runtime.arrays import walk_groups
-
-
-class RunningMedian:
-    """The values seen so far, as a heap of the lower half (negated) and a heap of the upper half."""
-
-    def __init__(self):
-        self.lower, self.upper = [], []
+from matinee.runtime.tasks import task_count
 
-    def __call__(self, value: float | None) -> float | None:
-        """The median before ``value``, which is then taken in unless it is null."""
-        lower, upper = self.lower, self.upper
-        if len(upper) > len(lower):
-            median = upper[0]
-            if value is not None:
-                heapq.heappush(lower, -heapq.heappushpop(upper, value))
-        else:
-            median = (upper[0] - lower[0]) / 2 if upper else None
-            if value is not None:
-                heapq.heappush(upper, -heapq.heappushpop(lower, -value))
-        return median
+ROWS_PER_BUCKET = 500_000
 
 
 def with_preceding_median(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
@@ -39,8 +20,18 @@ def with_preceding_median(df: DataFrame, keys: list[str], order: str, value: str
     if groups.is_split:
         # Carried values have no place in the order, so they sort first and are dropped afterwards.
         rows = rows.unionByName(_carried_values(rows, keys, order, value), allowMissingColumns=True)
-    walked = walk_groups(rows, groups.parts, order, value, RunningMedian, name, pa.float64())
-    return walked.where(f"{order} IS NOT NULL").drop(SEGMENT)
+    parts, n_buckets = groups.parts, task_count(df.sparkSession, groups.segmented.count(), ROWS_PER_BUCKET)
+
+    def add_medians(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by([(column, "ascending") for column in (*parts, order)], null_placement="at_start")
+        group_of = bucket.select(parts).to_pandas().groupby(parts, sort=False, dropna=False).ngroup()
+        earlier = bucket[value].to_pandas().groupby(group_of).shift()
+        return bucket.append_column(name, pa.array(earlier.groupby(group_of).expanding().median()))
+
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*parts), F.lit(n_buckets)))
+    schema = StructType([*bucketed.schema, StructField(name, DoubleType())])
+    walked = bucketed.groupBy("_bucket").applyInArrow(add_medians, schema)
+    return walked.where(f"{order} IS NOT NULL").drop(SEGMENT, "_bucket")
 
 
 def _carried_values(rows: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:

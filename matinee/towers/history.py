@@ -5,16 +5,13 @@ The log has a row per ``trial_id`` and ``check_no``, possibly repeated, with the
 
 from __future__ import annotations
 
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import finite_or_null
 from matinee.operators.medians import with_preceding_median
 from matinee.operators.ordering import OrderedGroups
-from matinee.runtime.arrays import walk_groups
+from matinee.operators.records import with_record_flags
 from matinee.runtime.tasks import concurrently
 from matinee.towers import stopping
 
@@ -47,10 +44,8 @@ def rate_schedule(checks: DataFrame, trials: DataFrame, patience: int = stopping
     # Whether a small gain counts depends on the last gain that did, which no window can tell. But only a new low
     # can count (or a negative error, for which the threshold works the other way), so only those are walked in turn.
     lows = groups.rows.where("error < greatest(coalesce(earlier_low, double('inf')), 0)")
-    rule = partial(stopping.Progress, stopping.DECAY_THRESHOLD)
-    judged = walk_groups(
-        lows.select("trial_id", "check_no", "error"), ["trial_id"], "check_no", "error", rule, "improved", pa.bool_()
-    )
+    lows = lows.select("trial_id", "check_no", "error")
+    judged = with_record_flags(lows, "trial_id", "check_no", "error", 1 - stopping.DECAY_THRESHOLD, "improved")
     walked = (
         groups.annotate(judged.drop("error"), ["trial_id", "check_no"])
         .running(best=("max", "if(improved, struct(step, error), NULL)"))

@@ -9,15 +9,17 @@ from hypothesis import strategies as st
 from matinee.operators import ordering
 from matinee.operators.frequencies import frequent_values, histogram
 from matinee.operators.latest import latest_rows
-from matinee.operators.medians import RunningMedian, with_preceding_median
+from matinee.operators.medians import with_preceding_median
 from matinee.operators.moments import deviation_of, mean_of, merged_moments, moments
 from matinee.operators.narrowing import narrowed, narrowest_types
 from matinee.operators.ordering import OrderedGroups
 from matinee.operators.profiling import column_profile, require_unique_key
+from matinee.operators.records import record_flags, with_record_flags
 from matinee.operators.scaling import Standardizer
 from matinee.operators.spectrum import variance_ratios
 from matinee.operators.wide import column_names, melt, multi_hot, spread
 from matinee.runtime.arrays import small_table
+from matinee.towers.stopping import Progress
 from tests.made_up import GENRES, INF, NAN
 
 
@@ -100,12 +102,33 @@ def test_running_totals_do_not_depend_on_splitting(spark, max_group):
         assert (row.total, row.low, row.size) == (sum(earlier) + (row.x or 0), min(earlier, default=None), size)
 
 
-@given(st.lists(st.none() | st.integers(-5, 5)))
-def test_running_median(values):
-    step = RunningMedian()
-    for position, value in enumerate(values):
-        earlier = [item for item in values[:position] if item is not None]
-        assert step(value) == (statistics.median(earlier) if earlier else None)
+def test_preceding_medians_of_many_small_groups(spark):
+    draw = random.Random(0)
+    groups = [draw.choices([None, *map(float, range(-5, 6))], k=draw.randrange(12)) for _ in range(200)]
+    rows = [(key, at, x) for key, values in enumerate(groups) for at, x in enumerate(values)]
+    found = with_preceding_median(small_table(spark, rows, "key int, at int, x double"), ["key"], "at", "x", "median")
+    earlier = [[x for x in groups[key][:at] if x is not None] for key, at, _ in rows]
+    assert [row.median for row in sorted(found.collect())] == [statistics.median(xs) if xs else None for xs in earlier]
+
+
+def flags_in_turn(rows: list[tuple[int, float]]) -> list[bool]:
+    rules = {key: Progress(threshold=0.25) for key, _ in rows}
+    return [rules[key](value) for key, value in rows]
+
+
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(-9, 40).map(float)), min_size=1))
+def test_records_are_those_found_row_by_row(rows):
+    rows.sort(key=lambda row: row[0])
+    assert record_flags(*map(np.array, zip(*rows)), 0.75).tolist() == flags_in_turn(rows)
+
+
+def test_the_last_record_is_carried_from_batch_to_batch(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [(key, 0.9**at) for key in range(20) for at in range(30)]
+    table = small_table(session, [(at, *row) for at, row in enumerate(rows)], "at int, key bigint, x double")
+    flagged = with_record_flags(table, "key", "at", "x", 0.75, "is_record")
+    assert [row.is_record for row in sorted(flagged.collect())] == flags_in_turn(rows)
 
 
 @pytest.mark.parametrize("trend", [-1, 0, 1])
