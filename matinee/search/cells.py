@@ -58,7 +58,10 @@ class Cells:
             smallest = min(MIN_SAMPLED_PER_CELL, max(map(len, groups)))
             means = [sample[rows].mean(axis=0) for rows in groups if len(rows) >= smallest]
             cells = cls(rules.prepared(np.stack(means)))
-        return cls(_similar_together(cells.centres))
+        return cells.in_order()
+
+    def in_order(self) -> Cells:
+        return Cells(_similar_together(self.centres))
 
     def __len__(self) -> int:
         return len(self.centres)
@@ -71,7 +74,9 @@ class Cells:
 
     def by_promise(self, queries: np.ndarray, count: int) -> np.ndarray:
         """For each query, the ``count`` cells whose centres score highest, best first."""
-        return np.argsort(-(queries @ self.centres.T), axis=1)[:, :count]
+        distances = -(queries @ self.centres.T)
+        nearest = np.argpartition(distances, min(count, len(self)) - 1, axis=1)[:, :count]
+        return np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, axis=1)), axis=1)
 
     def place(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The columns of ``PLACE_SCHEMA`` for members."""

@@ -8,7 +8,6 @@ and goes on to those rings of cells only that can hold anything better.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,21 +21,21 @@ from matinee.runtime.arrays import concatenated_ranges, map_batches, slices, sma
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import concurrently, shard_bytes
 from matinee.search.cells import AFFINITIES_PER_STEP, PLACE_SCHEMA, CellIndex, Cells, Rules, probe_floors
+from matinee.search.clustering import fit_cells
 from matinee.search.selection import HIT_SCHEMA, contenders
 from matinee.search.shards import AUDIT_QUERIES, Shards, Sized, best_hits
 
 logger = logging.getLogger(__name__)
 
 ROW_OVERHEAD_BYTES = 32
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 16
 EXACT_FIRST_CELLS = 2
 
 
-def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
+def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0, only: DataFrame | None = None) -> DataFrame:
     """Each row's ``k`` nearest other rows by cosine. ``vectors`` has an id and a non-zero vector, all equally long.
 
-    A ``recall`` below 1 is the share of true neighbours to aim for; scores are exact in any case.
+    A ``recall`` below 1 is the share of true neighbours to aim for; scores are exact in any case. With a table of ids
+    ``only``, just those rows get lists.
     """
     rows, measured = materialize_measured(
         vectors.toDF("item_id", "vector"),
@@ -49,7 +48,7 @@ def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFr
     n_bytes = ROW_OVERHEAD_BYTES * measured["rows"] + _value_bytes(rows) * measured["n_values"]
     items = Sized(rows, _row_bytes(rows), measured["rows"], n_bytes)
     rules = Rules(k, cosine=True, skip_self=True)
-    return _search(items, items.without_surplus_copies(k + 1), rules, recall, None)
+    return _search(items.restricted_to(only), items.without_surplus_copies(k + 1), rules, recall, None)
 
 
 def largest_products(
@@ -91,8 +90,10 @@ class Layout:
         return int((self.first_shard + self.n_shards).max())
 
     def assign(self, members: DataFrame) -> DataFrame:
-        first, count = (f"array({', '.join(map(str, values))})[cell]" for values in (self.first_shard, self.n_shards))
-        return members.withColumn("shard", F.expr(f"int({first} + pmod(xxhash64(item_id), {count}))"))
+        places = zip(range(len(self.cells)), self.first_shard.tolist(), self.n_shards.tolist())
+        by_cell = F.broadcast(small_table(members.sparkSession, places, "cell int, first int, n_shards int"))
+        shard = "int(first + pmod(xxhash64(item_id), n_shards)) AS shard"
+        return members.join(by_cell, "cell").selectExpr(*members.columns, shard)
 
     def route(self, probes: DataFrame, rules: Rules, n_cells: int) -> DataFrame:
         """Add the ``shards`` of a probe's best ``n_cells`` or, if that is 0, of all rings that reach its ``floor``."""
@@ -129,8 +130,7 @@ def _search(queries: Sized, items: Sized, rules: Rules, recall: float, excluded:
     spark = items.rows.sparkSession
     if not items.n_rows or not queries.n_rows:
         return small_table(spark, [], HIT_SCHEMA)
-    count = min(MAX_CELLS, math.isqrt(items.n_rows))
-    cells = Cells.fit(rules.vectors(items.sample(max(AUDIT_QUERIES, SAMPLE_PER_CELL * count))), count, rules)
+    cells = fit_cells(items, rules)
     members = with_computed(items.rows, lambda batch: cells.place(rules.vectors(batch)), PLACE_SCHEMA)
     build_index = partial(CellIndex, cells=cells, rules=rules)
     fits_one_shard, exact = items.n_bytes <= shard_bytes(spark), recall == 1

@@ -61,15 +61,18 @@ def tie_floor(scores: np.ndarray | float) -> np.ndarray:
     return scores - TIE_MARGIN * np.maximum(1, np.abs(scores))
 
 
-def contenders(scores: np.ndarray, k: int, floor: np.ndarray | float = LOWEST_SCORE) -> Hits:
-    """A few entries per row of a score tile: its ``k`` best at or above ``floor``, their ties, and some runners-up."""
+def contenders(scores: np.ndarray, k: int, floor: np.ndarray | float = LOWEST_SCORE, margin: float = 0) -> Hits:
+    """A few entries per row of a score tile: its ``k`` best at or above ``floor``, their ties, and some runners-up.
+
+    The runners-up include all within ``margin`` of the ``k``-th best.
+    """
     n_rows, n_columns = scores.shape
     leading = scores
     if n_columns >= 16 * k:
         # The k-th largest of the maxima of 8k disjoint column sets is cheap, and close below the k-th best score.
         leading = scores[:, : n_columns - n_columns % (8 * k)].reshape(n_rows, -1, 8 * k).max(axis=1)
     if n_columns > k:
-        floor = np.maximum(floor, tie_floor(np.partition(leading, -k, axis=1)[:, -k, None]))
+        floor = np.maximum(floor, tie_floor(np.partition(leading, -k, axis=1)[:, -k, None] - margin))
     return at_least(scores, floor)
 
 

@@ -64,6 +64,11 @@ class Sized:
         n_rows, n_bytes = df.selectExpr("count(*)", f"sum(bigint({row_bytes}))").first()
         return cls(df, row_bytes, n_rows, n_bytes or 0)
 
+    def restricted_to(self, ids: DataFrame | None) -> Sized:
+        """The rows whose id is in a table of one column, or all rows without such a table."""
+        key = self.rows.columns[0]
+        return self if ids is None else Sized.of(self.rows.join(ids.toDF(key), key, "left_semi"), self.row_bytes)
+
     def without_surplus_copies(self, keep: int) -> Sized:
         """Where many rows have the same payload, keep only the ``keep`` smallest ids of each.
 
@@ -75,11 +80,13 @@ class Sized:
             return self
         return Sized.of(top_k_per_key(marked, ["_digest"], [key], keep).select(key, *payload), self.row_bytes)
 
+    def drawn(self, size: int) -> DataFrame:
+        """About ``size`` rows, chosen by a hash of the id."""
+        return self.rows.where(f"pmod(xxhash64({self.rows.columns[0]}, {size}), {max(self.n_rows, 1)}L) < {size}")
+
     def sample(self, size: int) -> pa.Table:
-        """About ``size`` rows, never more than twice as many, chosen by a hash of the id and sorted by it."""
-        key = self.rows.columns[0]
-        drawn = self.rows.where(f"pmod(xxhash64({key}, {size}), {max(self.n_rows, 1)}L) < {size}")
-        return drawn.limit(2 * size).toArrow().sort_by(key).combine_chunks()
+        """The ``drawn`` rows, never more than twice ``size``, sorted by id."""
+        return self.drawn(size).limit(2 * size).toArrow().sort_by(self.rows.columns[0]).combine_chunks()
 
     def as_probes(self) -> Probes:
         spark = self.rows.sparkSession

@@ -1,6 +1,7 @@
 """The searches against brute force, with the candidates both broadcast and sharded."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,9 +10,10 @@ from hypothesis.extra.numpy import arrays
 from matinee.plans import text
 from matinee.runtime.arrays import small_table, unit_rows
 from matinee.runtime.tasks import DEFAULT_SHARD_BYTES
-from matinee.search import dense, sparse
-from matinee.search.postings import TermIndex
-from matinee.search.routing import to_shards_sharing_a_term
+from matinee.search import clustering, dense, postings, sparse
+from matinee.search.cells import Rules
+from matinee.search.postings import Postings, TermIndex
+from matinee.search.routing import to_promising_shards
 from matinee.search.selection import BARRED, contenders
 from matinee.search.shards import Shards, Sized
 
@@ -125,10 +127,57 @@ def test_short_texts_visit_only_the_shards_that_share_a_term(spark, set_shard_by
     shards = Shards.by_hash(items.rows, items.n_bytes, TermIndex)
     members = shards.members.collect()
     assert shards.count > 128
-    for probe in to_shards_sharing_a_term(items, shards).rows.collect():
+    for probe in to_promising_shards(items, shards, 30).rows.collect():
         assert sorted(probe.shards) == sorted({row.shard for row in members if set(row.terms) & set(probe.terms)})
 
 
+def test_a_term_that_cannot_matter_leads_to_no_shard(spark, set_shard_bytes):
+    set_shard_bytes(2000)
+    documents = spark.range(300).selectExpr("id", "array(string(id div 4), 'common')", "array(0.8D, 0.6D)")
+    items = Sized.of(documents.toDF("item_id", "terms", "weights"), sparse.VECTOR_BYTES)
+    shards = Shards.by_hash(items.rows, items.n_bytes, TermIndex)
+    visits = [to_promising_shards(items, shards, k).rows.selectExpr("max(size(shards))").first()[0] for k in (4, 5)]
+    assert visits == [4, shards.count] and shards.count > 10
+    scores = 0.36 + 0.64 * np.equal.outer(*[np.arange(300) // 4] * 2)
+    np.fill_diagonal(scores, BARRED)
+    assert checked_lists(sparse.nearest_documents(documents, 3), scores) == brute_force(scores, 3)
+
+
+def test_skipping_terms_reads_fewer_postings_and_loses_no_tie(monkeypatch):
+    generator = np.random.default_rng(7)
+    held = generator.random((3000, 400)) < 0.9 / np.arange(1, 401) ** 0.8
+    vectors = unit_rows(held * np.log(3000 / held.sum(axis=0)).clip(0.5).round(1))[generator.integers(0, 3000, 3000)]
+    terms = [np.flatnonzero(row).astype(str).tolist() for row in vectors]
+    table = pa.table({"item_id": range(3000), "terms": terms, "weights": [row[row > 0] for row in vectors]})
+    scores = np.where((products := vectors @ vectors.T) > 0, products, BARRED)
+    np.fill_diagonal(scores, BARRED)
+    n_read, matches = [], Postings.matches
+
+    def counting(index, entries, *others, **options):
+        n_read[-1] += index.lengths(entries[1]).sum()
+        return matches(index, entries, *others, **options)
+
+    monkeypatch.setattr(Postings, "matches", counting)
+    for rescored_per_hit in (postings.RESCORED_PER_HIT, np.inf):
+        monkeypatch.setattr(postings, "RESCORED_PER_HIT", rescored_per_hit)
+        n_read.append(0)
+        (hits,) = TermIndex(table).best(table.rename_columns({"item_id": "query_id"}).to_batches()[0], 5, True)
+        found = zip(*hits.select(["query_id", "rank", "item_id"]).to_pydict().values())
+        assert list(found) == brute_force(scores, 5)
+    assert n_read[0] < n_read[1] / 2
+
+
+def test_cells_that_are_fitted_in_levels_are_as_good(spark, monkeypatch):
+    vectors = clustered(3600, 8)
+    items = Sized.of(small_table(spark, enumerate(vectors.tolist()), VECTORS).toDF("item_id", "vector"), "1")
+    at_once = clustering.fit_cells(items, Rules(5))
+    monkeypatch.setattr(clustering, "CELLS_PER_FIT", 8)
+    monkeypatch.setattr(clustering, "CELLS_PER_REGION", 4)
+    in_levels = clustering.fit_cells(items, Rules(5))
+    losses = [np.square(vectors - cells.centres[cells.home(vectors)]).sum() for cells in (at_once, in_levels)]
+    assert losses[1] < 1.1 * losses[0] and np.bincount(in_levels.home(vectors)).max() < 5 * 60
+
+
 @pytest.mark.parametrize(
     ("approximate", "exact"),
     [
