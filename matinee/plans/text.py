@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import rank_key
 from matinee.functions.vectors import has_direction
-from matinee.operators.joins import hot_key_join
 from matinee.operators.ranking import compare_lists
 from matinee.runtime.arrays import small_table
 from matinee.runtime.scratch import materialize_measured, output_folder
@@ -20,11 +18,19 @@ from matinee.search.selection import HIT_SCHEMA
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.sources.views import catalog_films, latest_films, valid_ratings
-from matinee.text.encoders import ModelEncoder, TextEncoder, TokenVectorEncoder, dealt_for_encoding
-from matinee.text.films import descriptions, like_favourite, similar_descriptions
-from matinee.text.models import ExportedCrossEncoder, ExportedEncoder, HashedWordCosine, HashedWords
-from matinee.text.rerank import ModelScorer, PairScorer, TokenOverlap, rerank
-from matinee.text.tfidf import Corpus, TfidfModel
+from matinee.text.encoders import TextEncoder, TokenVectorEncoder, dealt_for_encoding
+from matinee.text.films import (
+    TEXT_METHODS,
+    as_neighbors,
+    descriptions,
+    like_favourite,
+    similar_descriptions,
+    similar_on_request,
+    titled_neighbors,
+)
+from matinee.text.models import pair_scorer, sentence_encoder
+from matinee.text.rerank import PairScorer, TokenOverlap, rerank
+from matinee.text.tfidf import Corpus, TfidfModel, own_vectors
 
 N_NEIGHBORS = 30
 MAX_VECTOR_LENGTHS = 1_000
@@ -36,7 +42,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A weight is the term's count times ln((1 + N) / (1 + df)) + 1, scaled so that a film's weights have length 1.
     """
     tables, folder = SourceTables(spark, data_dir), output_folder(spark, output_dir)
-    corpus = _corpus(tables, "overview")
+    corpus = Corpus.of(latest_films(tables["movie_meta"]).select("meta_id", "overview"), tables["stop_words"])
     model = TfidfModel.fit(corpus, table=StoredTable(spark, f"{folder}/tfidf_vocabulary"))
     weights = model.weights(corpus).withColumnRenamed("doc_id", "meta_id")
     return StoredTable(spark, f"{folder}/tfidf_weights").write(weights)
@@ -48,7 +54,8 @@ def tfidf_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
     The search is exact. Only films that share a term are candidates, and ties go to the smaller id.
     """
     tables = SourceTables(spark, data_dir)
-    return _with_titles(tables, sparse.nearest_documents(_tfidf_vectors(tables, "overview"), k))
+    hits = sparse.nearest_documents(_tfidf_vectors(tables, "overview"), k)
+    return titled_neighbors(hits, latest_films(tables["movie_meta"]))
 
 
 def approx_tfidf_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, recall: float = 0.93) -> DataFrame:
@@ -57,7 +64,7 @@ def approx_tfidf_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHB
     Scores are true cosines. ``recall`` is the share of the exact lists that a sample of films must find.
     """
     vectors = _tfidf_vectors(SourceTables(spark, data_dir), "overview")
-    neighbors = _as_neighbors(sparse.approximate_nearest_documents(vectors, k, recall))
+    neighbors = as_neighbors(sparse.approximate_nearest_documents(vectors, k, recall))
     return neighbors.select("meta_id", "neighbor_id", "rank", rank_key("score").alias("score"))
 
 
@@ -91,7 +98,7 @@ def tfidf_match_new_films(
         spark, fit_known, lambda: Corpus.of(overviews.join(linked, "meta_id", "left_anti"), tables["stop_words"])
     )
     model = TfidfModel.load(vocabulary)
-    return _as_neighbors(sparse.best_matches(model.vectors(new), model.vectors(known), k))
+    return as_neighbors(sparse.best_matches(model.vectors(new), model.vectors(known), k))
 
 
 def title_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
@@ -100,7 +107,7 @@ def title_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
     A term is weighted by ln(N / df), so one that is in every title counts for nothing.
     """
     vectors = _tfidf_vectors(SourceTables(spark, data_dir), "title", "textbook")
-    return _as_neighbors(sparse.nearest_documents(vectors, k))
+    return as_neighbors(sparse.nearest_documents(vectors, k))
 
 
 def text_embeddings(
@@ -123,16 +130,17 @@ def transformer_text_embeddings(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    load_model: Callable = HashedWords,
     batch_size: int = 64,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Run a pretrained sentence encoder over every film's title and overview, and store both vectors.
 
-    The model is the ONNX export in ``model_dir``, or else what ``load_model`` returns on the executors. The default
-    is a stand-in that hashes words. A missing text gets zeros.
+    That is ``encoder``, the export in ``model_dir``, or else the one in the source table ``text_models``. A missing
+    text gets zeros.
     """
-    encoder = ModelEncoder(partial(ExportedEncoder, model_dir) if model_dir else load_model, batch_size=batch_size)
-    films = latest_films(SourceTables(spark, data_dir)["movie_meta"]).select("meta_id", "title", "overview")
+    tables = SourceTables(spark, data_dir)
+    encoder = encoder or sentence_encoder(tables, model_dir, batch_size)
+    films = latest_films(tables["movie_meta"]).select("meta_id", "title", "overview")
     films, measured = materialize_measured(films)
     texts = {"title_embedding": "title", "overview_embedding": "overview"}
     vectors = encoder.embed(dealt_for_encoding(films, "meta_id", measured["rows"]), "meta_id", texts)
@@ -148,7 +156,7 @@ def embedding_similar_films(
     word.
     """
     tables = SourceTables(spark, data_dir)
-    return _with_titles(tables, _embedding_neighbors(tables, k, encoder))
+    return titled_neighbors(_embedding_neighbors(tables, k, encoder), latest_films(tables["movie_meta"]))
 
 
 def approx_embedding_neighbors(
@@ -158,12 +166,16 @@ def approx_embedding_neighbors(
 
     Scores are true cosines. ``recall`` is the share of the exact lists that a sample of films must find.
     """
-    neighbors = _as_neighbors(_embedding_neighbors(SourceTables(spark, data_dir), k, encoder, recall))
+    neighbors = as_neighbors(_embedding_neighbors(SourceTables(spark, data_dir), k, encoder, recall))
     return neighbors.select("meta_id", "neighbor_id", "rank", rank_key("score").alias("score"))
 
 
 def similar_films_rerank(
-    spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, scorer: PairScorer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = N_NEIGHBORS,
+    scorer: PairScorer | None = None,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Retrieve each film's nearest films by embedding, then reorder them by how their titles fit its whole text.
 
@@ -171,7 +183,7 @@ def similar_films_rerank(
     """
     tables = SourceTables(spark, data_dir)
     films = latest_films(tables["movie_meta"])
-    shortlists = similar_descriptions(descriptions(films), TokenVectorEncoder(tables["encoder_tokens"]), k)
+    shortlists = _embedding_neighbors(tables, k, encoder)
     reranked = rerank(shortlists, descriptions(films), films.select("meta_id", "title"), scorer or TokenOverlap())
     names = {"query_id": "meta_id", "item_id": "neighbor_id", "item_text": "neighbor_title"}
     named = reranked.withColumnsRenamed(names)
@@ -183,16 +195,39 @@ def cross_encoder_rerank(
     data_dir: str,
     k: int = N_NEIGHBORS,
     model_dir: str | None = None,
-    load_model: Callable = HashedWordCosine,
     batch_size: int = 64,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Reorder every film's shortlist with a pretrained model that reads its text and a candidate's title together.
 
-    The model is the ONNX export in ``model_dir``, or else what ``load_model`` returns on the executors. The default
-    is a stand-in that compares hashed words.
+    The model is the export in ``model_dir``, or else the one in the source table ``text_models``.
     """
-    scorer = ModelScorer(partial(ExportedCrossEncoder, model_dir) if model_dir else load_model, batch_size)
-    return similar_films_rerank(spark, data_dir, k, scorer)
+    scorer = pair_scorer(SourceTables(spark, data_dir), model_dir, batch_size)
+    return similar_films_rerank(spark, data_dir, k, scorer, encoder)
+
+
+def similar_films_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    film_ids: tuple[int, ...] | None = None,
+    methods: tuple[str, ...] = TEXT_METHODS,
+    k: int = N_NEIGHBORS,
+    active_from: str = "2024-10-01",
+    encoder: TextEncoder | None = None,
+) -> DataFrame:
+    """List similar films for chosen films only: ``film_ids``, or else those whose tags arrived from ``active_from``.
+
+    All films are candidates. A film for which a method has no list gets one row with rank 0.
+    """
+    tables = SourceTables(spark, data_dir)
+    if film_ids is None:
+        tagged = tables["tag_events"].where(F.col("received_on") >= active_from).select("movie_id").distinct()
+        requests = tables["movie_links"].join(tagged, "movie_id", "left_semi")
+    else:
+        requests = small_table(spark, zip(film_ids), "meta_id bigint")
+    films, encoder = latest_films(tables["movie_meta"]), encoder or TokenVectorEncoder(tables["encoder_tokens"])
+    lists = similar_on_request(requests, films, tables["stop_words"], encoder, methods, k)
+    return lists.select("meta_id", "method", "rank", "neighbor_id", "neighbor_title", "score")
 
 
 def because_you_watched(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
@@ -217,7 +252,7 @@ def text_method_overlap(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
         lambda: sparse.nearest_documents(_tfidf_vectors(tables, "overview"), k),
         lambda: _embedding_neighbors(tables, k),
     )
-    compared = compare_lists(*map(_as_neighbors, lists), "meta_id", "neighbor_id")
+    compared = compare_lists(*map(as_neighbors, lists), "meta_id", "neighbor_id")
     films = latest_films(tables["movie_meta"].selectExpr("meta_id", "fetched_at", "overview IS NOT NULL AS described"))
     return (
         films.where("described")
@@ -236,21 +271,15 @@ def stored_vector_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGH
     vectors = SourceTables(spark, data_dir)["embeddings"]
     counts = vectors.groupBy(F.array_size("embedding").alias("length")).count()
     lengths = collect_at_most(counts.where("length > 0 AND count > 1"), MAX_VECTOR_LENGTHS, "vector lengths")
-    found = [
-        dense.nearest_neighbors(vectors.where(f"array_size(embedding) = {length}").where(has_direction("embedding")), k)
-        for length, _ in lengths
-    ]
+    usable = vectors.where(has_direction("embedding"))
+    by_length = [usable.where(f"array_size(embedding) = {length}") for length, _ in lengths]
+    found = concurrently(spark, *[partial(dense.nearest_neighbors, own, k) for own in by_length])
     hits = reduce(DataFrame.unionByName, found) if found else small_table(spark, [], HIT_SCHEMA)
-    return _as_neighbors(hits).withColumnRenamed("meta_id", "vec_id")
-
-
-def _corpus(tables: SourceTables, column: str) -> Corpus:
-    return Corpus.of(latest_films(tables["movie_meta"]).select("meta_id", column), tables["stop_words"])
+    return as_neighbors(hits).withColumnRenamed("meta_id", "vec_id")
 
 
 def _tfidf_vectors(tables: SourceTables, column: str, formula: str = "smooth") -> DataFrame:
-    corpus = _corpus(tables, column)
-    return TfidfModel.fit(corpus, formula).vectors(corpus, min_doc_count=2)
+    return own_vectors(latest_films(tables["movie_meta"]).select("meta_id", column), tables["stop_words"], formula)
 
 
 def _embedding_neighbors(
@@ -258,13 +287,3 @@ def _embedding_neighbors(
 ) -> DataFrame:
     texts = descriptions(latest_films(tables["movie_meta"]))
     return similar_descriptions(texts, encoder or TokenVectorEncoder(tables["encoder_tokens"]), k, recall)
-
-
-def _as_neighbors(hits: DataFrame) -> DataFrame:
-    return hits.selectExpr("query_id AS meta_id", "rank", "item_id AS neighbor_id", "score")
-
-
-def _with_titles(tables: SourceTables, hits: DataFrame) -> DataFrame:
-    titles = latest_films(tables["movie_meta"]).selectExpr("meta_id AS neighbor_id", "title AS neighbor_title")
-    titled = hot_key_join(_as_neighbors(hits), titles, "neighbor_id")
-    return titled.select("meta_id", "rank", "neighbor_id", "neighbor_title", "score")

@@ -112,3 +112,12 @@ pairs AS (
     FROM usable a JOIN usable b ON len(a.vector) = len(b.vector) AND a.vec_id <> b.vec_id),
 {_nearest("matches", "pairs")}
 SELECT id AS vec_id, rank, neighbor_id, score FROM matches"""
+
+REQUESTED_NEIGHBORS = f"""
+WITH {FILMS}, {_BY_TFIDF}, {_described("meta_id", "films")},
+lists AS (SELECT 'tfidf' AS method, * FROM by_tfidf UNION ALL SELECT 'embedding', * FROM by_embedding),
+requests AS (
+    SELECT DISTINCT meta_id AS id, unnest(['tfidf', 'embedding']) AS method
+    FROM tag_events JOIN movie_links USING (movie_id) WHERE received_on >= '2024-10-01' AND meta_id IS NOT NULL)
+SELECT id AS meta_id, method, coalesce(rank, 0) AS rank, neighbor_id, title AS neighbor_title, score
+FROM requests LEFT JOIN lists USING (id, method) LEFT JOIN films ON films.meta_id = neighbor_id"""

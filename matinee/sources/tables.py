@@ -29,6 +29,7 @@ SCHEMAS = {
     "stop_words": "word string",
     "encoder_tokens": "token string, token_vector array<float>",
     "tower_weights": "tower string, layer_no int, input_name string, weights array<float>",
+    "text_models": "model_name string, tokenizer_json string, model_onnx binary",
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ TEXTS_PER_TASK = 50_000
 
 
 class TextEncoder(Protocol):
-    """What the jobs need from an encoder."""
+    """What the jobs need from an encoder. Its ``name`` tells stored features of different encoders apart."""
 
+    name: str
     width: int
 
     def embed(self, df: DataFrame, key: str, texts: dict[str, str], raw: bool = False) -> DataFrame:
@@ -43,6 +46,8 @@ class TokenVectorEncoder:
     A token table that fits in a task is broadcast, so that texts are encoded where they lie. A larger one is joined.
     """
 
+    name = "token vectors"
+
     def __init__(self, token_vectors: DataFrame, width: int = EMBEDDING_WIDTH):
         self.token_vectors = token_vectors.select("token", "token_vector")
         self.width = width
@@ -98,12 +103,17 @@ class ModelEncoder:
     """Runs a caller's sentence model over whole texts, in batches.
 
     ``load_model`` is called once per task, on the executor, and returns a function from a list of texts to a matrix
-    with a row for each, such as a sentence transformer's ``encode``.
+    with a row for each, such as a sentence transformer's ``encode``. The default ``name`` is a digest of the loader.
     """
 
     load_model: Callable[[], Callable[[list[str]], Sequence]]
     width: int = EMBEDDING_WIDTH
     batch_size: int = 64
+    name: str = ""
+
+    def __post_init__(self):
+        if not self.name:
+            object.__setattr__(self, "name", hashlib.sha256(cloudpickle.dumps(self.load_model)).hexdigest())
 
     def embed(self, df: DataFrame, key: str, texts: dict[str, str], raw: bool = False) -> DataFrame:
         def encode(model: Callable, batch: pa.RecordBatch) -> list[pa.Array]:
@@ -144,11 +154,13 @@ def _sum_vectors(token_lists: pa.Array, vocabulary: pa.Array, matrix: np.ndarray
     rows, numbers = rows[numbers >= 0], numbers[numbers >= 0]
     # Adding in vocabulary order makes the sum independent of word order, down to the last bit.
     numbers = np.sort(rows * len(matrix) + numbers) % max(len(matrix), 1)
-    bounds = np.searchsorted(rows, np.arange(len(token_lists) + 1)).tolist()
-    sums = np.zeros((len(token_lists), matrix.shape[1]))
-    for row, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-        for first in range(start, stop, TOKENS_PER_STEP):
-            sums[row] += matrix[numbers[first : min(first + TOKENS_PER_STEP, stop)]].sum(axis=0, dtype=np.float64)
+    bounds = np.searchsorted(rows, np.arange(len(token_lists) + 1))
+    # Texts are cut into pieces counted from their own start, so a sum does not depend on the other texts either.
+    pieces = np.flatnonzero((np.arange(len(rows)) - bounds[rows]) % TOKENS_PER_STEP == 0)
+    edges, sums = np.append(pieces, len(rows)), np.zeros((len(token_lists), matrix.shape[1]))
+    for first, end in pairwise([*np.flatnonzero(np.diff(pieces // TOKENS_PER_STEP, prepend=-1)), len(pieces)]):
+        vectors = matrix[numbers[edges[first] : edges[end]]].astype(np.float64)
+        sums[rows[pieces[first:end]]] += np.add.reduceat(vectors, pieces[first:end] - edges[first])
     return sums, np.diff(bounds)
 
 

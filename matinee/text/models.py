@@ -1,64 +1,87 @@
-"""Models for ``ModelEncoder`` and ``ModelScorer``: exported transformers, and stand-ins that need no weights.
+"""Pretrained transformers that were exported to ONNX, as a ``ModelEncoder`` or a ``ModelScorer``.
 
-An exported model is a folder that every executor can read, with ``model.onnx`` and ``tokenizer.json``. A text that
-is longer than the model's window is read in several windows, so none of it is cut off.
+An export is a folder with ``model.onnx`` and ``tokenizer.json``, or a row of the source table ``text_models``. Where
+its tokenizer sets a window, that is part of the model and decides what is read of a long text. Otherwise a long text
+is read in several windows, so none of it is cut off.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from pathlib import Path
+import hashlib
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import functions as F
 
-from matinee.runtime.arrays import slices, unit_rows
-from matinee.text.encoders import EMBEDDING_WIDTH
+from matinee.runtime.arrays import slices
+from matinee.runtime.files import Folder
+from matinee.runtime.tasks import collect_at_most
+from matinee.sources.tables import SourceTables
+from matinee.text.encoders import ModelEncoder
+from matinee.text.rerank import ModelScorer
 
 WINDOWS_PER_CALL = 64
+MAX_MODEL_BYTES = 1 << 30
 
 
-class HashedWords:
-    """Signed feature hashing of words (Weinberger et al., 2009). It matches shared words, not shared meaning."""
+class Export(NamedTuple):
+    tokenizer_json: str
+    model_onnx: bytes
 
-    def __init__(self, width: int = EMBEDDING_WIDTH):
-        self.width = width
 
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        vectors = np.zeros((len(texts), self.width))
-        for row, text in enumerate(texts):
-            hashes = np.array([zlib.crc32(word.encode()) for word in re.findall(r"\w{2,}", text.lower())], np.int64)
-            vectors[row] = np.bincount(hashes % self.width, 1 - 2 * (hashes >> 31), self.width)
-        return vectors
+def sentence_encoder(tables: SourceTables, model_dir: str | None = None, batch_size: int = 64) -> ModelEncoder:
+    """The encoder in ``model_dir``, or else the one called 'sentence' among the source tables."""
+    export = _broadcast_export(tables, model_dir, "sentence")
+    digest = hashlib.sha256(export.value.tokenizer_json.encode() + export.value.model_onnx).hexdigest()
+    return ModelEncoder(lambda: ExportedEncoder(export.value), batch_size=batch_size, name=digest)
 
 
-class HashedWordCosine:
-    """Scores a pair by the cosine of its texts' ``HashedWords`` vectors."""
+def pair_scorer(tables: SourceTables, model_dir: str | None = None, batch_size: int = 64) -> ModelScorer:
+    """The pair model in ``model_dir``, or else the one called 'pair' among the source tables."""
+    export = _broadcast_export(tables, model_dir, "pair")
+    return ModelScorer(lambda: ExportedCrossEncoder(export.value), batch_size)
 
-    def __init__(self):
-        self.encode = HashedWords()
 
-    def __call__(self, pairs: list[tuple[str, str]]) -> np.ndarray:
-        numbers: dict[str, int] = {}
-        sides = np.array([[numbers.setdefault(text, len(numbers)) for text in pair] for pair in pairs])
-        vectors = unit_rows(self.encode(list(numbers)))
-        return np.einsum("ij,ij->i", vectors[sides[:, 0]], vectors[sides[:, 1]])
+def _broadcast_export(tables: SourceTables, model_dir: str | None, name: str) -> Broadcast[Export]:
+    if model_dir:
+        folder = Folder(tables.spark, model_dir)
+        export = Export(folder.read("tokenizer.json").decode(), folder.read("model.onnx"))
+    else:
+        rows = collect_at_most(tables["text_models"].where(F.col("model_name") == name), 1, f"model called {name!r}")
+        if not rows:
+            raise ValueError(f"name a model's folder, or add a model called {name!r} to the table text_models")
+        export = Export(rows[0].tokenizer_json, bytes(rows[0].model_onnx))
+    if len(export.model_onnx) > MAX_MODEL_BYTES:
+        raise ValueError("the model is too large to broadcast; pass an encoder or scorer that loads it in each task")
+    return tables.spark.sparkContext.broadcast(export)
 
 
 class _ExportedModel:
-    def __init__(self, folder: str, window: int = 256):
+    def __init__(self, export: Export, window: int = 256):
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        self.session = onnxruntime.InferenceSession(str(Path(folder, "model.onnx")), options)
-        self.tokenizer = Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
-        self.tokenizer.no_truncation()
+        self.session = onnxruntime.InferenceSession(export.model_onnx, options)
+        self.tokenizer = Tokenizer.from_str(export.tokenizer_json)
         self.tokenizer.no_padding()
         self.window = window
 
+    def windows(self, inputs: Sequence) -> tuple[np.ndarray, list]:
+        """The encoded windows of all texts or pairs, and where those of each begin."""
+        if self.tokenizer.truncation:
+            return np.arange(len(inputs)), self.tokenizer.encode_batch_fast(list(inputs))
+        split = [self.split(item) for item in inputs]
+        return np.cumsum([0, *map(len, split[:-1])]), [window for own in split for window in own]
+
+    def split(self, item) -> list:
+        """Windows that together hold all of a text or pair."""
+        raise NotImplementedError
+
     def pieces(self, text: str, size: int) -> list:
         """The text's tokens in consecutive encodings of at most ``size``."""
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
@@ -84,31 +107,28 @@ class ExportedEncoder(_ExportedModel):
     """A sentence encoder whose first output is a vector per token. A text's vector is the mean of those."""
 
     def __call__(self, texts: list[str]) -> np.ndarray:
+        firsts, windows = self.windows(texts)
+        sums = np.concatenate([(mask[:, None].astype("f4") @ output)[:, 0] for output, mask in self.run(windows)])
+        n_tokens = np.add.reduceat([len(window) for window in windows], firsts)
+        return np.add.reduceat(sums, firsts) / np.maximum(n_tokens, 1)[:, None]
+
+    def split(self, item: str) -> list:
         size = self.window - self.tokenizer.num_special_tokens_to_add(False)
-        owners, windows = zip(
-            *[
-                (row, self.tokenizer.post_process(piece))
-                for row, text in enumerate(texts)
-                for piece in self.pieces(text, size)
-            ]
-        )
-        sums = np.concatenate([np.einsum("wtd,wt->wd", output, mask) for output, mask in self.run(windows)])
-        n_tokens = np.bincount(owners, [len(window) for window in windows])
-        return np.add.reduceat(sums, np.searchsorted(owners, range(len(texts)))) / np.maximum(n_tokens, 1)[:, None]
+        return [self.tokenizer.post_process(piece) for piece in self.pieces(item, size)]
 
 
 class ExportedCrossEncoder(_ExportedModel):
-    """A pair model whose first output is one score per pair. A long pair gets the score of its best window."""
+    """A pair model whose first output is one logit per pair. The score is its logistic, in the pair's best window."""
 
     def __call__(self, pairs: list[tuple[str, str]]) -> np.ndarray:
-        room = self.window - self.tokenizer.num_special_tokens_to_add(True)
-        owners, windows = zip(
-            *[
-                (row, self.tokenizer.post_process(query_piece, candidate_piece))
-                for row, (query, candidate) in enumerate(pairs)
-                for candidate_piece in self.pieces(candidate, room // 2)
-                for query_piece in self.pieces(query, room - len(candidate_piece))
-            ]
-        )
-        scores = np.concatenate([output.reshape(len(mask)) for output, mask in self.run(windows)])
-        return np.maximum.reduceat(scores, np.searchsorted(owners, range(len(pairs))))
+        firsts, windows = self.windows(pairs)
+        logits = np.concatenate([output.reshape(len(mask)) for output, mask in self.run(windows)], dtype=np.float64)
+        return np.exp(-np.logaddexp(0, -np.maximum.reduceat(logits, firsts)))
+
+    def split(self, item: tuple[str, str]) -> list:
+        room, (query, candidate) = self.window - self.tokenizer.num_special_tokens_to_add(True), item
+        return [
+            self.tokenizer.post_process(query_piece, candidate_piece)
+            for candidate_piece in self.pieces(candidate, room // 2)
+            for query_piece in self.pieces(query, room - len(candidate_piece))
+        ]

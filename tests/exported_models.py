@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
+import sys
+import zlib
 from pathlib import Path
 
 import numpy as np
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
+from matinee.text.models import Export
+
+# Python workers cannot import the tests.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VOCABULARY = ["[UNK]", "[CLS]", "[SEP]", "harbor", "lantern", "finale"]
 FLOAT, INT64 = 1, 7
 
 
+class HashedWords:
+    """A caller's model without weights: it counts words in hashed places."""
+
+    def __init__(self, width: int = 384):
+        self.width = width
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        places = ([zlib.crc32(word.encode()) % self.width for word in text.lower().split()] for text in texts)
+        return [np.bincount(np.array(own, int), minlength=self.width) for own in places]
+
+
 def export(folder: Path, token_vectors: np.ndarray, summed: bool = False) -> str:
+    """Write the ``tiny_model`` to a folder."""
+    tokenizer_json, model_onnx = tiny_model(token_vectors, summed)
+    (folder / "tokenizer.json").write_text(tokenizer_json)
+    (folder / "model.onnx").write_bytes(model_onnx)
+    return str(folder)
+
+
+def tiny_model(token_vectors: np.ndarray, summed: bool = False, window: int | None = None) -> Export:
     """A model that looks up each token's vector. If ``summed``, it returns the total of those instead."""
     tokenizer = Tokenizer(models.WordLevel({token: i for i, token in enumerate(VOCABULARY)}, "[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.post_processor = processors.BertProcessing(("[SEP]", 2), ("[CLS]", 1))
-    tokenizer.save(str(folder / "tokenizer.json"))
+    if window:
+        tokenizer.enable_truncation(window)
 
     nodes = [_node("Gather", ["table", "input_ids"], "vectors")]
     constants = [_tensor("table", token_vectors.astype(np.float32), FLOAT)]
@@ -30,8 +58,7 @@ def export(folder: Path, token_vectors: np.ndarray, summed: bool = False) -> str
         (11, _value("input_ids", INT64)),
         (12, _value("total" if summed else "vectors", FLOAT)),
     )
-    (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 17)))))
-    return str(folder)
+    return Export(tokenizer.to_str(), _message((1, 8), (7, graph), (8, _message((2, 17)))))
 
 
 def _node(operator: str, inputs: list[str], output: str) -> bytes:

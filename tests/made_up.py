@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee.sources.tables import SCHEMAS
+from tests.exported_models import VOCABULARY, tiny_model
 
 NAN, INF = math.nan, math.inf
 SOME_TIME = datetime(2023, 1, 1)
@@ -63,7 +64,7 @@ def film(meta_id: int, day: int = 0, **changes) -> tuple:
 
 
 def model_tables() -> dict[str, list[tuple]]:
-    """Stop words, a token encoder in which 'plus' and 'minus' cancel out, and a two-tower model."""
+    """Stop words, a token encoder in which 'plus' and 'minus' cancel out, a two-tower model and two exports."""
     generator = np.random.default_rng(1)
     vectors = {word: generator.normal(size=384).tolist() for word in WORDS}
     vectors["minus"] = [-value for value in vectors["plus"]]
@@ -79,7 +80,16 @@ def model_tables() -> dict[str, list[tuple]]:
         for name in names
     ]
     stop_words = [("the",), ("of",), ("and",)]
-    return {"stop_words": stop_words, "encoder_tokens": list(vectors.items()), "tower_weights": weights}
+    exports = [
+        ("sentence", *tiny_model(generator.normal(size=(len(VOCABULARY), 384)), window=8)),
+        ("pair", *tiny_model(np.arange(len(VOCABULARY))[:, None] / 10, summed=True, window=16)),
+    ]
+    return {
+        "stop_words": stop_words,
+        "encoder_tokens": list(vectors.items()),
+        "tower_weights": weights,
+        "text_models": exports,
+    }
 
 
 def empty_tables() -> dict[str, list[tuple]]:

@@ -13,9 +13,9 @@ from matinee.plans import features, features_sql
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.text.encoders import ModelEncoder
-from matinee.text.models import HashedWords
 from tests import made_up
 from tests.comparison import run_sql
+from tests.exported_models import HashedWords
 
 
 @pytest.fixture(scope="module")

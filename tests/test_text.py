@@ -3,12 +3,13 @@ import pytest
 
 from matinee.plans import text
 from matinee.runtime.arrays import small_table
+from matinee.search.shards import Shards
 from matinee.sources.stored import StoredTable
 from matinee.text.encoders import ModelEncoder
-from matinee.text.models import ExportedCrossEncoder, ExportedEncoder, HashedWordCosine, HashedWords
+from matinee.text.models import ExportedCrossEncoder, ExportedEncoder
 from matinee.text.rerank import ModelScorer
 from tests import made_up
-from tests.exported_models import VOCABULARY, export
+from tests.exported_models import VOCABULARY, HashedWords, export, tiny_model
 
 
 @pytest.fixture
@@ -70,16 +71,38 @@ def test_a_callers_scorer_reorders_the_shortlist_and_loses_nothing(spark, odd_di
     assert reranked == sorted(reranked, key=lambda row: (row.meta_id, -len(row.neighbor_title), row.shortlist_rank))
 
 
-def test_the_stand_in_pair_model_is_a_cosine_of_words():
-    scores = HashedWordCosine()([("harbor lantern", "Lantern harbor"), ("harbor lantern", "harbor"), ("harbor", "")])
-    assert scores == pytest.approx([1, 0.5**0.5, 0])
+def test_a_callers_encoder_makes_the_shortlist(spark, films_with):
+    data_dir = films_with("unheard words", "other things", "words unheard")
+    lists = [text.cross_encoder_rerank(spark, data_dir, k=1, encoder=own) for own in (None, ModelEncoder(HashedWords))]
+    assert [found.where("meta_id = 1").first().neighbor_id for found in lists] == [2, 3]
+
+
+def test_only_the_chosen_films_are_searched_for(spark, odd_dir, monkeypatch):
+    everyone = text.tfidf_similar_films(spark, odd_dir).collect()
+    chosen, n_probes, search = everyone[0].meta_id, [], Shards.search
+    monkeypatch.setattr(Shards, "search", lambda *given: n_probes.append(given[1].rows.count()) or search(*given))
+    lists = text.similar_films_on_request(spark, odd_dir, (chosen, 10**9)).where("method = 'tfidf'").drop("method")
+    expected = [(10**9, 0, None, None, None), *[row for row in everyone if row.meta_id == chosen]]
+    assert sorted(lists.collect()) == sorted(expected) and n_probes == [1, 1]
+
+
+def test_the_pretrained_jobs_need_a_model(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, **{**made_up.empty_tables(), "text_models": []})
+    for job in (text.transformer_text_embeddings, text.cross_encoder_rerank):
+        with pytest.raises(ValueError, match="name a model"):
+            job(spark, data_dir)
+
+
+def test_a_tokenizer_with_a_window_decides_what_is_read():
+    encode = ExportedEncoder(tiny_model(np.eye(len(VOCABULARY)), window=5))
+    assert (encode(["harbor lantern harbor finale", ""]) * 10).tolist() == [[0, 2, 2, 4, 2, 0], [0, 5, 5, 0, 0, 0]]
 
 
 def test_an_exported_encoder_reads_whole_texts(spark, films_with, tmp_path):
     token_vectors = np.eye(len(VOCABULARY), 384)
     token_vectors[1:3] = 0
     model_dir = export(tmp_path, token_vectors)
-    long, short = ExportedEncoder(model_dir, window=6)(["harbor " * 9 + "finale", "lantern"])
+    long, short = ExportedEncoder(tiny_model(token_vectors), window=6)(["harbor " * 9 + "finale", "lantern"])
     assert (long[:6] * 16).tolist() == [0, 0, 0, 9, 0, 1]
     assert (short[:6] * 3).tolist() == [0, 0, 0, 0, 1, 0]
 
@@ -90,8 +113,11 @@ def test_an_exported_encoder_reads_whole_texts(spark, films_with, tmp_path):
 
 
 def test_an_exported_pair_model_reads_whole_texts(spark, films_with, tmp_path):
-    model_dir = export(tmp_path, np.array([[0], [0], [0], [0], [1], [10]]), summed=True)
+    logits = np.array([[0], [0], [0], [0], [1], [10]])
+    model_dir = export(tmp_path, logits, summed=True)
     pairs = [("harbor " * 20 + "finale", "lantern"), ("harbor", "harbor " * 20 + "lantern"), ("", "")]
-    assert ExportedCrossEncoder(model_dir, window=9)(pairs).tolist() == [11, 1, 0]
+    scores = ExportedCrossEncoder(tiny_model(logits, summed=True), window=9)(pairs)
+    assert np.log(scores / (1 - scores)) == pytest.approx([11, 1, 0])
     reranked = text.cross_encoder_rerank(spark, films_with("harbor " * 900 + "finale", "lantern"), model_dir=model_dir)
-    assert dict(reranked.select("meta_id", "pair_score").collect()) == {1: 10, 2: 1}
+    found = reranked.selectExpr("meta_id", "ln(pair_score / (1 - pair_score))")
+    assert dict(found.collect()) == pytest.approx({1: 10, 2: 1})
