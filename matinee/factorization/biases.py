@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from matinee.factorization.model import RatingModel
 from matinee.factorization.pairs import OTHER_SIDE, RatedPairs
 from matinee.runtime.arrays import map_batches
 from matinee.runtime.blocks import BLOCK_SCHEMA, Batches, map_blocks, pack, summarize, unpack
-from matinee.runtime.scratch import materialize, materialize_measured
+from matinee.runtime.scratch import materialize, materialize_measured, temporary_table
 from matinee.runtime.tasks import shard_bytes, task_count
 
 BIAS_SCHEMA = "model int, side string, entity_id bigint, n_ratings bigint, bias double"
@@ -121,15 +122,21 @@ def _fit_in_blocks(pairs: RatedPairs, movie_rows: pa.Table, passes: int, shrinka
 
 
 def _fit_by_joins(pairs: RatedPairs, passes: int, shrinkage: float) -> DataFrame:
-    rows, fitted = pairs.by_model(), {}
-    for side in ("movie", "user") * passes:
-        other = OTHER_SIDE[side]
-        if other in fitted:
-            partners = fitted[other].selectExpr("model", f"entity_id AS {other}_id", "bias")
-            known = rows.join(partners, ["model", f"{other}_id"])
-        else:
-            known = rows.withColumn("bias", F.lit(0.0))
+    rows = pairs.by_model()
+
+    def fit_side(side: str, partners: DataFrame | None) -> DataFrame:
+        other_id, known = f"{OTHER_SIDE[side]}_id", rows.withColumn("bias", F.lit(0.0))
+        if partners is not None:
+            known = rows.join(partners.selectExpr("model", f"entity_id AS {other_id}", "bias"), ["model", other_id])
         entities = known.groupBy("model", F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id"))
         bias = F.expr(f"sum(excess - n * bias) / ({shrinkage}D * sum(n)) AS bias")
-        fitted[side] = materialize(entities.agg(F.expr("sum(n) AS n_ratings"), bias))
-    return fitted["user"].unionByName(fitted["movie"])
+        return entities.agg(F.expr("sum(n) AS n_ratings"), bias)
+
+    # Each step's table is removed as soon as the next one is written.
+    with ExitStack() as held:
+        latest = None
+        for side in ("movie", "user") * (passes - 1):
+            with held.pop_all():
+                latest = held.enter_context(temporary_table(fit_side(side, latest)))
+        movies = materialize(fit_side("movie", latest))
+    return materialize(fit_side("user", movies)).unionByName(movies)
