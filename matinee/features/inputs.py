@@ -20,11 +20,15 @@ SIDES = ("user", "movie")
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """``rows`` has ``entity_id`` and ``features``, which ``names`` names. ``ids`` has only the ids, and is cheap."""
+    """``rows`` has ``entity_id`` and ``features``, which ``names`` names. ``ids`` has only the ids, and is cheap.
+
+    ``unrated`` is like ``rows`` for the other entities, which are scaled alike but have no part in the statistics.
+    """
 
     rows: DataFrame
     ids: DataFrame
     names: list[str]
+    unrated: DataFrame
 
     @classmethod
     def of(cls, table: FeatureTable, ratings: DataFrame) -> ModelInputs:
@@ -34,9 +38,12 @@ class ModelInputs:
         ids, measured = materialize_measured(rated, repeated="count_if(count > 1)")
         if measured["repeated"]:
             raise ValueError(f"{measured['repeated']} values of {key} have more than one row of features")
-        kept = table.rows.join(ids, key, "left_semi")
-        rows = kept.select(F.col(key).alias("entity_id"), _standardized(table, kept))
-        return cls(rows, ids.selectExpr(f"{key} AS entity_id"), table.names)
+        kept, others = (table.rows.join(ids, key, how) for how in ("left_semi", "left_anti"))
+        entity_id, moments = F.col(key).alias("entity_id"), _moments(table, kept)
+        # A feature that is constant becomes exactly 0 for the rated entities, and is only shifted for the others.
+        rows = kept.select(entity_id, _standardized(table, moments, constant_factor=0))
+        unrated = others.select(entity_id, _standardized(table, moments, constant_factor=1))
+        return cls(rows, ids.select(entity_id), table.names, unrated)
 
     def indexed(self) -> DataFrame:
         """``rows`` with an ``entity_index`` that numbers the ids from 0 in ascending order."""
@@ -51,22 +58,22 @@ def model_inputs(store: FeatureStore, ratings: DataFrame) -> dict[str, ModelInpu
     return dict(zip(SIDES, both))
 
 
-def _standardized(table: FeatureTable, kept: DataFrame) -> Column:
+def _moments(table: FeatureTable, kept: DataFrame) -> dict[str, tuple[float, float]]:
+    """The mean and deviation of each feature on the scaling list; none if no entity is kept."""
     listed = set(table.standardize)
     scaled = [column for column, names in table.blocks.items() if listed.intersection(names)]
-    fitted = position_moments(kept, table.packed(scaled)).collect() if scaled else []
-    moments = iter(sorted(fitted))
+    fitted = sorted(position_moments(kept, table.packed(scaled)).collect()) if scaled else []
+    names = [name for column in scaled for name in table.blocks[column]]
+    return {name: (mean, deviation) for name, (_, mean, deviation) in zip(names, fitted) if name in listed}
+
+
+def _standardized(table: FeatureTable, moments: dict[str, tuple[float, float]], constant_factor: float) -> Column:
     parts = []
     for column, names in table.blocks.items():
-        if column not in scaled or not fitted:
+        if moments.keys().isdisjoint(names):
             parts.append(F.expr(table.as_doubles(column)))
             continue
-        # A constant feature gets the factor 0, and so becomes exactly 0.
-        shifts, factors = zip(
-            *[
-                (mean, 1 / deviation if deviation else 0) if name in listed else (0, 1)
-                for name, (_, mean, deviation) in zip(names, moments)
-            ]
-        )
-        parts.append(shift_and_scale(table.as_doubles(column), shifts, factors))
+        means, deviations = zip(*[moments.get(name, (0, 1)) for name in names])
+        factors = [1 / deviation if deviation else constant_factor for deviation in deviations]
+        parts.append(shift_and_scale(table.as_doubles(column), means, factors))
     return F.concat(*parts).alias("features")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ from matinee.text.encoders import TextEncoder, TokenVectorEncoder
 
 logger = logging.getLogger(__name__)
 
-OUTPUTS = ("movie_features", "user_features", "ratings")
+FEATURE_TABLES = ("movie_features", "user_features")
+OUTPUTS = (*FEATURE_TABLES, "ratings")
 
 
 def exported_ratings(ratings: DataFrame) -> DataFrame:
@@ -41,9 +43,13 @@ class FeatureSettings:
         if self.genre_rating not in GENRE_RATINGS:
             raise ValueError(f"genre_rating must be one of {tuple(GENRE_RATINGS)}, not {self.genre_rating!r}")
 
+    def recipe(self) -> dict[str, Any]:
+        """The settings as they are recorded beside the features."""
+        return {**vars(self), "encoder": (self.encoder or TokenVectorEncoder).name}
+
 
 class FeatureStore:
-    """Builds each output once. To rebuild from newer sources or with other settings, use a new folder."""
+    """Builds each output once, and again only if other settings are asked for. For newer sources, use a new folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -55,7 +61,7 @@ class FeatureStore:
         spark: SparkSession,
         data_dir: str,
         output_dir: str | None = None,
-        settings: FeatureSettings = FeatureSettings(),
+        settings: FeatureSettings | None = None,
         until: str = OUTPUTS[-1],
     ) -> FeatureStore:
         """The store in ``output_dir``, refreshed from the source tables in ``data_dir``."""
@@ -64,17 +70,22 @@ class FeatureStore:
         return store
 
     def refresh(
-        self, tables: SourceTables, settings: FeatureSettings = FeatureSettings(), until: str = OUTPUTS[-1]
+        self, tables: SourceTables, settings: FeatureSettings | None = None, until: str = OUTPUTS[-1]
     ) -> dict[str, str]:
-        """Build the missing and half-written outputs in order, as far as ``until``; report 'built' or 'skipped'."""
+        """Build the missing and half-written outputs in order, as far as ``until``; report 'built' or 'skipped'.
+
+        Features that were stored under other ``settings`` count as missing. Without settings, any will do.
+        """
         wanted = OUTPUTS[: OUTPUTS.index(until) + 1]
-        missing = [name for name in wanted if not self.outputs[name].exists()]
+        missing = [name for name in wanted if not self._is_current(name, settings)]
+        settings = settings or FeatureSettings()
 
         def build_movies() -> None:
             if "movie_features" in missing:
                 sources = [tables[name] for name in ("movies", "movie_links", "movie_meta")]
                 encoder = settings.encoder or TokenVectorEncoder(tables["encoder_tokens"])
-                movie_features(*sources, encoder, settings.movie_concentration).save(self.outputs["movie_features"])
+                movies = movie_features(*sources, encoder, settings.movie_concentration)
+                movies.save(self.outputs["movie_features"], settings.recipe())
 
         if "user_features" in missing:
             logs, films = (tables["ratings"], tables["tag_events"]), (tables["movie_links"], tables["movie_meta"])
@@ -82,7 +93,8 @@ class FeatureStore:
             _, languages = concurrently(
                 self.spark, build_movies, lambda: language_features(*logs, *films, settings.user_concentration)
             )
-            user_features(*logs, self.movies(), languages, settings.genre_rating).save(self.outputs["user_features"])
+            users = user_features(*logs, self.movies(), languages, settings.genre_rating)
+            users.save(self.outputs["user_features"], settings.recipe())
         else:
             build_movies()
         if "ratings" in missing:
@@ -92,6 +104,10 @@ class FeatureStore:
         logger.info("feature store %s: %s", self.folder, actions)
         return actions
 
+    def recipe(self) -> dict[str, dict[str, Any]]:
+        """The settings under which each feature table was built."""
+        return {name: self.outputs[name].notes() for name in FEATURE_TABLES}
+
     def movies(self) -> FeatureTable:
         return FeatureTable.load(self.outputs["movie_features"], "movie_id")
 
@@ -101,3 +117,8 @@ class FeatureStore:
     def ratings(self) -> DataFrame:
         """The exported ratings, with the item called ``movie_id`` as in the feature table."""
         return self.outputs["ratings"].read().withColumnRenamed("item_id", "movie_id")
+
+    def _is_current(self, name: str, settings: FeatureSettings | None) -> bool:
+        if settings and name in FEATURE_TABLES:
+            return self.outputs[name].notes() == settings.recipe()
+        return self.outputs[name].exists()

@@ -55,10 +55,10 @@ class FeatureTable:
         listed = F.array_contains(string_array(self.standardize), name)
         return summary.select("position", name.alias("feature"), listed.alias("standardized"), *summary.columns[1:])
 
-    def save(self, table: StoredTable) -> FeatureTable:
+    def save(self, table: StoredTable, notes: dict | None = None) -> FeatureTable:
         """Store the rows, with the names in the Parquet schema and the scaling list in a file beside them."""
         named = [F.col(column).alias(column, metadata={NAMES: names}) for column, names in self.blocks.items()]
-        stored = table.write(self.rows.select(self.key, *named), attachments={SCALING_LIST: self.standardize})
+        stored = table.write(self.rows.select(self.key, *named), notes, {SCALING_LIST: self.standardize})
         return replace(self, rows=stored)
 
     @classmethod

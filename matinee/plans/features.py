@@ -36,7 +36,7 @@ from matinee.sources.views import latest_films, movie_genre_lists, valid_ratings
 
 
 def movie_features_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings | None = None
 ) -> DataFrame:
     """Store the movie feature table with its scaling list, and return its features in wide types.
 
@@ -57,7 +57,7 @@ def movie_features_build(
 
 
 def user_features_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings | None = None
 ) -> DataFrame:
     """Store the user feature table with its scaling list, after the movie features that it is built from.
 
@@ -72,7 +72,7 @@ def feature_store_refresh(
     data_dir: str,
     output_dir: str | None = None,
     runs: tuple[str, ...] = ("movie_features", "ratings", "ratings"),
-    settings: FeatureSettings = FeatureSettings(),
+    settings: FeatureSettings | None = None,
 ) -> DataFrame:
     """Prepare all training inputs, and report what each run built or skipped and how many rows are stored.
 

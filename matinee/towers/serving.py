@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.features.inputs import ModelInputs, model_inputs
+from matinee.features.inputs import ModelInputs
 from matinee.features.store import FeatureStore
+from matinee.features.table import FeatureTable
 from matinee.functions.numbers import rank_key
 from matinee.functions.vectors import dot
 from matinee.runtime.arrays import from_matrix, to_matrix, with_computed
@@ -17,7 +19,7 @@ from matinee.runtime.tasks import concurrently
 from matinee.search.dense import largest_products
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
-from matinee.towers.network import TOWERS, TwoTowerModel, forward
+from matinee.towers.network import TwoTowerModel, forward
 
 
 def save_model(spark: SparkSession, model: TwoTowerModel, model_dir: str) -> None:
@@ -32,6 +34,17 @@ def load_model(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return TwoTowerModel.from_table(SourceTables(spark, data_dir)["tower_weights"])
 
 
+def embedded(model: TwoTowerModel, tower: str, rows: DataFrame, names: list[str]) -> DataFrame:
+    """Pass rows of ``entity_id`` and ``features`` through a tower. Features and weights are matched by ``names``."""
+    layers = model.for_inputs({**model.inputs, tower: names})[0].layers(tower)
+    return with_computed(
+        rows.selectExpr(f"entity_id AS {tower}_id", "features"),
+        lambda batch: [from_matrix(forward(layers, to_matrix(batch["features"]))[0].astype(np.float32))],
+        f"{tower}_embedding array<float>",
+        drop=("features",),
+    )
+
+
 @dataclass(frozen=True)
 class TowerEmbeddings:
     """Tables of ``user_id`` and ``user_embedding``, and of ``movie_id`` and ``movie_embedding``."""
@@ -43,31 +56,25 @@ class TowerEmbeddings:
     def prepared(
         cls, spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
     ) -> TowerEmbeddings:
-        """From the source tables, by way of the feature store in ``output_dir``."""
+        """From the source tables, by way of the feature store in ``output_dir``.
+
+        Embeddings are stored there once per model and features. They stay as they are when more ratings arrive.
+        """
         store, model = concurrently(
             spark,
             lambda: FeatureStore.prepared(spark, data_dir, output_dir, until="user_features"),
             lambda: load_model(spark, data_dir, model_dir),
         )
-        return cls.compute(model, model_inputs(store, SourceTables(spark, data_dir)["ratings"]), store.folder)
+        origin = hashlib.sha256(model.parameters.tobytes() + repr((model.inputs, store.recipe())).encode()).hexdigest()
 
-    @classmethod
-    def compute(cls, model: TwoTowerModel, inputs: dict[str, ModelInputs], folder: str) -> TowerEmbeddings:
-        """Embed both sides and store them in ``folder``. Features and weights are matched by name."""
-        spark = inputs["user"].rows.sparkSession
-        matched, _ = model.for_inputs({tower: inputs[tower].names for tower in TOWERS})
-
-        def store(tower: str) -> DataFrame:
-            layers = matched.layers(tower)
-            embedded = with_computed(
-                inputs[tower].rows.selectExpr(f"entity_id AS {tower}_id", "features"),
-                lambda batch: [from_matrix(forward(layers, to_matrix(batch["features"]))[0].astype(np.float32))],
-                f"{tower}_embedding array<float>",
-                drop=("features",),
-            )
-            return StoredTable(spark, f"{folder}/{tower}_embeddings").write(embedded)
+        def stored(tower: str, features: FeatureTable) -> DataFrame:
+            table = StoredTable(spark, f"{store.folder}/embeddings/{origin[:16]}/{tower}")
+            if table.exists():
+                return table.read()
+            inputs = ModelInputs.of(features, SourceTables(spark, data_dir)["ratings"])
+            return table.write(embedded(model, tower, inputs.rows, inputs.names))
 
-        return cls(*concurrently(spark, lambda: store("user"), lambda: store("movie")))
+        return cls(*concurrently(spark, lambda: stored("user", store.users()), lambda: stored("movie", store.movies())))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known``, ``movie_known`` and the unclipped ``score``, which is null unless both are known."""
@@ -87,3 +94,9 @@ class TowerEmbeddings:
         hits = largest_products(self.users, self.movies, k, seen.select("user_id", "movie_id"), recall)
         lists = hits.selectExpr("query_id AS user_id", "rank", "item_id AS movie_id", "score")
         return lists.withColumn("score", rank_key("score"))
+
+    def audiences(self, movies: DataFrame, k: int = 10) -> DataFrame:
+        """The ``k`` highest-scoring users for each row of a stored table of movie ids and embeddings."""
+        hits = largest_products(movies, self.users, k)
+        lists = hits.selectExpr("query_id AS movie_id", "rank", "item_id AS user_id", "score")
+        return lists.withColumn("score", rank_key("score"))

@@ -66,6 +66,9 @@ def test_options_reach_the_job_and_its_settings():
     arguments = cli.job_arguments(cli.jobs()["two_tower_tune"], cli.build_parser().parse_args(options.split()))
     assert arguments["settings"] == TrainSettings(layer_units=(8, 4), optimizer="SGD", batch_size=32)
     assert (arguments["n_trials"], arguments["pruning"], arguments["output_dir"]) == (3, False, None)
+    assert arguments["features"] is None
+    given = cli.build_parser().parse_args(["transformer_two_tower_train", "data"])
+    assert cli.job_arguments(cli.jobs()[given.job], given)["settings"].checks_per_epoch == 100
 
 
 def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):

@@ -4,12 +4,10 @@ import random
 
 import pytest
 
-from matinee.plans import streams, streams_sql
+from matinee.plans import streams, streams_sql, towers
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
-from matinee.streaming.ratings import monthly_errors
 from matinee.streaming.runner import drain
-from matinee.towers.serving import TowerEmbeddings
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
 
@@ -36,7 +34,7 @@ def deliver(folder, part: int, streamed: tuple[str, ...] = ("ratings", "tag_even
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_stream_survives_stops_before_and_after_its_last_write(spark, tmp_path, monkeypatch, job):
+def test_a_stream_survives_stops_before_and_after_its_last_write(spark, tmp_path, monkeypatch, set_shard_bytes, job):
     sql, last_table = JOBS[job]
     streamed = ("movie_meta",) if job is streams.stream_embedding_store else ("ratings", "tag_events")
     data_dir, output_dir, append = deliver(tmp_path, 0, streamed), tmp_path / "out", StoredTable.append
@@ -56,16 +54,17 @@ def test_a_stream_survives_stops_before_and_after_its_last_write(spark, tmp_path
             patch.setattr(StoredTable, "append", stop)
             job(spark, data_dir, output_dir, files_per_batch=1)
 
+    # The last batch looks up its keys as it would in a large store.
+    set_shard_bytes(100)
     assert_same_rows(job(spark, data_dir, output_dir, files_per_batch=1).toArrow(), run_sql(data_dir, sql), 1e-6)
     if job is streams.stream_ratings_ingest:
         assert StoredTable(spark, output_dir / "rating_events" / "quarantine").read().count() == 6
 
 
-def test_model_errors_add_up_over_runs(spark, odd_dir, tmp_path):
-    embeddings = TowerEmbeddings.prepared(spark, odd_dir)
+def test_model_errors_add_up_over_runs_with_embeddings_that_stay_as_stored(spark, odd_dir, tmp_path):
+    towers.tower_embeddings(spark, odd_dir, tmp_path / "out")
     for part in range(3):
-        arriving = SourceTables(spark, deliver(tmp_path, part)).stream("ratings")
-        errors = monthly_errors(arriving, embeddings, tmp_path / "out")
+        errors = streams.stream_two_tower_error(spark, deliver(tmp_path, part), tmp_path / "out")
     assert_same_rows(errors.toArrow(), run_sql(odd_dir, streams_sql.MONTHLY_ERRORS), 1e-5)
 
 
