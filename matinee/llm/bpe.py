@@ -26,15 +26,19 @@ LEAF_PIECES = 1 << 19
 LEAF_TOKENS = 1 << 18
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its token ``ids`` under a ``.tiktoken`` rank file. Null and empty texts have none.
 
-    There are no special tokens: their strings are ordinary text.
+    There are no special tokens: their strings are ordinary text. ``verify`` decodes the ids again, and raises unless
+    that gives the text.
     """
     ranks = broadcast_file(docs.sparkSession, ranks_path)
 
     def compute(column: pa.Array) -> list:
-        ids = _codec(ranks.value).encode(Spans.of(column))
+        codec, texts = _codec(ranks.value), Spans.of(column)
+        ids = codec.encode(texts)
+        if verify and not codec.decode(ids).equals(texts.to_arrow()):
+            raise ValueError("the ids of a text do not decode to that text")
         return [pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.data)]
 
     return annotate(spread(docs), compute, "ids array<int>")
