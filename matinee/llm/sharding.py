@@ -86,9 +86,9 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write the documents to a new Parquet folder, with a subfolder per shard whose rows are in slot order."""
+    """Write the documents to a new Parquet folder, with a subfolder per shard whose files are in slot order."""
     placed = join_notes(docs, assignment.select(*KEY, "shard", "slot"), "inner", distinct=True)
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _coordinate(value: Column, is_numeric: bool) -> Column:
