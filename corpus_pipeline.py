@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, its token ``ids`` and their number ``n_tokens``."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary_path(ENCODING_VOCABULARY))
+    """Each document's ``doc_id``, its token ``ids``, which are checked by decoding them, and ``n_tokens``."""
+    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary_path(ENCODING_VOCABULARY), verify=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -64,5 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with Workspace() as workspace:
         for _, stage in cleaning:
-            docs = workspace.table(stage(spark, docs, sf_dir))
+            # A stage's input is removed as soon as its result is written.
+            with workspace.pop_all():
+                docs = workspace.table(stage(spark, docs, sf_dir))
         return workspace.result(last(spark, docs, sf_dir))
