@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.runtime.arrays import small_table
@@ -17,7 +17,7 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> pa.Table:
     """At most ``max_rows`` rows, an equal share from each value of the string ``stratum``.
 
     Those with the least hash ``draw`` are taken, one per draw, so the sample does not depend on the order of the
-    rows. A threshold on the draw discards nearly all others before they are shuffled.
+    rows. A threshold on the draw lets only about a quarter more than that be shuffled and collected.
     """
     counts = collect_at_most(rows.groupBy("stratum").count(), min(MAX_STRATA, max_rows), "classes")
     quota = max_rows // max(1, len(counts))
@@ -28,6 +28,6 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> pa.Table:
         .where(F.col("draw") / 2.0**63 < F.col("share"))
         .dropDuplicates(["stratum", "draw"])
     )
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("stratum").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= quota).select(*rows.columns).toArrow()
-    return sample.sort_by([("draw", "ascending"), ("stratum", "ascending")])
+    sample = drawn.select(*rows.columns).toArrow().sort_by([("draw", "ascending"), ("stratum", "ascending")])
+    ranks = sample.select(["stratum"]).to_pandas().groupby("stratum").cumcount()
+    return sample.filter(ranks.to_numpy() < quota)
