@@ -1,12 +1,16 @@
 """Find the few fingerprints that occur more than once among very many that do not.
 
 A corpus has a fingerprint for every few words. As Spark rows they would outweigh the corpus, so they cross their one
-shuffle packed into byte strings, and only those that collide become rows.
+shuffle packed into byte strings, and only those that collide become rows. Keys are hashed into *buckets* that are
+small enough to sort in memory, and a task works through its buckets one at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee.llm.spans import Spans, mix, run_starts
-from matinee.runtime.blocks import BLOCK_SCHEMA, Batches, map_blocks
+from matinee.runtime.blocks import Batches, map_blocks
 from matinee.runtime.tasks import shard_bytes, task_count
 
 CROWD = 8
+BUCKETS_PER_SHARD = 16
 ROWS_PER_BATCH = 100_000
 
 
@@ -32,30 +37,33 @@ def colliding(
 ) -> DataFrame:
     """Of the records that ``emit`` yields as columns of ``schema``, those whose ``key`` another record has too.
 
-    A key that a task sees ``CROWD`` times is known to collide. One record tells the key's block so, and the others
-    are dealt evenly over all blocks, so a hot key overloads no task.
+    A key that a task sees ``CROWD`` times is known to collide. One record tells the key's bucket so, and the others
+    are dealt evenly over all buckets, so a hot key overloads no task.
 
     ``any_of`` names a boolean column. Keys for which it is never true may then be left out.
     """
     spark, arrow_schema = df.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
     layout = np.dtype([*[(field.name, field.type.to_pandas_dtype()) for field in arrow_schema], ("crowded", bool)])
-    block_bytes = max(1, shard_bytes(spark) // 8)
-    n_blocks = task_count(spark, expected_records * layout.itemsize, block_bytes)
+    bucket_bytes = math.ceil(shard_bytes(spark) / BUCKETS_PER_SHARD)
+    n_needed = task_count(spark, expected_records * layout.itemsize, bucket_bytes)
+    n_tasks = max(task_count(spark, n_needed, BUCKETS_PER_SHARD), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_tasks, n_needed)
+    n_buckets = n_tasks * math.ceil(n_needed / n_tasks)
 
     def deal(batches: Batches) -> Batches:
         emitted = (columns for batch in batches if batch.num_rows for columns in emit(batch))
-        for records in _gathered(emitted, layout, block_bytes):
-            yield _dealt(records, n_blocks)
+        for records in _gathered(emitted, layout, bucket_bytes):
+            yield _dealt(records, n_buckets)
 
     def sift(_: int, batches: Batches) -> Batches:
-        records = np.concatenate([Spans.of(batch["payload"]).data for batch in batches]).view(layout)
-        kept = records[_collides(records, any_of)]
-        columns = [np.ascontiguousarray(kept[name]) for name in arrow_schema.names]
-        yield from pa.table(columns, schema=arrow_schema).to_batches(ROWS_PER_BATCH)
+        for records in _by_bucket(batches, layout):
+            kept = records[_collides(records, any_of)]
+            columns = [np.ascontiguousarray(kept[name]) for name in arrow_schema.names]
+            yield from pa.table(columns, schema=arrow_schema).to_batches(ROWS_PER_BATCH)
 
     # Where a record goes depends on those around it, so a task that is run again must see its rows in the same order.
-    ordered = df.sortWithinPartitions(F.xxhash64(*df.columns))
-    return map_blocks(ordered.mapInArrow(deal, BLOCK_SCHEMA), n_blocks, sift, schema)
+    dealt = df.sortWithinPartitions(F.xxhash64(*df.columns)).mapInArrow(deal, "bucket int, payload binary")
+    return map_blocks(dealt.withColumn("block", F.col("bucket") % n_tasks), n_tasks, sift, schema, order="bucket")
 
 
 def _gathered(emitted: Iterable[list[np.ndarray]], layout: np.dtype, n_bytes: int) -> Iterator[np.ndarray]:
@@ -73,21 +81,33 @@ def _gathered(emitted: Iterable[list[np.ndarray]], layout: np.dtype, n_bytes: in
         yield np.frombuffer(held, layout)
 
 
-def _dealt(records: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+def _dealt(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     order, firsts, sizes = _grouped(records)
     records["crowded"][order] = np.repeat(sizes >= CROWD, sizes)
     salts = np.arange(len(records)) * records["crowded"]
     salts[np.minimum.reduceat(order, firsts)] = 0
-    blocks = (mix(records["key"] + salts) % n_blocks).astype(np.min_scalar_type(n_blocks))
+    buckets = (mix(records["key"] + salts) % n_buckets).astype(np.min_scalar_type(n_buckets))
     # A stable order keeps the records of one document together, where they compress well.
-    by_block = np.argsort(blocks, kind="stable")
-    starts = run_starts(blocks[by_block])
-    payloads = Spans.between(records.take(by_block).view(np.uint8), np.append(starts, len(records)) * records.itemsize)
+    order = np.argsort(buckets, kind="stable")
+    starts = run_starts(buckets[order])
+    payloads = Spans.between(records.take(order).view(np.uint8), np.append(starts, len(records)) * records.itemsize)
     return pa.record_batch(
-        {"block": blocks[by_block[starts]].astype(np.int32), "payload": payloads.to_arrow().cast(pa.binary())}
+        {"bucket": buckets[order[starts]].astype(np.int32), "payload": payloads.to_arrow().cast(pa.binary())}
     )
 
 
+def _by_bucket(batches: Batches, layout: np.dtype) -> Iterator[np.ndarray]:
+    """All records of each bucket, from rows in the order of their buckets."""
+
+    def parts(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
+        buckets, payloads = batch["bucket"].to_numpy(), Spans.of(batch["payload"])
+        starts = run_starts(buckets)
+        return zip(buckets[starts], np.split(payloads.data, payloads.starts[starts[1:]]))
+
+    for _, own in groupby((part for batch in batches for part in parts(batch)), itemgetter(0)):
+        yield np.concatenate([data for _, data in own]).view(layout)
+
+
 def _collides(records: np.ndarray, any_of: str | None) -> np.ndarray:
     order, firsts, sizes = _grouped(records)
     wanted = sizes > 1

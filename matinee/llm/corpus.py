@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -17,7 +17,8 @@ from matinee.runtime.arrays import map_batches
 
 KEY = ["doc", "version"]
 STRING_COLUMNS = {"text", "lang", "source", "url", "html"}
-SLICE_BYTES = 2 << 20
+# Working arrays take up to fifty times the size of a slice.
+SLICE_BYTES = 1 << 20
 SMALL_TABLE_BYTES = 32 << 20
 LAST_ID = 2**63 - 1
 
@@ -60,13 +61,7 @@ def map_texts(df: DataFrame, compute: Callable[[pa.RecordBatch], list], schema:
     return map_batches(df, lambda batch: (as_batch(compute(part), arrow_schema) for part in text_slices(batch)), schema)
 
 
-def annotate(
-    docs: DataFrame,
-    compute: Callable[..., list],
-    added: str,
-    reads: tuple[str, ...] = ("text",),
-    max_bytes: int = SLICE_BYTES,
-) -> DataFrame:
+def annotate(docs: DataFrame, compute: Callable[..., list], added: str, reads: Sequence[str] = ("text",)) -> DataFrame:
     """Replace the columns ``reads`` by the columns ``added``, which ``compute`` makes from slices of them.
 
     The first of ``reads`` is the text by whose size the rows are sliced. All other columns pass through.
@@ -80,7 +75,7 @@ def annotate(
     arrow_schema, n_kept = to_arrow_schema(schema), len(kept)
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batch, names[n_kept], max_bytes):
+        for part in text_slices(batch, names[n_kept]):
             yield as_batch([*part.columns[:n_kept], *compute(*part.columns[n_kept:])], arrow_schema)
 
     inputs = docs.select(*[quoted(field.name) for field in kept], *map(quoted, reads)).toDF(*names)

@@ -38,7 +38,6 @@ from matinee.llm.text_counts import SYMBOL, byte_histograms, line_counts, repeat
 from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, broadcast_file, parse_ranks
 from matinee.runtime.scratch import materialize
 
-SLICE_BYTES = 4 << 20
 REPEAT_WIDTH = 5
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -93,7 +92,7 @@ def apply_quality_rules(
         return _measure(column, [_tokenizer(content.value, is_pieces) for content, is_pieces in files])
 
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    measured = annotate(spread(texts), compute, _MEASURED_SCHEMA, max_bytes=SLICE_BYTES)
+    measured = annotate(spread(texts), compute, _MEASURED_SCHEMA)
     measured = materialize(measured.withColumn("base_failed", F.expr(failed)))
     judged = measured.join(materialize(_quartiles(measured, len(files), rules)), ["lang", "script"], "left")
     fits = F.array_min(F.zip_with("fertility", "quartiles", lambda own, usual: _in_bands(own, usual, rules)))

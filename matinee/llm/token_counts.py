@@ -20,8 +20,6 @@ from matinee.llm.spans import Spans, list_sums, python_strings
 from matinee.llm.transducers import WORD_PATTERN, TokenCounter, piece_starts
 from matinee.llm.vocabularies import broadcast_file
 
-SLICE_BYTES = 4 << 20
-
 # The steps before BPE that the transducers stand for.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -57,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def compute(column: pa.Array) -> list:
         return [Spans.of(column).lengths, _compiled(content.value).count(column)]
 
-    return annotate(spread(docs), compute, "n_bytes bigint, n_tokens bigint", max_bytes=SLICE_BYTES)
+    return annotate(spread(docs), compute, "n_bytes bigint, n_tokens bigint")
 
 
 class CompiledTokenizer:

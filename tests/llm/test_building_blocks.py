@@ -45,7 +45,7 @@ def test_collisions_are_complete_and_even_despite_a_hot_key_and_a_failed_task(sp
             raise OSError("a task that fails once, on purpose")
         yield [batch["key"].to_numpy(), batch["id"].to_numpy()]
 
-    set_shard_bytes(200_000)
+    set_shard_bytes(40_000)
     rows = spark.range(0, 30_000, 1, 4).selectExpr("id", "if(id % 3 = 0, -1, id % 28000) AS key")
     found = colliding(rows, emit, "key bigint, id bigint", 30_000).select("id", F.spark_partition_id()).collect()
     keys = dict(rows.collect())
