@@ -2,7 +2,7 @@
 
 A vocabulary learned on clean prose cuts such prose into long, varied tokens. It shreds noise into short ones, falls
 back to raw bytes on broken or exotic characters, and finds little variety in templates. What is normal depends on
-the language and the script, so each has its own bands, set by its quartiles in the corpus.
+language, script and length, so the bands for a text are set by the quartiles of its peers in the corpus.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, broadcast_file, parse_r
 from matinee.runtime.scratch import materialize
 
 REPEAT_WIDTH = 5
+PEERS = ["lang", "script", "length_class"]
+# Entropy varies with the length of a text, though little beyond 256 words.
+_LENGTH_CLASS = "int(log2(least(n_words + 1, 256)))"
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED_SCHEMA = (
@@ -62,7 +65,7 @@ class QualityRules:
     least_fallback_rise: float = 0.1
     least_entropy_drop: float = 0.07
     short_words: int = 30
-    # A language with fewer different texts in a script is held against the whole script.
+    # A language with fewer different texts of a script and length is held against the whole script.
     min_peers: int = 20
 
 
@@ -93,8 +96,8 @@ def apply_quality_rules(
 
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = annotate(spread(texts), compute, _MEASURED_SCHEMA)
-    measured = materialize(measured.withColumn("base_failed", F.expr(failed)))
-    judged = measured.join(materialize(_quartiles(measured, len(files), rules)), ["lang", "script"], "left")
+    measured = materialize(measured.withColumns({"base_failed": F.expr(failed), "length_class": F.expr(_LENGTH_CLASS)}))
+    judged = measured.join(materialize(_quartiles(measured, len(files), rules)), PEERS, "left")
     fits = F.array_min(F.zip_with("fertility", "quartiles", lambda own, usual: _in_bands(own, usual, rules)))
     kept = ~F.col("base_failed") & fits
     return judged.select(*KEY, "doc_id", *_COUNTS, "base_failed", kept.alias("kept"), "script", "fertility")
@@ -107,17 +110,17 @@ def drop_low_quality(docs: DataFrame, vocabularies: Sequence[str], rules: Qualit
 
 
 def _quartiles(measured: DataFrame, n_vocabularies: int, rules: QualityRules) -> DataFrame:
-    """The ``quartiles`` for each language and script. Rounding makes each a histogram of bounded size."""
+    """The ``quartiles`` for each group of ``PEERS``. Rounding makes each a histogram of bounded size."""
 
     def of(number: int, name: str) -> Column:
         return F.expr(f"percentile(round(fertility[{number}].{name}, 3), array(0.25, 0.5, 0.75)) AS {name}")
 
     quartiles = F.array([F.struct([of(number, name) for name in MEASURES]) for number in range(n_vocabularies)])
     # Copies count once, so that no group of them can move a band.
-    sound = measured.where("NOT base_failed").select("lang", "script", "word_chars", "fertility").distinct()
-    by_language = sound.groupBy("lang", "script").agg(quartiles.alias("own"), F.count("*").alias("n_peers"))
-    both = by_language.join(sound.groupBy("script").agg(quartiles.alias("of_script")), "script")
-    return both.selectExpr("lang", "script", f"if(n_peers >= {rules.min_peers}, own, of_script) AS quartiles")
+    sound = measured.where("NOT base_failed").select(*PEERS, "word_chars", "fertility").distinct()
+    by_language = sound.groupBy(*PEERS).agg(quartiles.alias("own"), F.count("*").alias("n_peers"))
+    both = by_language.join(sound.groupBy(*PEERS[1:]).agg(quartiles.alias("of_script")), PEERS[1:])
+    return both.selectExpr(*PEERS, f"if(n_peers >= {rules.min_peers}, own, of_script) AS quartiles")
 
 
 def _in_bands(own: Column, quartiles: Column, rules: QualityRules) -> Column:
@@ -162,7 +165,9 @@ def _piece_tokenizer(content: bytes) -> _Tokenizer:
 
 def _rank_tokenizer(content: bytes) -> _Tokenizer:
     ranks = parse_ranks(content)
-    encoding = Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Words need no look-ahead for white space, and without it no run of any length overflows the library's stack.
+    pattern = BYTE_LEVEL_PATTERN.replace(r"\s+(?!\S)|", "")
+    encoding = Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     sizes, is_fallback = np.zeros(encoding.n_vocab, np.int64), np.zeros(encoding.n_vocab, bool)
     for token, rank in ranks.items():
         sizes[rank], is_fallback[rank] = len(token), "\N{REPLACEMENT CHARACTER}" in token.decode(errors="replace")

@@ -55,7 +55,7 @@ def test_measures_match_the_libraries(spark, vocabularies):
 
 def test_each_language_has_its_own_bands_which_copies_cannot_move(spark, vocabularies):
     random = Random(1)
-    clean = [(prose(random, random.randint(30, 400), lang), lang) for lang in SYLLABLES for _ in range(60)]
+    clean = [(prose(random, random.randint(30, 400), lang), lang) for lang in SYLLABLES for _ in range(150)]
     # Made-up noise: encoded bytes, words with broken characters, and hardly any variety.
     noise = [
         " ".join(base64.b64encode(random.randbytes(9)).decode() for _ in range(200)),
@@ -65,3 +65,13 @@ def test_each_language_has_its_own_bands_which_copies_cannot_move(spark, vocabul
     rows = [(number, *row) for number, row in enumerate([*clean, *[(text, "aa") for text in noise] * 40])]
     kept = drop_low_quality(small_table(spark, rows, "doc_id bigint, text string, lang string"), vocabularies)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
+def test_a_long_text_among_short_ones_stays(spark, vocabularies):
+    random = Random(2)
+    docs = documents(spark, [*[prose(random, 12) for _ in range(100)], prose(random, 300)])
+    assert drop_low_quality(docs, vocabularies).where("doc_id = 100").count() == 1
+
+
+def test_a_word_of_over_a_million_characters_is_measured(spark, vocabularies):
+    assert apply_quality_rules(documents(spark, ["\xa0" * 1_200_000]), vocabularies).first().word_chars == 1_200_000
