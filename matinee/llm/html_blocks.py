@@ -131,6 +131,8 @@ class _Page:
         is_unseen, claimed = _traits(tag, attributes)
         if tag not in INLINE_TAGS and not is_unseen and not self._open[-1].is_unseen:
             self.end_block()
+            if self._open[-1].block_tag == "p" and tag not in VOID_TAGS:
+                self.close("p")
         if tag in SELF_ENDING_TAGS and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self.close(tag)
         if tag in VOID_TAGS or attributes.endswith("/") and tag != "a":
