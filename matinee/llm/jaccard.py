@@ -75,11 +75,14 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 def _link(lists: DataFrame, nodes: DataFrame, bands: Bands, workspace: Workspace) -> DataFrame:
     """The components, found without comparing sets that are already known to be connected.
 
-    Every probe first meets only the most central set of its list, which joins up a group of near copies in linear
-    work. The other sets of a list follow in growing waves, for as long as the list spans several components.
+    Every set first meets only the most central one on the lists that it probes, which joins up a group of near copies
+    in linear work. The other sets of a list follow in growing waves, while it spans several components.
     """
-    pivots = lists.where("NOT is_probe").groupBy("list").agg(F.max_by("node", "centrality").alias("pivot"))
-    pairs = lists.where("is_probe").join(pivots.hint("rebalance"), "list").select("node", "pivot")
+    pivots = lists.where("NOT is_probe").groupBy("list").agg(
+        F.max_by("node", "centrality").alias("pivot"), F.max("centrality").alias("appeal")
+    )
+    offered = lists.where("is_probe").join(pivots.hint("rebalance"), "list").where("node != pivot")
+    pairs = offered.groupBy("node").agg(F.max_by("pivot", "appeal").alias("pivot"))
     components = connected_components(_verified(pairs, nodes, bands), workspace)
     quota = WAVE_GROWTH
     while True:
