@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from matinee.llm.spans import Spans, mix, run_starts
 from matinee.runtime.blocks import Batches, map_blocks
+from matinee.runtime.session import ship_package
 from matinee.runtime.tasks import shard_bytes, task_count
 
 CROWD = 8
@@ -61,6 +62,7 @@ def colliding(
             columns = [np.ascontiguousarray(kept[name]) for name in arrow_schema.names]
             yield from pa.table(columns, schema=arrow_schema).to_batches(ROWS_PER_BATCH)
 
+    ship_package(spark)
     # Where a record goes depends on those around it, so a task that is run again must see its rows in the same order.
     dealt = df.sortWithinPartitions(F.xxhash64(*df.columns)).mapInArrow(deal, "bucket int, payload binary")
     return map_blocks(dealt.withColumn("block", F.col("bucket") % n_tasks), n_tasks, sift, schema, order="bucket")
