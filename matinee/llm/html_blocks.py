@@ -22,6 +22,7 @@ UNSEEN_TAGS = frozenset("template svg select button object canvas audio video da
 SELF_ENDING_TAGS = frozenset("p li dt dd td th tr a".split())
 # Elements whose blocks count as siblings of those around them.
 LIST_TAGS = frozenset("ul ol dl blockquote figure hgroup header".split())
+PAGE_TAGS = frozenset(["", "html", "body"])
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p blockquote pre".split())
 ITEM_TAGS = frozenset("li dt dd td th figcaption caption".split())
@@ -48,9 +49,13 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# About a word in scripts without spaces: two kana or Han characters, or four of Thai, Lao, Myanmar or Khmer.
+_UNSPACED_WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]{2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4}")
 
 # Where a block lies, by what the page calls its parts. UNMARKED is for pages that call nothing their main content.
 MARGIN, BESIDE_MAIN, UNMARKED, MAIN, ARTICLE = range(5)
+# What a header claims to be. That of an article holds its headline; that of the page is a margin.
+HEADER = -1
 
 
 class Block(NamedTuple):
@@ -62,7 +67,7 @@ class Block(NamedTuple):
     is_heading: bool
     is_prose: bool
     is_item: bool
-    region: int
+    region: int = UNMARKED
     group_share: float = 0.0
 
 
@@ -73,7 +78,10 @@ BLOCK_TYPE = (
 
 
 class _Element(NamedTuple):
-    """An open element. Its own text belongs to ``group``, and the blocks within it to ``inner_group``."""
+    """An open element. Its own text belongs to ``group``, and the blocks within it to ``inner_group``.
+
+    An *inset* is an article within a margin or another article. Insets are numbered from 1.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -82,6 +90,8 @@ class _Element(NamedTuple):
     region: int = UNMARKED
     group: int = 0
     inner_group: int = 0
+    inset: int = 0
+    blocks_before: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -110,8 +120,10 @@ class _Page:
     """The open elements, the finished blocks and the text of the current one."""
 
     def __init__(self):
-        self._blocks: list[tuple[Block, int]] = []
-        self._groups = count(1)
+        self._blocks: list[Block] = []
+        self._homes: list[_Element] = []
+        self._group_of: list[int] = []
+        self._numbers = count(1)
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[tuple[str, _Element]] = []
         self._after_break = False
@@ -139,6 +151,8 @@ class _Page:
             return
         parent, is_inline = self._open[-1], tag in INLINE_TAGS
         continues_group = is_inline or tag in LIST_TAGS or tag == "section" and parent.region >= MAIN
+        is_nested = tag == "article" and self._open_tags[tag] > 0
+        begins_inset = claimed == ARTICLE and (parent.region == MARGIN or is_nested)
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
@@ -146,9 +160,11 @@ class _Page:
                 parent.block_tag if is_inline else tag,
                 parent.is_unseen or is_unseen,
                 parent.in_link or tag == "a" and "href" in attributes.lower(),
-                _region(tag, claimed, parent.region),
+                _region(tag, claimed, parent),
                 parent.group if is_inline else parent.inner_group,
-                parent.inner_group if continues_group else next(self._groups),
+                parent.inner_group if continues_group else next(self._numbers),
+                next(self._numbers) if begins_inset else parent.inset,
+                len(self._blocks),
             )
         )
 
@@ -157,7 +173,11 @@ class _Page:
             self.end_block()
         n_open = self._open_tags[tag]
         while n_open and self._open_tags[tag] == n_open:
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            # A box around a single block does not part it from its siblings, unless it is a part of the page itself.
+            if len(self._blocks) == closed.blocks_before + 1 and self._open[-1].tag not in PAGE_TAGS:
+                self._group_of[-1] = self._open[-1].inner_group
 
     def end_block(self) -> None:
         parts, self._parts, self._after_break = self._parts, [], False
@@ -166,31 +186,58 @@ class _Page:
             linked = sum(size for size, (_, element) in zip(sizes, parts) if element.in_link)
             home = parts[sizes.index(max(sizes))][1]
             kinds = (home.block_tag in tags for tags in (HEADING_TAGS, PROSE_TAGS, ITEM_TAGS))
-            block = Block(" ".join(words), len(words), linked / sum(sizes), *kinds, home.region)
-            self._blocks.append((block, home.group))
+            text = " ".join(words)
+            self._blocks.append(Block(text, len(words) + _unspaced_words(text), linked / sum(sizes), *kinds))
+            self._homes.append(home)
+            self._group_of.append(home.group)
 
     def blocks(self) -> list[Block]:
         """The finished blocks, with the features that depend on the whole page."""
-        unmarked = BESIDE_MAIN if any(block.region >= MAIN for block, _ in self._blocks) else UNMARKED
-        group_words = Counter()
-        for block, group in self._blocks:
-            if block.region > MARGIN:
-                group_words[group] += block.words * (1 - block.link_density)
+        unlinked = [block.words * (1 - block.link_density) for block in self._blocks]
+        regions, group_words = _settled_regions(self._homes, unlinked), Counter()
+        for region, group, words in zip(regions, self._group_of, unlinked):
+            if region > MARGIN:
+                group_words[group] += words
         largest = max([1, *group_words.values()])
         return [
-            Block(*block[:-2], unmarked if block.region == UNMARKED else block.region, group_words[group] / largest)
-            for block, group in self._blocks
+            Block(*block[:-2], region, group_words[group] / largest)
+            for block, region, group in zip(self._blocks, regions, self._group_of)
         ]
 
 
-def _region(tag: str, claimed: int, around: int) -> int:
-    # The header of an article holds its headline; it is the header of the page that is no part of the text.
-    if claimed == UNMARKED or tag == "header" and around == ARTICLE:
+def _unspaced_words(text: str) -> int:
+    return 0 if text.isascii() else len(_UNSPACED_WORD.findall(text))
+
+
+def _settled_regions(homes: list[_Element], unlinked: list[float]) -> list[int]:
+    """The region of each block, from the element that holds it and its unlinked words, once the page is known.
+
+    Insets are comments and teasers, but for one that has a headline and outweighs the text outside the margins: then
+    what lies around it is only a frame. Likewise a form with a headline frames a page that marks no main content.
+    """
+    inset_words = Counter()
+    for home, words in zip(homes, unlinked):
+        if home.region > MARGIN:
+            inset_words[home.inset] += words
+    headlines = [home for home in homes if home.block_tag == "h1"]
+    story = max([0, *[home.inset for home in headlines]], key=lambda inset: inset_words[inset])
+    regions = [home.region if home.inset in (0, story) else MARGIN for home in homes]
+    if max(regions, default=MARGIN) >= MAIN:
+        return [BESIDE_MAIN if region == UNMARKED else region for region in regions]
+    if any(home.region == BESIDE_MAIN for home in headlines):
+        return [UNMARKED if region == BESIDE_MAIN else region for region in regions]
+    return regions
+
+
+def _region(tag: str, claimed: int, parent: _Element) -> int:
+    around = parent.region
+    if claimed == UNMARKED or parent.block_tag in HEADING_TAGS and tag in INLINE_TAGS:
         return around
-    # An article within the margins is a comment or a teaser.
-    if around == MARGIN and tag != "main":
+    if claimed == HEADER:
+        return ARTICLE if around == ARTICLE else MARGIN
+    if claimed == MAIN and around == MARGIN and tag != "main":
         return MARGIN
-    return max(claimed, around) if claimed >= MAIN else claimed
+    return max(claimed, around) if claimed >= MAIN else min(claimed, around)
 
 
 @lru_cache(maxsize=1024)
@@ -200,12 +247,13 @@ def _traits(tag: str, attributes: str) -> tuple[bool, int]:
     is_unseen = tag in UNSEEN_TAGS or "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     if tag in ("html", "body", "main"):
         return is_unseen, MAIN if tag == "main" else UNMARKED
-    # A name such as has-sidebar tells what lies beside the element, not what it is.
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    # The id of a heading only repeats its words, and a name such as has-sidebar tells what lies beside an element.
+    keys = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = [name for key in keys for name in values.get(key, "").split()]
     names = [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    if tag in MARGIN_TAGS or words & MARGIN_WORDS:
-        return is_unseen, MARGIN
+    if margin_names := {tag} & MARGIN_TAGS | words & MARGIN_WORDS:
+        return is_unseen, HEADER if margin_names == {"header"} else MARGIN
     # A form is no text either, but some sites wrap the whole page in one.
     if tag == "form":
         return is_unseen, BESIDE_MAIN

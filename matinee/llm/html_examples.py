@@ -64,9 +64,9 @@ class _PageWriter:
         return self._wrapped("main", "".join(parts), self._style == "wrapped"), "\n".join(self._main_lines)
 
     def _story(self) -> str:
-        headline = self._block("h1", 1, 12, is_main=True) if self._random.random() < 0.85 else ""
+        headline = self._block("h1", 1, 12, is_main=True) if self._random.random() < 0.75 else ""
         frame = self._any("{}", "{}", "<section>{}</section>") if self._marks_story else "{}"
-        sections = [frame.format(self._section()) for _ in range(self._any(0, 1, 2, 4, 6, 9))]
+        sections = [frame.format(self._section()) for _ in range(self._any(0, 0, 1, 2, 4, 6, 9))]
         body = "".join(sections) + self._block("p", 1, 40, is_main=True)
         return headline + self._any("{}", "{}", "<div>{}</div>").format(body)
 
@@ -74,7 +74,7 @@ class _PageWriter:
         heading = self._block("h2", 1, 8, is_main=True) if self._random.random() < 0.15 else ""
         tag = self._any("p", "p", "p", "p", "blockquote", "div")
         paragraph = self._block(tag, 18, 90, is_main=True, link_words=self._any(0, 0, 1, 4, 9))
-        return heading + paragraph + self._any(self._short_lines, self._list, self._insert, str, str)()
+        return heading + paragraph + self._any(self._short_lines, self._list, self._table, self._insert, str, str)()
 
     def _short_lines(self) -> str:
         links = [self._any(0, 0, 0, 1, 2) for _ in range(self._random.randint(1, 4))]
@@ -83,6 +83,12 @@ class _PageWriter:
     def _list(self) -> str:
         return f"<ul>{''.join(self._block('li', 1, 14, is_main=True) for _ in range(self._any(2, 3, 4)))}</ul>"
 
+    def _table(self) -> str:
+        """Only where the story is marked, since nothing else tells a table of data from one that lays out the page."""
+        n_rows = self._any(1, 2) * self._marks_story
+        rows = ("".join(self._block("td", 1, 12, is_main=True) for _ in range(2)) for _ in range(n_rows))
+        return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+
     def _insert(self) -> str:
         advert = f"<div class=advert>{'other ' * self._random.randint(1, 25)}</div>"
         links = self._any("{}", "<div>{}</div>").format(self._links(1, 4, 6))

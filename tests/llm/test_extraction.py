@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -13,6 +14,8 @@ from matinee.llm.extraction import extract_main_text, fit_block_tree
 from matinee.llm.html_blocks import text_blocks
 from matinee.llm.html_examples import example_pages
 from matinee.runtime.arrays import small_table
+from tests.llm.layouts import LAYOUTS, filled
+from tests.llm.made_up import prose
 
 LONG = "The lantern swung over the harbor while the ferry crossed the bay and nobody on board noticed the comet above"
 MENU = "<a href=/a>Home</a> | <a href=/b>News</a> | <a href=/c>About us</a>"
@@ -71,6 +74,20 @@ def test_only_the_article_is_kept_in_every_style_of_page(spark):
     assert [row.text for row in sorted(extract_main_text(pages).collect())] == list(PAGES.values())
 
 
+def han_prose(random: Random, n_words: int) -> str:
+    return "".join(chr(random.randint(0x4E00, 0x9000)) for _ in range(2 * n_words))
+
+
+@pytest.mark.parametrize("write", [prose, han_prose])
+def test_articles_are_found_in_layouts_that_the_tree_was_not_fitted_on(spark, write):
+    rows = [(name, *filled(layout, Random(seed), write)) for name, layout in LAYOUTS.items() for seed in range(20)]
+    found = extract_main_text(small_table(spark, rows, "layout string, html string, article string")).collect()
+    for name in LAYOUTS:
+        pages = [(set(row.text.splitlines()), set(row.article.splitlines())) for row in found if row.layout == name]
+        n_wrong = sum(len(kept ^ wanted) for kept, wanted in pages)
+        assert n_wrong <= 0.05 * sum(len(wanted) for _, wanted in pages), name
+
+
 def test_the_tree_holds_on_pages_that_it_has_not_seen(spark):
     pages = example_pages(spark)
     tree = fit_block_tree(pages.where("crc32(html) % 3 > 0"))
