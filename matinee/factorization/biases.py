@@ -2,7 +2,8 @@
 
 Starting from 0, each pass sets every movie's bias to its mean residual, shrunk by ``1 + regularization``, and then
 every user's likewise. While the movie biases fit in a broadcast, users are packed into blocks once and a pass needs
-no shuffle. Otherwise each half of a pass is a join and an aggregation.
+no shuffle. Otherwise the pairs are partitioned once by user and once by movie, and only biases and their partial sums
+move in each half of a pass.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.factorization.model import RatingModel
@@ -29,6 +31,8 @@ BIAS_SCHEMA = "model int, side string, entity_id bigint, n_ratings bigint, bias
 PAIRS_PER_BLOCK = 2_000_000
 MIN_PAIRS_PER_BLOCK = 100_000
 BYTES_PER_MOVIE = 64
+RATINGS_PER_PART = 100_000
+PARTNER = ["model", "partner_id", "part"]
 
 
 def fit_biases(pairs: RatedPairs, passes: int = 20, regularization: float = 0.02) -> RatingModel:
@@ -122,21 +126,49 @@ def _fit_in_blocks(pairs: RatedPairs, movie_rows: pa.Table, passes: int, shrinka
 
 
 def _fit_by_joins(pairs: RatedPairs, passes: int, shrinkage: float) -> DataFrame:
-    rows = pairs.by_model()
-
-    def fit_side(side: str, partners: DataFrame | None) -> DataFrame:
-        other_id, known = f"{OTHER_SIDE[side]}_id", rows.withColumn("bias", F.lit(0.0))
-        if partners is not None:
-            known = rows.join(partners.selectExpr("model", f"entity_id AS {other_id}", "bias"), ["model", other_id])
-        entities = known.groupBy("model", F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id"))
-        bias = F.expr(f"sum(excess - n * bias) / ({shrinkage}D * sum(n)) AS bias")
-        return entities.agg(F.expr("sum(n) AS n_ratings"), bias)
-
-    # Each step's table is removed as soon as the next one is written.
-    with ExitStack() as held:
+    with _by_partner(pairs, "user") as for_users, _by_partner(pairs, "movie") as for_movies, ExitStack() as held:
         latest = None
-        for side in ("movie", "user") * (passes - 1):
+        for rows in (for_movies, for_users) * (passes - 1):
+            # Each step's table is removed as soon as the next one is written.
             with held.pop_all():
-                latest = held.enter_context(temporary_table(fit_side(side, latest)))
-        movies = materialize(fit_side("movie", latest))
-    return materialize(fit_side("user", movies)).unionByName(movies)
+                latest = held.enter_context(temporary_table(_fit_side(rows, latest, shrinkage)))
+        movies = materialize(_fit_side(for_movies, latest, shrinkage))
+        users = materialize(_fit_side(for_users, movies, shrinkage))
+    both = users.withColumn("side", F.lit("user")).union(movies.withColumn("side", F.lit("movie")))
+    return both.select("model", "side", "entity_id", "n_ratings", "bias")
+
+
+@contextmanager
+def _by_partner(pairs: RatedPairs, side: str) -> Iterator[DataFrame]:
+    """The pairs of each ``entity_id`` of one side, partitioned and sorted by ``PARTNER``. A hot partner has many parts.
+
+    They are kept on the executors' disks, since a written table would forget its partitioning. A lost partition is
+    made again from the written pairs.
+    """
+    rows = pairs.by_model().withColumnsRenamed({f"{side}_id": "entity_id", f"{OTHER_SIDE[side]}_id": "partner_id"})
+    partners = rows.groupBy("model", "partner_id").agg(F.expr("sum(n) AS n_ratings"))
+    hot = materialize(partners.where(_n_parts() > 1))
+    part = F.coalesce(F.pmod(F.xxhash64("entity_id"), _n_parts()), F.lit(0)).alias("part")
+    parted = rows.join(hot, ["model", "partner_id"], "left").select(*rows.columns, part)
+    n_tasks = task_count(rows.sparkSession, pairs.n_pairs * pairs.n_models, PAIRS_PER_BLOCK)
+    kept = parted.repartition(n_tasks, *PARTNER).sortWithinPartitions(*PARTNER).persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner learns the partitioning only once the rows are there.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _fit_side(rows: DataFrame, partners: DataFrame | None, shrinkage: float) -> DataFrame:
+    """The biases of one side, given those of the other; without any, these count as 0."""
+    known = rows.withColumn("bias", F.lit(0.0))
+    if partners is not None:
+        parts = F.explode(F.sequence(F.lit(0), _n_parts() - 1))
+        known = rows.join(partners.select("model", "entity_id", parts, "bias").toDF(*PARTNER, "bias"), PARTNER)
+    bias = F.expr(f"sum(excess - n * bias) / ({shrinkage}D * sum(n)) AS bias")
+    return known.groupBy("model", "entity_id").agg(F.expr("sum(n) AS n_ratings"), bias)
+
+
+def _n_parts() -> Column:
+    return F.ceil(F.col("n_ratings") / RATINGS_PER_PART)
