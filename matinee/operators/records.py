@@ -1,48 +1,146 @@
-"""Which values of a sequence set a record, when each must beat the last record by a margin."""
+"""Which values of a sequence set a record, when each must beat the last record by a margin.
+
+No window can state this, since a row depends on the outcome of those before it. But every row *would* be beaten first
+by one particular later row, and the records are the chain of such links from the first row.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from matinee.operators.ordering import SEGMENT, OrderedGroups
+from matinee.runtime.arrays import small_table, with_computed
 from matinee.runtime.blocks import Batches
+from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.session import ship_package
+from matinee.runtime.tasks import collect_at_most
+
+# At most two keys of a segment reach into other segments, so this allows for a million full segments.
+MAX_SPLIT_PARTS = 2_000_000
 
 
 def with_record_flags(df: DataFrame, key: str, order: str, value: str, factor: float, name: str) -> DataFrame:
-    """Flag each key's first finite ``value``, and then each that is below ``factor`` times the last flagged one.
+    """Flag each key's first ``value``, and then each that is below ``factor`` times the last flagged one.
 
-    No window can state this, since a row depends on the outcome of those before it. Rows are streamed from Spark's
-    sort, and only the last record is carried from batch to batch.
+    Values must be finite. A key with too many rows for one task is cut into segments, each of which is walked from
+    its first record on.
     """
+    groups = OrderedGroups.of(df, [key], [order])
+    if not groups.is_split:
+        return _walked(groups.rows, [key], order, value, factor, name)
+    plain = groups.segmented.select(key, SEGMENT, order, value).toDF("key", "segment", "place", "value")
+    rows = groups.segmented.join(_first_records(plain, factor).toDF(*groups.parts, "_first"), groups.parts, "left")
+    is_open = F.coalesce(F.col(order) >= F.col("_first"), F.lit(False))
+    walked = _walked(rows.where(is_open), groups.parts, order, value, factor, name)
+    return walked.union(rows.where(~is_open).withColumn(name, F.lit(False))).select(*df.columns, name)
+
+
+def record_flags(keys: np.ndarray, values: np.ndarray, factor: float) -> np.ndarray:
+    """Follow the links from each key's first row, twice as far in each step."""
+    n = len(values)
+    links = np.append(_Sequences(keys, values).next_below(np.arange(n), values * factor), n)
+    flags = np.r_[True, keys[1:] != keys[:-1], False]
+    for _ in range(n.bit_length()):
+        flags[links[flags]], links = True, links[links]
+    return flags[:n]
+
+
+@dataclass
+class _Sequences:
+    """The values of some keys, each key's together and in order."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def next_below(self, rows: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """For each row, the first later one of its key that is below its bar, or else the number of all rows."""
+        found = rows + 1
+        for power in reversed(range(len(self._minima))):
+            found += (self._minima[power][found] >= bars) << power
+        return np.where(self.keys.take(found, mode="clip") == self.keys[rows], found, len(self.keys))
+
+    @cached_property
+    def _minima(self) -> list[np.ndarray]:
+        """The least of the 1, 2, 4, ... values from each row on."""
+        minima, rows = [np.append(self.values, -np.inf)], np.arange(len(self.values) + 1)
+        for power in range(len(self.values).bit_length() - 1):
+            minima.append(np.minimum(minima[-1], minima[-1].take(rows + (1 << power), mode="clip")))
+        return minima
+
+
+def _walked(df: DataFrame, parts: list[str], order: str, value: str, factor: float, name: str) -> DataFrame:
+    """Rows are streamed from Spark's sort, and only the last record is carried from batch to batch."""
     ship_package(df.sparkSession)
 
     def flag(batches: Batches) -> Batches:
         carried = []
         for batch in (batch for batch in batches if batch.num_rows):
             rows = pa.concat_batches([*carried, batch])
-            flags = record_flags(rows[key].to_numpy(), rows[value].to_numpy(), factor)
+            part_of = rows.select(parts).to_pandas().groupby(parts, sort=False, dropna=False).ngroup()
+            flags = record_flags(part_of.to_numpy(), rows[value].to_numpy(), factor)
             yield batch.append_column(name, pa.array(flags[len(carried) :]))
             carried = [rows.take(np.flatnonzero(flags)[-1:])]
 
     schema = StructType([*df.schema, StructField(name, BooleanType())])
-    return df.repartition(key).sortWithinPartitions(key, order).mapInArrow(flag, schema)
+    return df.repartition(*parts).sortWithinPartitions(*parts, order).mapInArrow(flag, schema)
 
 
-def record_flags(keys: np.ndarray, values: np.ndarray, factor: float) -> np.ndarray:
-    """Find for every row the first later one that would beat it, and follow those links from each key's first row."""
-    n = len(values)
-    minima = [np.append(values, -np.inf)]
-    for power in range(n.bit_length() - 1):
-        minima.append(np.minimum(minima[-1], minima[-1].take(np.arange(n + 1) + (1 << power), mode="clip")))
-    beaten_by = np.arange(1, n + 1)
-    for power in reversed(range(len(minima))):
-        beaten_by += (minima[power][beaten_by] >= values * factor) << power
-    links = np.append(np.where(keys.take(beaten_by, mode="clip") == keys, beaten_by, n), n)
+def _first_records(rows: DataFrame, factor: float) -> DataFrame:
+    """The ``key``, ``segment`` and ``place`` of the first record in each segment that has any.
 
-    flags = np.r_[True, keys[1:] != keys[:-1], False]
-    for _ in minima:
-        flags[links[flags]], links = True, links[links]
-    return flags[:n]
+    A *hop* leads from a possible last record of one segment to the record after it. Hops double in length each round.
+    """
+
+    def add_exits(segment: pa.Table) -> pa.Table:
+        segment = segment.sort_by([("key", "ascending"), ("place", "ascending")])
+        own, values = np.arange(segment.num_rows), segment["value"].to_numpy()
+        links = _Sequences(segment["key"].to_numpy(), values).next_below(own, values * factor)
+        last = np.where(links < len(own), links, own)
+        for _ in range(len(own).bit_length()):
+            last = last[last]
+        return segment.append_column("exit", segment["place"].take(last)).append_column("bar", [values[last] * factor])
+
+    # A chain through a row leaves the segment at the place ``exit``, and the next record must be below ``bar``.
+    schema = rows.selectExpr("*", "place AS exit", "value AS bar").schema
+    chains = materialize(rows.groupBy("segment").applyInArrow(add_exits, schema))
+    chains = chains.withColumn("record", F.struct("place", "segment", "exit"))
+    reached = chains.groupBy("key").agg(F.min("record").alias("record"))
+    hops, measured = materialize_measured(_hops(chains))
+    while measured["rows"]:
+        reached = materialize(reached.union(_advanced(reached, hops)))
+        hops, measured = materialize_measured(_advanced(hops, hops))
+    return reached.select("key", "record.segment", "record.place")
+
+
+def _hops(chains: DataFrame) -> DataFrame:
+    """For each ``key`` and ``exit``, the next ``record``. The segments' least values tell which of them holds it."""
+    lows = chains.groupBy("key", "segment").agg(F.min("value"), F.count("*").over(Window.partitionBy("key")).alias("n"))
+    parts = sorted(collect_at_most(lows.where("n > 1").drop("n"), MAX_SPLIT_PARTS, "parts of split sequences"))
+    keys, segments, values = (np.array([part[field] for part in parts]) for field in range(3))
+    shared = chains.sparkSession.sparkContext.broadcast((_Sequences(keys, values), np.append(segments, -1)))
+
+    def next_segment(batch: pa.RecordBatch) -> list:
+        sequences, segment_of = shared.value
+        return [segment_of[sequences.next_below(batch["part"].to_numpy(), batch["value"].to_numpy())]]
+
+    schema = f"part bigint, key {dict(chains.dtypes)['key']}, segment int"
+    numbers = small_table(chains.sparkSession, [(number, *part[:2]) for number, part in enumerate(parts)], schema)
+    exits = chains.join(numbers, ["key", "segment"]).selectExpr("key", "part", "exit", "bar AS value").distinct()
+    asking = with_computed(exits, next_segment, "segment bigint", drop=("part",)).where("segment >= 0")
+    both = chains.select("key", "segment", "value", "record").unionByName(asking, allowMissingColumns=True)
+    # An exit has no record, so it sorts before the rows that only equal its bar.
+    answered = OrderedGroups.of(both, ["key", "segment"], ["value", "record", "exit"]).running(next=("min", "record"))
+    return answered.rows.where("exit IS NOT NULL").selectExpr("key", "exit", "next AS record")
+
+
+def _advanced(rows: DataFrame, hops: DataFrame) -> DataFrame:
+    """The rows whose ``record`` has a hop, with the record that it leads to instead."""
+    leaving = rows.withColumn("via", F.col("record.exit")).drop("record")
+    return leaving.join(hops.withColumnRenamed("exit", "via"), ["key", "via"]).select(*rows.columns)

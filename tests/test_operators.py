@@ -131,6 +131,25 @@ def test_the_last_record_is_carried_from_batch_to_batch(spark):
     assert [row.is_record for row in sorted(flagged.collect())] == flags_in_turn(rows)
 
 
+def test_the_records_of_a_long_sequence_are_found_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_UNSPLIT_GROUP", 10)
+    monkeypatch.setattr(ordering, "ROWS_PER_SEGMENT", 40)
+    session, draw = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sequences = [
+        [0.97**at for at in range(300)],
+        [0.997**at for at in range(250)] + [0.01],
+        [draw.choice([-1, -0.75, -0.5625, -0.8, -0.6, 2, 2, 2, 2]) for _ in range(200)],
+        [5.0],
+    ]
+    rows = [(key, float(x)) for key, values in enumerate(sequences) for x in values]
+    table = small_table(session, [(at, *row) for at, row in enumerate(rows)], "at int, key bigint, x double")
+    flagged = with_record_flags(table, "key", "at", "x", 0.75, "is_record")
+    found = sorted(flagged.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [row.is_record for row in found] == flags_in_turn(rows)
+    assert len({row.task for row in found if row.key == 0 and row.is_record}) > 1
+
+
 @pytest.mark.parametrize("trend", [-1, 0, 1])
 def test_preceding_medians_are_exact_across_segments(spark, monkeypatch, trend):
     monkeypatch.setattr(ordering, "MAX_UNSPLIT_GROUP", 10)
