@@ -21,6 +21,7 @@ from matinee.runtime.arrays import to_lists
 
 # A fingerprint, and the hashes of the consecutive windows of ``width`` words from word ``start`` on that it stands for.
 PRINTS = "prints array<struct<fingerprint: bigint, start: bigint, width: bigint, windows: array<bigint>>>"
+WINDOW = ["fingerprint", "content"]
 FILTER_CELLS_PER_FINGERPRINT = 16
 MAX_FILTER_CELLS = 1 << 22
 
@@ -51,10 +52,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
         matched = scanned.select(*KEY, F.inline("prints")).join(items.select("fingerprint"), "fingerprint", "left_semi")
         extended = matched.select("*", F.posexplode("windows").alias("shift", "content")).drop("windows")
         item_windows = items.select("item_id", "fingerprint", F.explode("windows").alias("content")).distinct()
-        hits = extended.join(item_windows, ["fingerprint", "content"]).groupBy(*KEY).agg(
-            F.expr("collect_set(struct(start + shift AS start, width)) AS hits"),
-            F.expr("sort_array(collect_set(item_id)) AS item_ids"),
-        )
+        hits = _hits_by_document(workspace.table(extended.join(item_windows, WINDOW, "left_semi")), item_windows)
         positions = "flatten(transform(hits, hit -> sequence(hit.start, hit.start + hit.width - 1)))"
         overlap = scanned.join(hits.hint("rebalance"), KEY, "left").selectExpr(
             *KEY,
@@ -73,6 +71,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
     return join_notes(docs, overlap.where("contaminated").select(*KEY).distinct().hint("rebalance"), "left_anti")
 
 
+def _hits_by_document(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each document's ``hits`` and ``item_ids``. However often it holds a window, it meets that window's items once."""
+    places = occurrences.selectExpr(*KEY, "struct(start + shift AS start, width) AS hit")
+    sources = occurrences.select(*KEY, *WINDOW).distinct().join(item_windows, WINDOW).select(*KEY, "item_id")
+    return places.unionByName(sources, allowMissingColumns=True).groupBy(*KEY).agg(
+        F.expr("collect_set(hit) AS hits"), F.expr("sort_array(collect_set(item_id)) AS item_ids")
+    )
+
+
 def _filter_of(items: DataFrame, n_fingerprints: int) -> np.ndarray:
     """A bitmap of the benchmark's fingerprints, of at most 32 MB. A fuller one only lets more rows into the join."""
     n_cells = min(MAX_FILTER_CELLS, 1 << (n_fingerprints * FILTER_CELLS_PER_FINGERPRINT).bit_length())
