@@ -42,7 +42,7 @@ REPEAT_WIDTH = 5
 PEERS = ["lang", "script", "length_class"]
 # Entropy varies with the length of a text, though little beyond 256 words.
 _LENGTH_CLASS = "int(log2(least(n_words + 1, 256)))"
-MEASURES = ("chars_per_token", "fallback_share", "entropy")
+MEASURES = ("chars_per_token", "fallback_share", "entropy", "collision_rate")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED_SCHEMA = (
     f"{', '.join(f'{name} bigint' for name in _COUNTS)}, script string, "
@@ -64,6 +64,7 @@ class QualityRules:
     least_length_change: float = 0.2
     least_fallback_rise: float = 0.1
     least_entropy_drop: float = 0.07
+    least_collision_rise: float = 0.025
     short_words: int = 30
     # A language with fewer different texts of a script and length is held against the whole script.
     min_peers: int = 20
@@ -80,8 +81,9 @@ def apply_quality_rules(
       earlier one) and ``n_repeat_words`` (words in runs of five that occur twice);
     - ``base_failed``: too few words or too many repeated ones, so also every null or empty text;
     - ``script``, that of most letters, and for each vocabulary the ``fertility``: characters per token, the share of
-      tokens that are parts of characters, and the tokens' entropy relative to the most that so many could have;
-    - ``kept``: not ``base_failed``, and within the three bands of every vocabulary.
+      tokens that are parts of characters, the tokens' entropy relative to the most that so many could have, and the
+      chance that two of them are equal (behind their collision entropy), which one prevailing separator drives up;
+    - ``kept``: not ``base_failed``, and within the four bands of every vocabulary.
 
     Bands come from all texts that pass the base rules. A null or missing ``lang`` is a language of its own.
     """
@@ -136,6 +138,7 @@ def _in_bands(own: Column, quartiles: Column, rules: QualityRules) -> Column:
         & within("chars_per_token", 1, 2 * least_change)
         & within("fallback_share", 1, rules.least_fallback_rise)
         & within("entropy", -1, rules.least_entropy_drop)
+        & within("collision_rate", 1, rules.least_collision_rise)
     )
 
 
@@ -191,19 +194,21 @@ def _measure(column: pa.Array, tokenizers: list[_Tokenizer]) -> list:
         by_word = tokenizer.encode(distinct)[which]
         ids = Spans.between(by_word.joined(), by_word.offsets[words.offsets])
         n_tokens, n_fallback = np.maximum(ids.lengths, 1), list_sums(tokenizer.is_fallback.take(ids.data), ids.offsets)
-        measures.append([word_chars / n_tokens, n_fallback / n_tokens, _relative_entropy(ids)])
+        measures.append([word_chars / n_tokens, n_fallback / n_tokens, *_variety(ids)])
     fields = pa.StructArray.from_arrays([each.ravel() for each in np.array(measures).transpose(1, 2, 0)], MEASURES)
     fertility = pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * len(tokenizers), fields)
     return [*counts, _main_scripts(words.texts, histograms), fertility]
 
 
-def _relative_entropy(ids: Spans, saturation: int = 512) -> np.ndarray:
-    """The entropy of each text's tokens over that of as many different ones, though of ``saturation`` at most."""
+def _variety(ids: Spans, saturation: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's entropy over that of as many different tokens (``saturation`` at most), and its collision rate."""
     pairs = np.sort(owners(ids.offsets) << 32 | ids.data)
     firsts = run_starts(pairs)
     text_of = pairs[firsts] >> 32
-    shares = np.diff(firsts, append=len(pairs)) / ids.lengths[text_of]
-    return np.bincount(text_of, -shares * np.log2(shares), len(ids)) / np.log2(np.clip(ids.lengths, 2, saturation))
+    counts = np.diff(firsts, append=len(pairs))
+    shares = counts / ids.lengths[text_of]
+    entropy = np.bincount(text_of, -shares * np.log2(shares), len(ids)) / np.log2(np.clip(ids.lengths, 2, saturation))
+    return entropy, np.bincount(text_of, shares * (counts - 1), len(ids)) / np.maximum(ids.lengths - 1, 1)
 
 
 def _main_scripts(texts: Spans, histograms: np.ndarray) -> list[str]:

@@ -1,6 +1,7 @@
 import base64
 import math
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from random import Random
 
@@ -49,6 +50,8 @@ def test_measures_match_the_libraries(spark, vocabularies):
         entropy = -sum(count / len(ids) * math.log(count / len(ids), len(ids)) for count in Counter(ids).values())
         assert measured.chars_per_token == pytest.approx(row.word_chars / len(ids))
         assert measured.entropy == pytest.approx(entropy)
+        n_equal = sum(left == right for left, right in combinations(ids, 2))
+        assert measured.collision_rate == pytest.approx(n_equal / math.comb(len(ids), 2))
         assert measured.fallback_share >= 3 / len(ids)
     assert row.script == "LATIN"
 
@@ -67,6 +70,16 @@ def test_each_language_has_its_own_bands_which_copies_cannot_move(spark, vocabul
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_lists_of_ordinary_words_are_told_from_prose(spark, medium_dir, vocabularies):
+    docs = read_table(spark, medium_dir, "documents").select("doc_id", "text", "lang")
+    random, texts = Random(3), [row.text for row in docs.where("lang = 'en' AND text IS NOT NULL").collect()]
+    words = sorted({word for text in texts for word in text.split() if word.isalpha()})
+    # Made-up menus, whose tokens are as long as those of prose.
+    menus = [(-1 - number, " | ".join(random.sample(words, 40 + number)), "en") for number in range(10)]
+    both = docs.union(small_table(spark, menus, "doc_id bigint, text string, lang string"))
+    assert drop_low_quality(both, vocabularies).where("doc_id < 0").count() == 0
+
+
 def test_a_long_text_among_short_ones_stays(spark, vocabularies):
     random = Random(2)
     docs = documents(spark, [*[prose(random, 12) for _ in range(100)], prose(random, 300)])
