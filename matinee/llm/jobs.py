@@ -9,23 +9,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm import bpe
+from matinee.llm import bpe, sentence_pieces
+from matinee.llm.alignment import ALIGNED, ALIGNED_SCHEMA, align_tokens, group_notation
 from matinee.llm.corpus import annotate, read_table
 from matinee.llm.decontamination import benchmark_overlap
 from matinee.llm.extraction import extract_main_text
 from matinee.llm.fertility import apply_quality_rules
 from matinee.llm.jaccard import near_duplicate_groups
 from matinee.llm.language import fit_language_model, identify_language
+from matinee.llm.negatives import MiningRules, mine_hard_negatives
 from matinee.llm.quality import fit_quality_model, quality_features, score_quality
 from matinee.llm.sharding import assign_shards, write_shards
 from matinee.llm.substrings import remove_repeats
 from matinee.llm.token_counts import count_tokens
+from matinee.llm.token_links import link_statistics
+from matinee.llm.token_lists import from_lists
 from matinee.llm.vocabularies import vocabulary_path
 from matinee.runtime.scratch import materialize
 
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", PIECE_VOCABULARY)
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
@@ -110,6 +116,31 @@ def quality_rules(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, rules: MiningRules = MiningRules()) -> DataFrame:
+    """Training triples for the embeddings whose id is divisible by 100, mined from all embeddings."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.expr("vec_id % 100 = 0"), rules)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of pieces with the end id, and digests of the ids and of the text that they decode to."""
+    path = vocabulary_path(PIECE_VOCABULARY, tokenizer_dir)
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), path, add_end=True).selectExpr(
+        "*", "bigint(size(ids)) AS n_tokens", "sha2(array_join(ids::array<string>, ' '), 256) AS ids_sha256"
+    )
+    return sentence_pieces.decode(encoded, path).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual those pairings are in the corpus."""
+    paths = [vocabulary_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES]
+    aligned = align_tokens(_texts(spark, data_dir), *paths)
+    digested = annotate(aligned, _digest_groups, f"groups_sha256 string, {ALIGNED_SCHEMA}", ALIGNED).selectExpr(
+        "*", "bigint(size(a_ids)) AS n_a", "bigint(size(b_ids)) AS n_b", "bigint(size(a_sizes)) AS n_groups"
+    )
+    scored = link_statistics(digested).documents
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -123,3 +154,10 @@ def _digest_ids(column: pa.Array) -> list:
     """The ids are hashed as little-endian 32-bit numbers."""
     rows = column.to_numpy(zero_copy_only=False)
     return [column.value_lengths(), [hashlib.sha256(np.asarray(ids, "<i4")).hexdigest() for ids in rows], column]
+
+
+def _digest_groups(*aligned: pa.Array) -> list:
+    """A text without tokens gets an empty string in place of a digest."""
+    written = group_notation(*map(from_lists, aligned))
+    texts = (written.data[start:end] for start, end in zip(written.starts, written.ends))
+    return [[hashlib.sha256(text).hexdigest() if len(text) else "" for text in texts], *aligned]

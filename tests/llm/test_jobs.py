@@ -5,13 +5,15 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from matinee.llm import bpe, jobs, jobs_sql
+from matinee.llm import bpe, jobs, jobs_sql, sentence_pieces
+from matinee.llm.alignment import align_tokens
 from matinee.llm.corpus import read_table
 from matinee.llm.extraction import extract_main_text
 from matinee.llm.language import fit_language_model, identify_language
 from matinee.llm.quality import quality_features
 from matinee.llm.substrings import remove_repeats
 from matinee.llm.token_counts import count_tokens
+from matinee.llm.token_links import link_statistics
 from matinee.llm.vocabularies import vocabulary_path
 from matinee.runtime.arrays import small_table
 from tests.comparison import assert_same_rows, run_sql
@@ -32,9 +34,12 @@ JOBS = [
     jobs.page_texts,
     jobs.quality_scores,
     jobs.quality_rules,
+    jobs.piece_round_trip,
+    jobs.tokenizer_alignment,
 ]
 # Names that the operators use for their results or among themselves.
 CLASHING = "doc version row _row _0 N_Words n_removed group size ids features score cuts_0 blocks_0 a.b".split()
+CLASHING += "a_ids links links_0 row_no rest pair n_best".split()
 
 
 def name_of(job) -> str:
@@ -88,7 +93,11 @@ def test_every_odd_row_gets_a_result_and_an_empty_table_none(spark, odd_corpus,
 
 def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark, odd_corpus):
     docs, pages = (read_table(spark, odd_corpus, name) for name in ("documents", "pages"))
+    aligned = align_tokens(docs, *map(vocabulary_path, jobs.ALIGNED_VOCABULARIES))
     for result, replaced in [
+        (aligned, {"a_ids"}),
+        (link_statistics(aligned).documents, {"a_ids", "n_best"}),
+        (sentence_pieces.encode(docs, vocabulary_path(jobs.PIECE_VOCABULARY)), {"ids"}),
         (remove_repeats(docs), {"N_Words", "n_removed"}),
         (bpe.encode(docs, vocabulary_path(jobs.ENCODING_VOCABULARY)), {"ids"}),
         (count_tokens(docs, vocabulary_path(jobs.COUNTING_VOCABULARY)), set()),
@@ -114,6 +123,14 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, odd_corpus, nam
     assert tuple(map(ids.count, (0, 20, 21, 22))) == expected[name]
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, odd_corpus):
+    docs = read_table(spark, odd_corpus, "documents")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, odd_corpus)
+    decoded = bpe.decode(encoded, vocabulary_path(jobs.ENCODING_VOCABULARY))
+    texts = [(row.doc_id, row.text or "") for row in docs.collect()]
+    assert sorted([(row.doc_id, row.decoded.decode()) for row in decoded.collect()], key=str) == sorted(texts, key=str)
+
+
 def test_the_pipeline_accepts_an_empty_table(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
