@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.changes import COPIES, signed
 from matinee.operators.joins import hot_key_join
 from matinee.sources.views import movie_genre_lists, movie_genres
 
@@ -44,12 +45,20 @@ def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return pack_profiles(genre_totals(ratings, movies))
 
 
+def signed_totals(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """How ``genre_totals`` move with signed ratings, or with signed rows of ``movie_id`` and ``genre``."""
+    joined = signed(ratings).join(signed(genres).withColumnRenamed(COPIES, "genre_copies"), "movie_id")
+    copies = F.col(COPIES) * F.col("genre_copies")
+    by_genre = joined.groupBy("user_id", "genre")
+    return by_genre.agg(F.sum(copies).alias("n_ratings"), F.sum(copies * F.col("rating")).alias("sum_rating"))
+
+
 def add_to_profiles(profiles: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Packed profiles with further genre totals added to them."""
+    """Packed profiles with further genre totals added to them. A genre that is left without ratings drops out."""
     if profiles is not None:
         changes = changes.unionByName(unpack_profiles(profiles))
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("n_ratings", "sum_rating")]
-    return pack_profiles(changes.groupBy("user_id", "genre").agg(*sums))
+    return pack_profiles(changes.groupBy("user_id", "genre").agg(*sums).where("n_ratings > 0"))
 
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame, movies: DataFrame) -> DataFrame:
