@@ -7,14 +7,18 @@ score above ``along * along + across * across``, taken at the ring's extremes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.runtime.arrays import find_sorted, flatten, group_positions, slices, to_matrix, unit_rows
-from matinee.search.selection import BARRED, LOWEST_SCORE, TILE_CELLS, Hits, Leaders, at_least, contenders, tie_floor
+from matinee.runtime.arrays import find_sorted, group_positions, slices, to_matrix, unit_rows
+from matinee.search.bitmaps import set_positions
+from matinee.search.codes import Codebook, may_reach
+from matinee.search.costs import SearchCosts
+from matinee.search.selection import BARRED, LOWEST_SCORE, TILE_CELLS, Hits, Leaders, at_least, contenders, probe_floors
 
 PLACE_SCHEMA = "cell int, ring int, along double, across double"
 RINGS_PER_CELL = 10
@@ -25,6 +29,8 @@ MIN_SAMPLED_PER_CELL = 3
 AFFINITIES_PER_STEP = 1 << 23
 # Covers the rounding error of lengths that are computed from a difference of squares, and of 32-bit bounds.
 BOUND_SLACK = 1e-5
+# A single pair takes about as long to score as this many in a block.
+PAIR_COST = 16
 
 
 @dataclass(frozen=True)
@@ -109,9 +115,10 @@ class Cells:
 class CellIndex:
     """The members of one shard, grouped both by cell and by page of rings."""
 
-    def __init__(self, members: pa.Table, cells: Cells, rules: Rules):
+    def __init__(self, members: pa.Table, cells: Cells, rules: Rules, codebook: Codebook | None = None):
         members = members.sort_by("item_id")
-        self.cells, self.rules = cells, rules
+        self.cells, self.rules, self.codebook = cells, rules, codebook
+        self.codes = [to_matrix(members[name]) for name in ("code", "missed")] if codebook else None
         self.ids = members["item_id"].to_numpy()
         self.vectors = to_matrix(members["vector"])
         self.cell_of = members["cell"].to_numpy()
@@ -124,65 +131,83 @@ class CellIndex:
         _, self.first_rings, page_of_ring = np.unique((np.cumsum(sizes) - sizes) // PAGE_MEMBERS, True, True)
         self.page_of = page_of_ring[ring_of]
 
-    def search(self, probes: pa.RecordBatch, n_cells: int, complete_below: int) -> Iterator[pa.RecordBatch]:
+    def search(
+        self, probes: pa.RecordBatch, n_cells: int, complete_below: int, costs: SearchCosts
+    ) -> Iterator[pa.RecordBatch]:
         """Search each probe's best ``n_cells``. One that finds under ``complete_below`` hits there is made exact."""
         for step in slices(probes.num_rows, AFFINITIES_PER_STEP // max(len(self.cells), len(self.rings))):
             batch = probes[step]
             queries, query_ids = self.rules.vectors(batch), batch["query_id"].to_numpy()
-            barred = self._barred(batch, query_ids)
-            leaders = Leaders(probe_floors(batch), self.rules.k)
+            scan = _Scan(self, queries, self._barred(batch, query_ids), Leaders(probe_floors(batch), self.rules.k))
             visited = np.zeros((len(self.cells), len(queries)), bool)
             np.put_along_axis(visited, self.cells.by_promise(queries, n_cells).T, True, axis=0)
-            self._scan(queries, self.cell_of, visited, barred, leaders)
-            hits = leaders.settle()
+            hits = scan.run(self.cell_of, visited)
 
             unfinished = np.bincount(hits.rows, minlength=len(queries)) < complete_below
             if unfinished.any():
-                # The first hits serve only as floors: the pages that hold them are among those scanned now.
-                reached = self.cells.reaches(queries, leaders.floor, self.rings)
-                visited = [rings.any(axis=0) & unfinished for rings in np.split(reached, self.first_rings[1:])]
-                leaders = Leaders(leaders.floor, self.rules.k)
-                leaders.add(hits.take(~unfinished[hits.rows]))
-                self._scan(queries, self.page_of, visited, barred, leaders)
-                hits = leaders.settle()
+                reached = self.cells.reaches(queries, scan.leaders.floor, self.rings)
+                reached &= ~visited[self.rings["cell"].to_numpy()] & unfinished
+                hits = scan.run(self.page_of, np.logical_or.reduceat(reached, self.first_rings), visited)
+            costs.add(visits=len(queries), **scan.spent)
             yield hits.to_batch(query_ids, self.ids)
 
     def _barred(self, batch: pa.RecordBatch, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the query and the member of every pair that must not be returned."""
-        rows, item_ids = np.empty(0, np.int64), np.empty(0, np.int64)
-        if "marked" in batch.schema.names:
-            rows, marked = flatten(batch["marked"])
-            item_ids = marked.field("item_id").to_numpy()
+        rows, members = set_positions(batch["marked"]) if "marked" in batch.schema.names else np.empty((2, 0), np.int64)
         if self.rules.skip_self:
-            rows, item_ids = np.r_[rows, np.arange(len(query_ids))], np.r_[item_ids, query_ids]
-        found, members = find_sorted(self.ids, item_ids)
-        return rows[found], members
+            is_member, own = find_sorted(self.ids, query_ids)
+            rows, members = np.r_[rows, np.flatnonzero(is_member)], np.r_[members, own]
+        return rows, members
 
-    def _scan(self, queries: np.ndarray, group_of: np.ndarray, visits, barred: tuple, leaders: Leaders) -> None:
-        """Multiply each group of members with the queries that visit it."""
-        barred_rows, barred_members = barred
+
+class _Scan:
+    """Multiplies a batch of queries with groups of a shard's members, and keeps the ``leaders``."""
+
+    def __init__(self, index: CellIndex, queries: np.ndarray, barred: tuple[np.ndarray, np.ndarray], leaders: Leaders):
+        self.index, self.queries, self.barred, self.leaders, self.spent = index, queries, barred, leaders, Counter()
+
+    def run(self, group_of: np.ndarray, visits: np.ndarray, done: np.ndarray | None = None) -> Hits:
+        """Scan each group for the queries that visit it. After the cells that are ``done``, codes go first if any."""
+        index, (barred_rows, barred_members) = self.index, self.barred
+        codebook = None if done is None else index.codebook
+        heads, units = codebook.queries(self.queries) if codebook else (None, None)
         barred_by_group = group_positions(group_of[barred_members], len(visits))
         for members, visiting, bars in zip(group_positions(group_of, len(visits)), visits, barred_by_group):
             visitors = np.flatnonzero(visiting)
             if not len(members) or not len(visitors):
                 continue
-            vectors = self.rules.prepared(self.vectors[members])
-            for step in slices(len(visitors), max(64, TILE_CELLS // len(members))):
-                rows = visitors[step]
-                scores, floor = queries[rows] @ vectors.T, leaders.floor[rows, None]
-                if len(bars):
-                    inside, tile_rows = find_sorted(rows, barred_rows[bars])
-                    scores[tile_rows, np.searchsorted(members, barred_members[bars[inside]])] = BARRED
-                has_floors = floor.min() > LOWEST_SCORE
-                tile = at_least(scores, floor) if has_floors else contenders(scores, self.rules.k, floor)
-                leaders.add(Hits(rows[tile.rows], members[tile.columns], tile.scores))
-
-
-def probe_floors(probes: pa.RecordBatch) -> np.ndarray:
-    """The score below which a hit is of no use to each probe, as far as an earlier search has shown."""
-    if "floor" not in probes.schema.names:
-        return np.full(probes.num_rows, LOWEST_SCORE)
-    return tie_floor(probes["floor"].fill_null(LOWEST_SCORE).to_numpy())
+            vectors = index.rules.prepared(index.vectors[members])
+            decoded = codebook.decode(*(part[members] for part in index.codes)) if codebook else None
+            for rows in (visitors[step] for step in slices(len(visitors), max(64, TILE_CELLS // len(members)))):
+                inside, tile_rows = find_sorted(rows, barred_rows[bars])
+                barred = tile_rows, np.searchsorted(members, barred_members[bars[inside]])
+                if codebook:
+                    is_open = may_reach(heads[rows], self.leaders.floor[rows], units[rows], decoded)
+                    tile = self._open_pairs(rows, vectors, barred, is_open)
+                else:
+                    tile = self._all_pairs(rows, vectors, barred)
+                hits = Hits(rows[tile.rows], members[tile.columns], tile.scores)
+                self.leaders.add(hits if done is None else hits.take(~done[index.cell_of[hits.columns], hits.rows]))
+        return self.leaders.settle()
+
+    def _all_pairs(self, rows: np.ndarray, vectors: np.ndarray, barred: tuple | np.ndarray) -> Hits:
+        scores, floor = self.queries[rows] @ vectors.T, self.leaders.floor[rows, None]
+        scores[barred] = BARRED
+        self.spent["products"] += scores.size
+        return at_least(scores, floor) if floor.min() > LOWEST_SCORE else contenders(scores, self.leaders.k, floor)
+
+    def _open_pairs(self, rows: np.ndarray, vectors: np.ndarray, barred: tuple, is_open: np.ndarray) -> Hits:
+        """Score the pairs that the codes leave open: one by one, or in a block for a query that has many."""
+        is_open[barred] = False
+        crowded, found = np.flatnonzero(np.count_nonzero(is_open, axis=1) * PAIR_COST > len(vectors)), []
+        if len(crowded):
+            block = self._all_pairs(rows[crowded], vectors, ~is_open[crowded])
+            found.append(block._replace(rows=crowded[block.rows]))
+            is_open[crowded] = False
+        at_row, at_member = np.divmod(np.flatnonzero(is_open), len(vectors))
+        single = Hits(at_row, at_member, np.einsum("ij,ij->i", self.queries[rows[at_row]], vectors[at_member]))
+        self.spent.update(bounded=is_open.size, products=len(at_row))
+        return Hits.joined([*found, single.take(single.scores >= self.leaders.floor[rows[at_row]])])
 
 
 def _similar_together(centres: np.ndarray) -> np.ndarray:

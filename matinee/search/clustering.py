@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from matinee.runtime.arrays import from_matrix, to_matrix, with_computed
 from matinee.runtime.scratch import temporary_table
-from matinee.search.cells import Cells, Rules
+from matinee.runtime.tasks import shard_bytes
+from matinee.search.cells import RINGS_PER_CELL, Cells, Rules
 from matinee.search.shards import AUDIT_QUERIES, Sized
 
 SAMPLE_PER_CELL = 16
 CELLS_PER_FIT = 256
 CELLS_PER_REGION = 64
+RING_BYTES = 40
 
 
 def fit_cells(items: Sized, rules: Rules, count: int | None = None) -> Cells:
     """K-means on a sample. Many cells are fitted in levels: first fewer *regions*, then each region in its own tasks.
 
-    The centres are collected and broadcast. They number the square root of the rows: 100,000 for ten billion.
+    The centres number the square root of the rows. They are collected and sent to every task with their rings, so
+    they are never more than fit in a shard; beyond that the cells grow instead.
     """
-    count = count or math.isqrt(items.n_rows)
+    cell_bytes = 2 * items.n_bytes // items.n_rows + RING_BYTES * (RINGS_PER_CELL + 1)
+    n_affordable = max(CELLS_PER_FIT, shard_bytes(items.rows.sparkSession) // cell_bytes)
+    count = count or min(math.isqrt(items.n_rows), n_affordable)
     n_sampled = max(AUDIT_QUERIES, SAMPLE_PER_CELL * count)
     if count <= CELLS_PER_FIT:
         return Cells.fit(rules.vectors(items.sample(n_sampled)), count, rules)

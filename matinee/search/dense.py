@@ -2,7 +2,9 @@
 
 Candidates are clustered into cells. A query first searches its most promising cells. An approximate search stops
 there, having measured on a sample how many cells it needs. An exact search takes the k-th score found as a floor,
-and goes on to those rings of cells only that can hold anything better.
+and goes on to those rings of cells only that can hold anything better. There it bounds each score by the member's
+code (``codes``), and multiplies in full only where the bound reaches the floor. Codes are small, so a query first
+meets a few shards of them, and then visits only those shards of vectors in which some bound is high enough.
 """
 
 from __future__ import annotations
@@ -17,21 +19,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.runtime.arrays import concatenated_ranges, map_batches, slices, small_table, to_lists, with_computed
+from matinee.runtime.arrays import (
+    concatenated_ranges,
+    from_matrix,
+    map_batches,
+    slices,
+    small_table,
+    to_lists,
+    with_computed,
+)
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import concurrently, shard_bytes
-from matinee.search.cells import AFFINITIES_PER_STEP, PLACE_SCHEMA, CellIndex, Cells, Rules, probe_floors
+from matinee.search.cells import AFFINITIES_PER_STEP, PLACE_SCHEMA, CellIndex, Cells, Rules
 from matinee.search.clustering import fit_cells
-from matinee.search.selection import HIT_SCHEMA, contenders
-from matinee.search.shards import AUDIT_QUERIES, Shards, Sized, best_hits
+from matinee.search.codes import CODE_SCHEMA, CODEBOOK_SAMPLE, Codebook, CodeShard
+from matinee.search.costs import SearchCosts
+from matinee.search.selection import HIT_SCHEMA, contenders, probe_floors
+from matinee.search.shards import AUDIT_QUERIES, SCREENED_SCHEMA, Probes, Shards, Sized, best_hits
 
 logger = logging.getLogger(__name__)
 
 ROW_OVERHEAD_BYTES = 32
 EXACT_FIRST_CELLS = 2
+# Coding a vector takes about as long as multiplying it with this many queries.
+MIN_QUERIES_FOR_CODES = 1024
 
 
-def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0, only: DataFrame | None = None) -> DataFrame:
+def nearest_neighbors(
+    vectors: DataFrame, k: int, recall: float = 1.0, only: DataFrame | None = None, costs: SearchCosts | None = None
+) -> DataFrame:
     """Each row's ``k`` nearest other rows by cosine. ``vectors`` has an id and a non-zero vector, all equally long.
 
     A ``recall`` below 1 is the share of true neighbours to aim for; scores are exact in any case. With a table of ids
@@ -48,11 +64,27 @@ def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 1.0, only: Dat
     n_bytes = ROW_OVERHEAD_BYTES * measured["rows"] + _value_bytes(rows) * measured["n_values"]
     items = Sized(rows, _row_bytes(rows), measured["rows"], n_bytes)
     rules = Rules(k, cosine=True, skip_self=True)
-    return _search(items.restricted_to(only), items.without_surplus_copies(k + 1), rules, recall, None)
+    return _search(items.restricted_to(only), items.without_surplus_copies(k + 1), rules, recall, None, costs)
+
+
+def nearest_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest items by cosine. Both have an id and a non-zero vector, and ``items`` is stored."""
+    queries, items = queries.toDF("query_id", "vector"), items.toDF("item_id", "vector")
+    sized = concurrently(
+        queries.sparkSession,
+        lambda: Sized.of(queries, _row_bytes(queries)),
+        lambda: Sized.stored(items, _row_bytes(items)).without_surplus_copies(k),
+    )
+    return _search(*sized, Rules(k, cosine=True), 1.0, None, None)
 
 
 def largest_products(
-    queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None = None, recall: float = 1.0
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    recall: float = 1.0,
+    costs: SearchCosts | None = None,
 ) -> DataFrame:
     """Each query's ``k`` items with the largest dot product, leaving out the ``excluded`` pairs of ids.
 
@@ -60,7 +92,7 @@ def largest_products(
     """
     sides = [queries.toDF("query_id", "vector"), items.toDF("item_id", "vector")]
     sized = concurrently(queries.sparkSession, *[partial(Sized.stored, side, _row_bytes(side)) for side in sides])
-    return _search(*sized, Rules(k), recall, None if excluded is None else excluded.toDF("query_id", "item_id"))
+    return _search(*sized, Rules(k), recall, None if excluded is None else excluded.toDF("query_id", "item_id"), costs)
 
 
 @dataclass(frozen=True)
@@ -126,21 +158,31 @@ def _row_bytes(rows: DataFrame) -> str:
     return f"{ROW_OVERHEAD_BYTES} + {_value_bytes(rows)} * size(vector)"
 
 
-def _search(queries: Sized, items: Sized, rules: Rules, recall: float, excluded: DataFrame | None) -> DataFrame:
+def _search(
+    queries: Sized, items: Sized, rules: Rules, recall: float, excluded: DataFrame | None, costs: SearchCosts | None
+) -> DataFrame:
     spark = items.rows.sparkSession
     if not items.n_rows or not queries.n_rows:
         return small_table(spark, [], HIT_SCHEMA)
-    cells = fit_cells(items, rules)
-    members = with_computed(items.rows, lambda batch: cells.place(rules.vectors(batch)), PLACE_SCHEMA)
-    build_index = partial(CellIndex, cells=cells, rules=rules)
-    fits_one_shard, exact = items.n_bytes <= shard_bytes(spark), recall == 1
+    fits_one_shard, exact, costs = items.n_bytes <= shard_bytes(spark), recall == 1, costs or SearchCosts(spark)
+    wants_codes = exact and queries.n_rows >= MIN_QUERIES_FOR_CODES
+    cells, codebook = concurrently(
+        spark, lambda: fit_cells(items, rules), lambda: _codebook(items, rules, fits_one_shard) if wants_codes else None
+    )
+
+    def describe(batch: pa.RecordBatch) -> list:
+        vectors = rules.vectors(batch)
+        return [*cells.place(vectors), *(codebook.encode(vectors) if codebook else [])]
+
+    members = with_computed(items.rows, describe, f"{PLACE_SCHEMA}, {CODE_SCHEMA}" if codebook else PLACE_SCHEMA)
+    build_index = partial(CellIndex, cells=cells, rules=rules, codebook=codebook)
     if not fits_one_shard:
         members = materialize(members)
     first_cells = EXACT_FIRST_CELLS if exact else _cells_for_recall(queries, members, cells, rules, recall, excluded)
     probes = queries.as_probes()
 
     def run(shards: Shards, rows: DataFrame, n_cells: int, complete_below: int) -> DataFrame:
-        score = partial(CellIndex.search, n_cells=n_cells, complete_below=complete_below)
+        score = partial(CellIndex.search, n_cells=n_cells, complete_below=complete_below, costs=costs)
         return shards.best(shards.search(replace(probes, rows=rows), score, HIT_SCHEMA, excluded), rules.k)
 
     # An approximate search is completed too where its cells hold too few candidates for a full list.
@@ -154,10 +196,41 @@ def _search(queries: Sized, items: Sized, rules: Rules, recall: float, excluded:
     first = materialize(run(shards, layout.route(probes.rows, rules, first_cells), first_cells, never))
     floors = first.where(f"rank = {rules.k}").selectExpr("query_id", "score AS floor")
     pending = probes.rows.join(floors, "query_id", "left").where("true" if exact else "floor IS NULL")
-    completed = run(shards, layout.route(pending, rules, 0), 0, always)
+    routed = replace(probes, rows=layout.route(pending, rules, 0))
+    if codebook:
+        n_together = max(1, items.n_bytes // (items.n_rows * (ROW_OVERHEAD_BYTES + len(codebook.points))))
+        found = _screen(routed, shards, n_together, codebook, rules, costs)
+        routed = replace(probes, rows=pending).screened_by(found)
+    completed = run(shards, routed.rows, 0, always)
     return completed if exact else first.join(floors, "query_id", "left_semi").unionByName(completed)
 
 
+def _codebook(items: Sized, rules: Rules, fits_one_shard: bool) -> Codebook | None:
+    """None where codes would save neither visits nor half of the arithmetic."""
+    sample = rules.vectors(items.sample(CODEBOOK_SAMPLE))
+    return Codebook.fit(sample, max_width=sample.shape[1] // 2 if fits_one_shard else None)
+
+
+def _screen(
+    probes: Probes, shards: Shards, n_together: int, codebook: Codebook, rules: Rules, costs: SearchCosts
+) -> DataFrame:
+    """Which of its ``shards`` each probe still has to visit, by the codes of ``n_together`` shards at a time."""
+    codes = shards.members.selectExpr("code", "missed", "shard AS home", f"int(shard div {n_together}) AS shard")
+    coded = Shards(codes, -(-shards.count // n_together), partial(CodeShard, codebook=codebook))
+
+    def shorten(batch: pa.RecordBatch) -> list:
+        heads, units = codebook.queries(rules.vectors(batch))
+        return [from_matrix(heads), units]
+
+    rows = with_computed(probes.rows, shorten, "head array<float>, unit double", drop=("vector",))
+    targets = F.expr(f"explode(array_distinct(transform(shards, shard -> int(shard div {n_together}))))")
+    # Each row takes along only the candidates that lie in its own shard of codes.
+    own = F.expr(f"filter(shards, shard -> shard div {n_together} = target)")
+    rows = rows.withColumn("target", targets).withColumn("candidates", own)
+    dealt = Probes(rows, f"{ROW_OVERHEAD_BYTES} + 4 * (size(head) + size(candidates))", probes.n_tasks)
+    return coded.search(dealt.visiting(F.array("target")), partial(CodeShard.screen, costs=costs), SCREENED_SCHEMA)
+
+
 def _cells_for_recall(
     queries: Sized, members: DataFrame, cells: Cells, rules: Rules, recall: float, excluded: DataFrame | None
 ) -> int:

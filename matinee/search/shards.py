@@ -5,23 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import rank_key
 from matinee.operators.ranking import top_k_per_key
-from matinee.runtime.arrays import map_batches, small_table
+from matinee.runtime.arrays import map_batches, small_table, to_lists
 from matinee.runtime.blocks import probe_blocks
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import shard_bytes, task_count
+from matinee.search.bitmaps import bitmap_words, bounded_runs
 
 AUDIT_QUERIES = 256
+SCREENED_SCHEMA = "query_id bigint, shards array<int>"
 
 # Scores one batch of probes against the index of one shard.
 Scorer = Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]]
@@ -42,6 +45,11 @@ class Probes:
     def visiting(self, shards: Column) -> Probes:
         return replace(self, rows=self.rows.withColumn("shards", shards))
 
+    def screened_by(self, found: DataFrame) -> Probes:
+        """Visit the shards that any rows of ``SCREENED_SCHEMA`` name. A probe without such a row is done."""
+        shards = found.groupBy("query_id").agg(F.expr("array_distinct(flatten(collect_list(shards))) AS shards"))
+        return replace(self, rows=self.rows.drop("shards").join(shards, "query_id"))
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -119,9 +127,12 @@ class Shards:
     def search(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None = None) -> DataFrame:
         """Score each probe against the shards that it asks for, by default all.
 
-        ``marked`` holds pairs of ``query_id`` and ``item_id``, and any facts about them. Each probe gets those of its
-        pairs that lie in the shard as the list ``marked``, so no list is longer than a shard.
+        ``marked`` holds pairs of ``query_id`` and ``item_id``. Each probe gets those of its pairs that lie in the shard
+        as the bitmap ``marked``, over the positions of the members in order of id. Distinct pairs may have further
+        columns; then ``marked`` is a list of their ``position`` and those facts.
         """
+        if marked is not None and not _facts(marked):
+            score = partial(_score_in_runs, score)
         return (self._search_broadcast if self.count == 1 else self._search_tiles)(probes, score, schema, marked)
 
     def best(self, hits: DataFrame, k: int) -> DataFrame:
@@ -134,8 +145,12 @@ class Shards:
         return self.members.sparkSession.sparkContext.broadcast(self.build_index(table)) if table.num_rows else None
 
     def _located(self, pairs: DataFrame) -> DataFrame:
-        # Repeats go first, or one query's pairs from every task would all meet in the task that builds its list.
-        return pairs.distinct().join(self.members.select("item_id", "shard"), "item_id")
+        """The pairs as rows of ``query_id``, ``shard`` and an ``entry`` of the list ``marked``."""
+        position = F.row_number().over(Window.partitionBy("shard").orderBy("item_id")) - 1
+        located = pairs.join(self.members.select("item_id", "shard", position.alias("position")), "item_id")
+        if facts := _facts(pairs):
+            return located.select("query_id", "shard", F.struct("position", *facts).alias("entry"))
+        return bitmap_words(located, ["query_id", "shard"]).withColumnRenamed("word", "entry")
 
     def _search_broadcast(self, probes: Probes, score: Scorer, schema: str, marked: DataFrame | None) -> DataFrame:
         index = self._broadcast_index
@@ -176,9 +191,24 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
     return top_k_per_key(hits.drop("rank"), ["query_id"], [rank_key("score").desc(), "item_id"], k)
 
 
-def _lists(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    entry = F.struct(*pairs.drop("query_id", "shard").columns)
-    return pairs.groupBy(*keys).agg(F.collect_list(entry).alias("marked"))
+def screened(probes: pa.RecordBatch, rows: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``SCREENED_SCHEMA`` from pairs of a probe's ascending position and a shard that it has to visit."""
+    present, rows = np.unique(rows, return_inverse=True)
+    lists = to_lists(rows, shards.astype(np.int32), len(present))
+    return pa.record_batch({"query_id": probes["query_id"].take(present), "shards": lists})
+
+
+def _facts(pairs: DataFrame) -> list[str]:
+    return pairs.drop("query_id", "item_id").columns
+
+
+def _score_in_runs(score: Scorer, index: Any, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for run in bounded_runs(probes, "marked"):
+        yield from score(index, run)
+
+
+def _lists(entries: DataFrame, keys: list[str]) -> DataFrame:
+    return entries.groupBy(*keys).agg(F.collect_list("entry").alias("marked"))
 
 
 def _with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
