@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from matinee.runtime.arrays import small_table
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import concurrently
 from matinee.sources.csv_feeds import check_files, check_records, load_checked, rejected_records
+from matinee.sources.csv_inference import CELL_SCHEMA, MISSING_MARKERS, InferredCsv, cells
 from matinee.sources.deliveries import cut_by_date, merge_deliveries
 from matinee.sources.stored import KeyedTable, StoredTable
 from matinee.sources.tables import SCHEMAS, SourceTables
@@ -68,7 +71,8 @@ def csv_sources_import(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def load(feed: str) -> DataFrame:
         name, derived = DUMP_TABLES[feed]
-        checked = materialize(check_files(spark, f"{data_dir}/{feed}.csv", feed))
+        oversized = StoredTable(spark, f"{imported.folder}/oversized_{feed}")
+        checked = materialize(check_files(spark, f"{data_dir}/{feed}.csv", feed, oversized))
         accepted = checked.where("reason IS NULL").withColumns({column: F.expr(sql) for column, sql in derived.items()})
         accepted.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(imported.path(name))
         StoredTable(spark, f"{imported.folder}/rejected_{feed}").write(rejected_records(checked))
@@ -78,6 +82,36 @@ def csv_sources_import(spark: SparkSession, data_dir: str, output_dir: str | Non
     return reduce(DataFrame.unionByName, concurrently(spark, *[partial(load, feed) for feed in DUMP_TABLES]))
 
 
+def csv_infer_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    columns: tuple[str, ...] | None = None,
+    missing: tuple[str, ...] = MISSING_MARKERS,
+) -> DataFrame:
+    """Load headed CSV of any columns into typed tables without a schema, and list their cells as read back.
+
+    The CSV is the file at ``csv_path``, or else each feed of the source table ``csv_records``. A column gets the first
+    of bigint, double, boolean and string that fits all its values. Only ``columns`` are kept if that is given, and the
+    ``missing`` markers become null. Each file's table is ``inferred_<name>``; bad records go to ``rejected_inferred``.
+    """
+    folder = output_folder(spark, output_dir)
+    if csv_path:
+        oversized = StoredTable(spark, f"{folder}/oversized_inferred")
+        inferred = InferredCsv.of_files(spark, csv_path, columns, missing, oversized)
+    else:
+        inferred = InferredCsv.of(SourceTables(spark, data_dir)["csv_records"], columns, missing)
+
+    def load(feed: str) -> DataFrame:
+        stored = StoredTable(spark, f"{folder}/inferred_{_folder_name(feed)}").write(inferred.table(feed))
+        return cells(stored).select(F.lit(feed).alias("feed"), "*")
+
+    quarantine = partial(StoredTable(spark, f"{folder}/rejected_inferred").write, inferred.rejected())
+    _, *listed = concurrently(spark, quarantine, *[partial(load, feed) for feed in inferred.columns])
+    return reduce(DataFrame.union, listed) if listed else small_table(spark, [], f"feed string, {CELL_SCHEMA}")
+
+
 def ratings_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_dates: tuple[str, ...] = YEARLY_CUTS
 ) -> DataFrame:
@@ -147,10 +181,15 @@ def enriched_ratings_table(spark: SparkSession, data_dir: str, output_dir: str |
 def _ingest_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None, csv_path: str | None, feed: str
 ) -> DataFrame:
+    folder = output_folder(spark, output_dir)
     if csv_path:
-        checked = check_files(spark, csv_path, feed)
+        checked = check_files(spark, csv_path, feed, StoredTable(spark, f"{folder}/oversized_{feed}"))
     else:
         checked = check_records(SourceTables(spark, data_dir)["csv_records"].where(f"feed = '{feed}'"), feed)
-    folder = output_folder(spark, output_dir)
     loaded, quarantine = StoredTable(spark, f"{folder}/loaded_{feed}"), StoredTable(spark, f"{folder}/rejected_{feed}")
     return load_checked(checked, loaded, quarantine)
+
+
+def _folder_name(feed: str) -> str:
+    """The name itself if every file system can take it, and else a digest of it."""
+    return feed if re.fullmatch("[a-z0-9_-]{1,100}", feed) else hashlib.sha256(feed.encode()).hexdigest()

@@ -95,3 +95,30 @@ WITH {VALID}, {LINKED}
 SELECT user_id, movie_id, rating, meta_id, genres, release_year, budget, runtime, vote_average, popularity,
     original_language
 FROM valid JOIN movies USING (movie_id) JOIN linked USING (movie_id)"""
+
+INFERRED_CELLS = rf"""
+WITH split AS MATERIALIZED (
+    SELECT feed, record_id, [
+        if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+        FOR field IN regexp_extract_all(csv_text || ',', '{_FIELD},', 1)] AS fields
+    FROM csv_records WHERE csv_text <> '' AND regexp_full_match(csv_text, '{_FIELD}(,{_FIELD})*')),
+headers AS (SELECT feed, arg_min(fields, record_id) AS header FROM split GROUP BY feed),
+cells AS (
+    SELECT feed, record_id, column_no, column_name, if(field IN ('', 'NaN', 'n/a'), NULL, field) AS value
+    FROM (
+        SELECT feed, record_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name,
+            unnest(fields) AS field
+        FROM split JOIN headers USING (feed) WHERE fields <> header AND len(fields) <= len(header))),
+types AS (
+    SELECT feed, column_no, CASE
+        WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS BIGINT) IS NOT NULL) THEN 'bigint'
+        WHEN bool_and(regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            AND isfinite(try_cast(value AS DOUBLE)) IS true) THEN 'double'
+        WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS kind
+    FROM cells WHERE value IS NOT NULL GROUP BY ALL)
+SELECT feed, record_id, column_no, column_name, coalesce(kind, 'double') AS column_type,
+    if(kind = 'bigint', try_cast(value AS BIGINT), NULL) AS bigint_value,
+    if(kind = 'double', try_cast(value AS DOUBLE), NULL) AS double_value,
+    if(kind = 'boolean', lower(value) = 'true', NULL) AS boolean_value,
+    if(kind = 'string', value, NULL) AS string_value
+FROM cells LEFT JOIN types USING (feed, column_no)"""

@@ -19,7 +19,7 @@ from matinee.functions.ratings import RATING_SCALE
 from matinee.functions.text import genre_list
 from matinee.runtime.scratch import materialize
 from matinee.runtime.tasks import concurrently
-from matinee.sources.csv_lines import FIELD, read_records
+from matinee.sources.csv_lines import FIELD, SOUND_RECORD, read_files, set_aside
 from matinee.sources.stored import StoredTable
 
 DIALECT = {
@@ -31,8 +31,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_SOUND_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-
 # The accepted spellings of typed fields.
 DIGITS = "[0-9]+"
 INTEGER = "-?[0-9]+"
@@ -127,7 +125,7 @@ def check_records(records: DataFrame, feed: str, headers: Sequence[str] = ()) ->
 
     text = F.col("csv_text")
     shape_fault = F.when(text.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(headings) - 1}}}\z"), None).otherwise(
-        F.when(text.rlike(_SOUND_RECORD), "field_count").otherwise("unsound_quoting")
+        F.when(text.rlike(SOUND_RECORD), "field_count").otherwise("unsound_quoting")
     )
     # The reader takes a final NUL character for the end of its input, so each record gets a spare last field.
     names = {headings.index(field.heading): field.name for field in fields}
@@ -137,10 +135,16 @@ def check_records(records: DataFrame, feed: str, headers: Sequence[str] = ()) ->
     return _typed(data.select("csv_text", split.alias("fields"), shape_fault.alias("shape_fault")), fields)
 
 
-def check_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """``check_records`` for headed CSV files. Columns are found by heading, and further ones are ignored."""
-    records, headers = read_records(spark, path)
-    return check_records(records, feed, headers)
+def check_files(spark: SparkSession, path: str, feed: str, oversized: StoredTable | None = None) -> DataFrame:
+    """``check_records`` for headed CSV files. Columns are found by heading, and further ones are ignored.
+
+    A record that is too large for a row is rejected under its first line, and all its lines go to ``oversized``.
+    """
+    files = read_files(spark, path)
+    checked = check_records(files.records, feed, files.headers)
+    if files.oversized is None:
+        return checked
+    return checked.unionByName(set_aside(files.oversized, oversized).drop("record_id"), allowMissingColumns=True)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:

@@ -2,21 +2,27 @@
 
 Files are read line by line, so that a large one is split among tasks, and the lines of a record that has line breaks
 in quoted fields are put together again afterwards. Lines are joined only if they make a soundly quoted record. A stray
-quote therefore spoils its own line, not the rest of the file.
+quote therefore spoils its own line, not the rest of the file. A sound record that is too large for one row is set
+aside whole, as its lines, and none of those is ever taken for a record.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.ordering import OrderedGroups
 from matinee.runtime.scratch import materialize, materialize_measured
 from matinee.runtime.tasks import collect_at_most
+from matinee.sources.stored import StoredTable
 
 FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-# Two quotes that are further apart are taken for strays, and each line between them for a record.
+SOUND_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# The most that one task puts together from several lines.
 MAX_RECORD_BYTES = 64 << 20
+TOO_LARGE = "record_too_large"
 MAX_HEADER_SPELLINGS = 100
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -27,8 +33,19 @@ _STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|",{_UNTIL_OPEN_QUOTE})'
 _CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The ``csv_text`` of every record without its line end, and the different header lines of the files."""
+class CsvFiles(NamedTuple):
+    """The ``record_id`` and ``csv_text`` of every record without its line end, and the files' different first records.
+
+    ``oversized`` has each ``line`` of the records over ``MAX_RECORD_BYTES``, if there are any. Ordered by ``place`` and
+    joined by line feeds, those of one ``record_id`` give its text.
+    """
+
+    records: DataFrame
+    headers: list[str]
+    oversized: DataFrame | None
+
+
+def read_files(spark: SparkSession, path: str) -> CsvFiles:
     read = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -37,20 +54,30 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
         F.col("value").rlike(_OPENS).alias("opens"),
     )
     lines, measured = materialize_measured(read, n_opening="count_if(opens)")
-    firsts = lines.where(r"block = 0 AND line NOT IN ('', '\r')").groupBy("file").agg(F.min("row").alias("row"))
-    first_lines = _as_records(lines.join(firsts, "row", "left_semi"))
-    headers = collect_at_most(first_lines.distinct(), MAX_HEADER_SPELLINGS, "headers")
-    return _as_records(_joined(lines) if measured["n_opening"] else lines), [header for (header,) in headers]
+    whole, oversized = _joined(lines) if measured["n_opening"] else (lines, None)
+    text = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS csv_text"
+    records = whole.selectExpr("row AS record_id", text)
 
+    leading = lines.where(r"block = 0 AND line NOT IN ('', '\r')")
+    firsts = leading.groupBy("file").agg(F.min("row").alias("record_id"))
+    if oversized is not None and not oversized.join(firsts, "record_id", "left_semi").isEmpty():
+        raise ValueError(f"a header in {path} has more than {MAX_RECORD_BYTES} bytes")
+    spellings = records.join(firsts, "record_id", "left_semi").select("csv_text").distinct()
+    headers = [header for (header,) in collect_at_most(spellings, MAX_HEADER_SPELLINGS, "headers")]
+    return CsvFiles(records, headers, oversized)
 
-def _as_records(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS csv_text")
 
+def set_aside(oversized: DataFrame, table: StoredTable | None) -> DataFrame:
+    """Store the lines of oversized records, and return each one's ``record_id``, first line and ``reason``."""
+    lines = table.write(oversized) if table else oversized
+    return lines.where("place.row = record_id").selectExpr("record_id", "line AS csv_text", f"'{TOO_LARGE}' AS reason")
 
-def _joined(lines: DataFrame) -> DataFrame:
+
+def _joined(lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Join each opening line with those that stay open after it, if the next other line, a *mark*, closes it.
 
     A closing line can look like an opening one too. In a chain of such marks, every second one closes a record.
+    Returns the records by their first ``row``, and the lines of the oversized ones.
     """
     line, place = F.col("line"), "struct(block, row)"
     classed = lines.withColumns({"is_mark": ~line.rlike(_STAYS_OPEN), "closes": line.rlike(_CLOSES)})
@@ -65,9 +92,14 @@ def _joined(lines: DataFrame) -> DataFrame:
     )
     placed = materialize(placed.selectExpr("file", "block", "row", "line", "start", "is_closed"))
     pieces = placed.where("start IS NOT NULL")
-    is_record = F.expr(f"bool_or(is_closed) AND sum(octet_length(line)) <= {MAX_RECORD_BYTES} AS is_record")
-    pieces = pieces.join(pieces.groupBy("file", "start").agg(is_record).hint("rebalance"), ["file", "start"])
-    whole = F.expr(r"array_join(sort_array(collect_list(struct(block, row, line))).line, '\n') AS line")
-    records = pieces.where("is_record").groupBy("file", "start").agg(whole).select("line")
-    strays = pieces.where("NOT is_record").select("line")
-    return records.union(strays).union(placed.where("start IS NULL").select("line"))
+    fate = f"if(bool_or(is_closed), if(sum(octet_length(line) + 1) > {MAX_RECORD_BYTES}, 'aside', 'whole'), 'stray')"
+    fates, measured = materialize_measured(
+        pieces.groupBy("file", "start").agg(F.expr(fate).alias("fate")), n_aside="count_if(fate = 'aside')"
+    )
+    pieces = pieces.join(fates, ["file", "start"])
+    text = F.expr(r"array_join(sort_array(collect_list(struct(block, row, line))).line, '\n') AS line")
+    joined = pieces.where("fate = 'whole'").groupBy("start.row").agg(text)
+    strays = pieces.where("fate = 'stray'").select("row", "line")
+    records = materialize(joined.union(strays)).union(placed.where("start IS NULL").select("row", "line"))
+    aside = pieces.where("fate = 'aside'").selectExpr("start.row AS record_id", f"{place} AS place", "line")
+    return records, aside if measured["n_aside"] else None

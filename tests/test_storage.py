@@ -13,7 +13,7 @@ from matinee.plans import content, ingest
 from matinee.runtime.arrays import small_table
 from matinee.sources import stored
 from matinee.sources.csv_feeds import FEEDS, check_files, check_records
-from matinee.sources.csv_lines import read_records
+from matinee.sources.csv_lines import read_files
 from matinee.sources.deliveries import merge_deliveries
 from matinee.sources.stored import KeyedTable, StoredTable
 from matinee.sources.tables import SourceTables
@@ -181,7 +181,7 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_pa
         csv.writer(line).writerow([*["".join(draw.choices(',"\n\ré', k=draw.randrange(6))) for _ in range(3)], number])
         records.append(line.getvalue().removesuffix("\r\n"))
     (tmp_path / "feed.csv").write_text("\n".join(["header", *records]), newline="")
-    found, headers = read_records(session, str(tmp_path))
+    found, headers, _ = read_files(session, str(tmp_path))
     assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
     assert headers == ["header"] and sorted(text for (text,) in found.collect()) == sorted(["header", *records])
 
