@@ -7,6 +7,9 @@ a cut is a *group*: tokens of A and tokens of B that spell the same bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,32 +18,60 @@ from pyspark.sql import DataFrame
 from matinee.llm.byte_tokenizers import ByteTokenizer, load_tokenizer, with_leading_space
 from matinee.llm.corpus import annotate, spread
 from matinee.llm.spans import Spans, offsets_of
+from matinee.llm.token_links import Links
 from matinee.llm.token_lists import to_lists
 from matinee.llm.vocabularies import broadcast_file
 
-ALIGNED = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-ALIGNED_SCHEMA = ", ".join(f"{name} array<int>" for name in ALIGNED)
+COLUMN_TYPES = {
+    **dict.fromkeys(("a_ids", "b_ids", "a_sizes", "b_sizes"), "array<int>"),
+    **dict.fromkeys(("n_a", "n_b", "n_groups"), "bigint"),
+    "groups": "string",
+    "links": "binary",
+}
+
+
+class Alignment(NamedTuple):
+    """For some texts: both tokenizers' ids, and how many of them each group takes in turn."""
+
+    a_ids: Spans
+    b_ids: Spans
+    a_sizes: Spans
+    b_sizes: Spans
 
+    def column(self, name: str) -> pa.Array | np.ndarray | list:
+        if name in self._fields:
+            return to_lists(getattr(self, name))
+        if name == "groups":
+            return group_notation(*self).to_arrow().cast(pa.string())
+        if name == "links":
+            return Links.of(*self).packed()
+        return {"n_a": self.a_ids, "n_b": self.b_ids, "n_groups": self.a_sizes}[name].lengths
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """Replace ``text`` by both tokenizers' ``a_ids`` and ``b_ids``, and by how many of them each group takes in turn.
 
-    Those numbers are ``a_sizes`` and ``b_sizes``. Either file is a byte-level BPE (``.json``) or a SentencePiece model.
-    Both read the text with one space before it, and the strings of special tokens as ordinary text. All four lists are
-    empty for a null or empty text, and for one that either tokenizer does not spell back byte for byte.
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, columns: Sequence[str] = Alignment._fields) -> DataFrame:
+    """Replace ``text`` by the chosen ``columns`` of its alignment, by default the four lists of ``Alignment``.
+
+    The others are their lengths ``n_a``, ``n_b`` and ``n_groups``, the ``groups`` written as ``a1,a2|b1;a3|b2,b3``, and
+    the packed ``links`` that ``token_links.link_statistics`` takes.
+
+    Either file is a byte-level BPE (``.json``) or a SentencePiece model. Both read the text with one space before it,
+    and the strings of special tokens as ordinary text. A null or empty text has no tokens, and nor has one that either
+    tokenizer does not spell back byte for byte.
     """
     files = [(broadcast_file(docs.sparkSession, path), str(path).endswith(".json")) for path in (a_path, b_path)]
 
     def tokenizers() -> list[ByteTokenizer]:
         return [load_tokenizer(content.value, is_json) for content, is_json in files]
 
+    def compute(column: pa.Array) -> list:
+        return list(map(align_texts(column, *tokenizers()).column, columns))
+
     # An unsuitable file raises here, before any job runs.
     tokenizers()
-    return annotate(spread(docs), lambda column: [*map(to_lists, align_texts(column, *tokenizers()))], ALIGNED_SCHEMA)
+    return annotate(spread(docs), compute, ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns))
 
 
-def align_texts(column: pa.Array, a: ByteTokenizer, b: ByteTokenizer) -> list[Spans]:
-    """The ``ALIGNED`` lists of a slice of texts."""
+def align_texts(column: pa.Array, a: ByteTokenizer, b: ByteTokenizer) -> Alignment:
     texts = Spans.of(column)
     wanted, is_spelled, encoded = with_leading_space(texts).to_arrow(), np.ones(len(texts), bool), []
     for tokenizer in (a, b):
@@ -57,7 +88,7 @@ def align_texts(column: pa.Array, a: ByteTokenizer, b: ByteTokenizer) -> list[Sp
         bounds.append(offsets_of(sizes[stays]))
     cuts = shared_cuts(*bounds, *(ids.offsets for ids in id_lists))
     first_groups = np.searchsorted(cuts[0], id_lists[0].offsets)
-    return [*id_lists, *(Spans.between(np.diff(own), first_groups) for own in cuts)]
+    return Alignment(*id_lists, *(Spans.between(np.diff(own), first_groups) for own in cuts))
 
 
 def shared_cuts(
@@ -106,7 +137,7 @@ def _cuts_near_middles(
 
 
 def group_notation(a_ids: Spans, b_ids: Spans, a_sizes: Spans, b_sizes: Spans) -> Spans:
-    """Each text's groups written as ``a1,a2|b1;a3|b2,b3``."""
+    """Each id is written with a comma, and the last one of a group's side then gets its own sign."""
     a_ends, b_ends = offsets_of(a_sizes.data), offsets_of(b_sizes.data)
     ids = np.empty(len(a_ids.data) + len(b_ids.data), np.int64)
     ids[np.arange(len(a_ids.data)) + b_ends[:-1].repeat(a_sizes.data)] = a_ids.data

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import bpe, sentence_pieces
-from matinee.llm.alignment import ALIGNED, ALIGNED_SCHEMA, align_tokens, group_notation
+from matinee.llm.alignment import align_tokens
 from matinee.llm.corpus import annotate, read_table
 from matinee.llm.decontamination import benchmark_overlap
 from matinee.llm.extraction import extract_main_text
@@ -23,7 +23,6 @@ from matinee.llm.sharding import assign_shards, write_shards
 from matinee.llm.substrings import remove_repeats
 from matinee.llm.token_counts import count_tokens
 from matinee.llm.token_links import link_statistics
-from matinee.llm.token_lists import from_lists
 from matinee.llm.vocabularies import vocabulary_path
 from matinee.runtime.scratch import materialize
 
@@ -133,11 +132,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two vocabularies line up in each document, and how usual those pairings are in the corpus."""
     paths = [vocabulary_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES]
-    aligned = align_tokens(_texts(spark, data_dir), *paths)
-    digested = annotate(aligned, _digest_groups, f"groups_sha256 string, {ALIGNED_SCHEMA}", ALIGNED).selectExpr(
-        "*", "bigint(size(a_ids)) AS n_a", "bigint(size(b_ids)) AS n_b", "bigint(size(a_sizes)) AS n_groups"
-    )
-    scored = link_statistics(digested).documents
+    aligned = align_tokens(_texts(spark, data_dir), *paths, ("n_a", "n_b", "n_groups", "groups", "links"))
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')"))
+    scored = link_statistics(digested.drop("groups")).documents
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
@@ -154,10 +151,3 @@ def _digest_ids(column: pa.Array) -> list:
     """The ids are hashed as little-endian 32-bit numbers."""
     rows = column.to_numpy(zero_copy_only=False)
     return [column.value_lengths(), [hashlib.sha256(np.asarray(ids, "<i4")).hexdigest() for ids in rows], column]
-
-
-def _digest_groups(*aligned: pa.Array) -> list:
-    """A text without tokens gets an empty string in place of a digest."""
-    written = group_notation(*map(from_lists, aligned))
-    texts = (written.data[start:end] for start, end in zip(written.starts, written.ends))
-    return [[hashlib.sha256(text).hexdigest() if len(text) else "" for text in texts], *aligned]

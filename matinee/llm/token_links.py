@@ -17,10 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.alignment import ALIGNED
-from matinee.llm.corpus import annotate, quoted, text_slices, unused_name
+from matinee.llm.corpus import annotate, quoted, text_slices
 from matinee.llm.spans import Spans, list_sums, offsets_of, owners, run_starts
-from matinee.llm.token_lists import from_lists
 from matinee.llm.workspace import Workspace
 from matinee.runtime.arrays import concatenated_ranges, map_batches
 from matinee.runtime.tasks import shard_bytes
@@ -40,7 +38,7 @@ class LinkStatistics(NamedTuple):
 
 
 def link_statistics(aligned: DataFrame) -> LinkStatistics:
-    """Count the documents that link each pair of ids, and replace the lists of ``align_tokens`` by scores.
+    """Count the documents that link each pair of ids, and replace the ``links`` of ``align_tokens`` by scores.
 
     A pair ``is_best`` if no pair of its A id is in more documents, so all that tie are. A document has ``n_links``
     links, ``n_best`` of them of a best pair, and ``count_sum`` adds up the counts of their pairs. One without tokens
@@ -49,12 +47,11 @@ def link_statistics(aligned: DataFrame) -> LinkStatistics:
     The commonest pairs are broadcast, as many as ``spark.matinee.shardBytes`` allows. Any others are joined, and
     being rare they make no hot key.
     """
-    spark, links_name = aligned.sparkSession, unused_name(aligned, "links")
-    packed = annotate(aligned.drop(*SCORES), _packed_links, f"{links_name} binary", ALIGNED)
-    row = F.struct(*map(quoted, packed.columns[:-1]), F.lit(0).alias(links_name)).alias("row")
+    spark, others = aligned.sparkSession, aligned.drop("links", *SCORES).columns
+    # Parquet cannot hold a struct without fields, so the caller's columns get a spare one.
+    row = F.struct(*map(quoted, others), F.lit(0).alias("links")).alias("row")
     with Workspace() as workspace:
-        numbered = packed.select(row, F.monotonically_increasing_id().alias("row_no"), F.col(links_name).alias("links"))
-        linked = workspace.table(numbered)
+        linked = workspace.table(aligned.select(row, F.monotonically_increasing_id().alias("row_no"), "links"))
         counted = map_batches(linked.select("links"), _count_pairs, "pair bigint, n bigint")
         counts = counted.groupBy("pair").agg(F.sum("n").alias("n_documents"))
         most = F.max("n_documents").over(Window.partitionBy(F.shiftright("pair", 32)))
@@ -65,12 +62,12 @@ def link_statistics(aligned: DataFrame) -> LinkStatistics:
         scored = annotate(linked, lambda column: common.value.score(column), _SCORED_SCHEMA, ("links",))
         if least_count > 1:
             scored = _with_rare_pairs(workspace.table(scored), pairs)
-        documents = workspace.result(scored.select("row.*", *SCORES).drop(links_name))
+        documents = workspace.result(scored.select("row.*", *SCORES).drop("links"))
     ids = ["int(shiftright(pair, 32)) AS a_id", f"int(pair & {2**32 - 1}) AS b_id"]
     return LinkStatistics(pairs.selectExpr(*ids, "n_documents", "is_best"), documents)
 
 
-class _Links(NamedTuple):
+class Links(NamedTuple):
     """The distinct ``pairs`` (``a_id << 32 | b_id``) of some documents, end to end, and the links ``n`` of each."""
 
     pairs: np.ndarray
@@ -78,7 +75,7 @@ class _Links(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, a_ids: Spans, b_ids: Spans, a_sizes: Spans, b_sizes: Spans) -> _Links:
+    def of(cls, a_ids: Spans, b_ids: Spans, a_sizes: Spans, b_sizes: Spans) -> Links:
         n_groups, n_ids = len(a_sizes.data), int(max(a_ids.data.max(initial=0), b_ids.data.max(initial=0))) + 1
         a_groups, b_groups = (owners(offsets_of(sizes.data)) for sizes in (a_sizes, b_sizes))
         # A's entries are ordered by text, id and group, which leaves the pairs nearly sorted. B's are found by group.
@@ -108,7 +105,7 @@ class _Links(NamedTuple):
         return packed
 
     @classmethod
-    def unpacked(cls, column: pa.Array) -> _Links:
+    def unpacked(cls, column: pa.Array) -> Links:
         tables = [np.frombuffer(raw[1:], f"<u{raw[0]}").reshape(3, -1) for raw in column.to_pylist()]
         a, b, n = np.concatenate(tables, axis=1, dtype=np.int64)
         return cls(a << 32 | b, n, offsets_of(np.array([table.shape[1] for table in tables])))
@@ -120,7 +117,7 @@ class _CommonPairs:
 
     def score(self, column: pa.Array) -> list:
         """The ``SCORES`` of packed links as far as these pairs tell, and the ``rest`` of each document's pairs."""
-        links = _Links.unpacked(column)
+        links = Links.unpacked(column)
         places = self._index.get_indexer(links.pairs)
         is_common = places >= 0
         places, n, offsets = places[is_common], links.n[is_common], offsets_of(is_common)[links.offsets]
@@ -141,13 +138,9 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
-def _packed_links(*columns: pa.Array) -> list:
-    return [_Links.of(*map(from_lists, columns)).packed()]
-
-
 def _count_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batch, "links", COUNTED_SLICE_BYTES):
-        yield pa.record_batch([*_counted(_Links.unpacked(part["links"]).pairs)], names=["pair", "n"])
+        yield pa.record_batch([*_counted(Links.unpacked(part["links"]).pairs)], names=["pair", "n"])
 
 
 def _least_broadcast_count(pairs: DataFrame, max_pairs: int) -> int:

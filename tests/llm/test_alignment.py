@@ -16,10 +16,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from matinee.llm import jobs
-from matinee.llm.alignment import ALIGNED_SCHEMA, align_texts, align_tokens, group_notation, shared_cuts
+from matinee.llm.alignment import Alignment, align_texts, align_tokens, shared_cuts
 from matinee.llm.byte_tokenizers import load_tokenizer
 from matinee.llm.corpus import read_table
 from matinee.llm.token_links import link_statistics
+from matinee.llm.token_lists import from_lists
 from matinee.llm.vocabularies import parse_ranks, vocabulary_path
 from matinee.runtime.arrays import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, prose
@@ -91,12 +92,17 @@ def plain_rows(texts: list[str | None]) -> list[tuple]:
     ]
 
 
+def linked(spark, alignments: list[tuple]):
+    lists = (from_lists(pa.array(column, pa.list_(pa.int32()))) for column in zip(*alignments))
+    return small_table(spark, zip(Alignment(*lists).column("links")), "links binary")
+
+
 @settings(max_examples=300)
 @given(TEXTS)
 def test_any_text_gets_the_groups_of_a_plain_walk(texts):
     tokenizers = [load_tokenizer(Path(path).read_bytes(), path.endswith(".json")) for path in paths()]
-    notation = group_notation(*align_texts(pa.array(texts), *tokenizers))
-    assert notation.to_arrow().to_pylist() == [written(plain_groups(text)).encode() for text in texts]
+    groups = align_texts(pa.array(texts), *tokenizers).column("groups")
+    assert groups.to_pylist() == [written(plain_groups(text)) for text in texts]
 
 
 @given(st.sets(st.integers(1, 299)), st.sets(st.integers(1, 299)), st.booleans())
@@ -120,17 +126,23 @@ def test_the_job_against_brute_force(spark, small_dir, tmp_path, set_shard_bytes
     assert sorted(result.collect()) == plain_rows(texts)
 
 
+def test_the_lists_tell_which_tokens_each_group_takes(spark):
+    (row,), groups = align_tokens(documents(spark, [ODD_TEXTS[5]]), *paths()).collect(), plain_groups(ODD_TEXTS[5])
+    assert [row.a_ids, row.b_ids] == [[number for group in groups for number in group[side]] for side in (0, 1)]
+    assert list(zip(row.a_sizes, row.b_sizes)) == [tuple(map(len, group)) for group in groups]
+
+
 def test_pairs_count_rows_once_each_and_ties_are_all_best(spark):
     twice_in_one, other = ([7, 7], [1, 1], [1, 1], [1, 1]), ([7, 70_000], [2, 3], [2], [2])
     rows = [twice_in_one, twice_in_one, other, other, ([7], [4], [1], [1]), (None, None, None, None)]
-    pairs, scored = link_statistics(small_table(spark, rows, ALIGNED_SCHEMA))
+    pairs, scored = link_statistics(linked(spark, rows))
     best = [(a, b, 2, True) for a, b in [(7, 1), *product([7, 70_000], [2, 3])]]
     assert sorted(pairs.collect()) == sorted([*best, (7, 4, 1, False)])
     assert sorted(scored.collect()) == [(0, 0, 0), (1, 0, 1), (2, 2, 4), (2, 2, 4), (4, 4, 8), (4, 4, 8)]
 
 
 def test_a_long_group_is_counted_without_listing_its_links(spark):
-    group = small_table(spark, [([5] * 300_000, [6] * 400_000, [300_000], [400_000])], ALIGNED_SCHEMA)
+    group = linked(spark, [([5] * 300_000, [6] * 400_000, [300_000], [400_000])])
     assert link_statistics(group).documents.collect() == [(120_000_000_000,) * 3]
 
 

@@ -39,7 +39,7 @@ JOBS = [
 ]
 # Names that the operators use for their results or among themselves.
 CLASHING = "doc version row _row _0 N_Words n_removed group size ids features score cuts_0 blocks_0 a.b".split()
-CLASHING += "a_ids links links_0 row_no rest pair n_best".split()
+CLASHING += "a_ids links row_no rest pair n_best".split()
 
 
 def name_of(job) -> str:
@@ -93,10 +93,10 @@ def test_every_odd_row_gets_a_result_and_an_empty_table_none(spark, odd_corpus,
 
 def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark, odd_corpus):
     docs, pages = (read_table(spark, odd_corpus, name) for name in ("documents", "pages"))
-    aligned = align_tokens(docs, *map(vocabulary_path, jobs.ALIGNED_VOCABULARIES))
+    aligned = align_tokens(docs, *map(vocabulary_path, jobs.ALIGNED_VOCABULARIES), ("a_ids", "links"))
     for result, replaced in [
-        (aligned, {"a_ids"}),
-        (link_statistics(aligned).documents, {"a_ids", "n_best"}),
+        (aligned, {"a_ids", "links"}),
+        (link_statistics(aligned).documents, {"a_ids", "links", "n_best"}),
         (sentence_pieces.encode(docs, vocabulary_path(jobs.PIECE_VOCABULARY)), {"ids"}),
         (remove_repeats(docs), {"N_Words", "n_removed"}),
         (bpe.encode(docs, vocabulary_path(jobs.ENCODING_VOCABULARY)), {"ids"}),
