@@ -16,6 +16,8 @@ from matinee.runtime.scratch import materialize_measured
 from matinee.runtime.tasks import concurrently
 
 SIDES = ("user", "movie")
+# The mean and deviation of each standardized feature.
+Moments = dict[str, tuple[float, float]]
 
 
 @dataclass(frozen=True)
@@ -29,36 +31,46 @@ class ModelInputs:
     ids: DataFrame
     names: list[str]
     unrated: DataFrame
+    moments: Moments
 
     @classmethod
-    def of(cls, table: FeatureTable, ratings: DataFrame) -> ModelInputs:
-        """Standardize the listed features over the rated entities. Each counts once, however often it is rated."""
+    def of(cls, table: FeatureTable, ratings: DataFrame, moments: Moments | None = None) -> ModelInputs:
+        """Standardize the listed features over the rated entities. Each counts once, however often it is rated.
+
+        A saved model's ``moments`` are applied instead if they are given.
+        """
         key = table.key
         rated = table.rows.groupBy(key).count().join(ratings.select(key).distinct(), key, "left_semi")
         ids, measured = materialize_measured(rated, repeated="count_if(count > 1)")
         if measured["repeated"]:
             raise ValueError(f"{measured['repeated']} values of {key} have more than one row of features")
         kept, others = (table.rows.join(ids, key, how) for how in ("left_semi", "left_anti"))
-        entity_id, moments = F.col(key).alias("entity_id"), _moments(table, kept)
-        # A feature that is constant becomes exactly 0 for the rated entities, and is only shifted for the others.
-        rows = kept.select(entity_id, _standardized(table, moments, constant_factor=0))
+        entity_id, is_fitted = F.col(key).alias("entity_id"), moments is None
+        moments = _moments(table, kept) if is_fitted else moments
+        # A feature that is constant becomes exactly 0 for the entities of the fit, and is only shifted for any others.
+        rows = kept.select(entity_id, _standardized(table, moments, constant_factor=0 if is_fitted else 1))
         unrated = others.select(entity_id, _standardized(table, moments, constant_factor=1))
-        return cls(rows, ids.select(entity_id), table.names, unrated)
+        return cls(rows, ids.select(entity_id), table.names, unrated, moments)
 
     def indexed(self) -> DataFrame:
         """``rows`` with an ``entity_index`` that numbers the ids from 0 in ascending order."""
         return with_dense_index(self.ids, "entity_id", "entity_index").join(self.rows, "entity_id")
 
 
-def model_inputs(store: FeatureStore, ratings: DataFrame) -> dict[str, ModelInputs]:
+def model_inputs(
+    store: FeatureStore, ratings: DataFrame, scaling: dict[str, Moments] | None = None
+) -> dict[str, ModelInputs]:
     """The inputs of both sides from the stored tables, which stay unscaled."""
+    scaling = scaling or {}
     both = concurrently(
-        store.spark, lambda: ModelInputs.of(store.users(), ratings), lambda: ModelInputs.of(store.movies(), ratings)
+        store.spark,
+        lambda: ModelInputs.of(store.users(), ratings, scaling.get("user")),
+        lambda: ModelInputs.of(store.movies(), ratings, scaling.get("movie")),
     )
     return dict(zip(SIDES, both))
 
 
-def _moments(table: FeatureTable, kept: DataFrame) -> dict[str, tuple[float, float]]:
+def _moments(table: FeatureTable, kept: DataFrame) -> Moments:
     """The mean and deviation of each feature on the scaling list; none if no entity is kept."""
     listed = set(table.standardize)
     scaled = [column for column, names in table.blocks.items() if listed.intersection(names)]
@@ -67,7 +79,7 @@ def _moments(table: FeatureTable, kept: DataFrame) -> dict[str, tuple[float, flo
     return {name: (mean, deviation) for name, (_, mean, deviation) in zip(names, fitted) if name in listed}
 
 
-def _standardized(table: FeatureTable, moments: dict[str, tuple[float, float]], constant_factor: float) -> Column:
+def _standardized(table: FeatureTable, moments: Moments, constant_factor: float) -> Column:
     parts = []
     for column, names in table.blocks.items():
         if moments.keys().isdisjoint(names):

@@ -1,4 +1,8 @@
-"""The folder of training inputs: movie features, user features and the exported ratings."""
+"""The folder of training inputs: movie features, user features and the exported ratings.
+
+Each output records its *lineage*: the settings and the encoder that shaped it, and the version of each source table
+that it was made from. It is reused only for the same lineage, and a trained model keeps a copy of that record.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +19,16 @@ from matinee.runtime.scratch import output_folder
 from matinee.runtime.tasks import concurrently
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
-from matinee.text.encoders import TextEncoder, TokenVectorEncoder
+from matinee.text.encoders import TOKEN_VECTORS, TextEncoder, TokenVectorEncoder
+from matinee.text.models import sentence_encoder
 
 logger = logging.getLogger(__name__)
 
 FEATURE_TABLES = ("movie_features", "user_features")
 OUTPUTS = (*FEATURE_TABLES, "ratings")
+_CATALOG = ("movies", "movie_links", "movie_meta")
+# User features read the stored movie features, but none of their columns that a setting or the encoder shapes.
+SOURCES = {"movie_features": _CATALOG, "user_features": ("ratings", "tag_events", *_CATALOG), "ratings": ("ratings",)}
 
 
 def exported_ratings(ratings: DataFrame) -> DataFrame:
@@ -43,13 +51,25 @@ class FeatureSettings:
         if self.genre_rating not in GENRE_RATINGS:
             raise ValueError(f"genre_rating must be one of {tuple(GENRE_RATINGS)}, not {self.genre_rating!r}")
 
-    def recipe(self) -> dict[str, Any]:
-        """The settings as they are recorded beside the features."""
-        return {**vars(self), "encoder": (self.encoder or TokenVectorEncoder).name}
+    @classmethod
+    def recorded_in(
+        cls, lineage: dict[str, dict[str, Any]], tables: SourceTables, encoder: TextEncoder | None = None
+    ) -> FeatureSettings:
+        """The settings behind a store's ``lineage``. Its encoder must be ``encoder``, or else among the tables."""
+        if not lineage.keys() >= set(FEATURE_TABLES):
+            raise ValueError("the features did not come from a feature store")
+        movies, users = (lineage[name] for name in FEATURE_TABLES)
+        if encoder is None and movies["encoder"].startswith(TOKEN_VECTORS):
+            encoder = TokenVectorEncoder(tables["encoder_tokens"])
+        elif encoder is None and tables.versions(["text_models"]):
+            encoder = sentence_encoder(tables)
+        if encoder is None or encoder.name != movies["encoder"]:
+            raise ValueError(f"the features need another encoder, {movies['encoder']!r}; pass it as encoder")
+        return cls(movies["concentration"], users["concentration"], users["genre_rating"], encoder)
 
 
 class FeatureStore:
-    """Builds each output once, and again only if other settings are asked for. For newer sources, use a new folder."""
+    """Builds each output once, and again only when its settings, its encoder or one of its sources has changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -70,22 +90,41 @@ class FeatureStore:
         return store
 
     def refresh(
-        self, tables: SourceTables, settings: FeatureSettings | None = None, until: str = OUTPUTS[-1]
+        self,
+        tables: SourceTables,
+        settings: FeatureSettings | None = None,
+        until: str = OUTPUTS[-1],
+        pinned: bool = False,
     ) -> dict[str, str]:
-        """Build the missing and half-written outputs in order, as far as ``until``; report 'built' or 'skipped'.
+        """Build the missing, half-written and outdated outputs, as far as ``until``; report 'built' or 'skipped'.
 
-        Features that were stored under other ``settings`` count as missing. Without settings, any will do.
+        No settings mean the default ones. A ``pinned`` store keeps its outputs when sources change, as a monitor of
+        a deployed model needs it, and so does any store for a source that is gone. Both are logged.
         """
-        wanted = OUTPUTS[: OUTPUTS.index(until) + 1]
-        missing = [name for name in wanted if not self._is_current(name, settings)]
-        settings = settings or FeatureSettings()
+        wanted, settings = OUTPUTS[: OUTPUTS.index(until) + 1], settings or FeatureSettings()
+        versions = tables.versions({"encoder_tokens", *(source for name in wanted for source in SOURCES[name])})
+        encoder = settings.encoder
+        if encoder is None and ("encoder_tokens" in versions or not self._encoder_name().startswith(TOKEN_VECTORS)):
+            encoder = TokenVectorEncoder(tables["encoder_tokens"])
+        shaped_by = {
+            "movie_features": {
+                "concentration": settings.movie_concentration,
+                "encoder": encoder.name if encoder else self._encoder_name(),
+            },
+            "user_features": {"concentration": settings.user_concentration, "genre_rating": settings.genre_rating},
+            "ratings": {},
+        }
+        lineage = {
+            name: {**shaped_by[name], "sources": {source: versions.get(source) for source in SOURCES[name]}}
+            for name in wanted
+        }
+        missing = [name for name in wanted if not self._is_current(name, lineage[name], pinned)]
 
         def build_movies() -> None:
             if "movie_features" in missing:
-                sources = [tables[name] for name in ("movies", "movie_links", "movie_meta")]
-                encoder = settings.encoder or TokenVectorEncoder(tables["encoder_tokens"])
-                movies = movie_features(*sources, encoder, settings.movie_concentration)
-                movies.save(self.outputs["movie_features"], settings.recipe())
+                used = encoder or TokenVectorEncoder(tables["encoder_tokens"])
+                movies = movie_features(*[tables[name] for name in _CATALOG], used, settings.movie_concentration)
+                movies.save(self.outputs["movie_features"], lineage["movie_features"])
 
         if "user_features" in missing:
             logs, films = (tables["ratings"], tables["tag_events"]), (tables["movie_links"], tables["movie_meta"])
@@ -94,18 +133,18 @@ class FeatureStore:
                 self.spark, build_movies, lambda: language_features(*logs, *films, settings.user_concentration)
             )
             users = user_features(*logs, self.movies(), languages, settings.genre_rating)
-            users.save(self.outputs["user_features"], settings.recipe())
+            users.save(self.outputs["user_features"], lineage["user_features"])
         else:
             build_movies()
         if "ratings" in missing:
-            self.outputs["ratings"].write(exported_ratings(tables["ratings"]))
+            self.outputs["ratings"].write(exported_ratings(tables["ratings"]), lineage["ratings"])
 
         actions = {name: "built" if name in missing else "skipped" for name in wanted}
         logger.info("feature store %s: %s", self.folder, actions)
         return actions
 
-    def recipe(self) -> dict[str, dict[str, Any]]:
-        """The settings under which each feature table was built."""
+    def lineage(self) -> dict[str, dict[str, Any]]:
+        """What each feature table was built from."""
         return {name: self.outputs[name].notes() for name in FEATURE_TABLES}
 
     def movies(self) -> FeatureTable:
@@ -118,7 +157,16 @@ class FeatureStore:
         """The exported ratings, with the item called ``movie_id`` as in the feature table."""
         return self.outputs["ratings"].read().withColumnRenamed("item_id", "movie_id")
 
-    def _is_current(self, name: str, settings: FeatureSettings | None) -> bool:
-        if settings and name in FEATURE_TABLES:
-            return self.outputs[name].notes() == settings.recipe()
-        return self.outputs[name].exists()
+    def _encoder_name(self) -> str:
+        return self.outputs["movie_features"].notes().get("encoder", "")
+
+    def _is_current(self, name: str, lineage: dict[str, Any], pinned: bool) -> bool:
+        recorded = self.outputs[name].notes()
+        if "sources" not in recorded or {**recorded, "sources": None} != {**lineage, "sources": None}:
+            return False
+        changed = {source: now for source, now in lineage["sources"].items() if now != recorded["sources"][source]}
+        if any(changed.values()) and not pinned:
+            return False
+        if changed:
+            logger.warning("keeping %s in %s, although %s changed or went away", name, self.folder, sorted(changed))
+        return True

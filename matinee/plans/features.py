@@ -89,19 +89,23 @@ def feature_store_refresh(
     return reduce(DataFrame.unionByName, reports)
 
 
-def feature_table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings | None = None
+) -> DataFrame:
     """Describe every stored user and movie feature: its name, whether it is standardized, its range and sparsity."""
-    store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
+    store = FeatureStore.prepared(spark, data_dir, output_dir, settings, until="user_features")
     users = store.users().describe().selectExpr("'user' AS side", "*")
     return users.unionByName(store.movies().describe().selectExpr("'movie' AS side", "*"))
 
 
-def feature_vectors_standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_vectors_standardize(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings | None = None
+) -> DataFrame:
     """Pack one standardized model input vector for every rated user and movie that has features.
 
     Only the features on the scaling lists are standardized. ``entity_index`` numbers each side's ids from 0.
     """
-    store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
+    store = FeatureStore.prepared(spark, data_dir, output_dir, settings, until="user_features")
     inputs = model_inputs(store, SourceTables(spark, data_dir)["ratings"])
     users, movies = concurrently(spark, inputs["user"].indexed, inputs["movie"].indexed)
     return users.selectExpr("'user' AS side", "*").unionByName(movies.selectExpr("'movie' AS side", "*"))
@@ -115,13 +119,14 @@ def training_dataset_build(
     validation_fraction: float = 0.2,
     seed: int = DEFAULT_SEED,
     shuffle: bool = True,
+    settings: FeatureSettings | None = None,
 ) -> DataFrame:
     """Assemble the two-tower training set, and list its examples with the index and length of both vectors.
 
     Examples are the valid ratings whose user and movie both have a vector. ``read_examples`` gives the stored set with
     the vectors themselves.
     """
-    store = FeatureStore.prepared(spark, data_dir, output_dir)
+    store = FeatureStore.prepared(spark, data_dir, output_dir, settings)
     folder = f"{store.folder}/training_set"
     TrainingSet.build(store, sample_fraction, validation_fraction, seed, shuffle).save(folder)
     return read_examples(spark, folder).select(
@@ -130,13 +135,17 @@ def training_dataset_build(
 
 
 def feature_variance_spectrum(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_components: int = 50,
+    settings: FeatureSettings | None = None,
 ) -> DataFrame:
     """Show the share of variance that the leading principal components of both feature tables explain.
 
     All features are standardized first. A steep spectrum means that many of them are redundant.
     """
-    store = FeatureStore.prepared(spark, data_dir, output_dir, until="user_features")
+    store = FeatureStore.prepared(spark, data_dir, output_dir, settings, until="user_features")
 
     def spectrum(side: str, table: FeatureTable) -> list[tuple]:
         ratios = variance_ratios(table.rows.selectExpr(f"{table.packed()} AS features"), n_components)

@@ -11,7 +11,7 @@ from matinee.runtime.scratch import output_folder
 from matinee.sources.tables import SourceTables
 from matinee.streaming import embeddings, ratings, users
 from matinee.text.encoders import TextEncoder, TokenVectorEncoder
-from matinee.towers.serving import TowerEmbeddings
+from matinee.towers.serving import ServedModel
 
 FILES_PER_BATCH = 1_000
 
@@ -48,9 +48,10 @@ def stream_two_tower_error(
     """Score arriving ratings with a saved two-tower model, and monitor its error by month.
 
     A rating is unscored if its user or movie has no embedding, so a growing ``n_unscored`` calls for new features.
+    Those in ``output_dir`` are kept on purpose as more ratings arrive.
     """
     folder = output_folder(spark, output_dir)
-    static = TowerEmbeddings.prepared(spark, data_dir, folder, model_dir)
+    static = ServedModel.prepared(spark, data_dir, folder, model_dir, pinned=True).embeddings()
     arriving = SourceTables(spark, data_dir).stream("ratings", files_per_batch)
     return ratings.monthly_errors(arriving, static, f"{folder}/monthly_errors")
 

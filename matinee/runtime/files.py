@@ -20,6 +20,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified(self, path: str) -> str:
+        """A path on this folder's file system as a full URI."""
+        return self._fs.makeQualified(self._hadoop_path(path)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 

@@ -103,6 +103,9 @@ class StoredTable:
     def _combine(self, marker: dict[str, Any], parts: list[str]) -> DataFrame:
         return self._scan(marker, parts)
 
+    def _save(self, df: DataFrame, path: str, options: dict[str, Any]) -> None:
+        df.write.options(**options).parquet(path)
+
     def _commit(
         self, df: DataFrame, kept: dict[str, int], merges: int, notes: dict | None, attachments: dict | None = None
     ) -> dict[str, Any]:
@@ -112,7 +115,7 @@ class StoredTable:
         options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
         if self.sorted_by:
             df, options["parquet.page.row.count.limit"] = df.sortWithinPartitions(self.sorted_by), ROWS_PER_SORTED_PAGE
-        df.write.options(**options).parquet(f"{self.folder.path}/{part}")
+        self._save(df, f"{self.folder.path}/{part}", options)
         for name, value in (attachments or {}).items():
             self.folder.publish(f"{part}/_{name}.json", json.dumps(value, indent=1).encode())
         marker = {"parts": {**kept, part: merges}, "notes": notes or {}, "schema": df.schema.jsonValue()}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from matinee.runtime.files import Folder
+from matinee.sources.lineage import listing_digests
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, received_on date",
@@ -38,18 +40,25 @@ SCHEMAS = {
 class SourceTables:
     """Parquet tables at ``<folder>/<name>.parquet``, each one file or a folder of files.
 
-    ``paths`` names any table that lies elsewhere.
+    ``paths`` names any table that lies elsewhere, and ``filters`` the rows that batch readers see of a table.
     """
 
     spark: SparkSession
     folder: str
     paths: dict[str, str] = field(default_factory=dict)
+    filters: dict[str, Column] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return rows.where(self.filters[name]) if name in self.filters else rows
+
+    def versions(self, names: Iterable[str]) -> dict[str, str]:
+        """For each of the tables that exists, a text that changes with its files or its filter."""
+        digests = listing_digests(self.spark, {name: self.path(name) for name in names})
+        return {name: f"{own} {self.filters[name]}" if name in self.filters else own for name, own in digests.items()}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of arriving files."""

@@ -20,8 +20,10 @@ from matinee.functions.text import tokens
 from matinee.runtime.arrays import flatten, from_matrix, once_per_task, slices, to_matrix, unit_rows, with_computed
 from matinee.runtime.scratch import materialize
 from matinee.runtime.tasks import shard_bytes, task_count
+from matinee.sources.lineage import content_digest
 
 EMBEDDING_WIDTH = 384
+TOKEN_VECTORS = "token vectors"
 TOKENS_PER_STEP = 512
 TEXTS_PER_TASK = 50_000
 
@@ -46,12 +48,14 @@ class TokenVectorEncoder:
     A token table that fits in a task is broadcast, so that texts are encoded where they lie. A larger one is joined.
     """
 
-    name = "token vectors"
-
     def __init__(self, token_vectors: DataFrame, width: int = EMBEDDING_WIDTH):
         self.token_vectors = token_vectors.select("token", "token_vector")
         self.width = width
 
+    @cached_property
+    def name(self) -> str:
+        return f"{TOKEN_VECTORS} {content_digest(self.token_vectors)}"
+
     @cached_property
     def lookup(self) -> Broadcast | None:
         """The tokens and their matrix, or None if there are too many to broadcast."""

@@ -4,44 +4,38 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.features.inputs import ModelInputs
+from matinee.features.inputs import ModelInputs, Moments
 from matinee.features.store import FeatureStore
-from matinee.features.table import FeatureTable
 from matinee.functions.numbers import rank_key
 from matinee.functions.vectors import dot
 from matinee.runtime.arrays import from_matrix, to_matrix, with_computed
+from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import concurrently
 from matinee.search.dense import largest_products
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
-from matinee.towers.network import TwoTowerModel, forward
+from matinee.text.encoders import TextEncoder
+from matinee.towers.network import TOWERS, TwoTowerModel, forward
+from matinee.towers.saved import features_for, load_model
 
 
-def save_model(spark: SparkSession, model: TwoTowerModel, model_dir: str) -> None:
-    """Store the weights in the layout of the source table ``tower_weights``."""
-    StoredTable(spark, f"{model_dir}/weights").write(model.to_table(spark))
-
-
-def load_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> TwoTowerModel:
-    """The model that was saved in ``model_dir``, or else the one among the source tables."""
-    if model_dir:
-        return TwoTowerModel.from_table(StoredTable(spark, f"{model_dir}/weights").read())
-    return TwoTowerModel.from_table(SourceTables(spark, data_dir)["tower_weights"])
-
-
-def embedded(model: TwoTowerModel, tower: str, rows: DataFrame, names: list[str]) -> DataFrame:
+def embedded(
+    model: TwoTowerModel, tower: str, rows: DataFrame, names: list[str], with_vectors: bool = False
+) -> DataFrame:
     """Pass rows of ``entity_id`` and ``features`` through a tower. Features and weights are matched by ``names``."""
     layers = model.for_inputs({**model.inputs, tower: names})[0].layers(tower)
+    vector = f"{tower}_vector"
     return with_computed(
-        rows.selectExpr(f"entity_id AS {tower}_id", "features"),
-        lambda batch: [from_matrix(forward(layers, to_matrix(batch["features"]))[0].astype(np.float32))],
+        rows.selectExpr(f"entity_id AS {tower}_id", f"features AS {vector}"),
+        lambda batch: [from_matrix(forward(layers, to_matrix(batch[vector]))[0].astype(np.float32))],
         f"{tower}_embedding array<float>",
-        drop=("features",),
+        drop=() if with_vectors else (vector,),
     )
 
 
@@ -53,40 +47,20 @@ class TowerEmbeddings:
     movies: DataFrame
 
     @classmethod
-    def prepared(
-        cls, spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
-    ) -> TowerEmbeddings:
-        """From the source tables, by way of the feature store in ``output_dir``.
-
-        Embeddings are stored there once per model and features. They stay as they are when more ratings arrive.
-        """
-        store, model = concurrently(
-            spark,
-            lambda: FeatureStore.prepared(spark, data_dir, output_dir, until="user_features"),
-            lambda: load_model(spark, data_dir, model_dir),
-        )
-        origin = hashlib.sha256(model.parameters.tobytes() + repr((model.inputs, store.recipe())).encode()).hexdigest()
-
-        def stored(tower: str, features: FeatureTable) -> DataFrame:
-            table = StoredTable(spark, f"{store.folder}/embeddings/{origin[:16]}/{tower}")
-            if table.exists():
-                return table.read()
-            inputs = ModelInputs.of(features, SourceTables(spark, data_dir)["ratings"])
-            return table.write(embedded(model, tower, inputs.rows, inputs.names))
-
-        return cls(*concurrently(spark, lambda: stored("user", store.users()), lambda: stored("movie", store.movies())))
+    def of(cls, model: TwoTowerModel, inputs: dict[str, ModelInputs], with_vectors: bool = False) -> TowerEmbeddings:
+        """``with_vectors`` keeps the inputs as ``user_vector`` and ``movie_vector``, which ``score`` passes on."""
+        computed = [embedded(model, tower, inputs[tower].rows, inputs[tower].names, with_vectors) for tower in TOWERS]
+        return cls(*concurrently(computed[0].sparkSession, *[partial(materialize, own) for own in computed]))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known``, ``movie_known`` and the unclipped ``score``, which is null unless both are known."""
-        return (
-            pairs.join(self.users, "user_id", "left")
-            .join(self.movies, "movie_id", "left")
-            .select(
-                *pairs.columns,
-                F.expr("user_embedding IS NOT NULL AS user_known"),
-                F.expr("movie_embedding IS NOT NULL AS movie_known"),
-                dot("user_embedding", "movie_embedding").alias("score"),
-            )
+        joined = pairs.join(self.users, "user_id", "left").join(self.movies, "movie_id", "left")
+        return joined.select(
+            *pairs.columns,
+            *joined.drop(*pairs.columns, "user_embedding", "movie_embedding").columns,
+            F.expr("user_embedding IS NOT NULL AS user_known"),
+            F.expr("movie_embedding IS NOT NULL AS movie_known"),
+            dot("user_embedding", "movie_embedding").alias("score"),
         )
 
     def recommend(self, seen: DataFrame, k: int = 10, recall: float = 1.0) -> DataFrame:
@@ -100,3 +74,55 @@ class TowerEmbeddings:
         hits = largest_products(movies, self.users, k)
         lists = hits.selectExpr("query_id AS movie_id", "rank", "item_id AS user_id", "score")
         return lists.withColumn("score", rank_key("score"))
+
+
+@dataclass(frozen=True)
+class ServedModel:
+    """A model with a store of the features that it was trained for, and the ``scaling`` values saved with it."""
+
+    model: TwoTowerModel
+    store: FeatureStore
+    scaling: dict[str, Moments]
+    tables: SourceTables
+
+    @classmethod
+    def prepared(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        model_dir: str | None = None,
+        encoder: TextEncoder | None = None,
+        until: str = "user_features",
+        pinned: bool = False,
+    ) -> ServedModel:
+        """From the source tables, by way of the feature store in ``output_dir``; see ``saved.features_for``."""
+        tables = SourceTables(spark, data_dir)
+        (store, scaling), model = concurrently(
+            spark,
+            lambda: features_for(tables, output_folder(spark, output_dir), model_dir, encoder, until, pinned),
+            lambda: load_model(spark, data_dir, model_dir),
+        )
+        return cls(model, store, scaling, tables)
+
+    @cached_property
+    def origin(self) -> str:
+        """Names this model on these features, and so whatever is stored as their result."""
+        made_from = repr((self.model.inputs, self.store.lineage(), self.scaling))
+        return hashlib.sha256(self.model.parameters.tobytes() + made_from.encode()).hexdigest()[:16]
+
+    def inputs(self, tower: str) -> ModelInputs:
+        features = self.store.users() if tower == "user" else self.store.movies()
+        return ModelInputs.of(features, self.tables["ratings"], self.scaling.get(tower))
+
+    def embeddings(self) -> TowerEmbeddings:
+        """Those of the rated users and movies. They are stored once for each ``origin``."""
+
+        def stored(tower: str) -> DataFrame:
+            table = StoredTable(self.store.spark, f"{self.store.folder}/embeddings/{self.origin}/{tower}")
+            if table.exists():
+                return table.read()
+            inputs = self.inputs(tower)
+            return table.write(embedded(self.model, tower, inputs.rows, inputs.names))
+
+        return TowerEmbeddings(*concurrently(self.store.spark, *[partial(stored, tower) for tower in TOWERS]))

@@ -3,6 +3,7 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from matinee.features.dataset import TrainingSet, read_examples
@@ -16,6 +17,7 @@ from matinee.text.encoders import ModelEncoder
 from tests import made_up
 from tests.comparison import run_sql
 from tests.exported_models import HashedWords
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +113,18 @@ def test_every_example_gets_its_two_vectors(spark, odd_dir, store):
     assert summary == {"n_examples": len(expected), **widths}
 
 
+def test_examples_meet_their_users_without_an_exchange_and_no_user_fills_a_bucket(spark, store, tmp_path):
+    dataset, session = TrainingSet.build(store), spark.newSession()
+    dataset.save(str(tmp_path / "it's 100%"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    examples = read_examples(session, str(tmp_path / "it's 100%"))
+    exchanges = [line for line in plan_of(examples).splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and all("hashpartitioning(movie_id" in line for line in exchanges)
+    assert examples.count() == dataset.n_train + dataset.n_val and session.catalog.listTables() == []
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/examples/*/*.parquet")]
+    assert max(sizes) < dataset.examples.where("user_id = 3").count() * 2 / 3
+
+
 def test_a_sampled_training_set_knows_its_baseline(store):
     whole, half = TrainingSet.build(store), TrainingSet.build(store, fraction=0.5)
     assert 0.4 < half.n_train / whole.n_train < 0.6
