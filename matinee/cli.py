@@ -11,10 +11,22 @@ from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType, UnionType
 from typing import Any
 
-from matinee.plans import content, factorization, features, ingest, reports, sampling, streams, text, towers, trials
+from matinee.plans import (
+    content,
+    evaluation,
+    factorization,
+    features,
+    ingest,
+    reports,
+    sampling,
+    streams,
+    text,
+    towers,
+    trials,
+)
 from matinee.runtime.session import build_session
 
-JOB_MODULES = (ingest, reports, features, sampling, content, text, factorization, towers, trials, streams)
+JOB_MODULES = (ingest, reports, features, sampling, content, text, factorization, towers, trials, evaluation, streams)
 
 
 def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:

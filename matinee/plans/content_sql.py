@@ -37,6 +37,12 @@ REFRESHED_LISTS = f"""
 WITH {_UNSEEN}, {_top_ten("lists", "mean_score")}
 SELECT *, user_id IN (SELECT user_id FROM valid WHERE received_on >= '2024-12-01') AS refreshed FROM lists"""
 
+_CURRENT = """valid AS (
+    FROM ratings WHERE rating BETWEEN 0.5 AND 5
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1)"""
+
+CORRECTED_LISTS = f"WITH {_UNSEEN.replace(VALID, _CURRENT)}, {_top_ten('lists', 'mean_score')} FROM lists"
+
 GENRE_PROFILES = f"WITH {_PROFILES} SELECT * FROM profiles"
 
 RATING_MASS = f"""

@@ -14,10 +14,12 @@ from matinee.runtime.arrays import small_table
 from matinee.runtime.scratch import materialize_measured, output_folder
 from matinee.runtime.tasks import collect_at_most, concurrently
 from matinee.search import dense, sparse
+from matinee.search.costs import COSTS, SearchCosts
 from matinee.search.selection import HIT_SCHEMA
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SourceTables
 from matinee.sources.views import catalog_films, latest_films, valid_ratings
+from matinee.text.corpus_index import SEARCH_METHODS, CorpusIndex
 from matinee.text.encoders import TextEncoder, TokenVectorEncoder, dealt_for_encoding
 from matinee.text.films import (
     TEXT_METHODS,
@@ -230,6 +232,40 @@ def similar_films_on_request(
     return lists.select("meta_id", "method", "rank", "neighbor_id", "neighbor_title", "score")
 
 
+def corpus_text_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    corpus: str | None = None,
+    corpus_columns: tuple[str, ...] = ("doc_id", "text"),
+    queries: str | None = None,
+    query_columns: tuple[str, ...] = ("item_id", "text"),
+    own_rows: bool = False,
+    methods: tuple[str, ...] = SEARCH_METHODS,
+    k: int = N_NEIGHBORS,
+    encoder_dir: str | None = None,
+    pair_model_dir: str | None = None,
+    encoder: TextEncoder | None = None,
+    scorer: PairScorer | None = None,
+) -> DataFrame:
+    """Index any corpus, and list each query's closest documents by TF-IDF, by sentence encoder and after reranking.
+
+    ``corpus`` and ``queries`` are Parquet tables with the given id and text columns, by default ``documents`` and
+    ``benchmark`` in ``data_dir``; a result of ``overview_sample`` has ``meta_id`` and ``overview``. With ``own_rows``
+    the documents are the queries and never find themselves. The index in ``output_dir`` serves later calls too. The
+    models are those given, the exports in the two folders, or else those of the source table ``text_models``.
+    """
+    tables = SourceTables(spark, data_dir)
+    texts = spark.read.parquet(str(corpus or tables.path("documents"))).select(*corpus_columns)
+    asked = None if own_rows else spark.read.parquet(str(queries or tables.path("benchmark"))).select(*query_columns)
+    if not encoder and {"embedding", "rerank"} & set(methods):
+        encoder = sentence_encoder(tables, encoder_dir)
+    if not scorer and "rerank" in methods:
+        scorer = pair_scorer(tables, pair_model_dir)
+    index = CorpusIndex(f"{output_folder(spark, output_dir)}/corpus_index", texts, tables["stop_words"], encoder)
+    return index.search(asked, methods, k, scorer).withColumnRenamed("query_id", "item_id")
+
+
 def because_you_watched(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
     """Recommend to every user the unseen ones among the movies whose descriptions are nearest to their favourite's.
 
@@ -263,6 +299,29 @@ def text_method_overlap(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS
     )
 
 
+def search_cost_report(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
+    """Measure what the two exact searches for similar films cost, to size shards or to choose an approximate one.
+
+    Beside the films that get a list and the ``n_listed`` neighbours, the counts are those of ``search.costs``. Without
+    any pruning there would be a visit for each film and shard, and a product for every two films.
+    """
+    tables = SourceTables(spark, data_dir)
+    texts, encoder = descriptions(latest_films(tables["movie_meta"])), TokenVectorEncoder(tables["encoder_tokens"])
+    searches = {
+        "tfidf": lambda costs: sparse.nearest_documents(_tfidf_vectors(tables, "overview"), k, costs=costs),
+        "embedding": lambda costs: similar_descriptions(texts, encoder, k, costs=costs),
+    }
+
+    def measure(method: str) -> tuple:
+        costs = SearchCosts(spark)
+        n_films, n_listed = searches[method](costs).selectExpr("count_if(rank = 1)", "count(*)").first()
+        return method, n_films, n_listed, *[costs.totals[name] for name in COSTS]
+
+    schema = ", ".join(["method string", *[f"n_{name} bigint" for name in ("films", "listed", *COSTS)]])
+    rows = concurrently(spark, *[partial(measure, method) for method in searches])
+    return small_table(spark, [row for row in rows if row[1]], schema)
+
+
 def stored_vector_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
     """Find the nearest neighbours by cosine in a stored table of embeddings. Only equally long vectors compare.
 

@@ -7,6 +7,8 @@ from collections import Counter
 from pyspark import AccumulatorParam
 from pyspark.sql import SparkSession
 
+COSTS = ("visits", "screenings", "bounded", "products")
+
 
 class SearchCosts:
     """Pass one to a search, and read ``totals`` once its result has been computed. A repeated task counts again.

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from matinee.plans import text, text_sql
 from matinee.runtime.arrays import from_matrix, small_table, to_matrix, unit_rows
 from matinee.search import bitmaps, clustering, dense, sparse
 from matinee.search.cells import Rules
@@ -13,6 +14,7 @@ from matinee.search.codes import Codebook, may_reach
 from matinee.search.costs import SearchCosts
 from matinee.search.selection import BARRED
 from matinee.search.shards import Probes, Shards, Sized
+from tests.comparison import run_sql
 from tests.test_search import brute_force, checked_lists
 
 
@@ -82,6 +84,14 @@ def test_visits_grow_more_slowly_than_the_shards(spark, set_shard_bytes):
     assert visits[1] < 2.5 * visits[0] < 8
 
 
+def test_the_report_counts_the_lists_of_both_searches(spark, small_dir):
+    report = text.search_cost_report(spark, small_dir).collect()
+    for row, lists in zip(report, (text_sql.OVERVIEW_NEIGHBORS, text_sql.EMBEDDING_NEIGHBORS), strict=True):
+        films = run_sql(small_dir, lists)["meta_id"]
+        assert (row.n_films, row.n_listed, row.n_screenings) == (len(films.unique()), len(films), 0)
+    assert report[1].n_visits == report[1].n_films and report[1].n_products >= report[1].n_listed
+
+
 def test_the_centres_never_outgrow_a_shard(spark, set_shard_bytes, monkeypatch):
     monkeypatch.setattr(clustering, "CELLS_PER_FIT", 4)
     set_shard_bytes(4000)
