@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,10 @@ from matinee.llm.convnet import PADDING, WIDTHS, ByteConvNet, softmax
 from matinee.llm.corpus import annotate, spread, unused_name
 from matinee.llm.samples import bounded_sample
 from matinee.llm.spans import LETTER, NOT_SPACE, TO_LOWER, Spans, list_sums, offsets_of, owners
+from matinee.runtime.arrays import flatten
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-EXCERPT_BYTES = 512
 WINDOWS_PER_STEP = 128
 SHORTEST_TRAINING_WINDOW = 4
 
@@ -48,22 +50,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on rows with a ``lang`` and a ``text`` that has a letter; other rows are ignored.
 
-    The sample holds one excerpt of 512 bytes from each of at most ``max_examples`` different texts, equally many per
-    language. For more than a dozen languages, raise ``filters_per_width`` and ``n_steps``.
+    The sample has at most ``max_examples`` different texts. The windows of all training steps are drawn from anywhere
+    in those, equally many per language. For more than a dozen languages, raise ``filters_per_width`` and ``n_steps``.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    skipped = F.pmod(draw, F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1))).cast("int")
     examples = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").alias("stratum"),
-        draw.alias("draw"),
-        F.substring(F.col("text").cast("binary"), skipped + 1, EXCERPT_BYTES).alias("excerpt"),
+        F.col("lang").alias("stratum"), F.xxhash64("text", F.lit(seed)).alias("draw"), "text"
     )
-    sample = bounded_sample(examples, max_examples)
+
+    def with_windows(drawn: DataFrame) -> DataFrame:
+        draw = partial(_drawn_windows, n_windows=n_steps * WINDOWS_PER_STEP)
+        windowed = annotate(drawn, draw, "draw bigint, windows array<binary>", ("text", "draw", "weight"))
+        return windowed.where(F.size("windows") > 0)
+
+    sample = bounded_sample(examples, max_examples, with_windows)
     languages, classes = np.unique(sample["stratum"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteConvNet.untrained(max(1, len(languages)), filters_per_width, random)
     if len(languages) > 1:
-        network.train(_training_batches(Spans.of(sample["excerpt"].combine_chunks()), classes, random), n_steps)
+        text_of, windows = flatten(sample["windows"])
+        network.train(_training_batches(Spans.of(windows), classes[text_of], random), n_steps)
     return LanguageModel(tuple(languages), network)
 
 
@@ -89,6 +94,17 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _drawn_windows(column: pa.Array, draws: pa.Array, weights: pa.Array, n_windows: int) -> list:
+    """Each text's share of the windows, from places that only its draw decides. Of copies, the first gets them."""
+    texts, listed, seen = Spans.of(column), [], set()
+    for start, end, draw, weight in zip(texts.starts, texts.ends, draws.to_pylist(), weights.to_pylist()):
+        count = 0 if draw in seen else math.ceil(weight * n_windows)
+        firsts = np.random.default_rng(draw).integers(start, max(start, end - WINDOW_BYTES) + 1, count)
+        listed.append([texts.data[first : min(first + WINDOW_BYTES, end)].tobytes() for first in firsts])
+        seen.add(draw)
+    return [draws, listed]
+
+
 def _padded(data: np.ndarray) -> np.ndarray:
     return np.append(_FOLD.take(data), np.full(WINDOW_BYTES, PADDING, np.uint8))
 

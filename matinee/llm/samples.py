@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +12,28 @@ from matinee.runtime.arrays import small_table
 from matinee.runtime.tasks import collect_at_most
 
 MAX_STRATA = 1000
-OVERDRAW = 1.25
+OVERDRAW, SPARE_DRAWS = 1.25, 32
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> pa.Table:
+def bounded_sample(
+    rows: DataFrame, max_rows: int, examples_of: Callable[[DataFrame], DataFrame] = lambda drawn: drawn
+) -> pa.Table:
     """At most ``max_rows`` rows, an equal share from each value of the string ``stratum``.
 
-    Those with the least hash ``draw`` are taken, one per draw, so the sample does not depend on the order of the
-    rows. A threshold on the draw lets only about a quarter more than that be shuffled and collected.
+    Those with the least hash ``draw`` are taken, one per draw, so the sample depends neither on the order of the rows
+    nor on their copies. A threshold on the draw lets only a few more than that be shuffled and collected. Before
+    that, ``examples_of`` turns them into what the fit needs; each has its ``weight``, its share of the whole sample.
     """
-    counts = collect_at_most(rows.groupBy("stratum").count(), min(MAX_STRATA, max_rows), "classes")
+    counted = rows.groupBy("stratum").agg(F.count_distinct("draw"))
+    counts = collect_at_most(counted, min(MAX_STRATA, max_rows), "classes")
     quota = max_rows // max(1, len(counts))
-    limits = [(stratum, OVERDRAW * quota / n_rows) for stratum, n_rows in counts]
-    drawn = (
-        rows.withColumn("draw", F.shiftrightunsigned("draw", 1))
-        .join(F.broadcast(small_table(rows.sparkSession, limits, "stratum string, share double")), "stratum")
-        .where(F.col("draw") / 2.0**63 < F.col("share"))
-        .dropDuplicates(["stratum", "draw"])
-    )
-    sample = drawn.select(*rows.columns).toArrow().sort_by([("draw", "ascending"), ("stratum", "ascending")])
+    limits = [
+        (stratum, (OVERDRAW * quota + SPARE_DRAWS) / n_draws, 1 / len(counts) / min(quota, n_draws))
+        for stratum, n_draws in counts
+    ]
+    by_stratum = F.broadcast(small_table(rows.sparkSession, limits, "stratum string, share double, weight double"))
+    halved = rows.withColumn("draw", F.shiftrightunsigned("draw", 1)).join(by_stratum, "stratum")
+    drawn = examples_of(halved.where(F.col("draw") / 2.0**63 < F.col("share"))).dropDuplicates(["stratum", "draw"])
+    sample = drawn.drop("share", "weight").toArrow().sort_by([("draw", "ascending"), ("stratum", "ascending")])
     ranks = sample.select(["stratum"]).to_pandas().groupby("stratum").cumcount()
     return sample.filter(ranks.to_numpy() < quota)

@@ -2,12 +2,13 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.llm import jobs
 from matinee.llm.convnet import ByteConvNet, softmax
 from matinee.llm.corpus import read_table
-from matinee.llm.language import fit_language_model, identify_language
+from matinee.llm.language import LanguageModel, fit_language_model, identify_language
 from matinee.runtime.arrays import small_table
 from tests.llm.made_up import SYLLABLES, documents, prose
 
@@ -53,3 +54,34 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark):
 def test_fewer_than_two_languages(spark, examples, expected):
     model = fit_language_model(small_table(spark, examples, LABELLED))
     assert identify_language(documents(spark, ["word"]), model).collect() == [(0, *expected)]
+
+
+def test_a_language_survives_any_number_of_copies_of_one_text(spark):
+    random = Random(1)
+    texts = small_table(spark, [(prose(random, 20, lang), lang) for lang in SYLLABLES for _ in range(8)], LABELLED)
+    copies = spark.range(200_000).selectExpr("'мако лину' AS text", "'cc' AS lang")
+    model = fit_language_model(texts.union(copies), max_examples=12, n_steps=60)
+    once = fit_language_model(texts.union(copies.limit(1)), max_examples=12, n_steps=60)
+    assert model.languages == ("aa", "bb", "cc") and np.array_equal(model.network.filters, once.network.filters)
+
+
+def test_training_reads_all_parts_of_a_long_text(spark):
+    alphabets = {"aa": ["abc", "def", "ghi", "jkl"], "bb": ["mno", "pqr", "stu", "vwx"]}
+    parts = {lang: ["".join(Random(2).choices(own, k=4000)) for own in alphabets[lang]] for lang in alphabets}
+    labelled = small_table(spark, [(" ".join(parts[lang]), lang) for lang in parts], LABELLED)
+    model = fit_language_model(labelled, n_steps=60)
+    assert (model.probabilities(pa.array(parts["aa"] + parts["bb"]))[range(8), [0] * 4 + [1] * 4] > 0.9).all()
+
+
+def test_a_text_is_scored_as_by_a_plain_convolution_and_a_tie_goes_to_the_first_language(spark):
+    network, text = ByteConvNet.untrained(2, 3, np.random.default_rng(3)), prose(Random(3), 50, "bb").encode()
+    total = n_letters = 0
+    for start in range(0, len(text), 61):
+        window = text[start : start + 64].ljust(64, b"\xff")
+        responses = [sum(network.filters[offset, window[at + offset]] for offset in range(4)) for at in range(61)]
+        weight = len(window.translate(None, b" \xff"))
+        total, n_letters = total + weight * np.max(responses, axis=0).clip(0) @ network.weights, n_letters + weight
+    found = LanguageModel(("aa", "bb"), network).probabilities(pa.array([text]))
+    assert found == pytest.approx(softmax(total[None] / n_letters), abs=1e-5)
+    undecided = LanguageModel(("aa", "bb"), ByteConvNet(network.filters, 0 * network.weights, network.biases))
+    assert identify_language(documents(spark, ["word"]), undecided).collect() == [(0, "aa", 0.5)]
