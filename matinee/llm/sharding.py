@@ -17,9 +17,13 @@ from matinee.runtime.arrays import small_table
 
 MAX_SHARDS = 1 << 20
 ROW_OVERHEAD_BYTES = 8
-# A position on an axis is a coordinate in its high bits and a hash that breaks ties in its low ones.
-COORDINATE_BITS, TIE_BITS = 20, 42
+# From its high bits down, a position on an axis is a coordinate, a hash of the text, and a hash that tells apart the
+# members of a heavy group. So those lie side by side, and a group is split only where a cut has to pass through it.
+COORDINATE_BITS, GROUP_BITS, MEMBER_BITS = 16, 28, 18
+# How far a cut is moved, as a share of a shard, to keep a group of equal texts whole.
+CUT_TOLERANCE = 0.1
 BINS = 4096
+POINT = ["group", "member"]
 
 
 class Search(NamedTuple):
@@ -47,9 +51,10 @@ def assign_shards(
     leaves of about ``target_bytes``. A row weighs its text's UTF-8 bytes plus 8 (``size``). Numeric ``dimensions``
     are scaled to a common range, with null and NaN lowest; the values of any others are placed by their hashes.
 
-    Equal texts stay in one shard, unless together they outweigh both a tenth of a shard and twice the largest row.
-    Repeated rows get slots of their own, and with too few texts some shards stay empty. Also returns ``KEY``,
-    ``doc_id`` and ``text_crc32``.
+    Of equally wide dimensions the last is cut, and rows with equal coordinates are ordered by a hash of their text.
+    Equal texts stay in one shard, unless they outweigh it, or a cut would have to move by more than both a tenth of a
+    shard and the largest row to pass them by. Repeated rows get slots of their own, and with too few texts some shards
+    stay empty. Also returns ``KEY``, ``doc_id`` and ``text_crc32``.
     """
     if not dimensions:
         raise ValueError("name at least one dimension")
@@ -73,14 +78,15 @@ def assign_shards(
         if not 1 <= n_shards <= MAX_SHARDS:
             raise ValueError(f"there must be 1 to {MAX_SHARDS} shards")
 
-        rows = _split_heavy_groups(rows, max(total / n_shards / 10, 2 * largest), workspace)
+        tolerance = max(CUT_TOLERANCE * total / n_shards, largest)
+        rows = _with_members(rows, axes, 2 * tolerance, workspace)
         positions = [_position(F.min(axis), whole[f"min_{axis}"], whole[f"max_{axis}"]) for axis in axes]
-        points = rows.groupBy("group").agg(F.sum("size").alias("weight"), F.array(*positions).alias("positions"))
+        points = rows.groupBy(*POINT).agg(F.sum("size").alias("weight"), F.array(*positions).alias("positions"))
         points = points.withColumns({"shard": F.lit(0), "n_leaves": F.lit(n_shards)})
         for _ in range((n_shards - 1).bit_length()):
-            points = _split_nodes(workspace.table(points), len(axes))
+            points = _split_nodes(workspace.table(points), len(axes), tolerance, total / n_shards)
 
-        placed = rows.drop(*axes).join(points.select("group", "shard"), "group")
+        placed = rows.drop(*axes).join(points.select(*POINT, "shard"), POINT)
         slotted = OrderedGroups.of(placed, ["shard"], [*KEY, "row"]).preceding(slot=("sum", "1")).rows
     return slotted.select(*KEY, "doc_id", "size", "text_crc32", "shard", "slot")
 
@@ -99,22 +105,30 @@ def _coordinate(value: Column, is_numeric: bool) -> Column:
 
 def _position(coordinate: Column, low: float, high: float) -> Column:
     share = F.coalesce(F.try_divide(coordinate / 2 - low / 2, F.lit(high / 2 - low / 2)), F.lit(0))
-    return F.shiftleft(F.floor(share * (2**COORDINATE_BITS - 1)), TIE_BITS) + F.pmod("group", F.lit(2**TIE_BITS))
+    group = F.shiftleft(F.floor(share * (2**COORDINATE_BITS - 1)), GROUP_BITS) + F.pmod("group", F.lit(2**GROUP_BITS))
+    return F.shiftleft(group, MEMBER_BITS) + F.col("member")
 
 
-def _split_heavy_groups(rows: DataFrame, limit: float, workspace: Workspace) -> DataFrame:
-    """Make each document of a group above ``limit`` a group of its own, or each row if all are one document."""
-    weighed = rows.groupBy("group").agg(F.expr("sum(size) AS weight"), F.expr("min(doc) = max(doc) AS is_one"))
+def _with_members(rows: DataFrame, axes: list[str], limit: float, workspace: Workspace) -> DataFrame:
+    """Add the ``member``, which differs within groups above ``limit``: by document, or by row if all are one document.
+
+    All members get the same coordinates.
+    """
+    least = [F.min(axis).alias(f"least_{axis}") for axis in axes]
+    weighed = rows.groupBy("group").agg(F.expr("sum(size) AS weight"), F.expr("min(doc) = max(doc) AS is_one"), *least)
     heavy = workspace.table(weighed.where(F.col("weight") > limit).drop("weight"))
-    own = F.expr("if(is_one IS NULL, `group`, xxhash64(`group`, if(is_one, `row`, doc)))")
-    return rows.join(heavy, "group", "left").withColumn("group", own).drop("is_one")
+    member = f"pmod(xxhash64(if(is_one IS NULL, `group`, if(is_one, `row`, doc))), {2**MEMBER_BITS}) AS member"
+    shared = [f"coalesce(least_{axis}, {axis}) AS {axis}" for axis in axes]
+    return rows.join(heavy, "group", "left").select(*rows.drop(*axes).columns, *map(F.expr, [member, *shared]))
 
 
-def _split_nodes(points: DataFrame, n_axes: int) -> DataFrame:
+def _split_nodes(points: DataFrame, n_axes: int, tolerance: float, shard_size: float) -> DataFrame:
     """Halve every node that stands for several leaves. A node is named by the ``shard`` of its first leaf."""
-    cuts = small_table(points.sparkSession, _weighted_medians(points, n_axes), "shard int, axis int, cut bigint")
+    medians = _weighted_medians(points, n_axes, tolerance, shard_size)
+    cuts = small_table(points.sparkSession, medians, "shard int, axis int, cut bigint")
     return points.join(F.broadcast(cuts), "shard", "left").selectExpr(
         "`group`",
+        "member",
         "weight",
         "positions",
         "int(if(positions[axis] >= cut, shard + n_leaves DIV 2, shard)) AS shard",
@@ -122,13 +136,17 @@ def _split_nodes(points: DataFrame, n_axes: int) -> DataFrame:
     )
 
 
-def _weighted_medians(points: DataFrame, n_axes: int) -> list[tuple[int, int, int]]:
+def _weighted_medians(points: DataFrame, n_axes: int, tolerance: float, shard_size: float) -> list[tuple]:
     """For each node, its widest axis and the least position that goes to the right.
 
     The median is exact, yet no point is shuffled: each pass sums the weights into bins and narrows the search to the
     bin that holds it. Only one row per node, so at most ``MAX_SHARDS``, is collected or broadcast.
     """
     searches, cuts = _widest_axes(points, n_axes), []
+    in_one_group = f"shiftright(low, {MEMBER_BITS}) = shiftright(high, {MEMBER_BITS})"
+    # A bin holds whole groups, until the search has come down to a single one.
+    low, at, high = (f"shiftright({name}, if({in_one_group}, 0, {MEMBER_BITS}))" for name in ("low", "at", "high"))
+    can_pass = f"weight <= {shard_size} AND least(wanted, weight - wanted) <= {tolerance}"
     while True:
         # With one position left, ``wanted`` says by how much its weight is better placed on the left.
         cuts += [(s.shard, s.axis, s.low + (s.wanted > 0)) for s in searches if s.low == s.high]
@@ -139,12 +157,15 @@ def _weighted_medians(points: DataFrame, n_axes: int) -> list[tuple[int, int, in
             points.join(F.broadcast(small_table(points.sparkSession, searches, SEARCH_SCHEMA)), "shard")
             .withColumn("at", F.expr("positions[axis]"))
             .where("at BETWEEN low AND high")
-            .groupBy("shard", "axis", "wanted", F.expr(f"(at - low) DIV ((high - low) DIV {BINS} + 1) AS bin"))
+            .groupBy("shard", "axis", "wanted", F.expr(f"({at} - {low}) DIV (({high} - {low}) DIV {BINS} + 1) AS bin"))
             .agg(F.expr("sum(weight) AS weight"), F.expr("min(at) AS low"), F.expr("max(at) AS high"))
         )
         earlier = F.sum("weight").over(Window.partitionBy("shard").orderBy("bin")) - F.col("weight")
         narrowed = bins.withColumn("wanted", F.col("wanted") - earlier).where("wanted > 0 AND wanted <= weight")
-        narrowed = narrowed.selectExpr("shard", "axis", "low", "high", "if(low = high, wanted - weight / 2, wanted)")
+        edge = F.expr(f"if(low = high OR {in_one_group} AND {can_pass}, if(2 * wanted > weight, high, low), NULL)")
+        narrowed = narrowed.withColumn("edge", edge).selectExpr(
+            "shard", "axis", "nvl(edge, low)", "nvl(edge, high)", "if(edge IS NULL, wanted, wanted - weight / 2)"
+        )
         searches = [Search(*row) for row in narrowed.collect()]
 
 

@@ -52,3 +52,14 @@ def test_the_job_keeps_equal_texts_together_and_writes_the_shards(spark, medium_
     assert written.groupby("text").shard.nunique().max() == 1
     assert written["size"].tolist() == [len(text.encode()) + 8 for text in written.text]
     assert written.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in written.text]
+
+
+def test_groups_stay_whole_unless_a_cut_falls_deep_into_one(spark):
+    # Eight groups of equal texts, each with an eighth to a third of a shard and with scattered metadata.
+    sizes, random = [62, 62, 80, 80, 110, 110, 110, 160], Random(1)
+    texts = [f"copy {group:04}" for group, size in enumerate(sizes) for _ in range(size)]
+    texts += [f"text {number:04}" for number in range(2000 - len(texts))]
+    docs = small_table(spark, [(*row, "aa", random.uniform(1990, 2020)) for row in enumerate(texts)], SCHEMA)
+    placed = checked(assign_shards(docs, ["lang", "year"], 4), 4, 0.15).merge(docs.toPandas())
+    for _, counts in placed.groupby("text").shard.value_counts().groupby("text"):
+        assert len(counts) == 1 or len(counts) == 2 and counts.min() >= 50
