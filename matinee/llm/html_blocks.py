@@ -9,15 +9,16 @@ from html import unescape
 from itertools import count
 from typing import NamedTuple
 
-# Elements that continue the block around them. Any other begins and ends one.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+# Elements that begin and end a block. Any other continues the block around it, as an unknown one does in a browser.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol p pre search "
+    "section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and others that show no running text.
 RAW_TAGS = frozenset("script style title textarea noscript iframe noframes noembed".split())
-UNSEEN_TAGS = frozenset("template svg select button object canvas audio video datalist".split())
+UNSEEN_TAGS = frozenset("template svg select button object canvas audio video datalist annotation".split())
 # Elements that end where the next of their kind begins.
 SELF_ENDING_TAGS = frozenset("p li dt dd td th tr a".split())
 # Elements whose blocks count as siblings of those around them.
@@ -36,6 +37,10 @@ MARGIN_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply search share side sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
+# Words that only say what kind of box an element is.
+BOX_WORDS = frozenset("area articles bar block box container links list posts section stories wrap wrapper".split())
+_PART_WORDS = MARGIN_WORDS | ARTICLE_WORDS | MAIN_WORDS | BOX_WORDS
 
 # Markup that is never closed runs to the end of the page, as in a browser, so no position is scanned twice.
 _MARKUP = re.compile(
@@ -48,7 +53,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_RAW_NEXT = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+# Python refuses to read a number of thousands of digits, and any of eight is beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
+_COMMENT_WORD = re.compile("disqus|[ck]omm?ent(aire|ar|ario|i)[ens]*")
 # About a word in scripts without spaces: two kana or Han characters, or four of Thai, Lao, Myanmar or Khmer.
 _UNSPACED_WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]{2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4}")
 
@@ -80,7 +88,8 @@ BLOCK_TYPE = (
 class _Element(NamedTuple):
     """An open element. Its own text belongs to ``group``, and the blocks within it to ``inner_group``.
 
-    An *inset* is an article within a margin or another article. Insets are numbered from 1.
+    An *inset* is an article within a margin or another article. A *frame* is an element that only its name marks as
+    a margin. Both are numbered from 1.
     """
 
     tag: str = ""
@@ -92,6 +101,8 @@ class _Element(NamedTuple):
     inner_group: int = 0
     inset: int = 0
     blocks_before: int = 0
+    frame: int = 0
+    in_margin_tag: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -99,7 +110,13 @@ def text_blocks(html: str) -> list[Block]:
 
     One ``<br>`` is a space, and a second in a row ends the block. Faulty markup never raises.
     """
-    page, position = _Page(), 0
+    page = _parsed(html, frozenset())
+    misnamed = page.misnamed_frames()
+    return (_parsed(html, misnamed) if misnamed else page).blocks()
+
+
+def _parsed(html: str, misnamed: frozenset[int]) -> _Page:
+    page, position = _Page(misnamed), 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -107,19 +124,22 @@ def text_blocks(html: str) -> list[Block]:
         tag = tag.lower()
         if is_end:
             page.close(tag)
-        elif tag in RAW_TAGS and not attributes.endswith("/"):
-            position = _RAW_ENDS[tag].search(html, position).end()
+        elif tag in RAW_TAGS:
+            # A final slash closes nothing in HTML, but XHTML writes empty elements so; then no end tag comes next.
+            if not attributes.endswith("/") or _RAW_NEXT[tag].search(html, position)[1]:
+                position = _RAW_ENDS[tag].search(html, position).end()
         elif tag:
             page.open(tag, attributes)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks()
+    return page
 
 
 class _Page:
     """The open elements, the finished blocks and the text of the current one."""
 
-    def __init__(self):
+    def __init__(self, misnamed: frozenset[int]):
+        self._misnamed, self._outer_frames, self._articles_in = misnamed, [0], Counter()
         self._blocks: list[Block] = []
         self._homes: list[_Element] = []
         self._group_of: list[int] = []
@@ -131,7 +151,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].is_unseen:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+                text = unescape(_LONG_REFERENCE.sub(r"&#0\1", text))
             self._parts.append((text, self._open[-1]))
             self._after_break &= text.isspace()
 
@@ -141,7 +161,7 @@ class _Page:
             self._after_break = True
             return
         is_unseen, claimed = _traits(tag, attributes)
-        if tag not in INLINE_TAGS and not is_unseen and not self._open[-1].is_unseen:
+        if tag in BLOCK_TAGS and not is_unseen and not self._open[-1].is_unseen:
             self.end_block()
             if self._open[-1].block_tag == "p" and tag not in VOID_TAGS:
                 self.close("p")
@@ -149,7 +169,13 @@ class _Page:
             self.close(tag)
         if tag in VOID_TAGS or attributes.endswith("/") and tag != "a":
             return
-        parent, is_inline = self._open[-1], tag in INLINE_TAGS
+        parent, is_inline = self._open[-1], tag not in BLOCK_TAGS
+        frame, in_margin_tag = parent.frame, parent.in_margin_tag or tag in MARGIN_TAGS and tag != "header"
+        if claimed in (MARGIN, HEADER) and tag not in MARGIN_TAGS:
+            frame = len(self._outer_frames)
+            self._outer_frames.append(parent.frame)
+            claimed = _traits(tag, "")[1] if frame in self._misnamed else claimed
+        self._articles_in[frame] += tag == "article" and not (in_margin_tag or self._open_tags[tag])
         continues_group = is_inline or tag in LIST_TAGS or tag == "section" and parent.region >= MAIN
         is_nested = tag == "article" and self._open_tags[tag] > 0
         begins_inset = claimed == ARTICLE and (parent.region == MARGIN or is_nested)
@@ -165,11 +191,13 @@ class _Page:
                 parent.inner_group if continues_group else next(self._numbers),
                 next(self._numbers) if begins_inset else parent.inset,
                 len(self._blocks),
+                frame,
+                in_margin_tag,
             )
         )
 
     def close(self, tag: str) -> None:
-        if tag not in INLINE_TAGS and not self._open[-1].is_unseen:
+        if tag in BLOCK_TAGS and not self._open[-1].is_unseen:
             self.end_block()
         n_open = self._open_tags[tag]
         while n_open and self._open_tags[tag] == n_open:
@@ -191,6 +219,29 @@ class _Page:
             self._homes.append(home)
             self._group_of.append(home.group)
 
+    def misnamed_frames(self) -> frozenset[int]:
+        """The frames that hold the story whatever they are called, as do those around them.
+
+        Such a frame has the page's only article, or else a headline. Against a headline outside all frames it needs
+        both that article and more unlinked words.
+        """
+        words, headed = Counter(), set()
+        for block, home in zip(self._blocks, self._homes):
+            if not home.in_margin_tag:
+                words[home.frame] += block.words * (1 - block.link_density)
+                headed.add(home.frame if home.block_tag == "h1" else None)
+        if self._articles_in.total() == 1:
+            story = max(self._articles_in, key=self._articles_in.get)
+            story = story if 0 not in headed or words[story] > words[0] else 0
+        else:
+            rivals = [] if 0 in headed or self._articles_in[0] else sorted(headed - {None})
+            story = max([0, *rivals], key=lambda frame: words[frame])
+        frames = []
+        while story:
+            frames.append(story)
+            story = self._outer_frames[story]
+        return frozenset(frames)
+
     def blocks(self) -> list[Block]:
         """The finished blocks, with the features that depend on the whole page."""
         unlinked = [block.words * (1 - block.link_density) for block in self._blocks]
@@ -231,7 +282,7 @@ def _settled_regions(homes: list[_Element], unlinked: list[float]) -> list[int]:
 
 def _region(tag: str, claimed: int, parent: _Element) -> int:
     around = parent.region
-    if claimed == UNMARKED or parent.block_tag in HEADING_TAGS and tag in INLINE_TAGS:
+    if claimed == UNMARKED or parent.block_tag in HEADING_TAGS and tag not in BLOCK_TAGS:
         return around
     if claimed == HEADER:
         return ARTICLE if around == ARTICLE else MARGIN
@@ -247,14 +298,22 @@ def _traits(tag: str, attributes: str) -> tuple[bool, int]:
     is_unseen = tag in UNSEEN_TAGS or "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     if tag in ("html", "body", "main"):
         return is_unseen, MAIN if tag == "main" else UNMARKED
-    # The id of a heading only repeats its words, and a name such as has-sidebar tells what lies beside an element.
-    keys = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    # The id of a heading or a section mostly repeats its words, and a name such as has-sidebar tells what lies beside.
+    is_anchor = tag in HEADING_TAGS or tag == "section" and _name_words([values.get("id", "")]) - _PART_WORDS
+    keys = ("class", "role") if is_anchor else ("class", "id", "role")
     names = [name for key in keys for name in values.get(key, "").split()]
     names = [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    words = _name_words([*names, tag] if "-" in tag else names)
+    # An advert within a line is no block of its own, so it has to be taken out here.
+    is_unseen |= tag not in BLOCK_TAGS and not words.isdisjoint(ADVERT_WORDS)
     if margin_names := {tag} & MARGIN_TAGS | words & MARGIN_WORDS:
         return is_unseen, HEADER if margin_names == {"header"} else MARGIN
     # A form is no text either, but some sites wrap the whole page in one.
     if tag == "form":
         return is_unseen, BESIDE_MAIN
     return is_unseen, ARTICLE if tag == "article" or words & ARTICLE_WORDS else MAIN if words & MAIN_WORDS else UNMARKED
+
+
+def _name_words(names: list[str]) -> set[str]:
+    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    return {"comments" if _COMMENT_WORD.fullmatch(word) else word for word in words}

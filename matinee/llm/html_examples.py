@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.runtime.arrays import small_table
 
-N_PAGES = 400
+N_PAGES = 1000
 # Each style, with the share of the parts around the story that it leaves unmarked.
 STYLES = {"tags": 0.2, "classes": 0.2, "margins only": 0, "bare": 1, "wrapped": 0.7}
 # The semantic tag and the class name of each part of a page.
@@ -42,6 +42,8 @@ class _PageWriter:
     def __init__(self, random: Random, style: str):
         self._random, self._style, self._marks_story = random, style, style in ("tags", "classes")
         self._main_lines: list[str] = []
+        # Some pages have little around their story, so that it may also begin or end the page.
+        self._fullness = self._any(1, 1, 1, 0.2)
 
     def page(self) -> tuple[str, str]:
         movable = [
@@ -64,18 +66,24 @@ class _PageWriter:
         return self._wrapped("main", "".join(parts), self._style == "wrapped"), "\n".join(self._main_lines)
 
     def _story(self) -> str:
-        headline = self._block("h1", 1, 12, is_main=True) if self._random.random() < 0.75 else ""
+        headline = self._heading("h1", 12) if self._random.random() < 0.75 else ""
         frame = self._any("{}", "{}", "<section>{}</section>") if self._marks_story else "{}"
         sections = [frame.format(self._section()) for _ in range(self._any(0, 0, 1, 2, 4, 6, 9))]
         body = "".join(sections) + self._block("p", 1, 40, is_main=True)
         return headline + self._any("{}", "{}", "<div>{}</div>").format(body)
 
     def _section(self) -> str:
-        heading = self._block("h2", 1, 8, is_main=True) if self._random.random() < 0.15 else ""
+        heading = self._heading("h2", 8) if self._random.random() < 0.15 else ""
         tag = self._any("p", "p", "p", "p", "blockquote", "div")
         paragraph = self._block(tag, 18, 90, is_main=True, link_words=self._any(0, 0, 1, 4, 9))
         return heading + paragraph + self._any(self._short_lines, self._list, self._table, self._insert, str, str)()
 
+    def _heading(self, tag: str, most: int) -> str:
+        """One in four is a link, as to the story itself."""
+        size = self._random.randint(1, most)
+        linked = self._any(0, 0, 0, size)
+        return self._block(tag, size - linked, size - linked, is_main=True, link_words=linked)
+
     def _short_lines(self) -> str:
         links = [self._any(0, 0, 0, 1, 2) for _ in range(self._random.randint(1, 4))]
         return "".join(self._block("p", 1 + 2 * size, 12, is_main=True, link_words=size) for size in links)
@@ -115,7 +123,7 @@ class _PageWriter:
         if is_marked and self._random.random() < 0.4:
             # Only its marking tells a teaser or a long remark from the story.
             content += self._block("h2", 2, 12) + self._block("p", 15, 90)
-        return self._wrapped(name, content, is_marked) if self._random.random() < chance else ""
+        return self._wrapped(name, content, is_marked) if self._random.random() < chance * self._fullness else ""
 
     def _wrapped(self, name: str, content: str, is_marked: bool) -> str:
         tag, class_name = PARTS[name]

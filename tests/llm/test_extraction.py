@@ -35,6 +35,22 @@ PAGES = {
         f"Harbor news\n{LONG} {LONG}\nIt rained.\n{LONG} {LONG}"
     ),
     f"<form id=page><nav>{MENU}</nav><article><p>{LONG}</p></article></form>": LONG,
+    **{
+        f"<nav>{MENU}</nav>{frame.format(f'<h1>Title</h1><p>{LONG}</p>')}<footer>Imprint</footer>": f"Title\n{LONG}"
+        for frame in [
+            "<article class='post comments-open'>{}</article>",
+            "<article id=social-security-reform>{}</article>",
+            f"<div class=content-sidebar-wrap><div>{{}}</div><div class=sidebar><p>{LONG} {LONG}</div></div>",
+            f"<article>{{}}<div id=disqus_thread><p>{LONG}!</div><div class=kommentare><p>{LONG}?</div></article>",
+            "<article>{}<script src=https://cdn.example/>track(1, 2, 3)</script></article>",
+            "<script src='a.js'/><article>{}</article><script>track(4)</script>",
+        ]
+    },
+    f"""<article><h1><a href=/self>Title</a></h1><p>{LONG}<span class=ad> Buy now</span></p><section id=related-work>
+    <h2><a href=#here>Related work</a></h2><p>{LONG} <relative-time>today</relative-time> at
+    <math><mi>x</mi><mo>=</mo><mn>1</mn></math> &#{"0" * 5000}65;.</p></section></article>""": (
+        f"Title\n{LONG}\nRelated work\n{LONG} today at x=1 A."
+    ),
     f"<p>{LONG}</p>": LONG,
     f"<nav>{MENU}</nav><footer>Imprint</footer>": "",
     f"<article>{f'<p>{LONG}' * 5000}</article>": "\n".join([LONG] * 5000),
