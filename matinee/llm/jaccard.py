@@ -30,6 +30,7 @@ NODE_SCHEMA = (
 NODE_STEP = 1 << 10
 TILE_BITS = 17
 WAVE_GROWTH = 64
+FEW_COMPONENTS = 16
 STRIPE_ENTRIES = 1024
 
 
@@ -87,10 +88,13 @@ def _link(lists: DataFrame, nodes: DataFrame, bands: Bands, workspace: Workspace
     quota = WAVE_GROWTH
     while True:
         wave, size = workspace.measured(
-            _next_wave(lists, nodes, components, quota), waiting="count_if(NOT is_probe AND NOT is_due)"
+            _next_wave(lists, nodes, components, quota),
+            waiting="count_if(NOT is_probe AND NOT is_due)",
+            long="count_if(is_long)",
         )
         if size["rows"]:
-            links = _verified(_candidates(wave, bands), nodes, bands)
+            apart = workspace.table(_sets_apart(wave, nodes, bands)) if size["long"] else None
+            links = _verified(_candidates(wave, apart, bands), nodes, bands)
             components = connected_components(components.union(links), workspace)
         if not size["waiting"]:
             return components
@@ -108,6 +112,8 @@ def _next_wave(lists: DataFrame, nodes: DataFrame, components: DataFrame, quota:
         F.expr("count_if(NOT is_probe) AS n_sets"),
         F.expr("bool_or(is_probe) AND min(component) != max(component) AS is_open"),
         F.max_by("component", "centrality").alias("main"),
+        # At least this many components, told apart by six bits of a hash.
+        F.expr("bit_count(bit_or(shiftleft(1L, int(pmod(xxhash64(component), 64))))) AS n_parts"),
     )
     still_open = labelled.join(summary.where("is_open AND n_sets > 0").hint("rebalance"), "list")
     return still_open.join(nodes.select("node", "size", "sketch"), "node").selectExpr(
@@ -116,24 +122,43 @@ def _next_wave(lists: DataFrame, nodes: DataFrame, components: DataFrame, quota:
         "sketch",
         "component",
         "component = main AS in_main",
+        f"n_sets > {WAVE_GROWTH} AND n_parts > {FEW_COMPONENTS} AS is_long",
         f"NOT is_probe AND pmod(xxhash64(node, {quota}), 1048576) / 1048576 < {quota} / n_sets AS is_due",
         f"ceil(least(n_sets, {quota}) / {STRIPE_ENTRIES}) AS n_stripes",
     )
 
 
-def _candidates(wave: DataFrame, bands: Bands) -> DataFrame:
+def _sets_apart(wave: DataFrame, nodes: DataFrame, bands: Bands) -> DataFrame:
+    """Sets on long lists of which no two can link, as texts that fill in one template.
+
+    Two sets may differ in a fixed share of their sizes together. A set is apart if the shingles that no other set on
+    those lists has are already more than its own share.
+    """
+    involved = nodes.join(wave.where("is_long").select("node").distinct(), "node", "left_semi")
+    holders = involved.selectExpr("node", "size", "explode(shingles) AS shingle").groupBy("shingle")
+    unique = holders.agg(*map(F.expr, ["min(node) AS node", "min(size) AS size", "count(*) AS n"])).where("n = 1")
+    exceeds = f"count * {bands.below + bands.above} > size * {bands.below - bands.above}"
+    return unique.groupBy("node", "size").count().where(exceeds).selectExpr("node", "true AS is_apart")
+
+
+def _candidates(wave: DataFrame, apart: DataFrame | None, bands: Bands) -> DataFrame:
     """Probes with the due sets of other components, unless sizes or sketches rule the pair out.
 
-    Members of a list's main component never meet. A long list is cut into stripes, which bounds a probe row's work.
+    Members of a list's main component never meet, and nor do sets that are ``apart``. A long list is cut into stripes,
+    which bounds a probe row's work.
     """
+    wave = wave.withColumn("is_apart", F.lit(False)) if apart is None else wave.join(apart, "node", "left")
+    wave = wave.withColumn("is_apart", F.expr("is_long AND coalesce(is_apart, false)"))
     sets = wave.where("is_due").withColumn("stripe", F.expr("pmod(xxhash64(node), n_stripes)"))
     sets = sets.withColumn("for_main", F.expr("explode(if(in_main, array(false), array(false, true)))"))
+    meets_apart = "explode(if(is_long AND NOT is_apart, array(false, true), array(false)))"
+    sets = sets.withColumn("for_apart", F.expr(meets_apart))
     probes = wave.where("is_probe").withColumn("stripe", F.expr("explode(sequence(0, n_stripes - 1))"))
-    probes = probes.withColumnRenamed("in_main", "for_main")
+    probes = probes.withColumnsRenamed({"in_main": "for_main", "is_apart": "for_apart"})
     differing = " + ".join(f"bit_count(p.sketch[{i}] ^ s.sketch[{i}])" for i in range(SKETCH_WORDS))
     return (
         probes.alias("p")
-        .join(sets.alias("s"), ["list", "stripe", "for_main"])
+        .join(sets.alias("s"), ["list", "stripe", "for_main", "for_apart"])
         .where("p.component != s.component AND (s.size < p.size OR s.size = p.size AND s.node < p.node)")
         .where(f"s.size * {bands.below} >= p.size * {bands.above}")
         .where(f"({differing}) * {bands.below + bands.above} <= (p.size + s.size) * {bands.below - bands.above}")

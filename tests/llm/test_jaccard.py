@@ -61,6 +61,21 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(n_pairs) < 5 * len(groups)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    random, n_pairs, verified = Random(5), [], jaccard._verified
+    template = prose(random, 430)
+    texts = [f"{template} {prose(random, 70)}" for _ in range(600)]
+    texts += [edited(random, text, 1) for text in texts[:2]]
+
+    def counting(pairs, *others):
+        n_pairs.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    assert [row.component_id for row in groups_of(spark, texts)] == [*range(600), 0, 1]
+    assert sum(n_pairs) < 10 * len(texts)
+
+
 def test_unrelated_documents_stay_out_of_the_index_despite_boilerplate(spark):
     random = Random(3)
     boilerplate = prose(random, 30)
