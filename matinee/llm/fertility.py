@@ -1,8 +1,9 @@
 """Quality rules: plain counts of length and repetition, and how well public vocabularies fit a text.
 
 A vocabulary learned on clean prose cuts such prose into long, varied tokens. It shreds noise into short ones, falls
-back to raw bytes on broken or exotic characters, and finds little variety in templates. What is normal depends on
-language, script and length, so the bands for a text are set by the quartiles of its peers in the corpus.
+back to raw bytes on broken or exotic characters, and finds little variety in templates. Fixed limits reject what no
+prose in a script comes near, however much of it a corpus holds. Within those, what is normal depends on language,
+script and length, so narrower bands are set by the quartiles of a text's peers in the corpus.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ from matinee.llm.spans import (
 )
 from matinee.llm.text_counts import SYMBOL, byte_histograms, line_counts, repeated_words
 from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, broadcast_file, parse_ranks
-from matinee.runtime.scratch import materialize
+from matinee.runtime.scratch import materialize, materialize_measured
+from matinee.runtime.tasks import shard_bytes
 
 REPEAT_WIDTH = 5
 PEERS = ["lang", "script", "length_class"]
@@ -45,29 +47,40 @@ _LENGTH_CLASS = "int(log2(least(n_words + 1, 256)))"
 MEASURES = ("chars_per_token", "fallback_share", "entropy", "collision_rate")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED_SCHEMA = (
-    f"{', '.join(f'{name} bigint' for name in _COUNTS)}, script string, "
+    f"{', '.join(f'{name} bigint' for name in _COUNTS)}, word_bytes bigint, script string, "
     f"fertility array<struct<{', '.join(f'{name}: double' for name in MEASURES)}>>"
 )
+# Scripts in everyday use that common vocabularies spell byte by byte, by the first word of their letters' names.
+UNKNOWN_SCRIPTS = tuple(
+    "ADLAM ARMENIAN BENGALI CANADIAN CHEROKEE ETHIOPIC GEORGIAN GUJARATI GURMUKHI KANNADA KHMER LAO MALAYALAM MEETEI "
+    "MONGOLIAN MYANMAR NKO OL ORIYA SINHALA SYRIAC TELUGU THAANA TIBETAN TIFINAGH VAI YI".split()
+)
+# A key takes less than this in a broadcast table.
+BYTES_PER_KEY = 256
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A band reaches ``reach`` times as far from the median as the quartile on that side, about four deviations.
+    """The ``min_*`` and ``max_*`` limits are fixed. Those on tokens do not hold for the ``unknown_scripts``.
 
-    It is never narrower than the ``least_*`` settings, and for a text of ``n`` words it is widened by the factor
-    ``sqrt(1 + short_words / n)``, since short texts vary more.
+    A band reaches ``reach`` times as far from the median as the nearer quartile, about four deviations; junk lies on
+    one side, so it cannot widen that. A band is never narrower than the ``least_*`` settings. Short texts vary more,
+    and few peers tell little, so it is widened by ``sqrt(1 + short_words / n_words + few_peers / n_peers)``.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    min_bytes_per_token: float = 1.4
+    max_fallback_share: float = 0.5
+    max_collision_rate: float = 0.1
+    unknown_scripts: tuple[str, ...] = UNKNOWN_SCRIPTS
     reach: float = 6.0
     least_length_change: float = 0.2
     least_fallback_rise: float = 0.1
     least_entropy_drop: float = 0.07
     least_collision_rise: float = 0.025
     short_words: int = 30
-    # A language with fewer different texts of a script and length is held against the whole script.
-    min_peers: int = 20
+    few_peers: int = 8
 
 
 def apply_quality_rules(
@@ -80,12 +93,14 @@ def apply_quality_rules(
     - ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an
       earlier one) and ``n_repeat_words`` (words in runs of five that occur twice);
     - ``base_failed``: too few words or too many repeated ones, so also every null or empty text;
-    - ``script``, that of most letters, and for each vocabulary the ``fertility``: characters per token, the share of
-      tokens that are parts of characters, the tokens' entropy relative to the most that so many could have, and the
-      chance that two of them are equal (behind their collision entropy), which one prevailing separator drives up;
-    - ``kept``: not ``base_failed``, and within the four bands of every vocabulary.
-
-    Bands come from all texts that pass the base rules. A null or missing ``lang`` is a language of its own.
+    - ``word_bytes``, and ``script``, that of most letters;
+    - for each vocabulary the ``fertility``: characters per token, the share of tokens that are parts of characters,
+      the tokens' entropy relative to the most that so many could have, and the chance that two of them are equal
+      (behind their collision entropy), which one prevailing separator drives up;
+    - ``kept``: not ``base_failed``, within the limits by some vocabulary, and within the four bands of every one.
+
+    Bands come from all texts of the same language that pass the base rules and the limits, and never from another
+    language. So a text whose ``lang`` is null, empty or missing has only the limits to meet.
     """
     if not vocabularies:
         raise ValueError("name at least one vocabulary")
@@ -98,20 +113,34 @@ def apply_quality_rules(
 
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = annotate(spread(texts), compute, _MEASURED_SCHEMA)
-    measured = materialize(measured.withColumns({"base_failed": F.expr(failed), "length_class": F.expr(_LENGTH_CLASS)}))
-    judged = measured.join(materialize(_quartiles(measured, len(files), rules)), PEERS, "left")
+    measured = measured.withColumns({"base_failed": F.expr(failed), "length_class": F.expr(_LENGTH_CLASS)})
+    measured = materialize(measured.withColumn("is_sound", ~F.col("base_failed") & _within_limits(rules)))
+    judged = measured.join(materialize(_quartiles(measured, len(files))), PEERS, "left")
     fits = F.array_min(F.zip_with("fertility", "quartiles", lambda own, usual: _in_bands(own, usual, rules)))
-    kept = ~F.col("base_failed") & fits
-    return judged.select(*KEY, "doc_id", *_COUNTS, "base_failed", kept.alias("kept"), "script", "fertility")
+    kept = (F.col("is_sound") & ((F.col("lang") == "") | fits)).alias("kept")
+    return judged.select(*KEY, "doc_id", *_COUNTS, "base_failed", kept, "word_bytes", "script", "fertility")
 
 
 def drop_low_quality(docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``apply_quality_rules`` keeps, with all their columns."""
-    rejected = apply_quality_rules(docs, vocabularies, rules).where("NOT kept")
-    return join_notes(docs, materialize(rejected.select(*KEY).distinct()), "left_anti")
+    """The rows that ``apply_quality_rules`` keeps, with all their columns. Few enough rejected keys are broadcast."""
+    judged = apply_quality_rules(docs, vocabularies, rules)
+    rejected, measured = materialize_measured(judged.where("NOT kept").select(*KEY).distinct())
+    is_small = measured["rows"] * BYTES_PER_KEY <= shard_bytes(docs.sparkSession)
+    return join_notes(docs, F.broadcast(rejected) if is_small else rejected, "left_anti")
+
+
+def _within_limits(rules: QualityRules) -> Column:
+    def fits(own: Column) -> Column:
+        return (
+            (own["chars_per_token"] * F.col("word_bytes") >= rules.min_bytes_per_token * F.col("word_chars"))
+            & (own["fallback_share"] <= rules.max_fallback_share)
+            & (own["collision_rate"] <= rules.max_collision_rate)
+        )
+
+    return F.col("script").isin(list(rules.unknown_scripts)) | F.exists("fertility", fits)
 
 
-def _quartiles(measured: DataFrame, n_vocabularies: int, rules: QualityRules) -> DataFrame:
+def _quartiles(measured: DataFrame, n_vocabularies: int) -> DataFrame:
     """The ``quartiles`` for each group of ``PEERS``. Rounding makes each a histogram of bounded size."""
 
     def of(number: int, name: str) -> Column:
@@ -119,18 +148,17 @@ def _quartiles(measured: DataFrame, n_vocabularies: int, rules: QualityRules) ->
 
     quartiles = F.array([F.struct([of(number, name) for name in MEASURES]) for number in range(n_vocabularies)])
     # Copies count once, so that no group of them can move a band.
-    sound = measured.where("NOT base_failed").select(*PEERS, "word_chars", "fertility").distinct()
-    by_language = sound.groupBy(*PEERS).agg(quartiles.alias("own"), F.count("*").alias("n_peers"))
-    both = by_language.join(sound.groupBy(*PEERS[1:]).agg(quartiles.alias("of_script")), PEERS[1:])
-    return both.selectExpr(*PEERS, f"if(n_peers >= {rules.min_peers}, own, of_script) AS quartiles")
+    sound = measured.where("is_sound AND lang != ''").select(*PEERS, "word_chars", "fertility").distinct()
+    return sound.groupBy(*PEERS).agg(quartiles.alias("quartiles"), F.count("*").alias("n_peers"))
 
 
 def _in_bands(own: Column, quartiles: Column, rules: QualityRules) -> Column:
-    slack = F.sqrt(1 + rules.short_words / F.greatest("n_words", F.lit(1)))
+    slack = F.sqrt(1 + rules.short_words / F.greatest("n_words", F.lit(1)) + rules.few_peers / F.col("n_peers"))
 
     def within(name: str, side: int, least: Column | float) -> Column:
-        median, quartile = quartiles[name][1], quartiles[name][1 + side]
-        return side * (own[name] - median) <= slack * F.greatest(rules.reach * F.abs(quartile - median), F.lit(least))
+        lower, median, upper = (quartiles[name][number] for number in range(3))
+        reach = rules.reach * F.least(median - lower, upper - median)
+        return side * (own[name] - median) <= slack * F.greatest(reach, F.lit(least))
 
     least_change = rules.least_length_change * quartiles["chars_per_token"][1]
     return (
@@ -197,7 +225,7 @@ def _measure(column: pa.Array, tokenizers: list[_Tokenizer]) -> list:
         measures.append([word_chars / n_tokens, n_fallback / n_tokens, *_variety(ids)])
     fields = pa.StructArray.from_arrays([each.ravel() for each in np.array(measures).transpose(1, 2, 0)], MEASURES)
     fertility = pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * len(tokenizers), fields)
-    return [*counts, _main_scripts(words.texts, histograms), fertility]
+    return [*counts, histograms @ NOT_SPACE, _main_scripts(words.texts, histograms), fertility]
 
 
 def _variety(ids: Spans, saturation: int = 512) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +240,7 @@ def _variety(ids: Spans, saturation: int = 512) -> tuple[np.ndarray, np.ndarray]
 
 
 def _main_scripts(texts: Spans, histograms: np.ndarray) -> list[str]:
-    """The script with the most letters in each text; Latin on a tie with it, and so for a text without letters."""
+    """The script with the most letters in each text. On a tie it is Latin, or else the first in the alphabet."""
     tallies = [Counter(LATIN=n_letters) for n_letters in (histograms[:, :128] @ LETTER[:128]).tolist()]
     wide = texts.wide_characters()
     characters, which = wide.distinct()

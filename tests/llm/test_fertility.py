@@ -1,17 +1,18 @@
 import base64
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
 
 from matinee.llm import jobs
 from matinee.llm.corpus import read_table
-from matinee.llm.fertility import apply_quality_rules, drop_low_quality
+from matinee.llm.fertility import QualityRules, apply_quality_rules, drop_low_quality
 from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, parse_ranks, vocabulary_path
 from matinee.runtime.arrays import small_table
 from tests.llm import brute_force
@@ -88,3 +89,56 @@ def test_a_long_text_among_short_ones_stays(spark, vocabularies):
 
 def test_a_word_of_over_a_million_characters_is_measured(spark, vocabularies):
     assert apply_quality_rules(documents(spark, ["\xa0" * 1_200_000]), vocabularies).first().word_chars == 1_200_000
+
+
+def test_a_rare_language_is_never_judged_by_another_and_common_junk_never_by_itself(spark, vocabularies):
+    random = Random(4)
+    english = "the house stood near a river where people often walked in summer and children played till dusk".split()
+
+    def encoded_bytes() -> str:
+        return " ".join(base64.b64encode(random.randbytes(9)).decode() for _ in range(80))
+
+    def letters_from(first: int, count: int) -> str:
+        return " ".join("".join(chr(first + random.randrange(count)) for _ in range(4)) for _ in range(80))
+
+    # Made-up texts. Encoded bytes are 30% of one language and 60% of another, and hieroglyphs stand alone.
+    clean = [(" ".join(random.choices(english, k=80)), lang) for lang in ("en", "eo") for _ in range(140)]
+    clean += [(prose(random, 80), f"rare {count}") for count in (1, 2, 19, 20) for _ in range(count)]
+    clean += [(prose(random, 80), None), (letters_from(0x1200, 70), "am")]
+    junk = [(encoded_bytes(), lang) for lang, count in (("en", 60), ("eo", 210), (None, 1)) for _ in range(count)]
+    rows = [(number, *row) for number, row in enumerate([*clean, *junk, (letters_from(0x13000, 900), "xx")])]
+    kept = drop_low_quality(small_table(spark, rows, "doc_id bigint, text string, lang string"), vocabularies)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
+def test_the_verdict_equals_a_plain_version(spark, medium_dir, vocabularies):
+    docs, rules = read_table(spark, medium_dir, "documents"), QualityRules()
+    rows = apply_quality_rules(docs, vocabularies).join(docs.select("doc_id", "lang"), "doc_id").collect()
+
+    def is_sound(row) -> bool:
+        return not row.base_failed and any(
+            size * row.word_bytes / row.word_chars >= 1.4 and fallback <= 0.5 and collisions <= 0.1
+            for size, fallback, _, collisions in row.fertility
+        )
+
+    def group_of(row) -> tuple:
+        return row.lang, row.script, min(row.n_words + 1, 256).bit_length()
+
+    def in_bands(row) -> bool:
+        lower, median, upper = np.percentile(np.round([own for _, *own in peers[group_of(row)]], 3), [25, 50, 75], 0)
+        slack = math.sqrt(1 + rules.short_words / row.n_words + rules.few_peers / len(peers[group_of(row)]))
+        below = [[0.2 * size, math.inf, 0.07, math.inf] for size in median[:, 0]]
+        above = [[0.4 * size, 0.1, math.inf, 0.025] for size in median[:, 0]]
+        reach = rules.reach * np.minimum(median - lower, upper - median)
+        off = (np.array(row.fertility) - median) / slack
+        return (-np.maximum(reach, below) <= off).all() and (off <= np.maximum(reach, above)).all()
+
+    peers = defaultdict(set)
+    for row in filter(is_sound, rows):
+        peers[group_of(row)].add((row.word_chars, *row.fertility))
+    assert [row.kept for row in rows] == [is_sound(row) and in_bands(row) for row in rows]
+
+
+def test_scripts_that_tie_go_to_latin_and_then_by_name(spark, vocabularies):
+    judged = apply_quality_rules(documents(spark, ["да ab", "αβ да", "12"]), vocabularies).orderBy("doc_id")
+    assert [row.script for row in judged.collect()] == ["LATIN", "CYRILLIC", "LATIN"]
