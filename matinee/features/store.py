@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.features.movies import MOVIE_LANGUAGE_CONCENTRATION, movie_features
 from matinee.features.table import FeatureTable
 from matinee.features.users import GENRE_RATINGS, USER_LANGUAGE_CONCENTRATION, language_features, user_features
+from matinee.runtime.files import Folder
 from matinee.runtime.scratch import output_folder
 from matinee.runtime.tasks import concurrently
 from matinee.sources.stored import StoredTable
@@ -102,22 +103,13 @@ class FeatureStore:
         a deployed model needs it, and so does any store for a source that is gone. Both are logged.
         """
         wanted, settings = OUTPUTS[: OUTPUTS.index(until) + 1], settings or FeatureSettings()
-        versions = tables.versions({"encoder_tokens", *(source for name in wanted for source in SOURCES[name])})
-        encoder = settings.encoder
-        if encoder is None and ("encoder_tokens" in versions or not self._encoder_name().startswith(TOKEN_VECTORS)):
-            encoder = TokenVectorEncoder(tables["encoder_tokens"])
-        shaped_by = {
-            "movie_features": {
-                "concentration": settings.movie_concentration,
-                "encoder": encoder.name if encoder else self._encoder_name(),
-            },
-            "user_features": {"concentration": settings.user_concentration, "genre_rating": settings.genre_rating},
-            "ratings": {},
-        }
-        lineage = {
-            name: {**shaped_by[name], "sources": {source: versions.get(source) for source in SOURCES[name]}}
-            for name in wanted
-        }
+        encoder = settings.encoder or self._token_encoder(tables)
+        versions, encoder_name = concurrently(
+            self.spark,
+            lambda: tables.versions({source for name in wanted for source in SOURCES[name]}),
+            lambda: encoder.name if encoder else self._stored_encoder_name(),
+        )
+        lineage = {name: _lineage(name, settings, encoder_name, versions) for name in wanted}
         missing = [name for name in wanted if not self._is_current(name, lineage[name], pinned)]
 
         def build_movies() -> None:
@@ -157,7 +149,15 @@ class FeatureStore:
         """The exported ratings, with the item called ``movie_id`` as in the feature table."""
         return self.outputs["ratings"].read().withColumnRenamed("item_id", "movie_id")
 
-    def _encoder_name(self) -> str:
+    def _token_encoder(self, tables: SourceTables) -> TextEncoder | None:
+        """None if the stored features were made from token vectors, and their table has gone since."""
+        is_gone = not Folder(self.spark, tables.path("encoder_tokens")).exists()
+        if is_gone and self._stored_encoder_name().startswith(TOKEN_VECTORS):
+            logger.warning("the token vectors behind the features in %s have gone", self.folder)
+            return None
+        return TokenVectorEncoder(tables["encoder_tokens"])
+
+    def _stored_encoder_name(self) -> str:
         return self.outputs["movie_features"].notes().get("encoder", "")
 
     def _is_current(self, name: str, lineage: dict[str, Any], pinned: bool) -> bool:
@@ -170,3 +170,11 @@ class FeatureStore:
         if changed:
             logger.warning("keeping %s in %s, although %s changed or went away", name, self.folder, sorted(changed))
         return True
+
+
+def _lineage(name: str, settings: FeatureSettings, encoder_name: str, versions: dict[str, str]) -> dict[str, Any]:
+    shaped_by = {
+        "movie_features": {"concentration": settings.movie_concentration, "encoder": encoder_name},
+        "user_features": {"concentration": settings.user_concentration, "genre_rating": settings.genre_rating},
+    }
+    return {**shaped_by.get(name, {}), "sources": {source: versions.get(source) for source in SOURCES[name]}}

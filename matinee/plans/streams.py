@@ -44,6 +44,7 @@ def stream_two_tower_error(
     output_dir: str | None = None,
     model_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Score arriving ratings with a saved two-tower model, and monitor its error by month.
 
@@ -51,7 +52,7 @@ def stream_two_tower_error(
     Those in ``output_dir`` are kept on purpose as more ratings arrive.
     """
     folder = output_folder(spark, output_dir)
-    static = ServedModel.prepared(spark, data_dir, folder, model_dir, pinned=True).embeddings()
+    static = ServedModel.prepared(spark, data_dir, folder, model_dir, encoder, pinned=True).embeddings()
     arriving = SourceTables(spark, data_dir).stream("ratings", files_per_batch)
     return ratings.monthly_errors(arriving, static, f"{folder}/monthly_errors")
 

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FILE_VERSION = ("path", "length", "modificationTime")
+
 
 def content_digest(df: DataFrame) -> str:
     """Of a table's rows in any order. It costs a scan but no shuffle."""
@@ -18,7 +20,7 @@ def content_digest(df: DataFrame) -> str:
 
 def listing_digests(spark: SparkSession, paths: dict[str, str]) -> dict[str, str]:
     """For each named path that exists, of its files' paths, sizes and times. No file is opened."""
-    listings = []
+    listings = {}
     for name, path in paths.items():
         try:
             files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -26,11 +28,11 @@ def listing_digests(spark: SparkSession, paths: dict[str, str]) -> dict[str, str
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
         else:
-            listings.append(files.select(F.lit(name).alias("name"), "path", "length", "modificationTime"))
+            listings[name] = files.select(F.lit(name).alias("name"), *_FILE_VERSION)
     if not listings:
         return {}
-    by_name = reduce(DataFrame.union, listings).groupBy("name")
-    return dict(by_name.agg(_digest("path", "length", "modificationTime")).collect())
+    digests = reduce(DataFrame.union, listings.values()).groupBy("name").agg(_digest(*_FILE_VERSION))
+    return dict.fromkeys(listings, "no files") | dict(digests.collect())
 
 
 def _digest(*columns: str | Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matinee.functions.text import film_text
+from matinee.runtime.files import Folder
 from matinee.sources.stored import KeyedTable
 from matinee.streaming.runner import append_once, drain
 from matinee.text.encoders import TextEncoder
@@ -14,9 +15,14 @@ def embedding_store(movie_meta: DataFrame, encoder: TextEncoder, folder: str) ->
     """The embedding of each film's latest description. Only a fetch that is newer than the stored one is encoded.
 
     A film that has lost its title or overview keeps a row without a vector, which readers never see. That row stops
-    an older fetch that arrives late from bringing the film back.
+    an older fetch that arrives late from bringing the film back. A store that another encoder has filled raises.
     """
     store = KeyedTable(movie_meta.sparkSession, f"{folder}/embeddings", ["meta_id"])
+    files = Folder(movie_meta.sparkSession, folder)
+    if not files.exists("encoder"):
+        files.publish("encoder", encoder.name.encode())
+    elif files.read("encoder") != encoder.name.encode():
+        raise ValueError(f"{folder} holds the embeddings of another encoder")
 
     def encoded(batch: DataFrame) -> DataFrame:
         newer = store.newer_rows(batch, ["fetched_at"]).selectExpr("*", "text IS NULL AS is_removed")

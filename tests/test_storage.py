@@ -183,7 +183,7 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_pa
     (tmp_path / "feed.csv").write_text("\n".join(["header", *records]), newline="")
     found, headers, _ = read_files(session, str(tmp_path))
     assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
-    assert headers == ["header"] and sorted(text for (text,) in found.collect()) == sorted(["header", *records])
+    assert headers == ["header"] and sorted(text for _, text in found.collect()) == sorted(["header", *records])
 
 
 def test_a_csv_dump_becomes_source_tables(spark, tmp_path):

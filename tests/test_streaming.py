@@ -90,3 +90,6 @@ def test_an_emptied_film_stays_out_and_only_newer_fetches_are_encoded(spark, tmp
         store = streams.stream_embedding_store(spark, data_dir, tmp_path)
         part = spark.read.parquet(f"{tmp_path}/embedding_store/embeddings/v0000000{number}")
         assert [sorted(row.meta_id for row in table.collect()) for table in (store, part)] == [visible, written]
+    made_up.write_tables(tmp_path / "data", encoder_tokens=made_up.model_tables()["encoder_tokens"][1:])
+    with pytest.raises(ValueError, match="another encoder"):
+        streams.stream_embedding_store(spark, data_dir, tmp_path)
