@@ -2,6 +2,7 @@
 
 The log-odds of a row are a sum of look-ups: one table per feature, and one per chosen pair of features. Tables are
 learned by cyclic boosting: each in turn receives a small step from a shallow tree on its own features.
+Of cuts with equal gains the lowest is taken, and of equally strong pairs the first.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from matinee.llm.corpus import KEY, join_notes, key_columns, quoted
 from matinee.llm.workspace import Workspace
-from matinee.operators.ordering import OrderedGroups
+from matinee.operators.ordering import OrderedGroups, with_dense_index
 from matinee.runtime.arrays import small_table
 
 MAX_SHARDS = 1 << 20
@@ -49,7 +49,7 @@ def assign_shards(
 
     Each node is cut at the weighted median of its widest dimension, until there are ``n_shards`` leaves, or else
     leaves of about ``target_bytes``. A row weighs its text's UTF-8 bytes plus 8 (``size``). Numeric ``dimensions``
-    are scaled to a common range, with null and NaN lowest; the values of any others are placed by their hashes.
+    are scaled to a common range, with null and NaN lowest. The values of any others are spaced evenly, in order.
 
     Of equally wide dimensions the last is cut, and rows with equal coordinates are ordered by a hash of their text.
     Equal texts stay in one shard, unless they outweigh it, or a cut would have to move by more than both a tenth of a
@@ -72,6 +72,7 @@ def assign_shards(
     )
     ranges = {f"{end}_{axis}": f"coalesce({end}({axis}), 0D)" for axis in axes for end in ("min", "max")}
     with Workspace() as workspace:
+        described = _ranked(described, [axis for axis, numeric in zip(axes, is_numeric) if not numeric], workspace)
         rows, whole = workspace.measured(described, total="sum(size)", largest="max(size)", **ranges)
         total, largest = whole["total"] or 0, whole["largest"] or 0
         n_shards = max(1, math.ceil(total / target_bytes)) if n_shards is None else n_shards
@@ -99,10 +100,19 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 
 def _coordinate(value: Column, is_numeric: bool) -> Column:
     if not is_numeric:
-        return F.xxhash64(value).cast("double")
+        return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
     return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
+def _ranked(rows: DataFrame, axes: list[str], workspace: Workspace) -> DataFrame:
+    """Replace the strings on some axes by their ranks among the distinct ones."""
+    stored = rows = workspace.table(rows) if axes else rows
+    for axis in axes:
+        ranks = workspace.table(with_dense_index(stored.select(axis).distinct(), axis, "rank"))
+        rows = rows.join(ranks, axis).withColumn(axis, F.col("rank").cast("double")).drop("rank")
+    return rows
+
+
 def _position(coordinate: Column, low: float, high: float) -> Column:
     share = F.coalesce(F.try_divide(coordinate / 2 - low / 2, F.lit(high / 2 - low / 2)), F.lit(0))
     group = F.shiftleft(F.floor(share * (2**COORDINATE_BITS - 1)), GROUP_BITS) + F.pmod("group", F.lit(2**GROUP_BITS))
@@ -170,8 +180,9 @@ def _weighted_medians(points: DataFrame, n_axes: int, tolerance: float, shard_si
 
 
 def _widest_axes(points: DataFrame, n_axes: int) -> list[Search]:
+    width = f"shiftright(max({{0}}), {GROUP_BITS + MEMBER_BITS}) - shiftright(min({{0}}), {GROUP_BITS + MEMBER_BITS})"
     extents = [
-        F.expr(f"struct(max({at}) - min({at}) AS width, {axis} AS axis, min({at}) AS low, max({at}) AS high)")
+        F.expr(f"struct({width.format(at)} AS width, {axis} AS axis, min({at}) AS low, max({at}) AS high)")
         for axis, at in enumerate(f"positions[{number}]" for number in range(n_axes))
     ]
     nodes = points.where("n_leaves > 1").groupBy("shard", "n_leaves").agg(

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from matinee.llm import jobs
+from matinee.llm import additive, jobs
 from matinee.llm.additive import AdditiveModel
 from matinee.llm.corpus import read_table
 from matinee.llm.quality import FEATURE_NAMES, fit_quality_model, quality_features, score_quality
@@ -28,6 +28,28 @@ def test_a_table_follows_a_shape_that_is_not_monotonic():
     assert model.probabilities(np.array([[0.1, 1], [0.5, 1], [0.9, 7]])) == pytest.approx([0, 1, 0], abs=0.1)
 
 
+def test_the_tables_equal_plain_boosting_on_the_rows(monkeypatch):
+    monkeypatch.setattr(additive, "SINGLE_CYCLES", 8)
+    generator = np.random.default_rng(1)
+    rows = generator.integers(6, size=(300, 2)).astype(float)
+    labels = (generator.random(300) < (rows[:, 0] + rows[:, 1] % 3) / 7).astype(float)
+    log_odds = np.full(300, np.log((labels.sum() + 0.5) / (300.5 - labels.sum())))
+
+    def step(leaf: np.ndarray) -> float:
+        return slopes[leaf].sum() / (curvatures[leaf].sum() + additive.SHRINKAGE)
+
+    def halves(leaf: np.ndarray) -> tuple:
+        cuts = [(leaf & (values <= cut), leaf & (values > cut)) for cut in np.unique(values[leaf])[:-1]]
+        return max(cuts, key=lambda sides: sum(slopes[side].sum() * step(side) for side in sides), default=(leaf,))
+
+    for values in [*rows.T] * 8:
+        predicted = 1 / (1 + np.exp(-log_odds))
+        slopes, curvatures = labels - predicted, predicted * (1 - predicted)
+        for leaf in [leaf for half in halves(np.ones(300, bool)) for leaf in halves(half)]:
+            log_odds[leaf] += additive.LEARNING_RATE * step(leaf)
+    assert AdditiveModel.fit(rows, labels, n_pairs=0).probabilities(rows) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_held_out_documents_are_judged_without_their_labels(spark, medium_dir, tmp_path):
     labels = read_table(spark, medium_dir, "labels")
     read_table(spark, medium_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))

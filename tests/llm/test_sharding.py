@@ -63,3 +63,19 @@ def test_groups_stay_whole_unless_a_cut_falls_deep_into_one(spark):
     placed = checked(assign_shards(docs, ["lang", "year"], 4), 4, 0.15).merge(docs.toPandas())
     for _, counts in placed.groupby("text").shard.value_counts().groupby("text"):
         assert len(counts) == 1 or len(counts) == 2 and counts.min() >= 50
+
+
+def test_the_shards_are_the_leaves_of_a_plain_tree(spark):
+    random = Random(2)
+    places = list(zip(range(240), random.sample(range(240), 240), random.sample(range(240), 240)))
+
+    def leaves(points: list[tuple], count: int) -> list[set]:
+        if count == 1:
+            return [{point[0] for point in points}]
+        axis = max((2, 1), key=lambda axis: max(own[axis] for own in points) - min(own[axis] for own in points))
+        points, cut = sorted(points, key=lambda point: point[axis]), len(points) * (count // 2) // count
+        return leaves(points[:cut], count // 2) + leaves(points[cut:], count - count // 2)
+
+    rows = [(number, f"text {number:04}", f"language {lang:04}", float(year)) for number, lang, year in places]
+    placed = assign_shards(small_table(spark, rows, SCHEMA), ["lang", "year"], 3).toPandas()
+    assert [set(ids) for _, ids in placed.groupby("shard").doc_id] == leaves(places, 3)
