@@ -37,9 +37,9 @@ from matinee.search.shards import Probes, Shards, Sized
 
 WINDOW_KEY = ["query_id", "window_id"]
 HIT_SCHEMA = "query_id bigint, window_id bigint, item_id bigint, score bigint"
-# The top of the tree is fitted on this many rows for each shard, and never on more than about ``MAX_SAMPLED``.
+# The top of the tree is fitted on this many rows for each shard, and never on more than about ``MAX_SAMPLE_BYTES``.
 SAMPLED_PER_SHARD = 32
-MAX_SAMPLED = 1 << 14
+MAX_SAMPLE_BYTES = 64 << 20
 LEAF_MEMBERS = 256
 WINDOWS_PER_STEP = 2048
 VISITS_PER_STEP = 1 << 22
@@ -163,7 +163,8 @@ class WindowIndex:
         """
         spark, sphere = items.rows.sparkSession, Sphere(max(radius, 1))
         n_tasks = task_count(spark, items.n_bytes, shard_bytes(spark))
-        sample = to_matrix(items.sample(min(SAMPLED_PER_SHARD * n_tasks, MAX_SAMPLED))["vector"])
+        n_affordable = max(SAMPLED_PER_SHARD, MAX_SAMPLE_BYTES * items.n_rows // items.n_bytes)
+        sample = to_matrix(items.sample(min(SAMPLED_PER_SHARD * n_tasks, n_affordable))["vector"])
         tree = Gnat.fit(sphere.points(sample), 2 * SAMPLED_PER_SHARD)
         shape = spark.sparkContext.broadcast(tree)
 
