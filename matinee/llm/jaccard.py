@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.components import connected_components
 from matinee.llm.corpus import KEY, annotate, join_notes, key_columns, spread, text_slices
-from matinee.llm.segment_index import possible_members, postings, set_digests, stored_sets
+from matinee.llm.segment_index import possible_members, postings, set_digests, stored_sets, unshared_counts
 from matinee.llm.segments import SKETCH_WORDS, Bands, parity_sketches, shingle_sets
 from matinee.llm.spans import list_sums, offsets_of
 from matinee.llm.workspace import Workspace
@@ -85,15 +85,16 @@ def _link(lists: DataFrame, nodes: DataFrame, bands: Bands, workspace: Workspace
     offered = lists.where("is_probe").join(pivots.hint("rebalance"), "list").where("node != pivot")
     pairs = offered.groupBy("node").agg(F.max_by("pivot", "appeal").alias("pivot"))
     components = connected_components(_verified(pairs, nodes, bands), workspace)
-    quota = WAVE_GROWTH
+    quota, apart = WAVE_GROWTH, None
     while True:
         wave, size = workspace.measured(
             _next_wave(lists, nodes, components, quota),
             waiting="count_if(NOT is_probe AND NOT is_due)",
             long="count_if(is_long)",
         )
+        if size["long"] and apart is None:
+            apart = _sets_apart(wave, nodes, bands, workspace)
         if size["rows"]:
-            apart = workspace.table(_sets_apart(wave, nodes, bands)) if size["long"] else None
             links = _verified(_candidates(wave, apart, bands), nodes, bands)
             components = connected_components(components.union(links), workspace)
         if not size["waiting"]:
@@ -128,17 +129,17 @@ def _next_wave(lists: DataFrame, nodes: DataFrame, components: DataFrame, quota:
     )
 
 
-def _sets_apart(wave: DataFrame, nodes: DataFrame, bands: Bands) -> DataFrame:
+def _sets_apart(wave: DataFrame, nodes: DataFrame, bands: Bands, workspace: Workspace) -> DataFrame:
     """Sets on long lists of which no two can link, as texts that fill in one template.
 
-    Two sets may differ in a fixed share of their sizes together. A set is apart if the shingles that no other set on
-    those lists has are already more than its own share.
+    Two sets may differ in a fixed share of their sizes together. One set of each component is looked at, and it is
+    apart if the shingles that none of the others has are already more than its own share.
     """
-    involved = nodes.join(wave.where("is_long").select("node").distinct(), "node", "left_semi")
-    holders = involved.selectExpr("node", "size", "explode(shingles) AS shingle").groupBy("shingle")
-    unique = holders.agg(*map(F.expr, ["min(node) AS node", "min(size) AS size", "count(*) AS n"])).where("n = 1")
-    exceeds = f"count * {bands.below + bands.above} > size * {bands.below - bands.above}"
-    return unique.groupBy("node", "size").count().where(exceeds).selectExpr("node", "true AS is_apart")
+    chosen = wave.where("is_long AND node = component").select("node", "size").distinct()
+    chosen, total = workspace.measured(chosen, shingles="coalesce(sum(size), 0)")
+    counted = unshared_counts(nodes.join(chosen, "node", "left_semi"), total["shingles"]).join(chosen, "node")
+    exceeds = f"n_unshared * {bands.below + bands.above} > size * {bands.below - bands.above}"
+    return workspace.table(counted.where(exceeds).selectExpr("node", "true AS is_apart"))
 
 
 def _candidates(wave: DataFrame, apart: DataFrame | None, bands: Bands) -> DataFrame:

@@ -15,9 +15,13 @@ from matinee.llm.corpus import text_slices
 from matinee.llm.segments import Bands, Segmented, allocate, shingle_sets
 from matinee.llm.spans import Spans, list_sums, offsets_of, run_starts
 from matinee.llm.workspace import Workspace
-from matinee.runtime.arrays import flatten, map_batches
+from matinee.runtime.arrays import flatten, group_positions, map_batches
+from matinee.runtime.blocks import BLOCK_SCHEMA, Batches, map_blocks, pack, unpack
+from matinee.runtime.tasks import shard_bytes, task_count
 
 SHINGLES_PER_SLICE = 300_000
+WORKING_BYTES_PER_SHINGLE = 64
+SHARED = -1
 # A set's subset (``whole``) or one-deletion neighbour in a segment. Sets at ``home`` in the band are indexed.
 ENTRY_SCHEMA = "key bigint, node bigint, size int, band smallint, home boolean, whole boolean, segment int"
 POSTING_SCHEMA = "list bigint, node bigint, is_probe boolean, centrality float"
@@ -69,6 +73,30 @@ def postings(sets: DataFrame, n_shingles: int, bands: Bands, workspace: Workspac
     return workspace.table(map_batches(visits, partial(_choose_probes, bands=bands), POSTING_SCHEMA))
 
 
+def unshared_counts(sets: DataFrame, n_shingles: int) -> DataFrame:
+    """For each ``node`` that has any, how many of its ``shingles`` no other of the sets has: ``n_unshared``.
+
+    Shingles cross the shuffle in packed blocks, and one that several sets of a slice share crosses it once.
+    """
+    spark = sets.sparkSession
+    n_blocks = task_count(spark, n_shingles * WORKING_BYTES_PER_SHINGLE, shard_bytes(spark))
+
+    def deal(batch: pa.RecordBatch) -> Batches:
+        for part in text_slices(batch, "shingles"):
+            rows, shingles = flatten(part["shingles"])
+            shingles, holders = _sole_holders(shingles.to_numpy(), part["node"].to_numpy()[rows])
+            blocks = enumerate(group_positions(shingles % n_blocks, n_blocks))
+            yield pack((block, (shingles[own], holders[own])) for block, own in blocks if len(own))
+
+    def count(_: int, batches: Batches) -> Batches:
+        _, holders = _sole_holders(*map(np.concatenate, zip(*(part for batch in batches for part in unpack(batch)))))
+        yield pa.record_batch([*np.unique(holders[holders != SHARED], return_counts=True)], names=["node", "n"])
+
+    dealt = map_batches(sets.select("node", "shingles"), deal, BLOCK_SCHEMA)
+    counted = map_blocks(dealt, n_blocks, count, "node bigint, n bigint")
+    return counted.groupBy("node").agg(F.sum("n").alias("n_unshared"))
+
+
 def set_digests(sets: Spans) -> np.ndarray:
     return list_sums(sets.data, sets.offsets)
 
@@ -78,6 +106,12 @@ def stored_sets(column: pa.Array) -> Spans:
     return Spans.between(column.flatten().to_numpy().view(np.uint64), offsets_of(column.value_lengths().to_numpy()))
 
 
+def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles, each with the one node that holds it, or else ``SHARED``."""
+    distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, holders[firsts], SHARED)
+
+
 def _entries(batch: pa.RecordBatch, bands: Bands) -> Iterator[list[np.ndarray]]:
     rows, band_of = flatten(batch["bands"])
     band_of = band_of.to_numpy().astype(np.int64)
