@@ -2,22 +2,24 @@
 
 Each round gives a name to every run of one symbol, splits the alphabet into left and right symbols, and gives a name
 to every left-right pair. Names and sides are hashes, so all tasks agree on them without exchanging a dictionary.
-Equal passages are therefore parsed alike everywhere, except near their ends.
+Equal passages are therefore parsed alike everywhere, except near their ends. A name stands for its words alone, so a
+long symbol that occurs twice both reveals a repeat and proves it.
 
-How near is tracked exactly: each symbol has a *context*, the words that decided its making. Wherever those words
-occur, so does the symbol. A symbol is *interior* to a window that holds all of its context.
+For the first rounds, how near is tracked exactly: each symbol has a *context*, the words that decided its making.
+Wherever those words occur, so does the symbol. A symbol is *interior* to a window that holds all of its context.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from matinee.llm.spans import ODD, Words, mix, run_starts
 
-ROUNDS = 4
+ANCHOR_ROUNDS = 4
 _POSITION_BITS = 36
 
 
@@ -38,6 +40,35 @@ class Anchors(NamedTuple):
     lengths: np.ndarray
 
 
+def long_symbols(words: Words, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name runs and pairs in turn until each text is a single symbol, and list those of at least ``least`` words.
+
+    Returns their names of 128 bits as two rows, their first words and their lengths.
+    """
+    names, starts = np.stack([words.hashes, mix(~words.hashes)]), np.arange(len(words))
+    begins_text = np.zeros(len(words) + 1, bool)
+    begins_text[words.offsets] = True
+    found = [(names[:, :0], starts[:0], starts[:0])]
+    for step in count():
+        joins = ~begins_text[starts[1:]]
+        if not joins.any():
+            return tuple(np.concatenate(parts, axis=-1) for parts in zip(*found))
+        if step % 2:
+            is_left = (mix(names[0] + np.uint64(step)) & 1).astype(bool)
+            joins &= is_left[:-1] & ~is_left[1:]
+        else:
+            joins &= (names[:, 1:] == names[:, :-1]).all(axis=0)
+        if joins.any():
+            firsts = np.flatnonzero(np.append(True, ~joins))
+            n_joined = np.diff(firsts, append=len(starts))
+            new = np.flatnonzero(n_joined > 1)
+            joined = mix(names[:, firsts[new]] * ODD + names[:, firsts[new] + 1] + mix(n_joined[new]))
+            names, starts = names.take(firsts, axis=1), starts[firsts]
+            names[:, new] = joined
+            lengths = np.append(starts, len(words))[new + 1] - starts[new]
+            found.append((joined[:, lengths >= least], starts[new[lengths >= least]], lengths[lengths >= least]))
+
+
 def anchors(words: Words, window: int) -> Anchors:
     """Let every window choose its interior symbol of the highest round, so that equal windows choose alike.
 
@@ -73,7 +104,7 @@ def _new_symbols(words: np.ndarray) -> Iterator[Symbols]:
     positions = np.arange(len(words), dtype=np.int32)
     symbols = Symbols(words, positions, positions, positions + 1)
     yield symbols
-    for number in range(ROUNDS):
+    for number in range(ANCHOR_ROUNDS):
         symbols, is_pair = _name_pairs(_name_runs(symbols, words), number)
         yield Symbols(*(column[is_pair] for column in symbols))
 

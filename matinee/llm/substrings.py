@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from matinee.llm.collisions import colliding
 from matinee.llm.corpus import KEY, annotate, join_notes, key_columns, map_texts, spread, text_slices, unused_name
-from matinee.llm.recompression import anchors
+from matinee.llm.recompression import anchors, long_symbols
 from matinee.llm.spans import Spans, Words, covered, list_sums
 from matinee.llm.workspace import Workspace
 from matinee.runtime.arrays import concatenated_ranges, flatten
 
-# ``length`` words from word ``start`` of a document; ``key`` is their anchor and ``content`` their own hash.
+# ``length`` words from word ``start`` of a document; ``key`` is their anchor and ``content`` their own hash. For a long
+# symbol, the two are the halves of its name.
 STRETCH_SCHEMA = "key bigint, content bigint, doc bigint, version bigint, start int, length smallint"
+SYMBOL_SCHEMA = STRETCH_SCHEMA.replace("smallint", "int")
 PLACE = [*KEY, "start"]
 MAX_WINDOW = 256
+WINDOWS_PER_LONG_SYMBOL = 3
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -39,24 +42,30 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 def repeated_stretches(docs: DataFrame, window: int = 20) -> DataFrame:
     """For each document with repeats, its ``KEY`` and the ``stretches`` (``start``, ``length``) that they cover.
 
-    Equal windows have the same recompression symbol for their anchor, so a stretch whose anchor occurs only once is
-    done with. Equal stretches are settled whole, which covers the inside of every long repeat. Only where different
-    stretches share an anchor, at the ends of repeats, are they compared window by window.
+    The inside of a long repeat is a few long symbols, whose later occurrences are settled by their names alone. Of the
+    other windows, equal ones have the same short symbol for their anchor, so a stretch whose anchor occurs only once is
+    done with. Equal stretches are settled whole. Only where different stretches share an anchor, at the ends of
+    repeats, are they compared window by window.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"a window has 1 to {MAX_WINDOW} words")
     texts = docs.select(*key_columns(), "text")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     with Workspace() as workspace:
+        emit = partial(_long_symbols, least=WINDOWS_PER_LONG_SYMBOL * window)
+        symbols = workspace.table(colliding(spread(texts), emit, SYMBOL_SCHEMA, n_bytes / window / 4))
+        settled = workspace.table(_later_occurrences(symbols, _first_occurrences(symbols)))
+
+        marked = spread(texts).join(workspace.table(_by_document(settled, "start", "length")), KEY, "left")
         emit = partial(_anchored_stretches, window=window)
-        shared = workspace.table(colliding(spread(texts), emit, STRETCH_SCHEMA, n_bytes / window))
+        shared = workspace.table(colliding(marked, emit, STRETCH_SCHEMA, n_bytes / window))
         firsts = workspace.table(_first_occurrences(shared))
         contested_anchors = firsts.groupBy("key").count().where("count > 1").select("key")
         contested = firsts.join(contested_anchors.hint("rebalance"), "key", "left_semi").select("key", "first.*")
         reread = texts.join(_by_document(contested, "key", "start", "length").hint("rebalance"), KEY)
         windows = workspace.table(map_texts(reread, partial(_single_windows, window=window), STRETCH_SCHEMA))
         later = _later_occurrences(shared, firsts).union(_later_occurrences(windows, _first_occurrences(windows)))
-        return workspace.result(_by_document(later, "start", "length"))
+        return workspace.result(_by_document(later.union(settled), "start", "length"))
 
 
 def _first_occurrences(stretches: DataFrame) -> DataFrame:
@@ -73,10 +82,23 @@ def _by_document(stretches: DataFrame, *fields: str) -> DataFrame:
     return stretches.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("stretches"))
 
 
+def _long_symbols(batch: pa.RecordBatch, least: int) -> Iterator[list[np.ndarray]]:
+    for part in text_slices(batch):
+        words = Words.of(part["text"])
+        names, starts, lengths = long_symbols(words, least)
+        yield [*names, *_places(part, words, starts), lengths]
+
+
 def _anchored_stretches(batch: pa.RecordBatch, window: int) -> Iterator[list[np.ndarray]]:
+    """Stretches within a settled symbol are left out: none of their windows is the first of its kind."""
     for part in text_slices(batch):
         words = Words.of(part["text"])
-        yield _stretch_columns(part, words, *anchors(words, window))
+        rows, settled = flatten(part["stretches"])
+        begins, reach = settled.field("start").to_numpy() + words.offsets[rows], np.zeros(len(words), np.int64)
+        np.maximum.at(reach, begins, begins + settled.field("length").to_numpy())
+        found = anchors(words, window)
+        is_open = np.maximum.accumulate(reach)[found.starts] < found.starts + found.lengths
+        yield _stretch_columns(part, words, *(column[is_open] for column in found))
 
 
 def _single_windows(part: pa.RecordBatch, window: int) -> list[np.ndarray]:
@@ -91,9 +113,12 @@ def _single_windows(part: pa.RecordBatch, window: int) -> list[np.ndarray]:
 def _stretch_columns(
     part: pa.RecordBatch, words: Words, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> list[np.ndarray]:
+    return [keys, words.phrase_hashes(starts, lengths), *_places(part, words, starts), lengths]
+
+
+def _places(part: pa.RecordBatch, words: Words, starts: np.ndarray) -> list[np.ndarray]:
     rows = words.text_of[starts]
-    names = [part[name].to_numpy()[rows] for name in KEY]
-    return [keys, words.phrase_hashes(starts, lengths), *names, starts - words.offsets[rows], lengths]
+    return [*(part[name].to_numpy()[rows] for name in KEY), starts - words.offsets[rows]]
 
 
 def _cut(column: pa.Array, cuts: pa.Array) -> list:
