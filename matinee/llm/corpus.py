@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from matinee.runtime.arrays import map_batches
+from matinee.runtime.scratch import materialize_measured
+from matinee.runtime.tasks import shard_bytes
 
 KEY = ["doc", "version"]
 STRING_COLUMNS = {"text", "lang", "source", "url", "html"}
@@ -21,6 +23,8 @@ STRING_COLUMNS = {"text", "lang", "source", "url", "html"}
 SLICE_BYTES = 1 << 20
 SMALL_TABLE_BYTES = 32 << 20
 LAST_ID = 2**63 - 1
+# A key takes less than this in a broadcast table.
+BYTES_PER_KEY = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,6 +100,13 @@ def join_notes(docs: DataFrame, notes: DataFrame, how: str, distinct: bool = Fal
     return (keyed.dropDuplicates(KEY) if distinct else keyed).join(notes, KEY, how).select("_row.*", *added)
 
 
+def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose ``KEY`` is not in ``rejected``. Keys that fit in a shard are broadcast, so that no text moves."""
+    keys, measured = materialize_measured(rejected.select(*KEY).distinct())
+    is_small = measured["rows"] * BYTES_PER_KEY <= shard_bytes(docs.sparkSession)
+    return join_notes(docs, F.broadcast(keys) if is_small else keys, "left_anti")
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     taken = {name.lower() for name in df.columns}
     return next(name for number in count() if (name := f"{stem}_{number}") not in taken)

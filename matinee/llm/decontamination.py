@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import KEY, annotate, join_notes, key_columns, spread
+from matinee.llm.corpus import KEY, annotate, key_columns, spread, without_documents
 from matinee.llm.spans import DIGIT, LETTER, Spans, Words, offsets_of
 from matinee.llm.workspace import Workspace
 from matinee.runtime.arrays import to_lists
@@ -67,8 +67,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: float = 5) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not find contaminated, with all their columns."""
-    overlap = benchmark_overlap(docs, benchmark, window, min_percent)
-    return join_notes(docs, overlap.where("contaminated").select(*KEY).distinct().hint("rebalance"), "left_anti")
+    return without_documents(docs, benchmark_overlap(docs, benchmark, window, min_percent).where("contaminated"))
 
 
 def _hits_by_document(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:

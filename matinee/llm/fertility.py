@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from matinee.llm.corpus import KEY, annotate, join_notes, key_columns, spread
+from matinee.llm.corpus import KEY, annotate, key_columns, spread, without_documents
 from matinee.llm.spans import (
     LETTER,
     NOT_SPACE,
@@ -37,8 +37,7 @@ from matinee.llm.spans import (
 )
 from matinee.llm.text_counts import SYMBOL, byte_histograms, line_counts, repeated_words
 from matinee.llm.vocabularies import BYTE_LEVEL_PATTERN, broadcast_file, parse_ranks
-from matinee.runtime.scratch import materialize, materialize_measured
-from matinee.runtime.tasks import shard_bytes
+from matinee.runtime.scratch import materialize
 
 REPEAT_WIDTH = 5
 PEERS = ["lang", "script", "length_class"]
@@ -55,8 +54,6 @@ UNKNOWN_SCRIPTS = tuple(
     "ADLAM ARMENIAN BENGALI CANADIAN CHEROKEE ETHIOPIC GEORGIAN GUJARATI GURMUKHI KANNADA KHMER LAO MALAYALAM MEETEI "
     "MONGOLIAN MYANMAR NKO OL ORIYA SINHALA SYRIAC TELUGU THAANA TIBETAN TIFINAGH VAI YI".split()
 )
-# A key takes less than this in a broadcast table.
-BYTES_PER_KEY = 256
 
 
 @dataclass(frozen=True)
@@ -122,11 +119,8 @@ def apply_quality_rules(
 
 
 def drop_low_quality(docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``apply_quality_rules`` keeps, with all their columns. Few enough rejected keys are broadcast."""
-    judged = apply_quality_rules(docs, vocabularies, rules)
-    rejected, measured = materialize_measured(judged.where("NOT kept").select(*KEY).distinct())
-    is_small = measured["rows"] * BYTES_PER_KEY <= shard_bytes(docs.sparkSession)
-    return join_notes(docs, F.broadcast(rejected) if is_small else rejected, "left_anti")
+    """The rows that ``apply_quality_rules`` keeps, with all their columns."""
+    return without_documents(docs, apply_quality_rules(docs, vocabularies, rules).where("NOT kept"))
 
 
 def _within_limits(rules: QualityRules) -> Column:

@@ -1,4 +1,4 @@
-"""Each operator as a job over the Parquet tables of one folder, with a row of results per document or page."""
+"""Each operator as a job over the Parquet tables of one folder, with a row per document, page or training triple."""
 
 from __future__ import annotations
 
