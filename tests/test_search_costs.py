@@ -1,5 +1,7 @@
 """What codes, topics and bitmaps save, and that they change no result. All vectors are made up."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 
 from matinee.plans import text, text_sql
 from matinee.runtime.arrays import from_matrix, small_table, to_matrix, unit_rows
-from matinee.search import bitmaps, clustering, dense, sparse
+from matinee.search import bitmaps, clustering, dense, sparse, topics
 from matinee.search.cells import Rules
 from matinee.search.codes import Codebook, may_reach
 from matinee.search.costs import SearchCosts
@@ -81,9 +83,28 @@ def test_visits_grow_more_slowly_than_the_shards(spark, set_shard_bytes):
         scores = without_diagonal(np.where((products := vectors @ vectors.T) > 0, products, BARRED))
         assert checked_lists(sparse.nearest_documents(documents, 5, costs=costs), scores) == brute_force(scores, 5)
         visits.append(costs.totals["visits"] / count)
+        assert costs.totals["screenings"] <= 2 * count
     assert visits[1] < 2.5 * visits[0] < 8
 
 
+@pytest.mark.parametrize("n_hashes", [3, topics.TERM_HASHES])
+@pytest.mark.parametrize("n_documents", [1, 90])
+def test_rounded_and_colliding_term_bounds_never_rule_out_a_true_score(monkeypatch, n_hashes, n_documents):
+    monkeypatch.setattr(topics, "TERM_HASHES", n_hashes)
+    generator = np.random.default_rng(5)
+    documents, queries = (generator.random((n, 60)) ** 9 * (generator.random((n, 60)) < 0.5) for n in (n_documents, 40))
+
+    def listed(vectors: np.ndarray, **others) -> pa.RecordBatch:
+        terms = [np.flatnonzero(row).astype(str).tolist() for row in vectors]
+        return pa.record_batch({"terms": terms, "weights": [row[row > 0] for row in vectors], **others})
+
+    members = pa.table(listed(documents, item_id=np.arange(n_documents), shard=[7] * n_documents))
+    bounds, uncounted = topics._BoundIndex(topics._topic_bounds(members)), SimpleNamespace(add=dict)
+    (reached,) = bounds.reached(listed(queries, query_id=range(40), floor=(queries @ documents.T).max(1)), uncounted)
+    (beyond,) = bounds.reached(listed(queries, query_id=range(40), floor=queries.sum(1) + 1), uncounted)
+    assert reached["shards"].to_pylist() == [[7]] * 40 and beyond.num_rows == 0
+
+
 def test_the_report_counts_the_lists_of_both_searches(spark, small_dir):
     report = text.search_cost_report(spark, small_dir).collect()
     for row, lists in zip(report, (text_sql.OVERVIEW_NEIGHBORS, text_sql.EMBEDDING_NEIGHBORS), strict=True):
