@@ -38,25 +38,27 @@ N_NEIGHBORS = 30
 MAX_VECTOR_LENGTHS = 1_000
 
 
-def tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_df: float = 1.0) -> DataFrame:
     """Store the TF-IDF weights of all overviews, and their vocabulary.
 
     A weight is the term's count times ln((1 + N) / (1 + df)) + 1, scaled so that a film's weights have length 1.
+    Terms in more than the share ``max_df`` of the overviews are left out.
     """
     tables, folder = SourceTables(spark, data_dir), output_folder(spark, output_dir)
     corpus = Corpus.of(latest_films(tables["movie_meta"]).select("meta_id", "overview"), tables["stop_words"])
-    model = TfidfModel.fit(corpus, table=StoredTable(spark, f"{folder}/tfidf_vocabulary"))
+    model = TfidfModel.fit(corpus, table=StoredTable(spark, f"{folder}/tfidf_vocabulary"), max_df=max_df)
     weights = model.weights(corpus).withColumnRenamed("doc_id", "meta_id")
     return StoredTable(spark, f"{folder}/tfidf_weights").write(weights)
 
 
-def tfidf_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS) -> DataFrame:
+def tfidf_similar_films(spark: SparkSession, data_dir: str, k: int = N_NEIGHBORS, max_df: float = 1.0) -> DataFrame:
     """List for every film the films whose overviews are most alike by TF-IDF cosine.
 
-    The search is exact. Only films that share a term are candidates, and ties go to the smaller id.
+    The search is exact. Only films that share a term are candidates, and ties go to the smaller id. Terms in more
+    than the share ``max_df`` of the overviews are ignored.
     """
     tables = SourceTables(spark, data_dir)
-    hits = sparse.nearest_documents(_tfidf_vectors(tables, "overview"), k)
+    hits = sparse.nearest_documents(_tfidf_vectors(tables, "overview", max_df=max_df), k)
     return titled_neighbors(hits, latest_films(tables["movie_meta"]))
 
 
@@ -337,8 +339,9 @@ def stored_vector_neighbors(spark: SparkSession, data_dir: str, k: int = N_NEIGH
     return as_neighbors(hits).withColumnRenamed("meta_id", "vec_id")
 
 
-def _tfidf_vectors(tables: SourceTables, column: str, formula: str = "smooth") -> DataFrame:
-    return own_vectors(latest_films(tables["movie_meta"]).select("meta_id", column), tables["stop_words"], formula)
+def _tfidf_vectors(tables: SourceTables, column: str, formula: str = "smooth", max_df: float = 1.0) -> DataFrame:
+    texts = latest_films(tables["movie_meta"]).select("meta_id", column)
+    return own_vectors(texts, tables["stop_words"], formula, max_df)
 
 
 def _embedding_neighbors(

@@ -32,6 +32,16 @@ def test_tfidf_on_a_worked_example(spark, films_with, tmp_path):
     assert sorted(vocabulary.collect()) == [("bird", 1, 3), ("cat", 2, 3), ("dog", 2, 3), ("fish", 1, 3)]
 
 
+def test_terms_in_too_many_overviews_count_as_stop_words(spark, films_with):
+    data_dir = films_with("film cat", "film cat", "film dog", "bird")
+    weights = text.tfidf_weights(spark, data_dir, max_df=0.5).select("meta_id", "term", "weight")
+    assert sorted(weights.collect()) == [(1, "cat", 1), (2, "cat", 1), (3, "dog", 1), (4, "bird", 1)]
+    neighbors = text.tfidf_similar_films(spark, data_dir, max_df=0.5)
+    assert sorted(neighbors.select("meta_id", "neighbor_id").collect()) == [(1, 2), (2, 1)]
+    with pytest.raises(ValueError, match="max_df"):
+        text.tfidf_weights(spark, data_dir, max_df=0)
+
+
 def test_a_twin_is_a_neighbor_but_the_film_itself_is_not(spark, films_with):
     neighbors = text.tfidf_similar_films(spark, films_with("harbor lantern", "Lantern, harbor", "the of and"))
     assert sorted(neighbors.select("meta_id", "neighbor_id").collect()) == [(1, 2), (2, 1)]
