@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.features.table import FeatureTable
 from matinee.functions.dates import cyclical_parts
-from matinee.functions.numbers import is_finite
+from matinee.functions.numbers import finite_or_null, is_finite
 from matinee.functions.text import genre_list
 from matinee.operators.frequencies import OTHER, frequent_values
 from matinee.operators.joins import hot_key_join
@@ -23,6 +23,7 @@ from matinee.text.encoders import TextEncoder, dealt_for_encoding
 
 FILM_NUMBERS = ["budget", "revenue", "runtime", "vote_average", "vote_count", "popularity"]
 NUMERICS = [*FILM_NUMBERS, "release_year"]
+FILLED = ["adult", *NUMERICS]
 MOVIE_LANGUAGE_CONCENTRATION = 0.93
 
 
@@ -36,11 +37,15 @@ def movie_features(
     movie_meta: DataFrame,
     encoder: TextEncoder,
     concentration: float = MOVIE_LANGUAGE_CONCENTRATION,
+    drop_incomplete: bool = True,
 ) -> FeatureTable:
     """Genre flags, film numbers, cyclical release date, language flags and two text embeddings per movie.
 
     Movies with incomplete metadata are dropped last, so they still count towards the genres and the languages that
     get a feature. ``dropped_movies`` explains the losses.
+
+    Without ``drop_incomplete`` they stay. A missing number becomes the catalog's mean, a missing ``adult`` false, and
+    the cyclical parts of a missing date 0. Further features, the ``missing_flags``, tell which values were filled in.
     """
     spark = movies.sparkSession
     (catalog, measured), genres = concurrently(
@@ -48,7 +53,7 @@ def movie_features(
         lambda: materialize_measured(catalog_films(movies, movie_links, movie_meta)),
         lambda: vocabulary(movie_genre_lists(movies.join(movie_links, "movie_id", "left_semi")), "genres"),
     )
-    complete = catalog.where(F.col("released").isNotNull() & _has_all_values())
+    complete = catalog.where(F.col("released").isNotNull() & _has_all_values()) if drop_incomplete else _filled(catalog)
     texts = {"title_emb": "title", "overview_emb": "overview"}
     languages, types, embedded = concurrently(
         spark,
@@ -57,7 +62,8 @@ def movie_features(
         lambda: narrowest_types(complete.select(*NUMERICS), tolerance=0),
         lambda: encoder.embed(dealt_for_encoding(complete, "movie_id", measured["rows"]), "movie_id", texts),
     )
-    cyclical = cyclical_parts("released")
+    cyclical = {name: F.coalesce(part, F.lit(0.0)) for name, part in cyclical_parts("released").items()}
+    flags = {} if drop_incomplete else {"missing_flags": [f"missing_{name}" for name in FILLED]}
     coded = embedded.withColumns({"genres": genre_list("genres"), "language": slot_of("original_language", languages)})
     rows = narrowed(coded, types).select(
         "movie_id",
@@ -67,6 +73,7 @@ def movie_features(
         F.array(*cyclical.values()).cast("array<float>").alias("cyclical"),
         one_hot("language", len(languages) + 1).cast("array<tinyint>").alias("language_flags"),
         *texts,
+        *flags,
     )
     blocks = {
         "genre_flags": [f"genre_{genre}" for genre in genres],
@@ -75,6 +82,7 @@ def movie_features(
         "cyclical": [f"release_{part}" for part in cyclical],
         "language_flags": language_feature_names([*languages, OTHER]),
         **{column: [f"{column}_{i}" for i in range(encoder.width)] for column in texts},
+        **flags,
     }
     standardize = [*blocks["genre_flags"], *NUMERICS, *blocks["language_flags"]]
     return FeatureTable(rows, "movie_id", blocks, standardize)
@@ -95,5 +103,13 @@ def dropped_movies(movies: DataFrame, movie_links: DataFrame, movie_meta: DataFr
     return unlinked.unionByName(linked.select("movie_id", reason.alias("reason")).where("reason IS NOT NULL"))
 
 
+def _filled(catalog: DataFrame) -> DataFrame:
+    """A number that no movie has becomes 0."""
+    means = catalog.agg(*[F.avg(finite_or_null(name)) for name in NUMERICS]).first()
+    numbers = {name: F.coalesce(finite_or_null(name), F.lit(mean or 0.0)) for name, mean in zip(NUMERICS, means)}
+    missing = F.array(*[~is_finite(name) for name in FILLED]).cast("array<tinyint>")
+    return catalog.withColumns({"missing_flags": missing, "adult": F.coalesce("adult", F.lit(False)), **numbers})
+
+
 def _has_all_values() -> Column:
     return reduce(operator.and_, map(is_finite, ["adult", *FILM_NUMBERS]))

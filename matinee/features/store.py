@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 FEATURE_TABLES = ("movie_features", "user_features")
 OUTPUTS = (*FEATURE_TABLES, "ratings")
 _CATALOG = ("movies", "movie_links", "movie_meta")
-# User features read the stored movie features, but none of their columns that a setting or the encoder shapes.
+# User features read the stored movie features, but none of their columns that the languages or the encoder shape.
 SOURCES = {"movie_features": _CATALOG, "user_features": ("ratings", "tag_events", *_CATALOG), "ratings": ("ratings",)}
 
 
@@ -40,13 +40,15 @@ def exported_ratings(ratings: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class FeatureSettings:
     """How much of each side's languages get a feature of their own, the reading of a user's genre rating ('mean' or
-    'mass'), and a text encoder to use in place of the token vectors among the source tables.
+    'mass'), and a text encoder to use in place of the token vectors among the source tables. Without
+    ``drop_incomplete``, movies with gaps in their metadata and users with a single rating get features too.
     """
 
     movie_concentration: float = MOVIE_LANGUAGE_CONCENTRATION
     user_concentration: float = USER_LANGUAGE_CONCENTRATION
     genre_rating: str = "mean"
     encoder: TextEncoder | None = None
+    drop_incomplete: bool = True
 
     def __post_init__(self):
         if self.genre_rating not in GENRE_RATINGS:
@@ -66,7 +68,8 @@ class FeatureSettings:
             encoder = sentence_encoder(tables)
         if encoder is None or encoder.name != movies["encoder"]:
             raise ValueError(f"the features need another encoder, {movies['encoder']!r}; pass it as encoder")
-        return cls(movies["concentration"], users["concentration"], users["genre_rating"], encoder)
+        drop_incomplete = not movies.get("fills_gaps")
+        return cls(movies["concentration"], users["concentration"], users["genre_rating"], encoder, drop_incomplete)
 
 
 class FeatureStore:
@@ -115,7 +118,8 @@ class FeatureStore:
         def build_movies() -> None:
             if "movie_features" in missing:
                 used = encoder or TokenVectorEncoder(tables["encoder_tokens"])
-                movies = movie_features(*[tables[name] for name in _CATALOG], used, settings.movie_concentration)
+                catalog = [tables[name] for name in _CATALOG]
+                movies = movie_features(*catalog, used, settings.movie_concentration, settings.drop_incomplete)
                 movies.save(self.outputs["movie_features"], lineage["movie_features"])
 
         if "user_features" in missing:
@@ -124,7 +128,7 @@ class FeatureStore:
             _, languages = concurrently(
                 self.spark, build_movies, lambda: language_features(*logs, *films, settings.user_concentration)
             )
-            users = user_features(*logs, self.movies(), languages, settings.genre_rating)
+            users = user_features(*logs, self.movies(), languages, settings.genre_rating, settings.drop_incomplete)
             users.save(self.outputs["user_features"], lineage["user_features"])
         else:
             build_movies()
@@ -177,4 +181,5 @@ def _lineage(name: str, settings: FeatureSettings, encoder_name: str, versions:
         "movie_features": {"concentration": settings.movie_concentration, "encoder": encoder_name},
         "user_features": {"concentration": settings.user_concentration, "genre_rating": settings.genre_rating},
     }
-    return {**shaped_by.get(name, {}), "sources": {source: versions.get(source) for source in SOURCES[name]}}
+    gaps = {"fills_gaps": True} if name in FEATURE_TABLES and not settings.drop_incomplete else {}
+    return {**shaped_by.get(name, {}), **gaps, "sources": {source: versions.get(source) for source in SOURCES[name]}}

@@ -73,12 +73,17 @@ def language_features(
 
 
 def user_features(
-    ratings: DataFrame, tag_events: DataFrame, movies: FeatureTable, languages: FeatureTable, genre_rating: str = "mean"
+    ratings: DataFrame,
+    tag_events: DataFrame,
+    movies: FeatureTable,
+    languages: FeatureTable,
+    genre_rating: str = "mean",
+    drop_incomplete: bool = True,
 ) -> FeatureTable:
     """Genre counts, statistics of the rated movies, genre ratings and the ``language_features`` per user.
 
     Genres and statistics see only the movies that have features. A user with fewer than two ratings of those has no
-    standard deviations and is dropped.
+    standard deviations and is dropped. Without ``drop_incomplete`` one rating is enough, and its deviations are 0.
     """
     genres = movies.blocks["genre_flags"]
     blocks = {
@@ -87,12 +92,14 @@ def user_features(
         "genre_ratings": [f"avg_rating_{genre}" for genre in genres],
         **languages.blocks,
     }
-    rows = _tastes(ratings, tag_events, movies, genre_rating).join(languages.rows, "user_id")
+    rows = _tastes(ratings, tag_events, movies, genre_rating, drop_incomplete).join(languages.rows, "user_id")
     return FeatureTable(rows, "user_id", blocks, [name for names in blocks.values() for name in names])
 
 
-def _tastes(ratings: DataFrame, tag_events: DataFrame, movies: FeatureTable, genre_rating: str) -> DataFrame:
-    """``genre_counts``, ``stats`` and ``genre_ratings`` of the users whose statistics are complete."""
+def _tastes(
+    ratings: DataFrame, tag_events: DataFrame, movies: FeatureTable, genre_rating: str, drop_incomplete: bool
+) -> DataFrame:
+    """``genre_counts``, ``stats`` and ``genre_ratings`` of the users who have enough ratings."""
     # Apart from its embeddings the movie table is small, and the planner can see that only in a table of its own.
     featured = materialize(movies.rows.select("movie_id", "genre_flags", *METRICS))
     flagged = featured.selectExpr("movie_id", "posexplode(genre_flags) AS (slot, flag)").where("flag = 1")
@@ -100,7 +107,8 @@ def _tastes(ratings: DataFrame, tag_events: DataFrame, movies: FeatureTable, gen
     watched = interactions(ratings, tag_events).join(flagged, "movie_id")
     genres = slot_arrays(watched, "user_id", width, counts="count(*)", ratings=GENRE_RATINGS[genre_rating])
     rated = valid_ratings(ratings).join(featured, "movie_id")
-    stats = rated.groupBy("user_id").agg(F.expr("count(*) AS n_rated"), *metric_statistics()).dropna()
+    stats = rated.groupBy("user_id").agg(F.expr("count(*) AS n_rated"), *metric_statistics())
+    stats = stats.dropna() if drop_incomplete else stats.fillna(0.0, STAT_NAMES)
     by_genre = "transform(ratings, total -> total / n_rated)" if genre_rating == "mass" else "ratings"
     return stats.join(genres, "user_id", "left").selectExpr(
         "user_id",

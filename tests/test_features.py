@@ -44,6 +44,32 @@ def test_features_follow_the_links_and_need_two_ratings(spark, tmp_path):
     assert by_mass.first().genre_ratings == [2.5, 4]
 
 
+def test_incomplete_movies_and_users_can_be_kept(spark, tmp_path):
+    gaps = {"runtime": None, "release_date": "1999", "adult": None, "popularity": float("nan")}
+    data_dir = made_up.write_tables(
+        tmp_path,
+        movies=[(movie_id, "Title", "Drama") for movie_id in (1, 2, 3)],
+        movie_links=[(movie_id, 0, movie_id) for movie_id in (1, 2, 3)],
+        movie_meta=[made_up.film(1, runtime=90), made_up.film(2, runtime=110), made_up.film(3, **gaps)],
+        ratings=[made_up.rating(7, 1, 3.0), made_up.rating(7, 2, 5.0), made_up.rating(8, 3, 1.0)],
+        tag_events=[],
+        **made_up.model_tables(),
+    )
+    tables = SourceTables(spark, data_dir)
+    store = FeatureStore.prepared(spark, data_dir, settings=FeatureSettings(drop_incomplete=False))
+    whole, _, filled = sorted(store.movies().rows.collect())
+    assert (filled.runtime, filled.release_year, filled.adult, filled.popularity) == (100, 2001, 0, 1.5)
+    assert (whole.missing_flags, filled.missing_flags, filled.cyclical) == ([0] * 8, [1, 0, 0, 1, 0, 0, 1, 1], [0] * 6)
+    _, newcomer = sorted(store.users().wide().collect())
+    assert (newcomer.user_id, newcomer.mean_runtime, newcomer.std_runtime) == (8, 100, 0)
+    vectors = [row.features for row in ModelInputs.of(store.movies(), store.ratings()).rows.collect()]
+    assert len(vectors) == 3 and np.isfinite(vectors).all()
+
+    assert not FeatureSettings.recorded_in(store.lineage(), tables).drop_incomplete
+    assert list(store.refresh(tables).values()) == ["built", "built", "skipped"]
+    assert (store.movies().rows.count(), store.users().rows.count()) == (2, 1)
+
+
 def test_stored_tables_keep_names_scaling_lists_and_narrow_types(store):
     movies, users = store.movies(), store.users()
     assert len(movies.names) == len(movies.rows.selectExpr(movies.packed()).first()[0])
