@@ -27,10 +27,13 @@ class PieceModel:
     surfaces: list[bytes]
     adds_space: bool
     controls: dict[str, int]
+    maps_characters: bool
+    squeezes_spaces: bool
+    content: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Raises unless the model merges pairs, falls back to bytes, and changes no character but the space."""
+        """Raises unless the model merges pairs of ordinary pieces, and marks spaces before words."""
         model = _fields(content)
         trainer, normalizer, denormalizer = (
             _last_values(b"".join(model[part])) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
@@ -39,9 +42,8 @@ class PieceModel:
         kinds = [piece.get(_KIND, NORMAL) for piece in pieces]
         needs = {
             "be of the merge type": trainer.get(_MODEL_KIND) == _MERGING,
-            "fall back to bytes": trainer.get(_BYTE_FALLBACK),
-            "map no characters": not (normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP)),
-            "keep every space": not normalizer.get(_SQUEEZE_SPACES, True),
+            "have byte pieces only to fall back on": kinds.count(BYTE) == 256 * trainer.get(_BYTE_FALLBACK, 0),
+            "map no characters when decoding": not denormalizer.get(_CHARACTER_MAP),
             "mark spaces before words": normalizer.get(_ESCAPE_SPACES, True) and not trainer.get(_SPACE_AS_SUFFIX),
             "have no user-defined or unused pieces": set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
         }
@@ -60,7 +62,9 @@ class PieceModel:
         roles = {trainer.get(_BEGIN_PIECE, b"<s>"): "begin", trainer.get(_END_PIECE, b"</s>"): "end"}
         named = {piece[_TEXT]: number for number, piece in enumerate(pieces) if kinds[number] == CONTROL}
         controls = {role: named[text] for text, role in roles.items() if text in named}
-        return cls(kinds, scores, surfaces, bool(normalizer.get(_DUMMY_PREFIX, True)), controls)
+        adds_space, squeezes_spaces = (bool(normalizer.get(field, True)) for field in (_DUMMY_PREFIX, _SQUEEZE_SPACES))
+        maps_characters = bool(normalizer.get(_CHARACTER_MAP))
+        return cls(kinds, scores, surfaces, adds_space, controls, maps_characters, squeezes_spaces, content)
 
     def control_id(self, role: str) -> int:
         """The id that marks the 'begin' or the 'end' of a text."""

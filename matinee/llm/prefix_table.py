@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from matinee.llm.piece_models import BYTE, NORMAL, PieceModel
+from matinee.llm.piece_models import BYTE, NORMAL, UNKNOWN, PieceModel
 from matinee.llm.spans import ODD, Spans, offsets_of
 
 NO_MATCH = -1
@@ -113,7 +113,10 @@ class Compatibility:
 
 
 class PrefixTable:
-    """Encodes normalized UTF-8. Where no piece ends, as in an unknown character, the last piece is the byte."""
+    """Encodes normalized UTF-8. Where no piece ends, as in an unknown character, the last piece is the byte.
+
+    A model without byte pieces gives each run of such bytes one unknown piece.
+    """
 
     def __init__(self, model: PieceModel):
         def ids_of(kind: int) -> dict[bytes, int]:
@@ -123,8 +126,9 @@ class PrefixTable:
         if any(character.encode() not in ids for character in set(b"".join(ids).decode())):
             raise ValueError("every character of a piece must be a piece itself")
         self._automaton, self._compatible = PieceAutomaton(ids, len(model.kinds)), Compatibility(model, ids)
-        self._sizes = np.array([len(surface) for surface in model.surfaces])
-        self._byte_ids = np.array([byte_ids[bytes([byte])] for byte in range(256)])
+        self._sizes, self._unknown = np.array([len(surface) for surface in model.surfaces]), model.kinds.index(UNKNOWN)
+        self._sizes[self._unknown] = 1
+        self._byte_ids = np.array([byte_ids.get(bytes([byte]), self._unknown) for byte in range(256)])
         self._is_spanned = np.zeros(1 << 16, bool)
         self._is_spanned[[left << 8 | right for piece in ids for left, right in pairwise(piece)]] = True
 
@@ -140,7 +144,13 @@ class PrefixTable:
         stretches = Spans.between(texts.data, np.flatnonzero(is_cut))
         distinct, which = stretches.distinct()
         ids = self._encode_stretches(distinct)[which]
-        return Spans.between(ids.joined(), ids.offsets[np.searchsorted(stretches.starts, texts.offsets)])
+        ids = Spans.between(ids.joined(), ids.offsets[np.searchsorted(stretches.starts, texts.offsets)])
+        return self._join_unknowns(ids) if self._unknown in self._byte_ids else ids
+
+    def _join_unknowns(self, ids: Spans) -> Spans:
+        stays = (ids.data != self._unknown) | (np.roll(ids.data, 1) != self._unknown)
+        stays[ids.starts[ids.lengths > 0]] = True
+        return Spans.between(ids.data[stays], offsets_of(stays)[ids.offsets])
 
     def _encode_stretches(self, stretches: Spans) -> Spans:
         last, is_used = self._byte_ids[stretches.data], np.zeros(len(stretches.data), bool)

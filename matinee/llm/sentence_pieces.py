@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from sentencepiece import SentencePieceProcessor
 
 from matinee.llm.corpus import annotate, spread
 from matinee.llm.piece_models import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
@@ -27,7 +28,8 @@ def encode(docs: DataFrame, model_path: str, add_begin: bool = False, add_end: b
     """Replace ``text`` by its piece ``ids``. A null or empty text has only the begin and end ids asked for.
 
     Of pairs with equal scores the leftmost merges first. The strings of control pieces are ordinary text, and each
-    byte that is not well-formed UTF-8 is read as U+FFFD.
+    byte that is not well-formed UTF-8 is read as U+FFFD. Where a model maps characters or squeezes spaces, the
+    library's normalizer does that first.
     """
     model = broadcast_model(docs.sparkSession, model_path)
 
@@ -61,8 +63,7 @@ class PieceCodec:
         self._first_bytes = np.array([surface[0] if surface else 0 for surface in self.surfaces.to_pylist()], np.uint8)
 
     def encode(self, column: pa.Array, add_begin: bool = False, add_end: bool = False) -> Spans:
-        texts = Spans.of(pc.replace_substring(_well_formed(Spans.of(column)).to_arrow(), SPACE_MARK, b" "))
-        ids = self._table.encode(prepended(texts, ord(" "), (texts.lengths > 0) & self.model.adds_space))
+        ids = self._table.encode(Spans.of(pc.replace_substring(self._normalized(Spans.of(column)), SPACE_MARK, b" ")))
         ids = prepended(ids, self.model.control_id("begin")) if add_begin else ids
         return appended(ids, self.model.control_id("end")) if add_end else ids
 
@@ -73,14 +74,24 @@ class PieceCodec:
         is_stray = _stray_bytes(Spans.between(first_bytes * (kinds == BYTE), ids.offsets))
         pieces = Spans.of(self.surfaces.take(np.where(is_stray, len(self.model.kinds), ids.data)))
 
-        # The space that encoding adds is dropped from the first piece that is no control piece.
-        shown = np.append(np.flatnonzero(kinds != CONTROL), len(kinds))
-        firsts = shown[np.searchsorted(shown, ids.starts)]
-        has_space = np.append((kinds == NORMAL) & (first_bytes == ord(" ")), False)
-        is_added = self.model.adds_space & (firsts < ids.ends) & has_space[firsts]
-        texts = Spans(pieces.data, pieces.offsets[ids.starts] + is_added, pieces.offsets[ids.ends])
+        # The first piece that shows loses its space. If spaces are squeezed, lone ones before it do not show.
+        has_space, squeezes = (kinds == NORMAL) & (first_bytes == ord(" ")), self.model.squeezes_spaces
+        is_hidden = (kinds == CONTROL) | (squeezes & has_space & (pieces.lengths == 1))
+        shown = np.append(np.flatnonzero(~is_hidden), len(kinds))
+        firsts = np.minimum(shown[np.searchsorted(shown, ids.starts)], ids.ends)
+        is_added = (self.model.adds_space | squeezes) & (firsts < ids.ends) & np.append(has_space, False)[firsts]
+        texts = Spans(pieces.data, pieces.offsets[firsts] + is_added, pieces.offsets[ids.ends])
         return texts.to_arrow().cast(pa.string())
 
+    def _normalized(self, texts: Spans) -> pa.Array:
+        if self.model.maps_characters or self.model.squeezes_spaces:
+            return pa.array(map(self._normalizer.normalize, texts.to_arrow().to_pylist()), pa.large_binary())
+        return prepended(_well_formed(texts), ord(" "), (texts.lengths > 0) & self.model.adds_space).to_arrow()
+
+    @cached_property
+    def _normalizer(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model.content)
+
     @cached_property
     def _table(self) -> PrefixTable:
         return PrefixTable(self.model)

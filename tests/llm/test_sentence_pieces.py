@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from matinee.llm import jobs, prefix_table, sentence_pieces
 from matinee.llm.corpus import read_table
@@ -48,7 +48,9 @@ def check_round_trip(both, texts):
     assert codec.decode(ids).to_pylist() == library.decode(expected)
 
 
-def made_up_model(scores: dict[str, float], adds_space: bool = True, model_kind: int = 2) -> bytes:
+def made_up_model(
+    scores: dict[str, float], adds_space: bool = True, model_kind: int = 2, n_bytes: int = 256, squeezes: bool = False
+) -> bytes:
     """A model file with made-up pieces."""
 
     def varint(value: int) -> bytes:
@@ -63,9 +65,10 @@ def made_up_model(scores: dict[str, float], adds_space: bool = True, model_kind:
     def piece(text: str, score: float, kind: int) -> bytes:
         return nested(1, nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + number(3, kind))
 
-    pieces = [("<unk>", 0, UNKNOWN), ("</s>", 0, CONTROL), *[(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]]
+    pieces = [("<unk>", 0, UNKNOWN), ("</s>", 0, CONTROL), *[(f"<0x{byte:02X}>", 0, BYTE) for byte in range(n_bytes)]]
     pieces += [(text, score, NORMAL) for text, score in scores.items()]
-    specs = nested(2, number(3, model_kind) + number(35, 1)) + nested(3, number(3, adds_space) + number(4, 0))
+    specs = nested(2, number(3, model_kind) + number(35, n_bytes > 0))
+    specs += nested(3, number(3, adds_space) + number(4, squeezes))
     return b"".join(piece(*own) for own in pieces) + specs
 
 
@@ -110,6 +113,24 @@ def test_tied_unordered_and_unreachable_merges(monkeypatch, seed, longest):
     check_round_trip(both, ["".join(random.choices("aaabbéé  z", k=random.randint(0, 60))) for _ in range(200)])
 
 
+@pytest.mark.parametrize(("maps", "squeezes", "has_bytes", "adds_space"), list(product([False, True], repeat=4)))
+def test_models_that_normalize_or_have_no_byte_pieces(maps, squeezes, has_bytes, adds_space):
+    random = Random(1)
+    pieces = [*"afié▁", *["".join(random.choices("afié▁", k=random.randint(2, 4))) for _ in range(80)]]
+    content = made_up_model({text: -random.randint(1, 6) for text in pieces}, adds_space, 2, 256 * has_bytes, squeezes)
+    # Protocol buffers that lie end to end are read as one, and the later one's settings win.
+    character_map = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    codec, library = both = codec_and_library(character_map * maps + content)
+
+    fragments = [*"aafiéA   \t\nz物ﬁａ▁\u200b\xa0", "e\u0301"]
+    check_round_trip(both, ["".join(random.choices(fragments, k=random.randint(0, 12))) for _ in range(300)])
+    check_round_trip(both, [b"a\xff\xe2\x96 i", b"", b"\x81"])
+    check_round_trip(both, [""])
+    usual = [0, 1, library.piece_to_id("▁")] * 100 + list(range(len(library)))
+    id_lists = [random.choices(usual, k=random.randint(1, 5)) for _ in range(300)]
+    assert codec.decode(from_lists(pa.array(id_lists))).to_pylist() == library.decode(id_lists)
+
+
 def test_the_automaton_lists_the_pieces_that_end_at_each_byte():
     pieces = [b"a", b"ab", b"bab", b"abab", b"bb", b"babb", b"c"]
     automaton, state = PieceAutomaton({piece: number for number, piece in enumerate(pieces)}, len(pieces)), 0
