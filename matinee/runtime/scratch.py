@@ -41,19 +41,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``df`` once and read it back.
+def materialize(df: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once and read it back, in its own session or in ``reader``.
 
     Besides cutting lineage, a written table tells the planner its true size and lets every reader prune columns.
     """
-    return _written(df, scratch_path(df.sparkSession, "table"), partition_by)
+    return _written(df, scratch_path(df.sparkSession, "table"), partition_by, reader)
 
 
 @contextmanager
-def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(df: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, so that a long-running job does not pile up tables."""
     with Folder(df.sparkSession, _application_folder(df.sparkSession)).short_lived("table") as path:
-        yield _written(df, path)
+        yield _written(df, path, None, reader)
 
 
 def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,7 +71,7 @@ def _application_folder(spark: SparkSession) -> str:
     return _scratch_by_application[application]
 
 
-def _written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def _written(df: DataFrame, path: str, partition_by: str | None, reader: SparkSession | None) -> DataFrame:
     # Without dictionaries, vectors are written twice as fast and file sizes stay close to sizes in memory.
     df.write.option("parquet.enable.dictionary", "false").parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
