@@ -56,7 +56,9 @@ def _most_rated_unseen(users: DataFrame, history: DataFrame, seen: DataFrame, mo
     places = pieces.repartition("user_id", "first").selectExpr(
         "user_id", f"explode(sequence(first, least(first + {PLACES_PER_ROW}, n_seen + {k}) - 1)) AS place"
     )
-    return top_k_per_key(hot_key_join(places, chart, "place").join(seen, PAIR, "left_anti"), ["user_id"], ["place"], k)
+    # The planner takes the places for as small as the users, and would broadcast a row for every pair of the history.
+    charted = hot_key_join(places.hint("merge"), chart, "place")
+    return top_k_per_key(charted.join(seen, PAIR, "left_anti"), ["user_id"], ["place"], k)
 
 
 def _ranking_metrics(hits: DataFrame, users: DataFrame, k: int) -> DataFrame:

@@ -1,10 +1,12 @@
 import pytest
 
+from matinee.content import backtest
 from matinee.content.profiles import score_pairs, user_profiles
 from matinee.content.recommend import Recommender, recommend
 from matinee.content.refresh import RecommendationStore
 from matinee.plans import content, content_sql
 from matinee.runtime.arrays import small_table
+from matinee.runtime.scratch import materialize
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
 
@@ -106,3 +108,14 @@ def test_chosen_users_get_their_rows_of_the_full_result(spark, odd_dir):
     lists = content.content_recommend_on_request(spark, odd_dir, (chosen, chosen, 10**9), ("weighted",)).drop("method")
     expected = [(10**9, 0, None, None, None), *[row for row in everyone if row.user_id == chosen]]
     assert [row[:4] for row in sorted(lists.collect())] == [row[:4] for row in sorted(expected)]
+
+
+def test_the_chart_places_of_all_users_are_never_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    movies = materialize(session.range(30_000).toDF("movie_id"))
+    seen = materialize(session.range(20_000).selectExpr("1L AS user_id", "id AS movie_id"))
+    users = materialize(small_table(session, [(1, 20_000)], "user_id bigint, n_seen bigint"))
+    lists = backtest._most_rated_unseen(users, seen, seen, movies, 3)
+    assert "BroadcastExchange" not in lists._jdf.queryExecution().executedPlan().toString()
+    assert [row.movie_id for row in lists.orderBy("rank").collect()] == [20_000, 20_001, 20_002]
