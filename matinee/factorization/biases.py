@@ -24,7 +24,7 @@ from matinee.factorization.model import RatingModel
 from matinee.factorization.pairs import OTHER_SIDE, RatedPairs
 from matinee.runtime.arrays import map_batches
 from matinee.runtime.blocks import BLOCK_SCHEMA, Batches, map_blocks, pack, summarize, unpack
-from matinee.runtime.scratch import materialize, materialize_measured, temporary_table
+from matinee.runtime.scratch import freeing_shuffles, materialize, materialize_measured, temporary_table
 from matinee.runtime.tasks import shard_bytes, task_count
 
 BIAS_SCHEMA = "model int, side string, entity_id bigint, n_ratings bigint, bias double"
@@ -94,14 +94,14 @@ def _fit_in_blocks(pairs: RatedPairs, movie_rows: pa.Table, passes: int, shrinka
     """A popular movie is spread over all blocks, and a user has at most one pair for each of the counted movies."""
     spark, means = pairs.rows.sparkSession, pairs.means
     movies = _Totals.of(movie_rows, "movie_id", means)
-    movie_ids = spark.sparkContext.broadcast(movies.ids)
+    movie_totals = spark.sparkContext.broadcast(movies)
 
     def pack_users(number: int, batches: Batches) -> Batches:
         rows = pa.Table.from_batches(batches)
         totals = _Totals.of(rows, "user_id", means)
         ids, user_of = np.unique(totals.ids, return_inverse=True)
         users = _Totals(ids, _sum_by(user_of, totals.counts).astype(np.int64), _sum_by(user_of, totals.excess))
-        movie_of = np.searchsorted(movie_ids.value, rows["movie_id"].to_numpy())
+        movie_of = np.searchsorted(movie_totals.value.ids, rows["movie_id"].to_numpy())
         counts = totals.counts.astype(np.min_scalar_type(totals.counts.max()))
         yield pack([(number, _UserBlock(users, user_of.astype(np.int32), movie_of.astype(np.int32), counts))])
 
@@ -114,13 +114,17 @@ def _fit_in_blocks(pairs: RatedPairs, movie_rows: pa.Table, passes: int, shrinka
     def explain(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (block.explained_per_movie(current.value, shrinkage) for block in unpack(batch))
 
+    def movie_biases(explained: np.ndarray) -> np.ndarray:
+        return movie_totals.value.biases(explained, shrinkage)
+
     def user_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (block.users.to_batch("user", block.user_biases(current.value, shrinkage)) for block in unpack(batch))
 
     for _ in range(passes - 1):
-        explained = summarize(blocks, min(n_blocks, task_count(spark)), explain, operator.add)
+        with freeing_shuffles(spark):
+            following = summarize(blocks, min(n_blocks, task_count(spark)), explain, operator.add, movie_biases)
         current.destroy()
-        current = spark.sparkContext.broadcast(movies.biases(explained, shrinkage))
+        current = spark.sparkContext.broadcast(following)
     fitted_movies = spark.createDataFrame(pa.table(movies.to_batch("movie", current.value)))
     return map_batches(blocks, user_rows, BIAS_SCHEMA).unionByName(fitted_movies)
 

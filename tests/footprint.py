@@ -1,4 +1,4 @@
-"""What the Spark work of a test leaves on disk."""
+"""What the Spark work of a test leaves on disk and collects."""
 
 import time
 from contextlib import suppress
@@ -18,3 +18,17 @@ def shuffle_bytes_since(spark, earlier: dict[Path, int]) -> int:
     # Spark removes files in the background.
     time.sleep(1)
     return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+
+
+def collected_sizes(spark, monkeypatch) -> list[int]:
+    """A list that from now on receives the bytes of every collected Arrow table."""
+    frame, sizes = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def recording(df):
+        table = to_arrow(df)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    return sizes
