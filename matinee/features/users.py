@@ -10,6 +10,7 @@ from matinee.features.table import FeatureTable
 from matinee.functions.numbers import finite_or_null
 from matinee.functions.ratings import on_scale
 from matinee.operators.frequencies import OTHER, frequent_values
+from matinee.operators.moments import ROWS_PER_TASK, keys_together
 from matinee.operators.wide import slot_arrays, slot_of
 from matinee.runtime.scratch import materialize
 from matinee.sources.views import linked_films, valid_ratings, watch_events
@@ -37,6 +38,15 @@ def movie_metrics(movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:
     return materialize(linked_films(movie_links, movie_meta).select("movie_id", *metrics))
 
 
+def rated_metrics(ratings: DataFrame, metrics: DataFrame) -> DataFrame:
+    """``user_id`` and the ``movie_metrics`` of every rating that has them, dealt for an aggregate by user."""
+    n_ratings = ratings.count()
+    if n_ratings > ROWS_PER_TASK:
+        # A merge join would sort all ratings of a popular movie in one task's memory.
+        metrics = metrics.hint("shuffle_hash")
+    return keys_together(ratings.join(metrics, "movie_id").select("user_id", *METRICS), "user_id", n_ratings)
+
+
 def movie_languages(movie_links: DataFrame, movie_meta: DataFrame) -> DataFrame:
     """The ``original_language`` of every linked movie; computed, and so of known size."""
     return materialize(linked_films(movie_links, movie_meta).select("movie_id", "original_language"))

@@ -8,6 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.runtime.tasks import task_count
+
+ROWS_PER_TASK = 1_000_000
+
+
+def keys_together(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Deal at most ``n_rows`` narrow rows so that a wide aggregate by ``key`` has few groups in each task.
+
+    Otherwise every task keeps a buffer for nearly every key. Few rows stay where they are. The ranges run over all
+    columns, so a hot key is still spread over several tasks.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return df
+    return df.repartitionByRange(task_count(df.sparkSession, n_rows, ROWS_PER_TASK), key, *df.drop(key).columns)
+
 
 def moments(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key, its ``n_rows`` and for each column a struct of the count ``n``, ``mean`` and centred ``squares``."""

@@ -20,6 +20,7 @@ from matinee.features.users import (
     metric_statistics,
     movie_languages,
     movie_metrics,
+    rated_metrics,
 )
 from matinee.functions.dates import calendar_parts, cyclical_parts
 from matinee.functions.ratings import DEFAULT_SEED
@@ -220,7 +221,7 @@ def user_metadata_stats(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables = SourceTables(spark, data_dir)
     metrics = movie_metrics(tables["movie_links"], tables["movie_meta"])
-    rated = valid_ratings(tables["ratings"]).join(metrics, "movie_id")
+    rated = rated_metrics(valid_ratings(tables["ratings"]), metrics)
     counts = [F.expr(f"count({metric}) AS n_{metric}") for metric in METRICS]
     stats = materialize(rated.groupBy("user_id").agg(*counts, *metric_statistics()))
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/user_metadata_stats")
