@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matinee.content.profiles import add_to_profiles, unpack_profiles, with_preferences
-from matinee.features.users import METRICS, STAT_NAMES
+from matinee.features.users import METRICS, STAT_NAMES, rated_metrics
 from matinee.operators.moments import deviation_of, mean_of
 from matinee.runtime.scratch import temporary_table
 from matinee.sources.stored import KeyedTable, StoredTable
@@ -69,10 +69,7 @@ def genre_counts(ratings: DataFrame, tag_events: DataFrame, movies: DataFrame, f
 
 def metadata_stats(ratings: DataFrame, metrics: DataFrame, folder: str) -> DataFrame:
     """Per user, the count of their ratings and the mean and spread of the rated movies' ``metrics``."""
-
-    def rated_metrics(batch: DataFrame) -> DataFrame:
-        return batch.join(metrics, "movie_id").select("user_id", *METRICS)
-
-    stored = drain_moments(valid_ratings(ratings).select(*PAIR), rated_metrics, "user_id", folder)
+    pairs = valid_ratings(ratings).select(*PAIR)
+    stored = drain_moments(pairs, lambda batch: rated_metrics(batch, metrics), "user_id", folder)
     statistics = [statistic(metric) for metric in METRICS for statistic in (mean_of, deviation_of)]
     return stored.select("user_id", "n_rows", *statistics).toDF("user_id", "n_ratings", *STAT_NAMES)
