@@ -1,9 +1,15 @@
-"""What the Spark work of a test leaves on disk and collects."""
+"""What the work of a test leaves on disk, collects and holds in memory."""
 
 import time
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow as pa
+
+# A pool has to outlive every buffer that was taken from it.
+_pools = []
+
 
 def shuffle_files(spark) -> dict[Path, int]:
     sizes = {}
@@ -32,3 +38,17 @@ def collected_sizes(spark, monkeypatch) -> list[int]:
 
     monkeypatch.setattr(frame, "toArrow", recording)
     return sizes
+
+
+def peak_bytes(work) -> int:
+    """The most that numpy holds while ``work`` runs, plus the most that Arrow does."""
+    usual = pa.default_memory_pool()
+    _pools.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_pools[-1])
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] + _pools[-1].max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
