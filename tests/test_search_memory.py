@@ -21,3 +21,10 @@ def test_a_shard_of_vectors_is_indexed_with_one_copy():
     index = CellIndex(members, cells, Rules(3))
     assert np.array_equal(index.vectors[ids], vectors) and np.array_equal(index.cell_of[ids], places["cell"])
     assert peak_bytes(lambda: CellIndex(members, cells, Rules(3))) < 1.5 * members.nbytes
+
+
+def test_rings_are_held_against_a_few_queries_at_a_time():
+    generator = np.random.default_rng(1)
+    cells, queries = Cells(generator.normal(size=(800, 8))), generator.normal(size=(10_000, 8))
+    rings = pa.table({"cell": range(800), **dict.fromkeys(["along_min", "along_max", "across_max"], np.ones(800))})
+    assert peak_bytes(lambda: cells.reaches(queries, np.ones(len(queries)), rings)) < 3 * len(rings) * len(queries)
