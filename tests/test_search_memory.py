@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-from matinee.runtime.arrays import from_matrix
+from matinee.runtime.arrays import from_matrix, to_matrix
 from matinee.search.cells import CellIndex, Cells, Rules
+from matinee.search.postings import TermIndex
 from tests.footprint import peak_bytes
 
 
@@ -28,3 +29,18 @@ def test_rings_are_held_against_a_few_queries_at_a_time():
     cells, queries = Cells(generator.normal(size=(800, 8))), generator.normal(size=(10_000, 8))
     rings = pa.table({"cell": range(800), **dict.fromkeys(["along_min", "along_max", "across_max"], np.ones(800))})
     assert peak_bytes(lambda: cells.reaches(queries, np.ones(len(queries)), rings)) < 3 * len(rings) * len(queries)
+
+
+def documents(count: int) -> pa.Table:
+    generator = np.random.default_rng(2)
+    terms = from_matrix(generator.integers(100, size=(count, 50)) + 100 * np.arange(50) + 10**7)
+    columns = {"terms": terms.cast(pa.list_(pa.string())), "weights": from_matrix(generator.random((count, 50)))}
+    return in_batches(item_id=generator.permutation(count), **columns, shard=np.zeros(count, np.int32))
+
+
+def test_a_shard_of_documents_is_indexed_in_little_more_than_the_room_of_its_index():
+    members = documents(80_000)
+    probes = members.rename_columns({"item_id": "query_id"}).to_batches(2)[0]
+    weights = TermIndex(members).weights.reshape(len(members), -1)
+    assert np.array_equal(weights[members["item_id"].to_numpy()], to_matrix(members["weights"]))
+    assert peak_bytes(lambda: list(TermIndex(members).best(probes, 3, True))) < 2.5 * members.nbytes
