@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from matinee.runtime.arrays import from_matrix, to_matrix
+from matinee.search import topics
 from matinee.search.cells import CellIndex, Cells, Rules
 from matinee.search.postings import TermIndex
 from tests.footprint import peak_bytes
@@ -44,3 +45,13 @@ def test_a_shard_of_documents_is_indexed_in_little_more_than_the_room_of_its_ind
     weights = TermIndex(members).weights.reshape(len(members), -1)
     assert np.array_equal(weights[members["item_id"].to_numpy()], to_matrix(members["weights"]))
     assert peak_bytes(lambda: list(TermIndex(members).best(probes, 3, True))) < 2.5 * members.nbytes
+
+
+def test_the_bounds_of_a_large_shard_cover_every_document_without_copying_it():
+    members = documents(80_000)
+    heaviest = np.zeros(topics.TERM_HASHES)
+    for topic in topics._topic_bounds(members).to_pylist():
+        hashes, levels = np.divmod(topic["codes"], topics.LEVELS)
+        np.maximum.at(heaviest, hashes, (levels + 1) * topic["step"])
+    assert (heaviest[topics._term_hashes(members, len(heaviest))[1]] >= to_matrix(members["weights"]).ravel()).all()
+    assert peak_bytes(lambda: topics._topic_bounds(members)) < members.nbytes
