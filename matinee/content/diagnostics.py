@@ -111,32 +111,44 @@ def _count_matching(tile: UserTile) -> pa.RecordBatch:
     return pa.record_batch({"user_id": tile.user_ids, "n_rated": tile.n_rated, "n_matching": n_matching})
 
 
-def _score_frequencies(tile: UserTile) -> tuple[np.ndarray, np.ndarray]:
-    """Each user's set scores in order, and at the first of each run of equal ones the unseen movies that have it."""
-    keys = rank_keys(tile.scores("mean"))
-    order = np.argsort(keys, axis=1)
-    n_unseen = np.take_along_axis(np.where(keys > BARRED, tile.n_unseen(), 0), order, axis=1)
-    keys = np.take_along_axis(keys, order, axis=1)
-    begins_run = np.ones(keys.shape, bool)
-    begins_run[:, 1:] = keys[:, 1:] != keys[:, :-1]
-    starts = np.flatnonzero(begins_run)
-    frequencies = np.zeros(keys.size, np.int64)
-    frequencies[starts] = np.diff(np.r_[0, n_unseen.cumsum()][np.r_[starts, keys.size]])
-    return keys, frequencies.reshape(keys.shape)
+def _score_frequencies(tile: UserTile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct score of a user's unseen movies: the user's ascending row, its rank key, and their number."""
+    keys, n_unseen = rank_keys(tile.scores("mean")), tile.n_unseen()
+    is_barred, n_bits = keys == BARRED, int(tile.catalog.sizes.max()).bit_length()
+    np.putmask(keys, is_barred, 0)
+    n_unseen *= ~is_barred
+    if max(keys.max(), -keys.min()) >= 2.0 ** (63 - n_bits):
+        raise ValueError("mean ratings lie too far beyond the rating scale")
+    # One integer for score and count is sorted in place, several times faster than an order is found and applied.
+    packed = keys.astype(np.int64)
+    packed <<= n_bits
+    packed |= n_unseen
+    packed.sort(axis=1)
+    np.bitwise_and(packed, (1 << n_bits) - 1, out=n_unseen)
+    packed >>= n_bits
+    ends_run = np.ones(packed.shape, bool)
+    ends_run[:, :-1] = packed[:, 1:] != packed[:, :-1]
+    ends = np.flatnonzero(ends_run)
+    frequencies = np.diff(n_unseen.cumsum()[ends], prepend=0)
+    ends = ends[frequencies > 0]
+    return ends // packed.shape[1], packed.take(ends), frequencies[frequencies > 0]
 
 
 def _count_scores(tile: UserTile) -> pa.RecordBatch:
-    keys, frequencies = _score_frequencies(tile)
-    held = np.nonzero(frequencies)
-    return pa.record_batch({"user_id": tile.user_ids[held[0]], "score": keys[held], "n": frequencies[held]})
+    rows, keys, frequencies = _score_frequencies(tile)
+    return pa.record_batch({"user_id": tile.user_ids[rows], "score": keys.astype(np.float64), "n": frequencies})
 
 
 def _summarize_scores(tile: UserTile, top: int) -> pa.RecordBatch:
-    _, frequencies = _score_frequencies(tile)
+    rows, _, frequencies = _score_frequencies(tile)
+    bounds = np.searchsorted(rows, np.arange(len(tile.user_ids) + 1))
+    offsets = rows * (frequencies.max(initial=0) + 1)
+    # Running totals over the users, with each one's commonest scores first.
+    totals = np.r_[0, np.cumsum(offsets - np.sort(offsets - frequencies))]
     summary = {
         "user_id": tile.user_ids,
-        "n_scored": frequencies.sum(axis=1),
-        "n_distinct": np.count_nonzero(frequencies, axis=1),
-        "n_top": np.sort(frequencies, axis=1)[:, -top:].sum(axis=1),
+        "n_scored": np.diff(totals[bounds]),
+        "n_distinct": np.diff(bounds),
+        "n_top": totals[np.minimum(bounds[:-1] + top, bounds[1:])] - totals[bounds[:-1]],
     }
     return pa.record_batch(summary).filter(summary["n_scored"] > 0)
