@@ -8,11 +8,13 @@ import operator
 
 import numpy as np
 
+from matinee.runtime.arrays import slices
 from matinee.runtime.files import Folder
 from matinee.towers.examples import ExampleBlock, ExampleBlocks, error_sums
 from matinee.towers.network import TOWERS, TwoTowerModel, backward, forward
 
 N_ERROR_SUMS = 3
+EXAMPLES_PER_PART = 2048
 
 
 def descend(
@@ -55,13 +57,25 @@ def _step(model: TwoTowerModel, blocks: ExampleBlocks, learning_rate: float) ->
 def gradient_sums(model: TwoTowerModel, block: ExampleBlock) -> np.ndarray:
     """The block's error sums, followed by the gradient of its summed squared error.
 
-    The weights do not change within a step, so each distinct user and movie passes through its tower only once.
+    Examples go in parts whose layers stay in the processor's cache. They are in order of movie, so nearly every movie's
+    wide vector is in one part only.
     """
-    outputs, traces = zip(*[forward(model.layers(tower), block.vectors[tower].astype(np.float64)) for tower in TOWERS])
-    per_example = [values[block.rows[tower]] for tower, values in zip(TOWERS, outputs)]
-    errors = np.einsum("ij,ij->i", *per_example) - block.ratings
-    gradient = model.holding(np.empty(len(model.parameters)))
-    for tower, trace, other in zip(TOWERS, traces, reversed(per_example)):
-        slopes = np.array([np.bincount(block.rows[tower], 2 * errors * unit) for unit in other.T]).T
+    return sum(_part_sums(model, block, part) for part in slices(len(block.ratings), EXAMPLES_PER_PART))
+
+
+def _part_sums(model: TwoTowerModel, block: ExampleBlock, part: slice) -> np.ndarray:
+    """The weights do not change within a step, so each distinct user and movie passes through its tower only once."""
+    per_example, traces, rows = [], [], []
+    for tower in TOWERS:
+        distinct, own = np.unique(block.rows[tower][part], return_inverse=True)
+        outputs, trace = forward(model.layers(tower), block.vectors[tower].take(distinct, 0).astype(np.float64))
+        per_example.append(outputs.take(own, 0))
+        traces.append(trace)
+        rows.append(own)
+    errors = np.einsum("ij,ij->i", *per_example) - block.ratings[part]
+    gradient, width = model.holding(np.empty(len(model.parameters))), per_example[0].shape[1]
+    for tower, trace, own, other in zip(TOWERS, traces, rows, reversed(per_example)):
+        cells = np.add.outer(own * width, np.arange(width))
+        slopes = np.bincount(cells.ravel(), (2 * errors[:, None] * other).ravel()).reshape(-1, width)
         backward(model.layers(tower), trace, slopes, gradient.layers(tower))
     return np.r_[error_sums(errors), gradient.parameters]
