@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow as pa
 
+from matinee.runtime.scratch import scratch_path
+
 # A pool has to outlive every buffer that was taken from it.
 _pools = []
 
@@ -26,6 +28,11 @@ def shuffle_bytes_since(spark, earlier: dict[Path, int]) -> int:
     return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
 
 
+def scratch_files(spark) -> dict[Path, int]:
+    folder = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
+    return {file: file.stat().st_size for file in folder.rglob("*.parquet")}
+
+
 def collected_sizes(spark, monkeypatch) -> list[int]:
     """A list that from now on receives the bytes of every collected Arrow table."""
     frame, sizes = type(spark.range(0)), []
