@@ -6,6 +6,7 @@ pairs' ratings and tags are gone, so nothing that they fit, scale or stop on can
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import reduce
 
@@ -20,7 +21,7 @@ from matinee.features.dataset import TrainingSet
 from matinee.features.store import FeatureStore
 from matinee.functions.ratings import clip, on_scale, pair_bucket
 from matinee.runtime.arrays import small_table
-from matinee.runtime.scratch import materialize_measured, scratch_path
+from matinee.runtime.scratch import freeing_shuffles, materialize, materialize_measured, scratch_path
 from matinee.runtime.tasks import concurrently
 from matinee.sources.tables import SourceTables
 from matinee.towers.fitting import fit
@@ -53,10 +54,11 @@ def compare_models(
         "mean": lambda: pairs.withColumn("prediction", F.lit(mean)),
         "content": lambda: _by_genres(pairs, ratings, tables["movies"]),
         "factorization": lambda: _by_factors(pairs, ratings, factors),
-        "two_tower": lambda: _by_towers(pairs, remaining, towers),
     }
-    predicted = concurrently(spark, *models.values())
-    return reduce(DataFrame.union, [_errors(name, held_out, own, mean) for name, own in zip(models, predicted)])
+    predicted = dict(zip(models, concurrently(spark, *models.values())))
+    # Both fits take many times the size of the ratings on disk, so the second begins when the first has cleared up.
+    predicted["two_tower"] = _by_towers(pairs, remaining, towers)
+    return reduce(DataFrame.union, [_errors(name, held_out, own, mean) for name, own in predicted.items()])
 
 
 def _by_genres(pairs: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -64,7 +66,9 @@ def _by_genres(pairs: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataF
 
 
 def _by_factors(pairs: DataFrame, ratings: DataFrame, settings: FactorSettings) -> DataFrame:
-    return fit_factors(RatedPairs.of(ratings), settings).predict(pairs).where("user_known AND movie_known")
+    with ExitStack() as scope, freeing_shuffles(pairs.sparkSession):
+        predicted = fit_factors(RatedPairs.of(ratings), settings, scope).predict(pairs)
+        return materialize(predicted.where("user_known AND movie_known").select(*PAIR, "prediction"))
 
 
 def _by_towers(pairs: DataFrame, remaining: SourceTables, settings: TrainSettings) -> DataFrame:
