@@ -5,8 +5,11 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from matinee.runtime.arrays import from_matrix
+from matinee.runtime.tasks import shard_bytes
+from matinee.search import shards
 from matinee.search.cells import CellIndex, Cells, Rules, _Scan
 from matinee.search.selection import rank_keys
 
@@ -38,3 +41,17 @@ def test_scores_that_single_precision_cannot_tell_apart_keep_their_order(scale):
     generator = np.random.default_rng(1)
     queries, items = generator.normal(size=(30, 16)), 1000 + 1e-5 * generator.normal(size=(3000, 16))
     assert_exact_in_one_task(queries * np.arange(30)[:, None] / scale, items * scale, 3)
+
+
+@pytest.mark.parametrize("n_shards", [1, 2])
+def test_a_task_gets_a_bounded_number_of_queries_however_short_they_are(spark, monkeypatch, n_shards):
+    for name in ("QUERIES_PER_TASK", "QUERIES_PER_TILE"):
+        monkeypatch.setattr(shards, name, 1000, raising=False)
+
+    def name_task(_, probes: pa.RecordBatch):
+        yield pa.record_batch({"task": [TaskContext.get().taskAttemptId()], "n": [probes.num_rows]})
+
+    members = shards.Shards.by_hash(spark.range(100).toDF("item_id"), n_shards * shard_bytes(spark), len)
+    visits = members.search(shards.Sized.stored(spark.range(16_000), "8").as_probes(), name_task, "task long, n long")
+    sizes = [n for _, n in visits.groupBy("task").sum("n").collect()]
+    assert sum(sizes) == 16_000 * n_shards and max(sizes) < 1200
