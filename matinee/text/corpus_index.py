@@ -74,7 +74,7 @@ class CorpusIndex:
         documents = self._stored("term_weights", lineage, lambda: model.vectors(self._tokenized))
         if queries is None:
             return sparse.nearest_documents(documents, k)
-        return sparse.best_matches(model.vectors(Corpus.of(queries, self.stop_words)), documents, k)
+        return sparse.best_matches(model.vectors(Corpus.of(queries, self.stop_words)), documents, k, stored=True)
 
     def _by_vectors(self, queries: DataFrame | None, k: int) -> DataFrame:
         if self.encoder is None:
