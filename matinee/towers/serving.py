@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.features.inputs import ModelInputs, Moments
 from matinee.features.store import FeatureStore
 from matinee.functions.numbers import rank_key
-from matinee.functions.vectors import dot
+from matinee.operators.products import with_products
 from matinee.runtime.arrays import from_matrix, to_matrix, with_computed
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import concurrently
@@ -24,6 +24,8 @@ from matinee.text.encoders import TextEncoder
 from matinee.towers.network import TOWERS, TwoTowerModel, forward
 from matinee.towers.saved import features_for, load_model
 
+SCORE_COLUMNS = ("user_known", "movie_known", "score")
+
 
 def embedded(
     model: TwoTowerModel, tower: str, rows: DataFrame, names: list[str], with_vectors: bool = False
@@ -54,14 +56,13 @@ class TowerEmbeddings:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known``, ``movie_known`` and the unclipped ``score``, which is null unless both are known."""
-        joined = pairs.join(self.users, "user_id", "left").join(self.movies, "movie_id", "left")
-        return joined.select(
-            *pairs.columns,
-            *joined.drop(*pairs.columns, "user_embedding", "movie_embedding").columns,
-            F.expr("user_embedding IS NOT NULL AS user_known"),
-            F.expr("movie_embedding IS NOT NULL AS movie_known"),
-            dot("user_embedding", "movie_embedding").alias("score"),
-        )
+        tables = dict(zip(TOWERS, (self.users, self.movies)))
+        embeddings = [table.select(f"{tower}_id", f"{tower}_embedding") for tower, table in tables.items()]
+        scored = with_products(pairs, *embeddings, SCORE_COLUMNS)
+        for tower, table in tables.items():
+            if len(table.columns) > 2:
+                scored = scored.join(table.drop(f"{tower}_embedding"), f"{tower}_id", "left")
+        return scored.select(*pairs.columns, *scored.drop(*pairs.columns, *SCORE_COLUMNS).columns, *SCORE_COLUMNS)
 
     def recommend(self, seen: DataFrame, k: int = 10, recall: float = 1.0) -> DataFrame:
         """Each user's ``k`` highest-scoring movies that are not paired with them in ``seen``."""
