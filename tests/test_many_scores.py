@@ -41,3 +41,10 @@ def test_many_pairs_are_scored_alike_without_an_embedding_for_each(session):
 
 def test_pairs_in_a_cell_without_embeddings_are_kept(session):
     shuffled_by_joins_and_grid(session, TowerEmbeddings(embedded(session, "user", 1), embedded(session, "movie", 0)))
+
+
+def test_input_vectors_are_passed_on_without_the_embeddings(session):
+    users = embedded(session, "user", 4000, "array(double(id % 3)) AS user_vector")
+    movies = embedded(session, "movie", 100, "array(double(id)) AS movie_vector")
+    by_joins, in_grid = shuffled_by_joins_and_grid(session, TowerEmbeddings(users, movies))
+    assert in_grid < 0.7 * by_joins
