@@ -113,6 +113,13 @@ def test_the_report_counts_the_lists_of_both_searches(spark, small_dir):
     assert report[1].n_visits == report[1].n_films and report[1].n_products >= report[1].n_listed
 
 
+def test_a_report_on_some_films_searches_them_against_all(spark, small_dir):
+    report = text.search_cost_report(spark, small_dir, id_divisor=20).collect()
+    for row, lists in zip(report, (text_sql.OVERVIEW_NEIGHBORS, text_sql.EMBEDDING_NEIGHBORS), strict=True):
+        films = [film for film in run_sql(small_dir, lists)["meta_id"].to_pylist() if film % 20 == 0]
+        assert (row.n_films, row.n_listed) == (len(set(films)), len(films))
+
+
 def test_the_centres_never_outgrow_a_shard(spark, set_shard_bytes, monkeypatch):
     monkeypatch.setattr(clustering, "CELLS_PER_FIT", 4)
     set_shard_bytes(4000)
