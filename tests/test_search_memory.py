@@ -55,3 +55,12 @@ def test_the_bounds_of_a_large_shard_cover_every_document_without_copying_it():
         np.maximum.at(heaviest, hashes, (levels + 1) * topic["step"])
     assert (heaviest[topics._term_hashes(members, len(heaviest))[1]] >= to_matrix(members["weights"]).ravel()).all()
     assert peak_bytes(lambda: topics._topic_bounds(members)) < members.nbytes
+
+
+def test_vectors_are_not_copied_while_their_table_is_held():
+    vectors = np.random.default_rng(3).normal(size=(10_500, 384))
+    cells = Cells(vectors[:5])
+    places = dict(zip(["cell", "ring", "along", "across"], cells.place(vectors)))
+    members = in_batches(item_id=-np.arange(len(vectors)), vector=from_matrix(vectors), **places)
+    assert peak_bytes(lambda: CellIndex(members, cells, Rules(3))) < 0.1 * members.nbytes
+    assert np.array_equal(CellIndex(members, cells, Rules(3)).vectors[np.arange(len(vectors))], vectors[::-1])
