@@ -31,6 +31,8 @@ BIAS_SCHEMA = "model int, side string, entity_id bigint, n_ratings bigint, bias
 PAIRS_PER_BLOCK = 2_000_000
 MIN_PAIRS_PER_BLOCK = 100_000
 BYTES_PER_MOVIE = 64
+# What a pass collects for each movie and model, overhead included, and how many shards' worth all passes may collect.
+COLLECTED_BYTES_PER_PASS, MAX_COLLECTED_SHARDS = 13, 2
 RATINGS_PER_PART = 100_000
 PARTNER = ["model", "partner_id", "part"]
 
@@ -41,7 +43,8 @@ def fit_biases(pairs: RatedPairs, passes: int = 20, regularization: float = 0.02
         raise ValueError("at least one pass is needed")
     sums = [f"sum({name}) AS {name}" for name in pairs.rows.columns[2:]]
     movies, measured = materialize_measured(pairs.rows.groupBy("movie_id").agg(*map(F.expr, sums)))
-    if 0 < measured["rows"] * pairs.n_models * BYTES_PER_MOVIE <= shard_bytes(movies.sparkSession):
+    movie_bytes = max(BYTES_PER_MOVIE, passes * COLLECTED_BYTES_PER_PASS / MAX_COLLECTED_SHARDS)
+    if 0 < measured["rows"] * pairs.n_models * movie_bytes <= shard_bytes(movies.sparkSession):
         biases = _fit_in_blocks(pairs, movies.toArrow().sort_by("movie_id"), passes, 1 + regularization)
     else:
         biases = _fit_by_joins(pairs, passes if measured["rows"] else 1, 1 + regularization)
