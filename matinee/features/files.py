@@ -101,7 +101,9 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checked_inputs(table: FeatureTable, pairs: DataFrame, moments: Moments | None = None) -> ModelInputs:
-    used = table.rows.join(pairs.select(table.key).distinct(), table.key, "left_semi")
-    if faulty := used.where("NOT coalesce(forall(features, x -> abs(x) < double('inf')), false)").first():
+    unusable = table.rows.where("NOT coalesce(forall(features, x -> abs(x) < double('inf')), false)")
+    used = unusable.join(pairs.select(table.key).distinct(), table.key, "left_semi")
+    # The pairs are shuffled only if there is a row to look for.
+    if not unusable.isEmpty() and (faulty := used.first()):
         raise ValueError(f"{table.key} {faulty[0]} has a feature that is missing or not finite")
     return ModelInputs.of(table, pairs, moments)

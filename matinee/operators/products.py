@@ -7,6 +7,7 @@ vectors, both tables are instead cut into groups, and each pair goes to the cell
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,34 +16,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot
-from matinee.runtime.arrays import find_sorted, ordered_matrix
+from matinee.runtime.arrays import find_sorted, from_matrix, ordered_matrix, to_matrix, with_computed
 from matinee.runtime.blocks import Batches, probe_blocks
 from matinee.runtime.tasks import shard_bytes, task_count
 
 ROW_OVERHEAD_BYTES = 16
 
+# Turns each row of a matrix into the vector that is multiplied in its place.
+Embedding = Callable[[np.ndarray], np.ndarray]
 
-def with_products(pairs: DataFrame, left: DataFrame, right: DataFrame, names: tuple[str, str, str]) -> DataFrame:
+
+def with_products(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, names: tuple[str, str, str], through: Sequence[Embedding] = ()
+) -> DataFrame:
     """Add three columns: whether a pair has a left vector, whether it has a right one, and their product if both.
 
     ``left`` and ``right`` are stored tables of a unique whole-number id, named as in ``pairs``, and a vector. All
     vectors are equally long. The grid is used only if it shuffles less than the joins would.
+
+    With an embedding for each table to go ``through``, the product is that of the two embeddings, and the vectors, which
+    must be doubles, are added first. Embeddings are made after the shuffle, and only they have to be equally long.
     """
     spark, tables = pairs.sparkSession, (left, right)
     keys, vectors = zip(*[table.columns for table in tables])
-    first = left.select(F.size(vectors[0])).first()
-    row_bytes = ROW_OVERHEAD_BYTES + (4 if left.dtypes[1][1] == "array<float>" else 8) * (first[0] if first else 0)
-    n_pairs = pairs.count()
-    if n_pairs * row_bytes > shard_bytes(spark):
-        sizes = [table.count() for table in tables]
-        n_groups = [max(1, math.ceil(2 * size * row_bytes / shard_bytes(spark))) for size in sizes]
+    row_bytes, n_pairs = list(map(_row_bytes, tables)) if through else 2 * [_row_bytes(left)], pairs.count()
+    if n_pairs * row_bytes[0] > shard_bytes(spark):
+        sizes = [table.count() * n_bytes for table, n_bytes in zip(tables, row_bytes)]
+        n_groups = [max(1, math.ceil(2 * size / shard_bytes(spark))) for size in sizes]
         # Further cells to keep all cores busy cost copies of the smaller table only.
         larger = int(sizes[1] > sizes[0])
         n_groups[larger] = max(n_groups[larger], math.ceil(task_count(spark) / n_groups[1 - larger]))
-        if sizes[0] * n_groups[1] + sizes[1] * n_groups[0] < n_pairs + sum(sizes):
-            return _in_grid(pairs, tables, n_groups, names)
+        if sizes[0] * n_groups[1] + sizes[1] * n_groups[0] < n_pairs * row_bytes[0] + sum(sizes):
+            return _in_grid(pairs, tables, n_groups, names, through)
     joined = pairs.join(left, keys[0], "left").join(right, keys[1], "left")
-    return joined.select(*pairs.columns, *map(F.isnotnull, vectors), dot(*vectors)).toDF(*pairs.columns, *names)
+    if not through:
+        return joined.select(*pairs.columns, *map(F.isnotnull, vectors), dot(*vectors)).toDF(*pairs.columns, *names)
+
+    def multiply(batch: pa.RecordBatch) -> list:
+        groups = [_Group.among(batch[key], batch[vector]) for key, vector in zip(keys, vectors)]
+        return _products(groups, [batch[key] for key in keys], through)
+
+    added = _added_schema(tables, names, through)
+    return with_computed(joined.select(*pairs.columns, *vectors), multiply, added, drop=vectors)
+
+
+def _row_bytes(table: DataFrame) -> int:
+    first = table.select(F.size(table.columns[1])).first()
+    return ROW_OVERHEAD_BYTES + (4 if table.dtypes[1][1] == "array<float>" else 8) * (first[0] if first else 0)
 
 
 class _Group(NamedTuple):
@@ -60,6 +80,13 @@ class _Group(NamedTuple):
         own = [chunk if is_own.all() else chunk.filter(is_own) for chunk, is_own in marked]
         return cls(ids[order], ordered_matrix(pa.chunked_array(own), order) if len(ids) else None)
 
+    @classmethod
+    def among(cls, ids: pa.Array, vectors: pa.Array) -> _Group:
+        """The distinct vectors that a join has put beside ``ids``."""
+        known = np.flatnonzero(vectors.is_valid())
+        distinct, first = np.unique(ids.take(known).to_numpy(), return_index=True)
+        return cls(distinct, to_matrix(vectors.take(known[first])) if len(known) else None)
+
     def places(self, ids: pa.Array) -> np.ndarray:
         """The row of each id; -1 for one that is null or unknown."""
         found, positions = find_sorted(self.ids, ids.fill_null(0).to_numpy())
@@ -68,10 +95,37 @@ class _Group(NamedTuple):
         return np.where(ids.is_valid(), places, -1)
 
 
-def _in_grid(pairs: DataFrame, tables: tuple[DataFrame, DataFrame], n_groups: list[int], names: tuple) -> DataFrame:
+def _added_schema(tables: Sequence[DataFrame], names: tuple, through: Sequence[Embedding]) -> str:
+    columns = [*[table.dtypes[1] for table in tables if through], *zip(names, ("boolean", "boolean", "double"))]
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns)
+
+
+def _products(groups: list[_Group], ids: list[pa.Array], through: Sequence[Embedding]) -> list:
+    """The columns of ``_added_schema`` for pairs of ``ids``."""
+    places = np.array([group.places(own) for group, own in zip(groups, ids)])
+    products, is_known = np.zeros(places.shape[1]), (places >= 0).all(axis=0)
+
+    def factors(side: int) -> np.ndarray:
+        if not through:
+            return groups[side].vectors.take(places[side, is_known], 0)
+        distinct, rows = np.unique(places[side, is_known], return_inverse=True)
+        return through[side](groups[side].vectors.take(distinct, 0)).take(rows, 0)
+
+    def listed(group: _Group, own: np.ndarray) -> pa.Array:
+        matrix = np.empty((0, 0)) if group.vectors is None else group.vectors
+        return from_matrix(matrix).take(pa.array(own, mask=own < 0))
+
+    if is_known.any():
+        products[is_known] = np.einsum("ij,ij->i", *[factors(side).astype(np.float64) for side in range(len(groups))])
+    return [*(map(listed, groups, places) if through else ()), *(places >= 0), pa.array(products, mask=~is_known)]
+
+
+def _in_grid(
+    pairs: DataFrame, tables: Sequence[DataFrame], n_groups: list[int], names: tuple, through: Sequence[Embedding]
+) -> DataFrame:
     keys, (n_rows, n_columns) = [table.columns[0] for table in tables], n_groups
     row, column = (f"int(pmod(xxhash64(bigint({key})), {count}))" for key, count in zip(keys, n_groups))
-    n_cells, columns = n_rows * n_columns, [*pairs.dtypes, *zip(names, ("boolean", "boolean", "double"))]
+    n_cells, passed_on = n_rows * n_columns, [table.columns[1] for table in tables if through]
     cells = [
         f"sequence({row} * {n_columns}, ({row} + 1) * {n_columns} - 1)",
         f"sequence({column}, {n_cells - 1}, {n_columns})",
@@ -86,14 +140,9 @@ def _in_grid(pairs: DataFrame, tables: tuple[DataFrame, DataFrame], n_groups: li
         return [_Group.of(rows, side) for side in range(len(keys))]
 
     def multiply(groups: list[_Group], batch: pa.RecordBatch) -> Batches:
-        places = np.array([group.places(batch[key]) for group, key in zip(groups, keys)])
-        products, is_known = np.zeros(batch.num_rows), (places >= 0).all(axis=0)
-        if is_known.any():
-            factors = [group.vectors.take(own[is_known], 0).astype(np.float64) for group, own in zip(groups, places)]
-            products[is_known] = np.einsum("ij,ij->i", *factors)
-        added = [*(places >= 0), pa.array(products, mask=~is_known)]
-        yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, *names])
+        added = _products(groups, [batch[key] for key in keys], through)
+        yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, *passed_on, *names])
 
     numbered = pairs.selectExpr("*", f"{row} * {n_columns} + {column} AS block")
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns)
+    schema = ", ".join([*[f"`{name}` {kind}" for name, kind in pairs.dtypes], _added_schema(tables, names, through)])
     return probe_blocks(held, numbered, n_cells, prepare, multiply, schema)

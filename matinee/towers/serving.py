@@ -1,4 +1,4 @@
-"""Scoring with a saved model. Every user and movie passes through its tower once, however many pairs it is in."""
+"""Scoring with a saved model. A stored embedding serves all pairs of its user or movie."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.features.inputs import ModelInputs, Moments
 from matinee.features.store import FeatureStore
 from matinee.functions.numbers import rank_key
-from matinee.operators.products import with_products
+from matinee.operators.products import Embedding, with_products
 from matinee.runtime.arrays import from_matrix, to_matrix, with_computed
 from matinee.runtime.scratch import materialize, output_folder
 from matinee.runtime.tasks import concurrently
@@ -27,35 +27,47 @@ from matinee.towers.saved import features_for, load_model
 SCORE_COLUMNS = ("user_known", "movie_known", "score")
 
 
-def embedded(
-    model: TwoTowerModel, tower: str, rows: DataFrame, names: list[str], with_vectors: bool = False
-) -> DataFrame:
+def embedded(model: TwoTowerModel, tower: str, rows: DataFrame, names: list[str]) -> DataFrame:
     """Pass rows of ``entity_id`` and ``features`` through a tower. Features and weights are matched by ``names``."""
-    layers = model.for_inputs({**model.inputs, tower: names})[0].layers(tower)
-    vector = f"{tower}_vector"
+    embed, vector = _embedding(model, tower, names), f"{tower}_vector"
     return with_computed(
         rows.selectExpr(f"entity_id AS {tower}_id", f"features AS {vector}"),
-        lambda batch: [from_matrix(forward(layers, to_matrix(batch[vector]))[0].astype(np.float32))],
+        lambda batch: [from_matrix(embed(to_matrix(batch[vector])))],
         f"{tower}_embedding array<float>",
-        drop=() if with_vectors else (vector,),
+        drop=(vector,),
     )
 
 
+def _embedding(model: TwoTowerModel, tower: str, names: list[str]) -> Embedding:
+    layers = model.for_inputs({**model.inputs, tower: names})[0].layers(tower)
+    return lambda vectors: forward(layers, vectors)[0].astype(np.float32)
+
+
 @dataclass(frozen=True)
 class TowerEmbeddings:
-    """Tables of ``user_id`` and ``user_embedding``, and of ``movie_id`` and ``movie_embedding``."""
+    """Tables of ``user_id`` and ``user_embedding``, and of ``movie_id`` and ``movie_embedding``.
+
+    With ``towers``, the tables hold input vectors instead, which ``score`` embeds where they meet their pairs.
+    """
 
     users: DataFrame
     movies: DataFrame
+    towers: tuple[Embedding, ...] = ()
 
     @classmethod
     def of(cls, model: TwoTowerModel, inputs: dict[str, ModelInputs], with_vectors: bool = False) -> TowerEmbeddings:
-        """``with_vectors`` keeps the inputs as ``user_vector`` and ``movie_vector``, which ``score`` passes on."""
-        computed = [embedded(model, tower, inputs[tower].rows, inputs[tower].names, with_vectors) for tower in TOWERS]
-        return cls(*concurrently(computed[0].sparkSession, *[partial(materialize, own) for own in computed]))
+        """``with_vectors`` serves only ``score``, which then passes on each ``user_vector`` and ``movie_vector``."""
+        if with_vectors:
+            computed = [inputs[tower].rows.toDF(f"{tower}_id", f"{tower}_vector") for tower in TOWERS]
+            towers = tuple(_embedding(model, tower, inputs[tower].names) for tower in TOWERS)
+        else:
+            computed, towers = [embedded(model, tower, inputs[tower].rows, inputs[tower].names) for tower in TOWERS], ()
+        return cls(*concurrently(computed[0].sparkSession, *[partial(materialize, own) for own in computed]), towers)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known``, ``movie_known`` and the unclipped ``score``, which is null unless both are known."""
+        if self.towers:
+            return with_products(pairs, self.users, self.movies, SCORE_COLUMNS, self.towers)
         tables = dict(zip(TOWERS, (self.users, self.movies)))
         embeddings = [table.select(f"{tower}_id", f"{tower}_embedding") for tower, table in tables.items()]
         scored = with_products(pairs, *embeddings, SCORE_COLUMNS)

@@ -1,8 +1,11 @@
 """Scoring far more pairs than there are users and movies."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from matinee.runtime.tasks import SHARD_BYTES_SETTING
+from matinee.towers.network import TwoTowerModel
 from matinee.towers.serving import TowerEmbeddings
 from tests.footprint import shuffle_bytes_since, shuffle_files
 
@@ -48,3 +51,21 @@ def test_input_vectors_are_passed_on_without_the_embeddings(session):
     movies = embedded(session, "movie", 100, "array(double(id)) AS movie_vector")
     by_joins, in_grid = shuffled_by_joins_and_grid(session, TowerEmbeddings(users, movies))
     assert in_grid < 0.7 * by_joins
+
+
+@pytest.mark.parametrize(("limit", "n_movies"), [(10**9, 100), (100_000, 100), (100_000, 0)])
+def test_short_inputs_are_embedded_where_they_meet_their_pairs(session, limit, n_movies):
+    session.conf.set(SHARD_BYTES_SETTING, limit)
+    users = session.range(4000).selectExpr("id AS entity_id", "array(id / 4096) AS features")
+    movies = session.range(n_movies).selectExpr("id AS entity_id", "array(id / 64, 1D) AS features")
+    inputs = {"user": SimpleNamespace(rows=users, names=["a"]), "movie": SimpleNamespace(rows=movies, names=["b", "c"])}
+    model = TwoTowerModel.random({"user": ["a"], "movie": ["c", "b"]}, (64, 32), 3.0, 1)
+    pairs = session.range(12_000).selectExpr("id", "nullif(id % 4100, 7) AS user_id", "nullif(id % 110, 3) AS movie_id")
+    expected = TowerEmbeddings.of(model, inputs).score(pairs).toArrow().sort_by("id").to_pydict()
+    earlier = shuffle_files(session)
+    scored = TowerEmbeddings.of(model, inputs, with_vectors=True).score(pairs).toArrow().sort_by("id").to_pydict()
+    assert shuffle_bytes_since(session, earlier) < 700_000
+    assert scored.pop("user_vector") == [*map(dict(users.collect()).get, scored["user_id"])]
+    assert scored.pop("movie_vector") == [*map(dict(movies.collect()).get, scored["movie_id"])]
+    assert scored.pop("score") == pytest.approx(expected.pop("score"), abs=1e-9)
+    assert scored == expected
