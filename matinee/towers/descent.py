@@ -14,7 +14,9 @@ from matinee.towers.examples import ExampleBlock, ExampleBlocks, error_sums
 from matinee.towers.network import TOWERS, TwoTowerModel, backward, forward
 
 N_ERROR_SUMS = 3
-EXAMPLES_PER_PART = 2048
+EXAMPLES_PER_PART = 1024
+# A full gradient needs no mix of movies in each block, so they are dealt in long chunks and their vectors copied less.
+UNMIXED_CHUNK = 2048
 
 
 def descend(
@@ -64,18 +66,19 @@ def gradient_sums(model: TwoTowerModel, block: ExampleBlock) -> np.ndarray:
 
 
 def _part_sums(model: TwoTowerModel, block: ExampleBlock, part: slice) -> np.ndarray:
-    """The weights do not change within a step, so each distinct user and movie passes through its tower only once."""
-    per_example, traces, rows = [], [], []
-    for tower in TOWERS:
-        distinct, own = np.unique(block.rows[tower][part], return_inverse=True)
-        outputs, trace = forward(model.layers(tower), block.vectors[tower].take(distinct, 0).astype(np.float64))
-        per_example.append(outputs.take(own, 0))
-        traces.append(trace)
-        rows.append(own)
-    errors = np.einsum("ij,ij->i", *per_example) - block.ratings[part]
-    gradient, width = model.holding(np.empty(len(model.parameters))), per_example[0].shape[1]
-    for tower, trace, own, other in zip(TOWERS, traces, rows, reversed(per_example)):
-        cells = np.add.outer(own * width, np.arange(width))
-        slopes = np.bincount(cells.ravel(), (2 * errors[:, None] * other).ravel()).reshape(-1, width)
-        backward(model.layers(tower), trace, slopes, gradient.layers(tower))
+    """The weights do not change within a step, so a movie passes through its tower once for a run of its examples.
+
+    In a large set a user is hardly ever twice in one part, so looking for repeated users would cost more than it saves.
+    """
+    movie_rows = block.rows["movie"][part]
+    starts = np.flatnonzero(np.diff(movie_rows, prepend=-1))
+    (users, user_trace), (movies, movie_trace) = (
+        forward(model.layers(tower), block.vectors[tower].take(rows, 0).astype(np.float64))
+        for tower, rows in zip(TOWERS, (block.rows["user"][part], movie_rows[starts]))
+    )
+    movies = movies.repeat(np.diff(starts, append=len(movie_rows)), 0)
+    errors = np.einsum("ij,ij->i", users, movies) - block.ratings[part]
+    gradient, slopes = model.holding(np.empty(len(model.parameters))), 2 * errors[:, None]
+    backward(model.layers("user"), user_trace, slopes * movies, gradient.layers("user"))
+    backward(model.layers("movie"), movie_trace, np.add.reduceat(slopes * users, starts), gradient.layers("movie"))
     return np.r_[error_sums(errors), gradient.parameters]
